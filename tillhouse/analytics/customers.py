@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.text import ID_WIDTH, fit
 from tillhouse.functions.times import date_of, month_of
 from tillhouse.operators import history

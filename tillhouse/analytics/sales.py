@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import date_span
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import month_of
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.dedup import top_per_key

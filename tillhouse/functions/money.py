@@ -24,12 +24,6 @@ def to_money(column: str) -> Column:
     return F.when(overflows, F.raise_error(complaint)).otherwise(amount.try_cast(MONEY))
 
 
-def sum_or_zero(column: str, where: Column | None = None) -> Column:
-    """The sum of a column, optionally over some rows only; 0 when there is nothing to add."""
-    value = F.col(column) if where is None else F.when(where, F.col(column))
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def mean_money(column: str) -> Column:
     """The mean in cents. `avg` would round to six places first, which can tip the last cent."""
     return F.round(F.try_divide(F.sum(column), F.count(column)), 2).cast(MONEY)

@@ -46,6 +46,10 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    return (later - earlier).cast("decimal(20,6)").cast("double")
+
+
 def is_among(column: str, dates: Collection[date | None]) -> Column:
     """Whether a date column has one of `dates`, in which None stands for the null date."""
     dated = [day for day in dates if day is not None]

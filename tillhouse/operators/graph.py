@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
 
-_EDGES_PER_LANE = 500_000
-_STEPS_PER_PASS = 6
+# Joins ranks to the routes that leave their nodes.
+Follow = Callable[[DataFrame], DataFrame]
+
+_BYTES_PER_EDGE_END = 32
+_STEPS_PER_PASS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,65 +60,80 @@ def _fold_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    edges_per_lane: int = 500_000,
+    max_broadcast_bytes: int = 32 * 1024 * 1024,
+) -> DataFrame:
     """The `rank` of every `node`, each within `tolerance` of its exact value, relatively.
 
-    An edge gives its `target` a `share` of its `source`'s rank. A node without outgoing edges
-    spreads its rank evenly. `edges` is read in every pass and should be a stored table.
+    An edge gives its `target` a `share` of its `source`'s rank, and a node without outgoing
+    edges spreads its rank evenly. Nodes are text. `edges` should be a stored table.
     """
     ends = F.explode(F.create_map(F.lit(1), "source", F.lit(0), "target")).alias("leaves", "node")
-    lanes = F.ceil(F.sum("leaves") / _EDGES_PER_LANE).alias("lanes")
-    nodes = materialize(edges.select(ends).groupBy("node").agg(lanes))
-    size, dead_ends, most_lanes = nodes.agg(
-        F.count("*"), F.count_if(F.col("lanes") == 0), F.max("lanes")
+    nodes = materialize(
+        edges.select(ends)
+        .groupBy("node")
+        .agg(
+            F.sum("leaves").alias("exits"),
+            F.sum(F.octet_length("node") + _BYTES_PER_EDGE_END).alias("edge_bytes"),
+        )
+    )
+    is_dead_end = F.col("exits") == 0
+    size, stranded, edge_bytes = nodes.agg(
+        F.count("*"), F.count_if(is_dead_end), F.sum("edge_bytes")
     ).first()
+    ranks, total = nodes.select("node", F.lit(1.0).alias("rank")), size
     if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return ranks
 
-    # The edges that leave a hub are dealt into lanes, each joined to its own copy of the rank.
-    edges = edges.select(F.col("source").alias("node"), "target", "share", F.lit(1).alias("lane"))
-    if most_lanes > 1:
-        lane = F.pmod(F.xxhash64("target"), F.col("lanes")) + 1
-        edges = materialize(edges.join(nodes, "node").withColumn("lane", lane).drop("lanes"))
+    # A weightless loop keeps each node in play even if nothing leads to it.
+    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), "exits")
+    routes = union_all([edges.withColumnRenamed("source", "node"), loops])
+    if edge_bytes <= max_broadcast_bytes:
+        follow = partial(F.broadcast(materialize(routes)).join, on="node")
+    else:
+        follow = _follow_in_lanes(routes, nodes, edges_per_lane)
 
-    ranks, stranded = nodes.withColumn("rank", F.lit(1 / size)), dead_ends / size
     while True:
-        restart = (1 - damping + damping * stranded) / size
-        walked = materialize(_walk(ranks, edges, damping, restart))
-        total, at_dead_ends, error = walked.agg(
-            F.sum("rank"),
-            F.sum(F.when(F.col("lanes") == 0, F.col("rank")).otherwise(0.0)),
-            F.max("error"),
+        restart = ((1 - damping) * total + damping * stranded) / size
+        ranks = materialize(_walk(ranks, follow, damping, restart))
+        total, stranded, error = ranks.agg(
+            F.sum("rank"), sum_or_zero("rank", where=is_dead_end), F.max("change")
         ).first()
-        ranks, stranded = walked.withColumn("rank", F.col("rank") / total), at_dead_ends / total
-        # Normalising divides by a total that has the same relative error at most.
+        # Normalising divides by a total that has at most the same relative error.
         if 2 * error <= tolerance * (1 - error):
-            return ranks.select("node", "rank")
+            return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
-def _walk(ranks: DataFrame, edges: DataFrame, damping: float, restart: float) -> DataFrame:
-    """Several steps of `rank = restart + damping * inflow`, whose fixed point scales to PageRank.
+def _follow_in_lanes(routes: DataFrame, nodes: DataFrame, edges_per_lane: int) -> Follow:
+    """Deal the routes that leave a hub into lanes, each joined to its own copy of the rank."""
+    lanes = nodes.select("node", (F.floor(F.col("exits") / edges_per_lane) + 1).alias("lanes"))
+    copies = lanes.select("node", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))
+    lane = F.pmod(F.xxhash64("target"), F.col("lanes")) + 1
+    dealt = materialize(routes.join(lanes, "node").withColumn("lane", lane).drop("lanes"))
+    return lambda ranks: ranks.join(copies, "node").join(dealt, ["node", "lane"])
 
-    `fresh` is the part of a rank that restarts supplied during these steps. The fixed point is
-    the sum of that part over all future passes, and the remaining error is the same sum of this
-    pass's change. So the greatest ratio of change to `fresh` bounds every relative error.
+
+def _walk(ranks: DataFrame, follow: Follow, damping: float, restart: float) -> DataFrame:
+    """Several steps of `rank = 1 + damping * inflow`, whose fixed point scales to PageRank.
+
+    The steps start from the ranks in units of `restart`, what each node now gets from restarts
+    and dead ends. The fixed point is the constant 1 carried along all paths, and the remaining
+    error is the last step's `change` carried along the same paths. So the greatest change bounds
+    every node's relative error.
     """
-    restarts = ranks.select(
-        "node",
-        "lanes",
-        F.col("rank").alias("before"),
-        F.lit(restart).alias("rank"),
-        F.lit(restart).alias("fresh"),
+    target, rank = F.col("target").alias("node"), F.col("rank")
+    next_rank = 1 + damping * F.sum(rank * F.col("share"))
+    walked = ranks.select("node", (rank / restart).alias("rank"))
+    for _ in range(_STEPS_PER_PASS - 1):
+        walked = follow(walked).groupBy(target).agg(next_rank.alias("rank"))
+
+    last_rank = F.max(F.when(F.col("node") == F.col("target"), rank))
+    return follow(walked).groupBy(target).agg(
+        next_rank.alias("rank"),
+        F.abs(next_rank - last_rank).alias("change"),
+        F.max("exits").alias("exits"),
     )
-    walked = ranks.withColumn("fresh", F.lit(0.0))
-    for _ in range(_STEPS_PER_PASS):
-        lanes = F.explode(F.sequence(F.lit(1), F.greatest("lanes", F.lit(1))))
-        flows = walked.withColumn("lane", lanes).join(edges, ["node", "lane"]).select(
-            F.col("target").alias("node"),
-            *((F.col(part) * F.col("share") * damping).alias(part) for part in ("rank", "fresh")),
-        )
-        walked = union_all([flows, restarts]).groupBy("node").agg(
-            *(F.sum(name).alias(name) for name in ("rank", "fresh", "lanes", "before"))
-        )
-    error = F.abs(F.col("rank") - F.col("before")) / F.col("fresh")
-    return walked.select("node", "lanes", "rank", error.alias("error"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDERS, Dataset
 from tillhouse.dates import date_span
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import date_of
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.frames import labelled, union_all

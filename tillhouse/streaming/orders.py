@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.dates import distinct_dates
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.pages import CONVERSION, page_type
 from tillhouse.functions.times import date_of, is_among, parse_time
 from tillhouse.incremental.merges import merge_orders
