@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.dates import date_span
+from tillhouse.dates import DateRange, date_span
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import month_of
 from tillhouse.operators.calendar import fill_calendar
@@ -15,7 +15,7 @@ from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import having, union_all
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans.staging import COMPLETED, REFUNDED, has_status
-from tillhouse.plans.star import with_customer_at_order
+from tillhouse.plans.star import with_customer_at
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
@@ -76,14 +76,16 @@ def top_products(stg_orders: DataFrame, count: int = 10) -> DataFrame:
     return best.join(totals, "shelf").select("shelf.*", "position", "product_id", "gmv", "units", share)
 
 
-def revenue_cube(stg_orders: DataFrame, dimension: DataFrame) -> DataFrame:
+def revenue_cube(
+    stg_orders: DataFrame, dimension: DataFrame, calendar: DateRange | None
+) -> DataFrame:
     """Orders, buyers and revenue by month, category and tier at order time, with all subtotals.
 
     `rolled_up` has a bit for each dimension that a row leaves out, the first one highest. A
     plain cube with two distinct counts would shuffle every order 24 times. Here each measure is
     reduced first, and only then copied into the eight groupings.
     """
-    tiered = with_customer_at_order(stg_orders, dimension, ["customer_tier"])
+    tiered = with_customer_at(stg_orders, "order_timestamp", dimension, calendar, ["customer_tier"])
     cell = F.struct(*CUBE_DIMENSIONS).alias("cell")
     facts = materialize(
         tiered.withColumn("order_month", month_of("order_date")).select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -42,6 +42,12 @@ class DateRange:
         """The `days` days of which `last` is the final one."""
         return cls(last - timedelta(days - 1), last)
 
+    @classmethod
+    def spanning(cls, days: Iterable[date | None]) -> DateRange | None:
+        """The earliest to the latest of `days`, or None if there is no date among them."""
+        dated = [day for day in days if day is not None]
+        return cls(min(dated), max(dated)) if dated else None
+
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(offset) for offset in range(len(self)))
 
@@ -63,8 +69,7 @@ def distinct_dates(rows: DataFrame, column: str | Column = "load_date") -> set[d
 
 def date_span(rows: DataFrame, column: str | Column = "load_date") -> DateRange | None:
     """The earliest to the latest date in a column, or None if it has no date."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return None if first is None else DateRange(first, last)
+    return DateRange.spanning(rows.agg(F.min(column), F.max(column)).first())
 
 
 def latest_load(rows: DataFrame) -> date:

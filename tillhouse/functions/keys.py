@@ -17,6 +17,6 @@ def version_key(business_key: str, valid_from: str) -> Column:
     return F.md5(F.concat_ws("_", business_key, start))
 
 
-def or_unknown(key: str) -> Column:
+def or_unknown(key: Column) -> Column:
     """A dimension key, or the key shared by all facts that match no dimension row."""
     return F.coalesce(key, F.md5(F.lit("UNKNOWN")))

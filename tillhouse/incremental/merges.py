@@ -25,7 +25,7 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     An order that is sent again may have moved to another date, so its stored row is looked for
     everywhere, but in the id column alone. Only the dates where one is found are rewritten.
     """
-    offers = current.latest_orders(raw)
+    offers = current.latest_orders(silver.valid_orders(raw))
     if not table.exists:
         return table.append(offers)
     with scratch_scope(table.spark):
@@ -41,7 +41,7 @@ def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     With loads in order this only appends. A stored row gives way only when a load that is older
     than its own turns up afterwards.
     """
-    offers = current.unique_page_views(raw)
+    offers = current.first_page_views(silver.all_page_views(raw))
     if not table.exists:
         return table.append(offers)
     with scratch_scope(table.spark):
@@ -65,7 +65,7 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
     A snapshot lists nearly everyone, so the table is unpartitioned and rewritten as a whole.
     Its column `as_of` remembers the newest load that it has seen.
     """
-    offers, loads = current.customer_offers(raw), raw.select("load_date")
+    offers, loads = current.customer_offers(silver.silver_customers(raw)), raw.select("load_date")
     if table.exists:
         stored = table.read()
         offers = offers.unionByName(stored.drop("is_listed", "as_of"))

@@ -46,10 +46,10 @@ def refresh_facts(
             kept = kept.withColumn("previous_customer_sk", F.col("customer_sk"))
             orders = union_all([orders, kept.drop("customer_sk")])
 
-        earliest = min((order_dates | reopened) - {None}, default=date.max)
-        versions = dimension.read(dimension.dates_from(earliest))
+        calendar = DateRange.spanning(order_dates | reopened)
+        versions = dimension.read(dimension.dates_from(calendar.first) if calendar else ())
         stamped = orders.withColumn("refreshed_in", F.lit(facts.version + 1))
-        facts.replace_dates(reopened, star.fact_orders(stamped, versions, keep=_AUDIT_COLUMNS))
+        facts.replace_dates(reopened, star.fact_orders(stamped, versions, calendar, _AUDIT_COLUMNS))
 
 
 def facts_with_changes(facts: VersionedTable) -> DataFrame:

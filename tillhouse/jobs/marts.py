@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.datasets import DAILY_DATASETS, Dataset
+from tillhouse.datasets import CUSTOMERS, DAILY_DATASETS, Dataset
+from tillhouse.dates import date_span
 from tillhouse.plans import metrics, star
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import LakeShop, Shop
 from tillhouse.plans.staging import STAGING_MODELS
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources.lake import Lake, publish_view
+from tillhouse.sources.load_table import LoadTable
+from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import materialize_all
 
 MARTS = ("dim_customers", "dim_products", "fact_orders", "fct_daily_metrics")
@@ -22,45 +25,52 @@ Cleaned = Mapping[Dataset, DataFrame]
 
 def stored_silver(lake: Lake) -> Cleaned:
     """All that the lake's silver tables hold."""
-    tables = map_concurrently(lake.spark, lambda dataset: lake.silver(dataset).read(), DAILY_DATASETS)
+    tables = map_concurrently(lake.spark, LoadTable.read, map(lake.silver, DAILY_DATASETS))
     return dict(zip(DAILY_DATASETS, tables))
 
 
+def cleaned_extract(shop: Shop) -> Cleaned:
+    """An extract's silver rows, computed once and kept in scratch instead of a lake."""
+    return dict(zip(DAILY_DATASETS, materialize_all(*map(shop.silver, DAILY_DATASETS))))
+
+
 def publish_staging(cleaned: Cleaned) -> Models:
     """Publish stg_orders, stg_clickstream and stg_customers as views over cleaned rows."""
-    staged = {f"stg_{dataset.name}": STAGING_MODELS[dataset](rows) for dataset, rows in cleaned.items()}
-    return {name: publish_view(name, rows) for name, rows in staged.items()}
+    views = {}
+    for dataset, rows in cleaned.items():
+        name = f"stg_{dataset.name}"
+        views[name] = publish_view(name, STAGING_MODELS[dataset](rows))
+    return views
 
 
 def build_marts(lake: Lake, cleaned: Cleaned | None = None) -> Models:
     """Publish the staging views, replace the four marts, and return all seven by name.
 
     The input is the lake's silver unless `cleaned` gives other rows, such as a warehouse's
-    landing tables. Each mart reads the stored form of the marts before it.
+    landing tables. Each mart reads the stored form of the marts before it. The facts are
+    partitioned by order date.
     """
-    views = publish_staging(cleaned or stored_silver(lake))
-    customers, products = concurrently(
+    cleaned = cleaned or stored_silver(lake)
+    views = publish_staging(cleaned)
+    orders = views["stg_orders"]
+    customers, products, calendar = concurrently(
         lake.spark,
         lambda: lake.publish_table("dim_customers", star.dim_customers(views["stg_customers"])),
-        lambda: lake.publish_table("dim_products", star.dim_products(views["stg_orders"])),
+        lambda: lake.publish_table("dim_products", star.dim_products(orders)),
+        lambda: date_span(cleaned[CUSTOMERS]),
+    )
+    facts = lake.publish_table(
+        "fact_orders", star.fact_orders(orders, customers, calendar), "order_date"
     )
-    facts = lake.publish_table("fact_orders", star.fact_orders(views["stg_orders"], customers))
     daily = lake.publish_table("fct_daily_metrics", metrics.fct_daily_metrics(facts))
     return views | dict(zip(MARTS, (customers, products, facts, daily)))
 
 
-def cleaned_extract(shop: Shop) -> Cleaned:
-    """An extract's silver rows, computed once and kept in scratch instead of a lake."""
-    return dict(zip(DAILY_DATASETS, materialize_all(*map(shop.silver, DAILY_DATASETS))))
-
-
-def build_from_extract(shop: Shop) -> Models:
-    """Build all models from an extract, with the marts in a temporary lake."""
-    return build_marts(Lake.temporary(shop.spark), cleaned_extract(shop))
-
-
 def open_models(lake: Lake) -> Models:
     """Make the models of an already built lake queryable by name in this session."""
-    marts = {name: lake.spark.read.parquet(lake.mart_path(name)) for name in MARTS}
-    tables = {name: publish_view(name, rows) for name, rows in marts.items()}
-    return publish_staging(stored_silver(lake)) | tables
+    tables = {}
+    for name, model in LakeShop(lake).models().items():
+        if name in MARTS:
+            model = read_table(lake.spark, lake.mart_path(name), model.schema)
+        tables[name] = publish_view(name, model)
+    return tables

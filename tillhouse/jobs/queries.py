@@ -193,7 +193,7 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
         )
         return labelled(totals, model=model, kind="table" if model in marts.MARTS else "view")
 
-    models = marts.build_from_extract(Shop(spark, folder))
+    models = marts.build_marts(Lake.temporary(spark), marts.cleaned_extract(Shop(spark, folder)))
     return presented(union_all(measure(model, rows) for model, rows in models.items()))
 
 

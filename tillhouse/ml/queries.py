@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.ml import buyers, forecast, recommendations, sessions
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 
 HELD_OUT_DAYS = 28
 FORECAST_DAYS = 14
@@ -16,41 +16,41 @@ FORECAST_DAYS = 14
 
 def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a visit will reach checkout, predicted from its first two page views."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return sessions.session_conversion(shop.page_views(), _cutoff(shop.clickstream))
 
 
 def unusual_session_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every session scored for crawler-like behaviour."""
-    return sessions.unusual_sessions(Shop(spark, folder).page_views(through="url"))
+    return sessions.unusual_sessions(open_shop(spark, folder).page_views(through="url"))
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Which buyers will order again within four weeks."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return buyers.repeat_purchase(shop.latest_orders(), _cutoff(shop.orders))
 
 
 def order_refund_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Which orders will end up cancelled or refunded."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return buyers.refund_risk(shop.latest_orders(), shop.products, _cutoff(shop.orders))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers in five segments by recency, frequency and spend."""
-    return buyers.segments(Shop(spark, folder).latest_orders())
+    return buyers.segments(open_shop(spark, folder).latest_orders())
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for each buyer that they have not bought."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return recommendations.recommend(shop.latest_orders(), _cutoff(shop.orders))
 
 
 def category_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last two weeks' order value per category, as forecast before them and as it came."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     horizon = DateRange.ending(latest_load(shop.orders), FORECAST_DAYS)
     return forecast.category_forecast(shop.stg_orders(), horizon)
 

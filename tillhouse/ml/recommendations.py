@@ -82,7 +82,9 @@ def _products_by_taste(bought: DataFrame, tastes: int) -> DataFrame:
         "product_id", "buyers", array_to_vector(F.col("features")).alias("factors")
     )
     directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(placed))
-    clustering = KMeans(k=tastes, weightCol="buyers", predictionCol="taste", maxIter=10, seed=0)
+    clustering = KMeans(
+        k=tastes, weightCol="buyers", predictionCol="taste", maxIter=10, seed=0, solver="row"
+    )
     return clustering.fit(directions).transform(directions).select("product_id", "buyers", "taste")
 
 

@@ -6,16 +6,20 @@ load, so the calendar bounds them however often a record was repeated in the raw
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import end_of_time
-from tillhouse.operators.asof import asof_join
+from tillhouse.dates import DateRange
+from tillhouse.functions.times import date_of, end_of_time
 from tillhouse.operators.dedup import ascending
 from tillhouse.operators.frames import having
 
+_PERIOD_DAYS = 7
+_MAX_PERIODS = 520
+
 
 def timeline(key: str, tie_breakers: Sequence[str] = ()) -> WindowSpec:
     """One record's rows in time order, an undated row last."""
@@ -79,18 +83,40 @@ def point_in_time_join(
     key: str,
     *,
     at: str,
-    fact_id: str,
     columns: Sequence[str],
+    calendar: DateRange | None,
 ) -> DataFrame:
     """Give each fact the `columns` of the version in force at its time, or nulls without one.
 
     A fact on a boundary takes the new version. No fact is added or lost.
+
+    Joined on the key alone, a fact would meet every version that its record ever had, and a hot
+    key would fill one partition. So the join is also on the week: a version is listed under each
+    week that it touches, and a fact meets only those of its own. `calendar` is the stretch over
+    which versions were delivered; times outside count as its first or last week, which keeps the
+    list of an open version finite. Any calendar, or none, gives the same rows.
     """
-    versions = dimension.select(key, "valid_from", "valid_to", *columns)
-    matched = asof_join(
-        facts, versions, [key], left_time=at, right_time="valid_from", left_id=fact_id
-    )
-    in_force = F.col(at) < F.col("valid_to")
-    return matched.select(
-        *facts.columns, *(F.when(in_force, F.col(name)).alias(name) for name in columns)
+    periods = F.sequence(_period("valid_from", calendar), _period("valid_to", calendar))
+    versions = having(dimension, "valid_from").select(
+        F.col(key).alias("_key"),
+        F.explode(periods).alias("_period"),
+        F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to"),
+        *columns,
     )
+    in_force = [
+        F.col(key) == F.col("_key"),
+        _period(at, calendar) == F.col("_period"),
+        F.col(at) >= F.col("_from"),
+        F.col(at) < F.col("_to"),
+    ]
+    return facts.join(versions.hint("merge"), in_force, "left").select(*facts.columns, *columns)
+
+
+def _period(time: str, calendar: DateRange | None) -> Column:
+    """The number of a time's week in the calendar. Beyond ten years, periods grow instead."""
+    if calendar is None:
+        return F.lit(0)
+    day = F.datediff(date_of(time), F.lit(calendar.first))
+    day_within = F.least(F.greatest(day, F.lit(0)), F.lit(len(calendar) - 1))
+    return F.floor(day_within / max(_PERIOD_DAYS, math.ceil(len(calendar) / _MAX_PERIODS)))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,7 +28,12 @@ _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 16
 MAX_CUTS = 16_384
 
+# The session setting for the smallest slice that is worth cutting, and its default.
+MIN_SLICE_ROWS = "spark.tillhouse.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = "50000"
+
 _SLICE = "_slice"
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,10 @@ class Running:
     def accumulate(self, values: Column) -> Column:
         return F.sum(values) if self.additive else F.last(values, ignorenulls=True)
 
+    def along(self, window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_current else -1)
+        return self.accumulate(self.value).over(so_far)
+
     def of_whole_slice(self, position: Column, descending: bool) -> Column:
         if self.additive:
             return F.sum(self.value)
@@ -49,7 +58,8 @@ class Running:
         return final(self.value, F.when(self.value.isNotNull(), position))
 
     def continued(self, carried: Column, own: Column) -> Column:
-        return F.coalesce(carried + own, own, carried) if self.additive else F.coalesce(own, carried)
+        either = F.coalesce(own, carried)
+        return F.coalesce(carried + own, either) if self.additive else either
 
 
 def running_total(value: Column) -> Running:
@@ -85,81 +95,63 @@ def scan_in_order(
     All steps share one shuffle of the rows. The input is also counted and sampled right away,
     so it should be cheap to read: a stored or materialised table.
     """
-    is_oversized, slice_number = _plan_slices(rows, keys, order)
+    place = F.struct(F.xxhash64(*keys).alias("_group"), *order)
+    cuts = _choose_cuts(rows.select(place.alias("place")))
+    is_oversized = place["_group"].isin(sorted({cut.group for cut in cuts}))
+    rows = _with_slice(rows, F.when(is_oversized, place), [cut.place for cut in cuts])
+
     direction = F.desc if descending else F.asc
     within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*map(direction, order))
-    same_slice = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE))
-
-    rows = rows.withColumn(_SLICE, slice_number)
     for step in steps:
-        columns = {
-            name: running.accumulate(running.value).over(
-                within_slice.rowsBetween(
-                    Window.unboundedPreceding, 0 if running.includes_current else -1
-                )
-            )
-            for name, running in step.items()
-        }
-        if is_oversized is None:
-            rows = rows.withColumns(columns)
-            continue
-        carries = _carries(rows.where(is_oversized), keys, order, step, descending)
-        completed = {
-            name: running.continued(F.col(_carried(name)), F.col(name))
-            for name, running in step.items()
-        }
-        # One row per slice of an oversized group: at most 2 * MAX_CUTS, at any table size.
-        rows = (
-            rows.withColumns(columns)
-            .join(F.broadcast(carries), same_slice, "left")
-            .withColumns(completed)
-            .drop(*carries.columns)
-        )
+        scanned = rows.withColumns({name: step[name].along(within_slice) for name in step})
+        if cuts:
+            carries = _carries(rows.where(is_oversized), keys, order, step, descending)
+            scanned = _continued(scanned, carries, keys, step)
+        rows = scanned
     return rows.drop(_SLICE)
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
-
-
-def _plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column | None, Column]:
-    """Whether a row's group is oversized (None if no group is), and the row's slice."""
-    group = F.xxhash64(*keys)
-    place = F.struct(group.alias("_group"), *order)
-    places = rows.select(place.alias("place"))
-
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(tasks * _SLICES_PER_TASK, MAX_CUTS // 2) * _SAMPLED_ROWS_PER_SLICE
+def _choose_cuts(places: DataFrame) -> list[Row]:
+    """The places, in order and as JSON, at which a group has filled another slice."""
+    settings = places.sparkSession.conf
+    total = places.count()
+    slices = min(
+        total // int(settings.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)),
+        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK,
+        MAX_CUTS // 2,
+    )
+    if slices < 2:
+        return []
     nth = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts = (
-        places.sample(sample_size / max(rows.count(), sample_size), seed=0)
+    return (
+        places.sample(min(slices * _SAMPLED_ROWS_PER_SLICE / total, 1.0), seed=0)
         .withColumn("nth", nth)
         .where(F.col("nth") % _SAMPLED_ROWS_PER_SLICE == 0)
-        .select("place._group", F.to_json("place"))
+        .orderBy("place")
+        .select(F.col("place._group").alias("group"), F.to_json("place", _EXACT).alias("place"))
         .take(MAX_CUTS)
     )
-    if not cuts:
-        return None, F.lit(-1)
 
-    groups, cut_texts = zip(*cuts)
-    as_json = F.lit(f"[{','.join(cut_texts)}]")
-    sorted_cuts = F.sort_array(F.from_json(as_json, ArrayType(places.schema["place"].dataType)))
-    is_oversized = group.isin(*set(groups))
-    slice_number = F.when(is_oversized, _count_up_to(place, sorted_cuts, len(cuts)))
-    return is_oversized, slice_number.otherwise(-1)
 
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number each row's slice by how many cuts lie at or before its place; a null place gets 0.
 
-def _count_up_to(value: Column, sorted_array: Column, size: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    strides = [1 << power for power in reversed(range(size.bit_length()))]
+    This is a binary search with one projection per halving, which Spark compiles. A lambda over
+    an array of all cuts would be interpreted, and cost more than the shuffle that follows.
+    """
+    rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    places_type = ArrayType(rows.schema["_place"].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        stride = 1 << power
+        midpoints = F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]")
+        is_beyond = F.get(F.from_json(midpoints, places_type, _EXACT), _SLICE) <= F.col("_place")
+        half = F.when(is_beyond, 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + half)
+    return rows.drop("_place")
 
-    def advance(count: Column, stride: Column) -> Column:
-        reaches = F.try_element_at(sorted_array, count + stride) <= value
-        return F.when(reaches, count + stride).otherwise(count)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
 
 def _carries(
@@ -172,7 +164,7 @@ def _carries(
     """For each slice, the running values reached at the end of its group's earlier slices."""
     position = F.struct(*order)
     slices = rows.groupBy(*keys, _SLICE).agg(
-        *(running.of_whole_slice(position, descending).alias(name) for name, running in step.items())
+        *(step[name].of_whole_slice(position, descending).alias(name) for name in step)
     )
     earlier_slices = (
         Window.partitionBy(*keys)
@@ -186,3 +178,14 @@ def _carries(
             for name, running in step.items()
         ),
     )
+
+
+def _continued(
+    scanned: DataFrame, carries: DataFrame, keys: Sequence[str], step: Mapping[str, Running]
+) -> DataFrame:
+    """Complete the running values within each slice with what its earlier slices reached."""
+    same_slice = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE))
+    completed = {name: step[name].continued(F.col(_carried(name)), F.col(name)) for name in step}
+    # One row per slice of an oversized group: at most 2 * MAX_CUTS, at any table size.
+    joined = scanned.join(F.broadcast(carries), same_slice, "left")
+    return joined.withColumns(completed).drop(*carries.columns)

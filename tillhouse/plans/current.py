@@ -37,9 +37,9 @@ def _winner_with_load_span(offers: DataFrame, key: str, order: list[Column]) ->
     return resolved.where(F.col("_position") == 1).drop("_position")
 
 
-def order_offers(raw: DataFrame) -> DataFrame:
+def order_offers(cleaned: DataFrame) -> DataFrame:
     """The state in which each load offers each valid order, with money in cents."""
-    return silver.valid_orders(raw).select(
+    return cleaned.select(
         "order_id",
         "customer_id",
         "product_id",
@@ -55,28 +55,28 @@ def newest_offers(offers: DataFrame) -> DataFrame:
     return _winner_with_load_span(offers, "order_id", [F.desc("last_load_date")])
 
 
-def latest_orders(raw: DataFrame) -> DataFrame:
-    """Each order once, in its latest state."""
-    return newest_offers(order_offers(raw))
+def latest_orders(cleaned: DataFrame) -> DataFrame:
+    """Each valid order once, in its latest state."""
+    return newest_offers(order_offers(cleaned))
 
 
-def unique_page_views(raw: DataFrame, through: str = "referral_source") -> DataFrame:
+def first_page_views(views: DataFrame) -> DataFrame:
     """Each page view once, as it was first delivered.
 
-    Attributes after `through` are not read and come back null; see `silver.needing_only`.
+    Copies within a load are settled in the same shuffle, so `views` need not be deduplicated.
+    The derived columns are left behind for that shuffle and added again after it.
     """
-    needed = having(silver.needing_only(raw, CLICKSTREAM, through), "event_id")
+    delivered = having(views, "event_id").select(*CLICKSTREAM.raw_schema.names)
     order = [F.asc("load_date"), *silver.best_copy_first(CLICKSTREAM)]
-    first = first_per_key(silver.with_parsed_time(needed, CLICKSTREAM), ["event_id"], order)
-    return silver.with_page_attributes(first)
+    return silver.with_page_attributes(first_per_key(delivered, ["event_id"], order))
 
 
-def customer_offers(raw: DataFrame) -> DataFrame:
+def customer_offers(history: DataFrame) -> DataFrame:
     """The staged profile with which each load lists each customer.
 
     `profile_load_date` stays with a profile when it wins, to settle ties with later offers.
     """
-    staged = staging.stg_customers(silver.silver_customers(raw), keep=["load_date"])
+    staged = staging.stg_customers(history, keep=["load_date"])
     return staged.select("*", *_load_span()).withColumnRenamed("load_date", "profile_load_date")
 
 

@@ -6,74 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import presented
 from tillhouse.plans import metrics, star
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.sources.lake import Lake, publish_view
-from tillhouse.sources.scratch import materialize_all
-
-_VERSION_COLUMNS = ("customer_id", "customer_sk", "valid_from", "valid_to")
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders with money in cents and a normalised status, published as a view."""
-    return presented(publish_view("stg_orders", Shop(spark, folder).stg_orders()))
+    return presented(publish_view("stg_orders", open_shop(spark, folder).stg_orders()))
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer history with standardised names, email, tier and city, published as a view."""
-    return publish_view("stg_customers", Shop(spark, folder).stg_customers())
+    return publish_view("stg_customers", open_shop(spark, folder).stg_customers())
 
 
 def stg_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned page views with the warehouse's names and widths, published as a view."""
-    return publish_view("stg_clickstream", Shop(spark, folder).stg_clickstream())
+    return publish_view("stg_clickstream", open_shop(spark, folder).stg_clickstream())
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored type-2 customer dimension: a version for every snapshot time."""
-    return _published("dim_customers", Shop(spark, folder).dim_customers())
+    return _published("dim_customers", open_shop(spark, folder).dim_customers())
 
 
 def dim_customers_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension with a version only where tier or city changes."""
-    return presented(star.dim_customers_changes(Shop(spark, folder).dim_customers()))
+    return presented(star.dim_customers_changes(open_shop(spark, folder).dim_customers()))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The stored product dimension: every product and price that was sold."""
-    return _published("dim_products", star.dim_products(Shop(spark, folder).stg_orders()))
+    return _published("dim_products", star.dim_products(open_shop(spark, folder).stg_orders()))
 
 
 def dim_products_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product, sold or not, with the price of its latest order."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return presented(star.dim_products_current(shop.latest_orders(), shop.products))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order facts, each tied to the customer version in force when it was placed."""
-    shop = Shop(spark, folder)
-    orders, versions = materialize_all(
-        shop.stg_orders().drop("product_name", "product_category"),
-        shop.dim_customers().select(*_VERSION_COLUMNS),
-    )
-    return _published("fact_orders", star.fact_orders(orders, versions))
+    return _published("fact_orders", open_shop(spark, folder).fact_orders(), "order_date")
 
 
 def fact_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Page views, each tied to the customer version in force at the time."""
-    shop = Shop(spark, folder)
-    views, versions = materialize_all(
-        shop.stg_clickstream(through="url").drop("page_url", "device_type", "referral_source"),
-        shop.dim_customers().select(*_VERSION_COLUMNS, *star.TRACKED_ATTRIBUTES),
-    )
-    return star.fact_page_views(views, versions)
+    shop = open_shop(spark, folder)
+    views = shop.stg_clickstream(through="url")
+    return star.fact_page_views(views, shop.dim_customers(), shop.customer_calendar)
 
 
 def fct_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily metrics, newest date first."""
-    daily = metrics.fct_daily_metrics(Shop(spark, folder).stg_orders())
+    daily = metrics.fct_daily_metrics(open_shop(spark, folder).stg_orders())
     return metrics.newest_first(_published("fct_daily_metrics", daily))
 
 
-def _published(name: str, rows: DataFrame) -> DataFrame:
-    return presented(Lake.temporary(rows.sparkSession).publish_table(name, rows))
+def _published(name: str, rows: DataFrame, date_column: str | None = None) -> DataFrame:
+    return presented(Lake.temporary(rows.sparkSession).publish_table(name, rows, date_column))

@@ -1,37 +1,102 @@
-"""The shop's models, derived on demand from an extract."""
+"""The shop's models, derived on demand from an extract or from a lake."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import CLICKSTREAM, Dataset
-from tillhouse.plans import current, silver, staging, star
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, Dataset
+from tillhouse.dates import DateRange, date_span
+from tillhouse.plans import current, metrics, silver, staging, star
 from tillhouse.sources.extracts import Extract
+from tillhouse.sources.lake import Lake
+
+
+def open_shop(spark: SparkSession, folder: str) -> Shop:
+    """The shop whose data lies in `folder`, which is the root of a loaded lake or an extract."""
+    lake = Lake.under(spark, folder)
+    return LakeShop(lake) if lake.is_loaded() else Shop(spark, folder)
 
 
 class Shop(Extract):
-    """An extract together with the lazy plans that most queries start from."""
+    """An extract together with the lazy plans that most queries start from.
+
+    `through` names the last delivered column that a caller needs. Later ones may come back null;
+    see `silver.needing_only`.
+    """
 
-    def silver(self, dataset: Dataset) -> DataFrame:
-        return silver.clean(dataset, self.raw(dataset), self.products)
+    def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
+        return silver.clean(dataset, self._needed(dataset, through), self.products)
+
+    def latest_orders(self) -> DataFrame:
+        return current.latest_orders(silver.valid_orders(self.orders))
+
+    def page_views(self, through: str | None = None) -> DataFrame:
+        return current.first_page_views(silver.all_page_views(self._needed(CLICKSTREAM, through)))
+
+    def profiles(self) -> DataFrame:
+        return current.newest_profiles(current.customer_offers(self.silver(CUSTOMERS)))
 
     def stg_orders(self, keep: Sequence[str] = ()) -> DataFrame:
-        return staging.stg_orders(silver.silver_orders(self.orders, self.products), keep)
+        return staging.stg_orders(self.silver(ORDERS), keep)
+
+    def stg_customers(self, through: str | None = None) -> DataFrame:
+        return staging.stg_customers(self.silver(CUSTOMERS, through))
+
+    def stg_clickstream(self, through: str | None = None) -> DataFrame:
+        return staging.stg_clickstream(self.silver(CLICKSTREAM, through))
 
-    def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(silver.silver_customers(self.customers))
+    def dim_customers(self, through: str | None = None) -> DataFrame:
+        return star.dim_customers(self.stg_customers(through))
 
-    def stg_clickstream(self, through: str = "referral_source") -> DataFrame:
-        needed = silver.needing_only(self.clickstream, CLICKSTREAM, through)
-        return staging.stg_clickstream(silver.silver_clickstream(needed))
+    @cached_property
+    def customer_calendar(self) -> DateRange | None:
+        """The days from the first to the last customer load."""
+        return date_span(self.customers)
 
-    def dim_customers(self) -> DataFrame:
-        return star.dim_customers(self.stg_customers())
+    def fact_orders(self) -> DataFrame:
+        versions = self.dim_customers(through="customer_id")
+        return star.fact_orders(self.stg_orders(), versions, self.customer_calendar)
+
+    def models(self) -> dict[str, DataFrame]:
+        """The three staging models and four marts by name, without storing any of them."""
+        orders, customers = self.stg_orders(), self.stg_customers()
+        return {
+            "stg_orders": orders,
+            "stg_customers": customers,
+            "stg_clickstream": self.stg_clickstream(),
+            "dim_customers": star.dim_customers(customers),
+            "dim_products": star.dim_products(orders),
+            "fact_orders": self.fact_orders(),
+            "fct_daily_metrics": metrics.fct_daily_metrics(orders),
+        }
+
+    def _needed(self, dataset: Dataset, through: str | None) -> DataFrame:
+        raw = self.raw(dataset)
+        return raw if through is None else silver.needing_only(raw, dataset, through)
+
+
+class LakeShop(Shop):
+    """The same models on a lake: raw rows come from bronze, and nothing is cleaned again."""
+
+    def __init__(self, lake: Lake) -> None:
+        super().__init__(lake.spark, lake.bronze_root)
+        self.lake = lake
+
+    def raw(self, dataset: Dataset) -> DataFrame:
+        return self.lake.bronze.read(dataset)
+
+    def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
+        return self.lake.silver(dataset).read().drop("ingested_at")
 
     def latest_orders(self) -> DataFrame:
-        return current.latest_orders(self.orders)
+        return current.latest_orders(self.silver(ORDERS))
+
+    def page_views(self, through: str | None = None) -> DataFrame:
+        return current.first_page_views(self.silver(CLICKSTREAM))
 
-    def page_views(self, through: str = "referral_source") -> DataFrame:
-        return current.unique_page_views(self.clickstream, through)
+    @cached_property
+    def customer_calendar(self) -> DateRange | None:
+        return DateRange.spanning(self.lake.silver(CUSTOMERS).loads())

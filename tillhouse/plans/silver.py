@@ -74,6 +74,11 @@ def with_page_attributes(views: DataFrame) -> DataFrame:
     )
 
 
+def all_page_views(raw: DataFrame) -> DataFrame:
+    """Every delivered page view in the form of silver, with its copies still beside it."""
+    return with_page_attributes(with_parsed_time(raw, CLICKSTREAM))
+
+
 def silver_orders(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_high_value_flag(with_product(valid_orders(raw), catalog))
 

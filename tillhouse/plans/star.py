@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.dates import DateRange
 from tillhouse.functions.keys import or_unknown, surrogate_key, version_key
 from tillhouse.operators import history
 from tillhouse.operators.dedup import first_per_key
@@ -83,21 +84,37 @@ def dim_products_current(latest_orders: DataFrame, catalog: DataFrame) -> DataFr
     )
 
 
-def with_customer_at_order(
-    orders: DataFrame, dimension: DataFrame, columns: Sequence[str]
+def with_customer_at(
+    facts: DataFrame,
+    time: str,
+    dimension: DataFrame,
+    calendar: DateRange | None,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `columns` of the customer as they were when each order was placed."""
-    return history.point_in_time_join(
-        orders, dimension, "customer_id", at="order_timestamp", fact_id="order_id", columns=columns
+    """Add `customer_sk` and `attributes` of the customer version in force at each fact's `time`.
+
+    `calendar` spans the customer loads; see `history.point_in_time_join`. The key is derived from
+    the start of the matched version, which is far cheaper to shuffle than the key itself.
+    """
+    columns = ["valid_from", *attributes]
+    matched = history.point_in_time_join(
+        facts, dimension, "customer_id", at=time, columns=columns, calendar=calendar
     )
+    key = F.when(F.col("valid_from").isNotNull(), version_key("customer_id", "valid_from"))
+    return matched.withColumn("customer_sk", or_unknown(key)).drop("valid_from")
 
 
-def fact_orders(stg_orders: DataFrame, dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fact_orders(
+    stg_orders: DataFrame,
+    dimension: DataFrame,
+    calendar: DateRange | None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One fact per staged order, keyed to its product and to the customer version in force."""
-    return with_customer_at_order(stg_orders, dimension, ["customer_sk"]).select(
+    return with_customer_at(stg_orders, "order_timestamp", dimension, calendar).select(
         "order_id",
         "customer_id",
-        or_unknown("customer_sk").alias("customer_sk"),
+        "customer_sk",
         "product_id",
         surrogate_key("product_id").alias("product_sk"),
         "quantity",
@@ -111,23 +128,18 @@ def fact_orders(stg_orders: DataFrame, dimension: DataFrame, keep: Sequence[str]
     )
 
 
-def fact_page_views(stg_clickstream: DataFrame, dimension: DataFrame) -> DataFrame:
+def fact_page_views(
+    stg_clickstream: DataFrame, dimension: DataFrame, calendar: DateRange | None
+) -> DataFrame:
     """One fact per staged page view, with the customer's version, tier and city at the time."""
-    matched = history.point_in_time_join(
-        stg_clickstream,
-        dimension,
-        "customer_id",
-        at="event_timestamp",
-        fact_id="event_id",
-        columns=["customer_sk", *TRACKED_ATTRIBUTES],
-    )
-    return matched.select(
+    time = "event_timestamp"
+    return with_customer_at(stg_clickstream, time, dimension, calendar, TRACKED_ATTRIBUTES).select(
         "event_id",
         "session_id",
         "customer_id",
-        or_unknown("customer_sk").alias("customer_sk"),
+        "customer_sk",
         *TRACKED_ATTRIBUTES,
         "page_type",
-        "event_timestamp",
+        time,
         "event_date",
     )

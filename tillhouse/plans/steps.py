@@ -14,24 +14,23 @@ from tillhouse.functions.pages import page_type
 from tillhouse.operators import history
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans import metrics, silver, star
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.plans.staging import STAGING_MODELS
-from tillhouse.sources.scratch import materialize_all
 
 
 def surviving_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The copy of each order that wins within its load, valid or not."""
-    return silver.survivors(Shop(spark, folder).orders, ORDERS)
+    return silver.survivors(open_shop(spark, folder).orders, ORDERS)
 
 
 def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The surviving orders that have an id and a positive amount."""
-    return silver.valid_orders(Shop(spark, folder).orders)
+    return silver.valid_orders(open_shop(spark, folder).orders)
 
 
 def orders_with_product(spark: SparkSession, folder: str) -> DataFrame:
     """Valid orders with the catalog's name, category and list price."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return silver.with_product(silver.valid_orders(shop.orders), shop.products)
 
 
@@ -43,13 +42,13 @@ def high_value_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_types(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered URL with its number of raw rows and the page type it is given."""
-    urls = Shop(spark, folder).clickstream.groupBy("url").agg(F.count("*").alias("row_count"))
+    urls = open_shop(spark, folder).clickstream.groupBy("url").agg(F.count("*").alias("row_count"))
     return urls.withColumn("page_type", page_type("url"))
 
 
 def staged_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key and load of every silver row that reaches staging, which drops null keys."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return union_all(
         labelled(
             STAGING_MODELS[dataset](shop.silver(dataset), keep=["load_date"]).select(
@@ -63,13 +62,13 @@ def staged_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def renamed_page_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each page view's URL and device under the names that staging gives them."""
-    staged = Shop(spark, folder).stg_clickstream(through="device")
+    staged = open_shop(spark, folder).stg_clickstream(through="device")
     return staged.select("event_id", "page_url", "device_type")
 
 
 def customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One staged row per customer and snapshot time."""
-    return star.customer_snapshots(Shop(spark, folder).stg_customers())
+    return star.customer_snapshots(open_shop(spark, folder).stg_customers())
 
 
 def next_snapshot_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,17 +79,20 @@ def next_snapshot_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged order with the tier and city its customer had when it was placed."""
-    shop = Shop(spark, folder)
-    orders, versions = materialize_all(
+    shop = open_shop(spark, folder)
+    return history.point_in_time_join(
         shop.stg_orders().select("order_id", "customer_id", "order_timestamp"),
-        star.dim_customers_changes(shop.dim_customers()),
+        shop.dim_customers(),
+        "customer_id",
+        at="order_timestamp",
+        columns=star.TRACKED_ATTRIBUTES,
+        calendar=shop.customer_calendar,
     )
-    return star.with_customer_at_order(orders, versions, star.TRACKED_ATTRIBUTES)
 
 
 def sold_products(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct products and prices on staged orders."""
-    return presented(star.sold_products(Shop(spark, folder).stg_orders()))
+    return presented(star.sold_products(open_shop(spark, folder).stg_orders()))
 
 
 def daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,5 +142,5 @@ def gmv_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
     """Some of the daily metrics; Spark prunes the aggregates and windows behind the rest."""
-    daily = metrics.with_trends(metrics.daily_totals(Shop(spark, folder).stg_orders()))
+    daily = metrics.with_trends(metrics.daily_totals(open_shop(spark, folder).stg_orders()))
     return presented(daily.select("order_date", *measures))

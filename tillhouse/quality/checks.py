@@ -6,14 +6,18 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import having, union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.operators.frames import having, literal_rows, union_all
 
 log = logging.getLogger(__name__)
 
+_RESULT_SCHEMA = (
+    "model string, column_name string, check_name string, failures bigint, passed boolean"
+)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -33,12 +37,9 @@ class Check:
     def condition(self) -> Column:
         return self.is_violation(F.col(self.column))
 
-    def subjects(self, rows: DataFrame) -> DataFrame:
-        return value_counts(rows, self.column) if self.per_value else rows
-
     def violations(self, rows: DataFrame) -> DataFrame:
         """The offending rows, or the offending values with their `occurrences`."""
-        return self.subjects(rows).where(self.condition)
+        return (value_counts(rows, self.column) if self.per_value else rows).where(self.condition)
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -71,41 +72,70 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckReport:
-    """One row per check in `results`, and those of them that failed."""
+    """How each check fared: model, column_name, check_name, failures and passed."""
 
-    results: DataFrame
-    failed: list[Row]
+    results: list[Row]
+
+    @property
+    def failed(self) -> list[Row]:
+        return [result for result in self.results if not result.passed]
 
     @property
     def passed(self) -> bool:
+        """The overall verdict."""
         return not self.failed
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return literal_rows(spark, (result.asDict() for result in self.results), _RESULT_SCHEMA)
+
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckReport:
-    """Count the violations of every check in one Spark job, however many of them fail."""
+    """Count the violations of every check in one Spark query, however many of them fail."""
     tallies = []
-    for model, rows in models.items():
-        own = [check for check in checks if check.model == model]
-        tallies += [_tally(check.violations(rows), [check]) for check in own if check.per_value]
-        if per_row := [check for check in own if not check.per_value]:
-            tallies.append(_tally(rows, per_row))
-
-    results = materialize(union_all(tallies).withColumn("passed", F.col("failures") == 0))
-    failed = sorted(results.where(~F.col("passed")).collect())
-    level = logging.WARNING if failed else logging.INFO
-    log.log(level, "%d of %d data checks failed", len(failed), len(checks))
-    return CheckReport(results, failed)
-
-
-def _tally(subjects: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """A result row for each check, all from one pass over their subjects."""
-    counts = [
+    for model, own in by_model(checks).items():
+        per_row = [check for check in own if not check.per_value]
+        first, *others = [check for check in own if check.per_value] or [None]
+        tallies.append(_tally(models[model], first, per_row))
+        tallies += [_tally(models[model], check, []) for check in others]
+
+    counts = sorted(union_all(tallies).withColumn("passed", F.col("failures") == 0).collect())
+    report = CheckReport(counts)
+    level = logging.INFO if report.passed else logging.WARNING
+    log.log(level, "%d of %d data checks failed", len(report.failed), len(checks))
+    return report
+
+
+def by_model(checks: Sequence[Check]) -> dict[str, list[Check]]:
+    grouped: dict[str, list[Check]] = {}
+    for check in checks:
+        grouped.setdefault(check.model, []).append(check)
+    return grouped
+
+
+def violated_columns(checks: Sequence[Check]) -> Column:
+    """The names of the columns whose row-by-row checks a row fails."""
+    return F.array_compact(F.array(*(F.when(check.condition, check.column) for check in checks)))
+
+
+def _tally(rows: DataFrame, per_value: Check | None, per_row: Sequence[Check]) -> DataFrame:
+    """A result row for each check, all from one pass: rows are judged on their way to a group."""
+    failures = {check: F.count_if(check.condition) for check in per_row}
+    if per_value is not None:
+        names = {check: f"_failures_{index}" for index, check in enumerate(per_row)}
+        rows = rows.groupBy(per_value.column).agg(
+            F.count("*").alias("occurrences"),
+            *(failures[check].alias(name) for check, name in names.items()),
+        )
+        failures = {check: sum_or_zero(name) for check, name in names.items()}
+        failures[per_value] = F.count_if(F.isnotnull(per_value.column) & per_value.condition)
+
+    results = [
         F.struct(
             F.lit(check.model).alias("model"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            F.count_if(check.condition).alias("failures"),
+            count.alias("failures"),
         )
-        for check in checks
+        for check, count in failures.items()
     ]
-    return subjects.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

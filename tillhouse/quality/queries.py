@@ -7,56 +7,57 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import ALL_DATASETS, DAILY_DATASETS, Dataset
 from tillhouse.functions.text import ID_WIDTH, fit
-from tillhouse.jobs.marts import build_from_extract
 from tillhouse.operators.frames import labelled, presented, union_all
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.quality import checks, monitoring, orders, quarantine, suite
 from tillhouse.session import map_concurrently
 from tillhouse.sources.scratch import materialize, scratch_path
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the models and give the number of failures of each of their 26 checks."""
-    models = build_from_extract(Shop(spark, folder))
-    return checks.run_checks(models, suite.MODEL_CHECKS).results
+    """The number of failures of each of the 26 checks; `run_checks` also gives the verdict."""
+    return checks.run_checks(open_shop(spark, folder).models(), suite.MODEL_CHECKS).to_frame(spark)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated key values behind the uniqueness checks."""
-    models = build_from_extract(Shop(spark, folder))
+    models = open_shop(spark, folder).models()
 
     def repeated(check: checks.Check) -> DataFrame:
         value = F.col(check.column).cast("string").alias("key_value")
-        return _attributed(check.violations(models[check.model]).select(value, "occurrences"), check)
+        values = check.violations(models[check.model]).select(value, "occurrences")
+        return labelled(values, model=check.model, column_name=check.column)
 
     return union_all(map(repeated, suite.UNIQUE_KEYS))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The rows behind the checks for missing values, each named by its key."""
-    models = build_from_extract(Shop(spark, folder))
-
-    def incomplete(check: checks.Check) -> DataFrame:
-        row_id = F.col(suite.MODEL_KEYS[check.model]).cast("string").alias("row_id")
-        return _attributed(check.violations(models[check.model]).select(row_id), check)
-
-    return union_all(map(incomplete, suite.FILLED_COLUMNS))
+    models = open_shop(spark, folder).models()
+    return union_all(
+        models[model].select(
+            F.lit(model).alias("model"),
+            F.explode(checks.violated_columns(own)).alias("column_name"),
+            F.col(suite.MODEL_KEYS[model]).cast("string").alias("row_id"),
+        )
+        for model, own in checks.by_model(suite.FILLED_COLUMNS).items()
+    )
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Order statuses outside the accepted set, with how often each occurs."""
-    return suite.KNOWN_STATUS.violations(Shop(spark, folder).stg_orders())
+    return suite.KNOWN_STATUS.violations(open_shop(spark, folder).stg_orders())
 
 
 def check_positive_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose amount in cents is missing or not positive."""
-    offending = suite.POSITIVE_AMOUNT.violations(Shop(spark, folder).stg_orders())
+    offending = suite.POSITIVE_AMOUNT.violations(open_shop(spark, folder).stg_orders())
     return presented(offending.select("order_id", "total_amount"))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and product ids on orders and page views that have no parent."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     order_keys = materialize(shop.stg_orders().select("customer_id", "product_id"))
     # Cleaning drops copies of a customer but never an id, so the dimension has all delivered ids.
     customers = shop.customers.select(fit("customer_id", ID_WIDTH))
@@ -74,18 +75,18 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_order_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose total is not quantity times unit price."""
-    return presented(orders.arithmetic_faults(Shop(spark, folder).stg_orders()))
+    return presented(orders.arithmetic_faults(open_shop(spark, folder).stg_orders()))
 
 
 def publish_checked_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order loads that are sound enough, hold the rest, and report each decision."""
-    staged = Shop(spark, folder).stg_orders(keep=["load_date"])
+    staged = open_shop(spark, folder).stg_orders(keep=["load_date"])
     return orders.publish_checked_loads(staged, scratch_path(spark, "gate"))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Separate the faulty lines of incoming files from the sound ones, and list the faulty."""
-    shop, root = Shop(spark, folder), scratch_path(spark, "screening")
+    shop, root = open_shop(spark, folder), scratch_path(spark, "screening")
 
     def screen(dataset: Dataset) -> DataFrame:
         screened = quarantine.screen_lines(shop.lines(dataset), dataset, root)
@@ -97,21 +98,23 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store and list every raw order that cleaning discards, with the reason."""
     root = scratch_path(spark, "screening")
-    return quarantine.quarantine_orders(Shop(spark, folder).orders, root)
+    return quarantine.quarantine_orders(open_shop(spark, folder).orders, root)
 
 
 def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
     """For each dataset and load: raw, duplicate, rejected, added, staged and late rows."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return union_all(
-        labelled(monitoring.reconcile(dataset, shop.raw(dataset), shop.products), dataset=dataset.name)
+        labelled(
+            monitoring.reconcile(dataset, shop.raw(dataset), shop.products), dataset=dataset.name
+        )
         for dataset in DAILY_DATASETS
     )
 
 
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, padding, length and the hottest value of every text column of the raw tables."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return union_all(
         labelled(
             monitoring.profile_text(shop.raw(dataset), dataset.text_columns),
@@ -123,9 +126,6 @@ def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each day's load is missing, or far smaller or larger than the week before."""
-    shop = Shop(spark, folder)
-    return monitoring.volume_alerts({dataset.name: shop.raw(dataset) for dataset in DAILY_DATASETS})
-
-
-def _attributed(violations: DataFrame, check: checks.Check) -> DataFrame:
-    return labelled(violations, model=check.model, column_name=check.column)
+    shop = open_shop(spark, folder)
+    deliveries = {dataset.name: shop.raw(dataset) for dataset in DAILY_DATASETS}
+    return monitoring.volume_alerts(deliveries)

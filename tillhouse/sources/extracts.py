@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 
-_LINE_TABLES = {
+LINE_TABLES = {
     ORDERS: "order_file_lines",
     CLICKSTREAM: "clickstream_file_lines",
     CUSTOMERS: "customer_file_lines",
@@ -29,7 +29,7 @@ class Extract:
         return self._table(f"raw_{dataset.name}", dataset.raw_schema)
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        return self._table(_LINE_TABLES[dataset], dataset.lines_schema)
+        return self._table(LINE_TABLES[dataset], dataset.lines_schema)
 
     @property
     def orders(self) -> DataFrame:

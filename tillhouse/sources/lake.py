@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, SILVER_SCHEMAS, Dataset
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.load_table import LoadTable
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.scratch import scratch_path
@@ -32,6 +33,10 @@ class Lake:
         """An empty lake in the shared scratch folder."""
         return cls.under(spark, scratch_path(spark, "lake"))
 
+    def is_loaded(self) -> bool:
+        """Whether anything has been loaded into silver."""
+        return Folder(self.spark, self.silver_root).exists()
+
     @property
     def bronze(self) -> Bronze:
         return Bronze(self.spark, self.bronze_root)
@@ -54,9 +59,11 @@ class Lake:
     def mart_path(self, name: str) -> str:
         return f"{self.marts_root}/{name}"
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish_table(
+        self, name: str, rows: DataFrame, date_column: str | None = None
+    ) -> DataFrame:
         """Replace a mart in full, and let the session query the stored table by its name."""
-        return publish_view(name, replace_table(rows, self.mart_path(name)))
+        return publish_view(name, replace_table(rows, self.mart_path(name), date_column))
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

@@ -38,10 +38,19 @@ def append_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> No
         writer.mode("append").parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table in full and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(rows: DataFrame, path: str, date_column: str | None = None) -> DataFrame:
+    """Replace a table in full, optionally partitioned by a date, and return its stored rows."""
+    if date_column is None:
+        rows.write.mode("overwrite").parquet(path)
+    else:
+        with partitioned_writer(rows, [date_column]) as writer:
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a table, with its partition column where `schema` has it."""
+    return read_folders(spark, path, [""], schema)
 
 
 def read_folders(
