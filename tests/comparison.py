@@ -33,7 +33,7 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     """The frame has the statement's columns, types and rows, in any row order."""
     expected = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
+    assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {types}"
     assert_same_rows(actual.collect(), expected.fetchall())
 
 

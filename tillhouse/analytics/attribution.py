@@ -84,7 +84,8 @@ def markov_attribution(sessions: DataFrame) -> DataFrame:
     )
     effects = successes_through(sources, steps)
     conversions, all_lost = effects.agg(F.sum("successes"), F.sum("lost")).first()
-    per_conversion, credit = (1 / conversions, conversions / all_lost) if conversions else (0.0, 0.0)
+    per_conversion = 1 / conversions if conversions else 0.0
+    credit = conversions / all_lost if conversions else 0.0
     return effects.select(
         F.col("state").alias("referral_source"),
         "journeys",

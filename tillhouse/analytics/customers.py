@@ -22,7 +22,8 @@ def _active_periods(stg_orders: DataFrame, period: Column) -> DataFrame:
 
     Reducing orders to periods first leaves the window a calendar's worth of rows per customer.
     """
-    active = having(stg_orders, "customer_id", "order_date").select("customer_id", period.alias("period"))
+    dated = having(stg_orders, "customer_id", "order_date")
+    active = dated.select("customer_id", period.alias("period"))
     first_period = F.min("period").over(Window.partitionBy("customer_id"))
     return active.distinct().withColumn("first_period", first_period)
 

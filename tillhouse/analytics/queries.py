@@ -1,4 +1,4 @@
-"""The reports, each computed from the extract in `folder`."""
+"""The reports, each computed from the lake or extract in `source`."""
 
 from __future__ import annotations
 
@@ -6,148 +6,148 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import attribution, customers, sales, sessions, sketches, traffic
 from tillhouse.operators.frames import presented
-from tillhouse.plans.shop import open_shop
+from tillhouse.plans.shop import Source, open_shop
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.scratch import scratch_path
 
 
-def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def category_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Product categories ranked by gross order value on each day."""
-    return presented(sales.category_ranking(open_shop(spark, folder).stg_orders()))
+    return presented(sales.category_ranking(open_shop(spark, source).stg_orders()))
 
 
-def category_calendar_trends(spark: SparkSession, folder: str) -> DataFrame:
+def category_calendar_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Rolling and week-over-week order value per category, on a calendar without gaps."""
-    return presented(sales.category_calendar_trends(open_shop(spark, folder).stg_orders()))
+    return presented(sales.category_calendar_trends(open_shop(spark, source).stg_orders()))
 
 
-def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-selling products of each category and month."""
-    return presented(sales.top_products(open_shop(spark, folder).stg_orders()))
+    return presented(sales.top_products(open_shop(spark, source).stg_orders()))
 
 
-def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, buyers and revenue by month, category and tier at order time, with subtotals."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     dimension = shop.dim_customers(through="tier")
     return presented(sales.revenue_cube(shop.stg_orders(), dimension, shop.customer_calendar))
 
 
-def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of products that are often bought together."""
-    return sales.frequent_product_sets(open_shop(spark, folder).latest_orders())
+    return sales.frequent_product_sets(open_shop(spark, source).latest_orders())
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's first-time buyers who order again in later months."""
-    return customers.cohort_retention(open_shop(spark, folder).stg_orders())
+    return customers.cohort_retention(open_shop(spark, source).stg_orders())
 
 
-def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's buyers, split into new and returning ones."""
-    return customers.repeat_buyers(open_shop(spark, folder).stg_orders())
+    return customers.repeat_buyers(open_shop(spark, source).stg_orders())
 
 
-def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+def tier_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' moves between tiers per month."""
-    return customers.tier_migration(open_shop(spark, folder).dim_customers())
+    return customers.tier_migration(open_shop(spark, source).dim_customers())
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return presented(customers.rfm_scores(open_shop(spark, folder).latest_orders()))
+    return presented(customers.rfm_scores(open_shop(spark, source).latest_orders()))
 
 
-def customer_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
+def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's orders in sequence, with the days between them and the spend so far."""
-    return presented(customers.order_sequence(open_shop(spark, folder).latest_orders()))
+    return presented(customers.order_sequence(open_shop(spark, source).latest_orders()))
 
 
-def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
+def customer_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Profile, lifetime orders and browsing activity in one row per customer."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     views = shop.page_views(through="customer_id")
     return presented(customers.customer_overview(shop.profiles(), shop.latest_orders(), views))
 
 
-def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customer accounts grouped into households through shared emails and sessions."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     views = shop.stg_clickstream(through="customer_id")
     return customers.identity_clusters(shop.stg_customers(through="email"), views)
 
 
-def traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily page views, sessions and visitors by device and referral source."""
-    return traffic.traffic_daily(open_shop(spark, folder).stg_clickstream())
+    return traffic.traffic_daily(open_shop(spark, source).stg_clickstream())
 
 
-def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def page_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How visitors move from page to page within sessions."""
-    return traffic.page_transitions(open_shop(spark, folder).page_views(through="url"))
+    return traffic.page_transitions(open_shop(spark, source).page_views(through="url"))
 
 
-def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+def page_importance(spark: SparkSession, source: Source) -> DataFrame:
     """The shop's pages ranked by how much navigation flows through them."""
-    return traffic.page_importance(page_transitions(spark, folder))
+    return traffic.page_importance(page_transitions(spark, source))
 
 
-def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+def session_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row per session, with its owner, entry, exit and outcome."""
-    return sessions.session_summary(open_shop(spark, folder).page_views())
+    return sessions.session_summary(open_shop(spark, source).page_views())
 
 
-def sessionize_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+def sessionize_by_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Each signed-in page view placed in a visit that 30 minutes of inactivity end."""
-    return sessions.sessionize_by_gap(open_shop(spark, folder).page_views(through="customer_id"))
+    return sessions.sessionize_by_gap(open_shop(spark, source).page_views(through="customer_id"))
 
 
-def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions that go from product page to cart to checkout, by day and referral source."""
-    return sessions.conversion_funnel(open_shop(spark, folder).page_views())
+    return sessions.conversion_funnel(open_shop(spark, source).page_views())
 
 
-def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+def abandoned_carts(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions in which a known customer used the cart but placed no order within a day."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return sessions.abandoned_carts(shop.page_views(through="url"), shop.latest_orders())
 
 
-def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def last_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each order credited to the source of its customer's last page view before it."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return presented(attribution.last_touch(shop.latest_orders(), shop.page_views()))
 
 
-def product_view_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def product_view_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """How often a view of each product's page is followed by an order for it."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     views = shop.page_views(through="url")
     return attribution.product_view_conversion(views, shop.latest_orders())
 
 
-def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each referral source's contribution, by how many conversions would be lost without it."""
-    return attribution.markov_attribution(session_summary(spark, folder))
+    return attribution.markov_attribution(session_summary(spark, source))
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily, weekly and monthly counts of customers who browse or order."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return sketches.active_customers(shop.clickstream, shop.orders)
 
 
-def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers per source over 7 and 30 days, from stored daily sketches alone."""
-    summaries = sketches.reach_summaries(open_shop(spark, folder).clickstream)
+    summaries = sketches.reach_summaries(open_shop(spark, source).clickstream)
     return sketches.rolling_reach(replace_table(summaries, f"{scratch_path(spark, 'reach')}/daily"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and upper percentiles of order value per month and category."""
-    return presented(sketches.order_value_quantiles(open_shop(spark, folder).stg_orders()))
+    return presented(sketches.order_value_quantiles(open_shop(spark, source).stg_orders()))
 
 
-def approx_frequent_pages(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The most requested URLs, with estimated counts."""
-    return sketches.frequent_pages(open_shop(spark, folder).clickstream)
+    return sketches.frequent_pages(open_shop(spark, source).clickstream)

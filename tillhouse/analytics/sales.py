@@ -73,7 +73,8 @@ def top_products(stg_orders: DataFrame, count: int = 10) -> DataFrame:
     best = top_per_key(sales, ["shelf"], [F.desc("gmv"), F.asc("product_id")], count, "position")
     totals = sales.groupBy("shelf").agg(F.sum("gmv").alias("shelf_gmv"))
     share = _ratio(F.col("gmv"), F.col("shelf_gmv")).alias("gmv_share")
-    return best.join(totals, "shelf").select("shelf.*", "position", "product_id", "gmv", "units", share)
+    with_totals = best.join(totals, "shelf")
+    return with_totals.select("shelf.*", "position", "product_id", "gmv", "units", share)
 
 
 def revenue_cube(
@@ -142,7 +143,8 @@ def frequent_product_sets(orders: DataFrame, one_basket_in: int = 2000) -> DataF
     which bounds a basket by the number of frequent products.
     """
     basket = ["customer_id", "order_timestamp"]
-    lines = materialize(having(orders, *basket, "product_id").select(*basket, "product_id").distinct())
+    line = [*basket, "product_id"]
+    lines = materialize(having(orders, *line).select(*line).distinct())
     total, products = concurrently(
         orders.sparkSession,
         lines.select(*basket).distinct().count,
@@ -155,7 +157,8 @@ def frequent_product_sets(orders: DataFrame, one_basket_in: int = 2000) -> DataF
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
     )
-    sets = frequent_sets(materialize(baskets.select("items").where(F.size("items") > 1)), min_baskets)
+    mixed_baskets = materialize(baskets.select("items").where(F.size("items") > 1))
+    sets = frequent_sets(mixed_baskets, min_baskets)
 
     support = F.col("baskets") / total
     return (

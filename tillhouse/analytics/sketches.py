@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, ORDERS, Dataset
 from tillhouse.functions.times import date_of, month_of, parse_time
-from tillhouse.operators.frames import having, union_all
+from tillhouse.operators.frames import having
 
 # 2^14 registers: about 8 kB a sketch, and a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -27,7 +27,7 @@ def _customer_days(raw: DataFrame, dataset: Dataset, *columns: str) -> DataFrame
 
 def active_customers(raw_clickstream: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """About how many customers browse or order per day, week and month."""
-    days = union_all([_customer_days(raw_clickstream, CLICKSTREAM), _customer_days(raw_orders, ORDERS)])
+    days = _customer_days(raw_clickstream, CLICKSTREAM).union(_customer_days(raw_orders, ORDERS))
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": month_of("day")}
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
@@ -65,7 +65,7 @@ def order_value_quantiles(
         .groupBy(month_of("order_date").alias("order_month"), "product_category")
         .agg(
             F.count("*").alias("order_rows"),
-            *(amounts[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)),
+            *(amounts[index].alias(f"p{rank}") for index, rank in enumerate(percentiles)),
         )
     )
 

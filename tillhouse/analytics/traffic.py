@@ -34,9 +34,10 @@ def page_transitions(views: DataFrame) -> DataFrame:
     """
     page = page_path("url").alias("to_page")
     pages = materialize(having(session_views(views), "url").select("session_id", *VIEW_ORDER, page))
-    moves = scan_in_order(pages, ["session_id"], VIEW_ORDER, {"from_page": previous(F.col("to_page"))})
+    came_from = {"from_page": previous(F.col("to_page"))}
+    moves = having(scan_in_order(pages, ["session_id"], VIEW_ORDER, came_from), "from_page")
     counts = materialize(
-        having(moves, "from_page").groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
+        moves.groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
     )
     exits = materialize(counts.groupBy("from_page").agg(F.sum("transitions").alias("exits")))
     share = F.col("transitions") / F.col("exits")

@@ -1,4 +1,4 @@
-"""Surrogate keys. They are hashes of business values, so any job can derive them alone."""
+"""Keys that are hashes of business values, so that any job can derive them alone."""
 
 from __future__ import annotations
 
@@ -20,3 +20,12 @@ def version_key(business_key: str, valid_from: str) -> Column:
 def or_unknown(key: Column) -> Column:
     """A dimension key, or the key shared by all facts that match no dimension row."""
     return F.coalesce(key, F.md5(F.lit("UNKNOWN")))
+
+
+def sort_hash(*keys: str | Column) -> Column:
+    """A hash to put before `keys` wherever Spark sorts only to bring equal keys together.
+
+    Ids share long prefixes such as 'ORD-'. With the hash in front, most rows are ordered by one
+    machine word instead of by comparing text.
+    """
+    return F.xxhash64(*keys)

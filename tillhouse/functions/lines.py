@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tillhouse.functions.conditions import any_of
+
 # A quote inside a quoted cell is doubled, where Spark by default expects a backslash.
 CSV_DIALECT = {"escape": '"'}
 
@@ -22,18 +24,31 @@ def parse_csv_line(line: str, schema: StructType) -> Column:
     return F.from_csv(line, flagged.simpleString(), options)
 
 
-def parse_json_line(line: str, schema: StructType) -> Column:
-    """The text fields of a line that is exactly one JSON object; null for any other line.
+def with_csv_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each `line`'s `cells`, as `parse_csv_line` gives them."""
+    return lines.withColumn("cells", _computed_once(parse_csv_line("line", schema)))
+
+
+def with_json_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add `cells`: the text fields of a `line` that is exactly one JSON object, or else null.
 
     Spark stops reading after the first complete value and would accept whatever follows it. So
     the line is read as the first of two array elements: only a lone object leaves exactly two.
-    Numbers in declared fields are quoted first, or 1.50 would come back as '1.5'.
     """
-    fields = "|".join(schema.fieldNames())
+    padded = F.concat(F.lit("["), "line", F.lit(",{}]"))
+    values = _computed_once(F.from_json(padded, ArrayType(schema), _STRICT_JSON))
+    cells = F.col("cells")[0]
+
+    # Spark respells numbers, 1.50 as '1.5'. The rare line with one is read again with it quoted.
+    has_number = any_of(F.btrim(cells[name], F.lit("-.0123456789E")) == "" for name in schema.names)
+    fields = "|".join(schema.names)
     numeric_field = rf'(?<!\\)("(?:{fields})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    verbatim = F.regexp_replace(line, numeric_field, '$1"$2"')
-    pair = F.from_json(
-        F.concat(F.lit("["), verbatim, F.lit(",{}]")), ArrayType(schema), _STRICT_JSON
+    verbatim = F.from_json(F.regexp_replace("line", numeric_field, '$1"$2"'), schema)
+    return lines.withColumn("cells", values).withColumn(
+        "cells", F.when(F.size("cells") == 2, F.when(has_number, verbatim).otherwise(cells))
     )
-    # Going through a lambda makes Spark parse the line once, although the result is used twice.
-    return F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+
+
+def _computed_once(value: Column) -> Column:
+    """The value, from a generator. Filters are not pushed below one to parse the line anew."""
+    return F.explode(F.array(value))

@@ -22,10 +22,12 @@ _STARTS_WITH_FULL_DATE = r"^\s*(?!0000)\d{4}-\d\d?-\d"
 def parse_time(column: str) -> Column:
     """Read ISO 8601 text, ignoring padding and any zone suffix; unreadable text gives null.
 
-    Spark's cast alone would take a stray number such as '202603' for a year.
+    Spark's cast alone would take a stray number such as '202603' for a year. The pattern that
+    rules this out costs as much as the cast, so text of the usual shape is spared it.
     """
     text = F.col(column)
-    return F.when(text.rlike(_STARTS_WITH_FULL_DATE), text.try_cast("timestamp_ntz"))
+    is_usual = (text >= "1") & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    return F.when(is_usual | text.rlike(_STARTS_WITH_FULL_DATE), text.try_cast("timestamp_ntz"))
 
 
 def date_of(time: str | Column) -> Column:

@@ -21,7 +21,8 @@ def with_change(after: DataFrame, before: DataFrame, key: str, differs: str = UP
     row = F.struct(*after.columns)
     earlier = F.col("before")
     change = F.when(earlier.isNull(), INSERTED).when(earlier == row, UNCHANGED).otherwise(differs)
-    paired = after.join(before.select(row.alias("before")), earlier[key].eqNullSafe(F.col(key)), "left")
+    same_key = earlier[key].eqNullSafe(F.col(key))
+    paired = after.join(before.select(row.alias("before")), same_key, "left")
     return paired.withColumn("change", change)
 
 
@@ -50,7 +51,9 @@ def customer_change_feed(raw: DataFrame) -> DataFrame:
         }
     )
     profile, before = F.col("profile"), F.col("before")
-    differing = (F.when(~profile[name].eqNullSafe(before[name]), name) for name in CUSTOMER_ATTRIBUTES)
+    differing = (
+        F.when(~profile[name].eqNullSafe(before[name]), name) for name in CUSTOMER_ATTRIBUTES
+    )
     arrival = F.when(~F.col("was_listed"), _entry("load_date", "insert")).when(
         profile != before, _entry("load_date", "update", F.concat_ws(",", *differing))
     )

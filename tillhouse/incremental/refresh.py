@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dates import distinct_dates
+from tillhouse.dates import DateRange, distinct_dates
 from tillhouse.functions.times import is_among
 from tillhouse.incremental.changes import INSERTED, UNCHANGED
 from tillhouse.incremental.merges import merge_customer_versions
@@ -81,8 +81,10 @@ def refresh_metrics(
     if orders.exists:
         reopened, kept = _reopen(orders, raw)
         staged = kept.unionByName(staged)
-    touched = orders.replace_dates(reopened, staged)
+    orders.replace_dates(reopened, staged)
 
+    # Each call updates both tables once, so this also covers a call that stopped between them.
+    touched = orders.dates_changed_since(daily.version)
     totals = metrics.daily_totals(orders.read(touched))
     if daily.exists:
         untouched = daily.read().where(~is_among("order_date", touched))

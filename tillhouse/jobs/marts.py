@@ -74,3 +74,19 @@ def open_models(lake: Lake) -> Models:
             model = read_table(lake.spark, lake.mart_path(name), model.schema)
         tables[name] = publish_view(name, model)
     return tables
+
+
+def register_marts(lake: Lake, database: str) -> None:
+    """Enter the built marts in the catalog as external tables, for other sessions to query.
+
+    Call it after each build, since a rebuild may have changed a table's partitions.
+    """
+    spark = lake.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name in MARTS:
+        table = f"{database}.{name}"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, lake.mart_path(name), "parquet")
+        if any(column.isPartition for column in spark.catalog.listColumns(table)):
+            spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [table])
+        spark.catalog.refreshTable(table)

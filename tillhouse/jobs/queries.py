@@ -236,7 +236,7 @@ def _lake_with_history_and_files(extract: Extract) -> Lake:
 
 
 def _delivered_days(lake: Lake) -> list[date]:
-    return sorted({day for dataset in DAILY_DATASETS for day in lake.bronze.delivered_days(dataset)})
+    return sorted(set().union(*map(lake.bronze.delivered_days, DAILY_DATASETS)))
 
 
 def _run(lake: Lake, days: list[date]) -> marts.Models:

@@ -36,10 +36,10 @@ def repeat_purchase(orders: DataFrame, cutoff: date) -> DataFrame:
     days = materialize(
         having(orders, "customer_id", "order_date").groupBy("customer_id", "order_date").count()
     )
-    training, scored = materialize_all(_buyers_at(days, cutoff - REPEAT_HORIZON), _buyers_at(days, cutoff))
+    training, scored = _buyers_at(days, cutoff - REPEAT_HORIZON), _buyers_at(days, cutoff)
     outcome = ["customer_id", "prior_orders", "ordered_again"]
-    features = scored.drop(*outcome).columns
-    return with_probability(training, scored, "ordered_again", features).select(*outcome, "probability")
+    predicted = with_probability(training, scored, "ordered_again", scored.drop(*outcome).columns)
+    return predicted.select(*outcome, "probability")
 
 
 def _buyers_at(days: DataFrame, cutoff: date) -> DataFrame:
@@ -124,7 +124,9 @@ def segments(orders: DataFrame, count: int = 5) -> DataFrame:
         "frequency_z": F.log1p("frequency"),
         "monetary_z": F.log1p("monetary"),
     }
-    moments = buyers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values())).first()
+    moments = buyers.agg(
+        *(F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values())
+    ).first()
     standardised = buyers.select(
         "customer_id",
         *(

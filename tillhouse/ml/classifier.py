@@ -10,6 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.sources.scratch import materialize
+
 _HASH_BUCKETS = 1 << 12
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
@@ -26,25 +29,27 @@ def with_probability(
 
     Numeric features must be non-null and of moderate size. Categorical ones are hashed, which
     needs no vocabulary and takes null or unseen values in its stride. The penalty amounts to a
-    standard normal prior on each weight, so rare values get little weight. `training` is read
-    more than once.
+    standard normal prior on each weight, so rare values get little weight.
+
+    Equal examples are merged into one with a weight. With categorical features alone, the
+    optimiser's many passes then run over their combinations, however many rows there were.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, examples):
-        return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-
-    def vectorised(rows: DataFrame) -> DataFrame:
-        if categorical:
-            hasher = FeatureHasher(
-                numFeatures=_HASH_BUCKETS, inputCols=list(categorical), outputCol="_hashed"
-            )
-            rows = hasher.transform(rows)
-        inputs = [*numeric, "_hashed"] if categorical else list(numeric)
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-    regression = LogisticRegression(
-        regParam=1 / examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
-    model = regression.fit(vectorised(training.withColumn("label", F.col(label).cast("double"))))
+    features = [*numeric, *categorical]
+    examples = materialize(training.groupBy(*features, label).agg(F.count("*").alias("weight")))
+    total, positives = examples.agg(
+        sum_or_zero("weight"), sum_or_zero("weight", where=F.col(label))
+    ).first()
+    if positives in (0, total):
+        return scored.withColumn("probability", F.lit((positives + 1) / (total + 2)))
+
+    encoder = FeatureHasher(numFeatures=_HASH_BUCKETS) if categorical else VectorAssembler()
+    encoder.setParams(inputCols=features, outputCol="features")
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=1 / total,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(encoder.transform(examples.withColumn("label", F.col(label).cast("double"))))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(vectorised(scored)).select(*scored.columns, probability)
+    return model.transform(encoder.transform(scored)).select(*scored.columns, probability)

@@ -48,7 +48,8 @@ def _shop_forecast(past: DataFrame, horizon: DateRange) -> Column:
     if span is None:
         return F.lit(0.0)
     totals = past.groupBy("order_date").agg(F.sum("gmv").alias("gmv"))
-    daily = fill_calendar(totals, [], "order_date", DateRange(span.first, horizon.first - timedelta(1)))
+    calendar = DateRange(span.first, horizon.first - timedelta(1))
+    daily = fill_calendar(totals, [], "order_date", calendar)
 
     day = F.datediff("order_date", F.lit(horizon.first))
     level, slope = daily.agg(

@@ -1,4 +1,4 @@
-"""The models on the extract in `folder`, with its last weeks held out from training."""
+"""The models on the lake or extract in `source`, with its last weeks held out from training."""
 
 from __future__ import annotations
 
@@ -8,49 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.ml import buyers, forecast, recommendations, sessions
-from tillhouse.plans.shop import open_shop
+from tillhouse.plans.shop import Source, open_shop
 
 HELD_OUT_DAYS = 28
 FORECAST_DAYS = 14
 
 
-def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+def session_conversion_model(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a visit will reach checkout, predicted from its first two page views."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return sessions.session_conversion(shop.page_views(), _cutoff(shop.clickstream))
 
 
-def unusual_session_scores(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_session_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every session scored for crawler-like behaviour."""
-    return sessions.unusual_sessions(open_shop(spark, folder).page_views(through="url"))
+    return sessions.unusual_sessions(open_shop(spark, source).page_views(through="url"))
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, source: Source) -> DataFrame:
     """Which buyers will order again within four weeks."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return buyers.repeat_purchase(shop.latest_orders(), _cutoff(shop.orders))
 
 
-def order_refund_risk(spark: SparkSession, folder: str) -> DataFrame:
+def order_refund_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Which orders will end up cancelled or refunded."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return buyers.refund_risk(shop.latest_orders(), shop.products, _cutoff(shop.orders))
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers in five segments by recency, frequency and spend."""
-    return buyers.segments(open_shop(spark, folder).latest_orders())
+    return buyers.segments(open_shop(spark, source).latest_orders())
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Ten products for each buyer that they have not bought."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return recommendations.recommend(shop.latest_orders(), _cutoff(shop.orders))
 
 
-def category_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def category_gmv_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The last two weeks' order value per category, as forecast before them and as it came."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     horizon = DateRange.ending(latest_load(shop.orders), FORECAST_DAYS)
     return forecast.category_forecast(shop.stg_orders(), horizon)
 

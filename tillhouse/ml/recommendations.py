@@ -30,7 +30,8 @@ _PRIOR_PURCHASES = 5
 def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 16) -> DataFrame:
     """For each buyer before `cutoff`, the `count` best products that they had not yet bought."""
     pair = ["customer_id", "product_id"]
-    bought = materialize(having(orders, *pair).where(F.col("order_date") < cutoff).select(*pair).distinct())
+    past = having(orders, *pair).where(F.col("order_date") < cutoff)
+    bought = materialize(past.select(*pair).distinct())
     charts = materialize(_charts(_products_by_taste(bought, tastes)))
     purchases = dict(charts.groupBy("taste").agg(F.sum("buyers")).collect())
     sizes = F.lit([purchases.get(taste, 0) for taste in range(tastes)])

@@ -48,8 +48,10 @@ def _openings(views: DataFrame) -> DataFrame:
         "referral_source",
         F.col("customer_id").isNotNull().alias("signed_in"),
     )
-    described = session_views(views).select("session_id", *VIEW_ORDER, "page_type", traits.alias("traits"))
-    numbered = scan_in_order(materialize(described), ["session_id"], VIEW_ORDER, {"place": row_position()})
+    described = materialize(
+        session_views(views).select("session_id", *VIEW_ORDER, "page_type", traits.alias("traits"))
+    )
+    numbered = scan_in_order(described, ["session_id"], VIEW_ORDER, {"place": row_position()})
     sessions = numbered.groupBy("session_id").agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import sort_hash
+
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """The tie rule used throughout: smallest first, nulls last."""
@@ -21,11 +23,9 @@ def top_per_key(
     Spark applies such a limit in every map task before it shuffles, so a key with any number of
     rows sends at most `count` of them per task. Null is a key like any other.
     """
-    # Ids share long prefixes such as 'ORD-'. Sorting on their hash first lets Spark order most
-    # rows by one machine word instead of comparing text.
     window = Window.partitionBy("_key_hash", *keys).orderBy(*order)
     return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        rows.withColumn("_key_hash", sort_hash(*keys))
         .withColumn(position, F.row_number().over(window))
         .where(F.col(position) <= count)
         .drop("_key_hash")

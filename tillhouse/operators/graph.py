@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.frames import union_all
+from tillhouse.session import fixed_plan_session
 from tillhouse.sources.scratch import materialize
 
 # Joins ranks to the routes that leave their nodes.
 Follow = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_EDGE_END = 32
-_STEPS_PER_PASS = 12
+_EDGE_BYTES_PER_TASK = 4 * 1024 * 1024
+_STEPS_PER_PASS = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,6 +75,7 @@ def pagerank(
     An edge gives its `target` a `share` of its `source`'s rank, and a node without outgoing
     edges spreads its rank evenly. Nodes are text. `edges` should be a stored table.
     """
+    spark = edges.sparkSession
     ends = F.explode(F.create_map(F.lit(1), "source", F.lit(0), "target")).alias("leaves", "node")
     nodes = materialize(
         edges.select(ends)
@@ -93,13 +97,14 @@ def pagerank(
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), "exits")
     routes = union_all([edges.withColumnRenamed("source", "node"), loops])
     if edge_bytes <= max_broadcast_bytes:
-        follow = partial(F.broadcast(materialize(routes)).join, on="node")
+        walker = fixed_plan_session(spark, math.ceil(edge_bytes / _EDGE_BYTES_PER_TASK))
+        follow = partial(F.broadcast(materialize(routes, walker)).join, on="node")
     else:
         follow = _follow_in_lanes(routes, nodes, edges_per_lane)
 
     while True:
         restart = ((1 - damping) * total + damping * stranded) / size
-        ranks = materialize(_walk(ranks, follow, damping, restart))
+        ranks = materialize(_walk(ranks, follow, damping, restart), spark)
         total, stranded, error = ranks.agg(
             F.sum("rank"), sum_or_zero("rank", where=is_dead_end), F.max("change")
         ).first()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.dates import DateRange
+from tillhouse.functions.keys import sort_hash
 from tillhouse.functions.times import date_of, end_of_time
 from tillhouse.operators.dedup import ascending
 from tillhouse.operators.frames import having
@@ -104,9 +105,11 @@ def point_in_time_join(
         F.col("valid_to").alias("_to"),
         *columns,
     )
+    period = _period(at, calendar)
     in_force = [
+        sort_hash(key, period) == sort_hash("_key", "_period"),
         F.col(key) == F.col("_key"),
-        _period(at, calendar) == F.col("_period"),
+        period == F.col("_period"),
         F.col(at) >= F.col("_from"),
         F.col(at) < F.col("_to"),
     ]

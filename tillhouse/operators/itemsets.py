@@ -61,11 +61,12 @@ def _grow_level_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
         levels.append(extensions.select(extended, "baskets"))
 
         viable = extensions.groupBy("items").agg(F.collect_list("item").alias("viable"))
+        after_item = F.slice("rest", F.col("offset") + 2, F.size("rest"))
         rows = (
             rows.join(materialize(viable), "items")
             .select("items", "copies", F.array_intersect("rest", "viable").alias("rest"))
             .select("*", F.posexplode("rest").alias("offset", "item"))
-            .select(extended, "copies", F.slice("rest", F.col("offset") + 2, F.size("rest")).alias("rest"))
+            .select(extended, "copies", after_item.alias("rest"))
             .where(F.size("rest") > 0)
         )
     return union_all(levels)

@@ -21,16 +21,17 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.frames import all_of
+from tillhouse.functions.conditions import all_of
+from tillhouse.functions.keys import sort_hash
 
-# A slice is a quarter of an average shuffle task, so that slices even out when hashed to tasks.
-_SLICES_PER_TASK = 4
+# Slices are much smaller than a shuffle task, so that they even out when hashed to tasks.
+_SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_SLICE = 16
 MAX_CUTS = 16_384
 
 # The session setting for the smallest slice that is worth cutting, and its default.
 MIN_SLICE_ROWS = "spark.tillhouse.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = "50000"
+_DEFAULT_MIN_SLICE_ROWS = "10000"
 
 _SLICE = "_slice"
 _EXACT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -99,16 +100,17 @@ def scan_in_order(
     cuts = _choose_cuts(rows.select(place.alias("place")))
     is_oversized = place["_group"].isin(sorted({cut.group for cut in cuts}))
     rows = _with_slice(rows, F.when(is_oversized, place), [cut.place for cut in cuts])
+    rows = rows.withColumn("_hash", sort_hash(*keys, _SLICE))
 
     direction = F.desc if descending else F.asc
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*map(direction, order))
+    within_slice = Window.partitionBy("_hash", *keys, _SLICE).orderBy(*map(direction, order))
     for step in steps:
         scanned = rows.withColumns({name: step[name].along(within_slice) for name in step})
         if cuts:
             carries = _carries(rows.where(is_oversized), keys, order, step, descending)
             scanned = _continued(scanned, carries, keys, step)
         rows = scanned
-    return rows.drop(_SLICE)
+    return rows.drop("_hash", _SLICE)
 
 
 def _choose_cuts(places: DataFrame) -> list[Row]:

@@ -28,7 +28,9 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
     starts = ranked.groupBy("merit", score).agg(F.min("value")).collect()
 
     def score_of(name: str) -> Column:
-        reached = [F.when(merits[name] >= start, level) for of, level, start in starts if of == name]
+        reached = [
+            F.when(merits[name] >= start, level) for merit, level, start in starts if merit == name
+        ]
         return F.greatest(F.lit(1), F.lit(None), *reached).cast("int")
 
     return rows.withColumns({name: score_of(name) for name in merits})

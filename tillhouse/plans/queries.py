@@ -1,4 +1,4 @@
-"""The staging models and marts, each built on its own from the extract in `folder`."""
+"""The staging models and marts, each built on its own from the lake or extract in `source`."""
 
 from __future__ import annotations
 
@@ -6,61 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import presented
 from tillhouse.plans import metrics, star
-from tillhouse.plans.shop import open_shop
+from tillhouse.plans.shop import Source, open_shop
 from tillhouse.sources.lake import Lake, publish_view
 
 
-def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stg_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned orders with money in cents and a normalised status, published as a view."""
-    return presented(publish_view("stg_orders", open_shop(spark, folder).stg_orders()))
+    return presented(publish_view("stg_orders", open_shop(spark, source).stg_orders()))
 
 
-def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stg_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customer history with standardised names, email, tier and city, published as a view."""
-    return publish_view("stg_customers", open_shop(spark, folder).stg_customers())
+    return publish_view("stg_customers", open_shop(spark, source).stg_customers())
 
 
-def stg_clickstream(spark: SparkSession, folder: str) -> DataFrame:
+def stg_clickstream(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned page views with the warehouse's names and widths, published as a view."""
-    return publish_view("stg_clickstream", open_shop(spark, folder).stg_clickstream())
+    return publish_view("stg_clickstream", open_shop(spark, source).stg_clickstream())
 
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The stored type-2 customer dimension: a version for every snapshot time."""
-    return _published("dim_customers", open_shop(spark, folder).dim_customers())
+    return _published("dim_customers", open_shop(spark, source).dim_customers())
 
 
-def dim_customers_changes(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customers_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The customer dimension with a version only where tier or city changes."""
-    return presented(star.dim_customers_changes(open_shop(spark, folder).dim_customers()))
+    return presented(star.dim_customers_changes(open_shop(spark, source).dim_customers()))
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+def dim_products(spark: SparkSession, source: Source) -> DataFrame:
     """The stored product dimension: every product and price that was sold."""
-    return _published("dim_products", star.dim_products(open_shop(spark, folder).stg_orders()))
+    return _published("dim_products", star.dim_products(open_shop(spark, source).stg_orders()))
 
 
-def dim_products_current(spark: SparkSession, folder: str) -> DataFrame:
+def dim_products_current(spark: SparkSession, source: Source) -> DataFrame:
     """One row per product, sold or not, with the price of its latest order."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return presented(star.dim_products_current(shop.latest_orders(), shop.products))
 
 
-def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def fact_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The stored order facts, each tied to the customer version in force when it was placed."""
-    return _published("fact_orders", open_shop(spark, folder).fact_orders(), "order_date")
+    return _published("fact_orders", open_shop(spark, source).fact_orders(), "order_date")
 
 
-def fact_page_views(spark: SparkSession, folder: str) -> DataFrame:
+def fact_page_views(spark: SparkSession, source: Source) -> DataFrame:
     """Page views, each tied to the customer version in force at the time."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     views = shop.stg_clickstream(through="url")
     return star.fact_page_views(views, shop.dim_customers(), shop.customer_calendar)
 
 
-def fct_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def fct_daily_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The stored daily metrics, newest date first."""
-    daily = metrics.fct_daily_metrics(open_shop(spark, folder).stg_orders())
+    daily = metrics.fct_daily_metrics(open_shop(spark, source).stg_orders())
     return metrics.newest_first(_published("fct_daily_metrics", daily))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,17 @@ from tillhouse.dates import DateRange, date_span
 from tillhouse.plans import current, metrics, silver, staging, star
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 
+# Where a shop's data lies: a lake, the root folder of a loaded lake, or the folder of an extract.
+Source = str | Lake
 
-def open_shop(spark: SparkSession, folder: str) -> Shop:
-    """The shop whose data lies in `folder`, which is the root of a loaded lake or an extract."""
-    lake = Lake.under(spark, folder)
-    return LakeShop(lake) if lake.is_loaded() else Shop(spark, folder)
+
+def open_shop(spark: SparkSession, source: Source) -> Shop:
+    if isinstance(source, Lake):
+        return LakeShop(source)
+    lake = Lake.under(spark, source)
+    return LakeShop(lake) if lake.is_loaded() else Shop(spark, source)
 
 
 class Shop(Extract):
@@ -60,19 +65,25 @@ class Shop(Extract):
         versions = self.dim_customers(through="customer_id")
         return star.fact_orders(self.stg_orders(), versions, self.customer_calendar)
 
-    def models(self) -> dict[str, DataFrame]:
-        """The three staging models and four marts by name, without storing any of them."""
-        orders, customers = self.stg_orders(), self.stg_customers()
+    def models(self, through: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+        """The three staging models and four marts by name; `through` is given per model."""
+        through = through or {}
+        orders = self._reusable(self.stg_orders())
+        versions = self.dim_customers(through.get("dim_customers"))
         return {
             "stg_orders": orders,
-            "stg_customers": customers,
-            "stg_clickstream": self.stg_clickstream(),
-            "dim_customers": star.dim_customers(customers),
+            "stg_customers": self.stg_customers(through.get("stg_customers")),
+            "stg_clickstream": self.stg_clickstream(through.get("stg_clickstream")),
+            "dim_customers": versions,
             "dim_products": star.dim_products(orders),
-            "fact_orders": self.fact_orders(),
+            "fact_orders": star.fact_orders(orders, versions, self.customer_calendar),
             "fct_daily_metrics": metrics.fct_daily_metrics(orders),
         }
 
+    def _reusable(self, staged: DataFrame) -> DataFrame:
+        """Staged rows in a form that several models can read without cleaning them again."""
+        return materialize(staged)
+
     def _needed(self, dataset: Dataset, through: str | None) -> DataFrame:
         raw = self.raw(dataset)
         return raw if through is None else silver.needing_only(raw, dataset, through)
@@ -88,6 +99,9 @@ class LakeShop(Shop):
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.lake.bronze.read(dataset)
 
+    def lines(self, dataset: Dataset) -> DataFrame:
+        return self.lake.bronze.read_lines(dataset)
+
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         return self.lake.silver(dataset).read().drop("ingested_at")
 
@@ -100,3 +114,6 @@ class LakeShop(Shop):
     @cached_property
     def customer_calendar(self) -> DateRange | None:
         return DateRange.spanning(self.lake.silver(CUSTOMERS).loads())
+
+    def _reusable(self, staged: DataFrame) -> DataFrame:
+        return staged

@@ -1,4 +1,4 @@
-"""Single steps of the models, run over the extract in `folder`.
+"""Single steps of the models, run over the lake or extract in `source`.
 
 When a figure in a mart looks wrong, these show the rows as one rule leaves them, or one measure
 without the cost of the others. They call the same code as the models.
@@ -14,41 +14,41 @@ from tillhouse.functions.pages import page_type
 from tillhouse.operators import history
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans import metrics, silver, star
-from tillhouse.plans.shop import open_shop
+from tillhouse.plans.shop import Source, open_shop
 from tillhouse.plans.staging import STAGING_MODELS
 
 
-def surviving_orders(spark: SparkSession, folder: str) -> DataFrame:
+def surviving_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The copy of each order that wins within its load, valid or not."""
-    return silver.survivors(open_shop(spark, folder).orders, ORDERS)
+    return silver.survivors(open_shop(spark, source).orders, ORDERS)
 
 
-def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
+def valid_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The surviving orders that have an id and a positive amount."""
-    return silver.valid_orders(open_shop(spark, folder).orders)
+    return silver.valid_orders(open_shop(spark, source).orders)
 
 
-def orders_with_product(spark: SparkSession, folder: str) -> DataFrame:
+def orders_with_product(spark: SparkSession, source: Source) -> DataFrame:
     """Valid orders with the catalog's name, category and list price."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return silver.with_product(silver.valid_orders(shop.orders), shop.products)
 
 
-def high_value_flags(spark: SparkSession, folder: str) -> DataFrame:
+def high_value_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each valid order's unrounded amount and whether it counts as high-value."""
-    flagged = silver.with_high_value_flag(valid_orders(spark, folder))
+    flagged = silver.with_high_value_flag(valid_orders(spark, source))
     return flagged.select("load_date", "order_id", "total_amount", "is_high_value_order")
 
 
-def page_types(spark: SparkSession, folder: str) -> DataFrame:
+def page_types(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered URL with its number of raw rows and the page type it is given."""
-    urls = open_shop(spark, folder).clickstream.groupBy("url").agg(F.count("*").alias("row_count"))
+    urls = open_shop(spark, source).clickstream.groupBy("url").agg(F.count("*").alias("row_count"))
     return urls.withColumn("page_type", page_type("url"))
 
 
-def staged_keys(spark: SparkSession, folder: str) -> DataFrame:
+def staged_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The key and load of every silver row that reaches staging, which drops null keys."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return union_all(
         labelled(
             STAGING_MODELS[dataset](shop.silver(dataset), keep=["load_date"]).select(
@@ -60,26 +60,26 @@ def staged_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def renamed_page_columns(spark: SparkSession, folder: str) -> DataFrame:
+def renamed_page_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Each page view's URL and device under the names that staging gives them."""
-    staged = open_shop(spark, folder).stg_clickstream(through="device")
+    staged = open_shop(spark, source).stg_clickstream(through="device")
     return staged.select("event_id", "page_url", "device_type")
 
 
-def customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def customer_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """One staged row per customer and snapshot time."""
-    return star.customer_snapshots(open_shop(spark, folder).stg_customers())
+    return star.customer_snapshots(open_shop(spark, source).stg_customers())
 
 
-def next_snapshot_times(spark: SparkSession, folder: str) -> DataFrame:
+def next_snapshot_times(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer snapshot's time and that of the snapshot after it."""
     following = history.next_start("customer_id").alias("next_updated_at")
-    return customer_snapshots(spark, folder).select("customer_id", "valid_from", following)
+    return customer_snapshots(spark, source).select("customer_id", "valid_from", following)
 
 
-def customers_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+def customers_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each staged order with the tier and city its customer had when it was placed."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return history.point_in_time_join(
         shop.stg_orders().select("order_id", "customer_id", "order_timestamp"),
         shop.dim_customers(),
@@ -90,57 +90,57 @@ def customers_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sold_products(spark: SparkSession, folder: str) -> DataFrame:
+def sold_products(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct products and prices on staged orders."""
-    return presented(star.sold_products(open_shop(spark, folder).stg_orders()))
+    return presented(star.sold_products(open_shop(spark, source).stg_orders()))
 
 
-def daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
+def daily_gmv(spark: SparkSession, source: Source) -> DataFrame:
     """Gross order value per date."""
-    return _daily(spark, folder, "daily_gmv")
+    return _daily(spark, source, "daily_gmv")
 
 
-def daily_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Exact numbers of orders and buyers per date."""
-    return _daily(spark, folder, "total_orders", "active_customers")
+    return _daily(spark, source, "total_orders", "active_customers")
 
 
-def daily_average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+def daily_average_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """The mean order amount per date, in cents."""
-    return _daily(spark, folder, "average_order_value")
+    return _daily(spark, source, "average_order_value")
 
 
-def daily_high_value_count(spark: SparkSession, folder: str) -> DataFrame:
+def daily_high_value_count(spark: SparkSession, source: Source) -> DataFrame:
     """High-value orders per date."""
-    return _daily(spark, folder, "high_value_orders_count")
+    return _daily(spark, source, "high_value_orders_count")
 
 
-def daily_completed_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_completed_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The value of completed orders per date."""
-    return _daily(spark, folder, "completed_revenue")
+    return _daily(spark, source, "completed_revenue")
 
 
-def rolling_gmv(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_gmv(spark: SparkSession, source: Source) -> DataFrame:
     """Gross order value over the last seven dates that have orders."""
-    return _daily(spark, folder, "rolling_7d_gmv")
+    return _daily(spark, source, "rolling_7d_gmv")
 
 
-def cumulative_gmv(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_gmv(spark: SparkSession, source: Source) -> DataFrame:
     """Gross order value since the first order."""
-    return _daily(spark, folder, "cumulative_gmv")
+    return _daily(spark, source, "cumulative_gmv")
 
 
-def previous_gmv(spark: SparkSession, folder: str) -> DataFrame:
+def previous_gmv(spark: SparkSession, source: Source) -> DataFrame:
     """Gross order value on the previous date that has orders."""
-    return _daily(spark, folder, "prev_day_gmv")
+    return _daily(spark, source, "prev_day_gmv")
 
 
-def gmv_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
+def gmv_growth_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The change of gross order value from the previous date, in percent."""
-    return _daily(spark, folder, "dod_growth_rate_pct")
+    return _daily(spark, source, "dod_growth_rate_pct")
 
 
-def _daily(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
+def _daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
     """Some of the daily metrics; Spark prunes the aggregates and windows behind the rest."""
-    daily = metrics.with_trends(metrics.daily_totals(open_shop(spark, folder).stg_orders()))
+    daily = metrics.with_trends(metrics.daily_totals(open_shop(spark, source).stg_orders()))
     return presented(daily.select("order_date", *measures))

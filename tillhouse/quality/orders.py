@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import any_of, having
+from tillhouse.functions.conditions import any_of
+from tillhouse.operators.frames import having
 from tillhouse.quality.suite import KNOWN_STATUS, POSITIVE_AMOUNT
 from tillhouse.session import concurrently
 from tillhouse.sources.load_table import LoadTable
@@ -68,5 +69,6 @@ def publish_checked_loads(
         lambda: published.replace_loads(staged.where(is_passing), passing),
         lambda: held.replace_loads(staged.where(~is_passing), decisions),
     )
-    visible = published.read(decisions).groupBy("load_date").agg(F.count("*").alias("published_rows"))
-    return verdicts.join(visible, "load_date", "left").fillna({"published_rows": 0})
+    visible = published.read(decisions).groupBy("load_date").count()
+    outcomes = verdicts.join(visible, "load_date", "left").fillna({"count": 0})
+    return outcomes.withColumnRenamed("count", "published_rows")

@@ -12,18 +12,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.datasets import ORDERS, Dataset
 from tillhouse.dates import distinct_dates
-from tillhouse.functions.lines import UNPARSED, parse_csv_line, parse_json_line
+from tillhouse.functions.conditions import any_of
+from tillhouse.functions.lines import UNPARSED, parse_csv_line, with_csv_cells, with_json_cells
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.dedup import ascending, first_per_key
-from tillhouse.operators.frames import any_of, having
+from tillhouse.operators.frames import having
 from tillhouse.plans import silver
 from tillhouse.session import concurrently
 from tillhouse.sources.load_table import LoadTable
 from tillhouse.sources.scratch import materialize
 
-_PLACE = ("file_id", "line_no", "load_date")
-
 
 class ScreenedLines(NamedTuple):
     accepted: DataFrame
@@ -31,27 +30,23 @@ class ScreenedLines(NamedTuple):
 
 
 def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Every data line with its parsed fields and the `reason` it is faulty, null if it is not.
+    """Every data line with its place, its fields and the `reason` it is faulty, null if none.
 
     Lines are read exactly as the bronze scans read them. Headers and blank lines are left out.
     """
-    data = lines.where(~is_blank("line"))
+    data, cells = lines.where(~is_blank("line")), F.col("cells")
     if dataset.file_format == "json":
-        parsed = parse_json_line("line", dataset.schema)
-        unreadable = F.when(F.col("cells").isNull(), "malformed")
+        parsed = with_json_cells(data, dataset.schema)
+        unreadable = F.when(cells.isNull(), "malformed")
     else:
-        data = data.where(F.col("line_no") != 1)
-        parsed = parse_csv_line("line", dataset.schema)
-        unreadable = F.when(F.col("cells")[UNPARSED].isNotNull(), _csv_fault(dataset))
+        parsed = with_csv_cells(data.where(F.col("line_no") != 1), dataset.schema)
+        unreadable = F.when(cells[UNPARSED].isNotNull(), _csv_fault(dataset))
 
-    lacks_key = any_of(F.col("cells")[name].isNull() for name in dataset.required)
+    lacks_key = any_of(cells[name].isNull() for name in dataset.required)
     lacks_time = parse_time(f"cells.{dataset.time_column}").isNull()
     reason = unreadable.when(lacks_key, "missing_key").when(lacks_time, "bad_time")
-    # A filter on `reason` cannot be pushed below a generator, where it would parse the line anew
-    # for each of its conditions.
-    return data.withColumn("cells", F.explode(F.array(parsed))).select(
-        *_PLACE, reason.alias("reason"), "line", *(f"cells.{name}" for name in dataset.columns)
-    )
+    fields = (cells[name].alias(name) for name in dataset.columns)
+    return parsed.select(*lines.drop("line").columns, reason.alias("reason"), "line", *fields)
 
 
 def _csv_fault(dataset: Dataset) -> Column:
@@ -64,8 +59,8 @@ def _csv_fault(dataset: Dataset) -> Column:
 def screen_lines(lines: DataFrame, dataset: Dataset, root: str) -> ScreenedLines:
     """Store sound lines as rows under `root`/accepted and faulty ones under `root`/quarantine."""
     judged, loads = judge_lines(lines, dataset), distinct_dates(lines)
-    sound = judged.where(F.col("reason").isNull()).select(*_PLACE, *dataset.columns)
-    faulty = having(judged, "reason").select(*_PLACE, "reason", "line")
+    sound = judged.where(F.col("reason").isNull()).drop("reason", "line")
+    faulty = having(judged, "reason").drop(*dataset.columns)
     return ScreenedLines(
         *concurrently(
             lines.sparkSession,

@@ -1,4 +1,4 @@
-"""Data-quality reports on the extract in `folder`."""
+"""Data-quality reports on the lake or extract in `source`."""
 
 from __future__ import annotations
 
@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import ALL_DATASETS, DAILY_DATASETS, Dataset
 from tillhouse.functions.text import ID_WIDTH, fit
 from tillhouse.operators.frames import labelled, presented, union_all
-from tillhouse.plans.shop import open_shop
+from tillhouse.plans.shop import Source, open_shop
 from tillhouse.quality import checks, monitoring, orders, quarantine, suite
 from tillhouse.session import map_concurrently
 from tillhouse.sources.scratch import materialize, scratch_path
 
 
-def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+def check_suite(spark: SparkSession, source: Source) -> DataFrame:
     """The number of failures of each of the 26 checks; `run_checks` also gives the verdict."""
-    return checks.run_checks(open_shop(spark, folder).models(), suite.MODEL_CHECKS).to_frame(spark)
+    return checks.run_checks(_checked_models(spark, source), suite.MODEL_CHECKS).to_frame(spark)
 
 
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The repeated key values behind the uniqueness checks."""
-    models = open_shop(spark, folder).models()
+    models = _checked_models(spark, source)
 
     def repeated(check: checks.Check) -> DataFrame:
         value = F.col(check.column).cast("string").alias("key_value")
@@ -31,9 +31,9 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(repeated, suite.UNIQUE_KEYS))
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The rows behind the checks for missing values, each named by its key."""
-    models = open_shop(spark, folder).models()
+    models = _checked_models(spark, source)
     return union_all(
         models[model].select(
             F.lit(model).alias("model"),
@@ -44,20 +44,20 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """Order statuses outside the accepted set, with how often each occurs."""
-    return suite.KNOWN_STATUS.violations(open_shop(spark, folder).stg_orders())
+    return suite.KNOWN_STATUS.violations(open_shop(spark, source).stg_orders())
 
 
-def check_positive_amounts(spark: SparkSession, folder: str) -> DataFrame:
+def check_positive_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose amount in cents is missing or not positive."""
-    offending = suite.POSITIVE_AMOUNT.violations(open_shop(spark, folder).stg_orders())
+    offending = suite.POSITIVE_AMOUNT.violations(open_shop(spark, source).stg_orders())
     return presented(offending.select("order_id", "total_amount"))
 
 
-def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """Customer and product ids on orders and page views that have no parent."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     order_keys = materialize(shop.stg_orders().select("customer_id", "product_id"))
     # Cleaning drops copies of a customer but never an id, so the dimension has all delivered ids.
     customers = shop.customers.select(fit("customer_id", ID_WIDTH))
@@ -73,20 +73,20 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_order_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+def check_order_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose total is not quantity times unit price."""
-    return presented(orders.arithmetic_faults(open_shop(spark, folder).stg_orders()))
+    return presented(orders.arithmetic_faults(open_shop(spark, source).stg_orders()))
 
 
-def publish_checked_loads(spark: SparkSession, folder: str) -> DataFrame:
+def publish_checked_loads(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the order loads that are sound enough, hold the rest, and report each decision."""
-    staged = open_shop(spark, folder).stg_orders(keep=["load_date"])
+    staged = open_shop(spark, source).stg_orders(keep=["load_date"])
     return orders.publish_checked_loads(staged, scratch_path(spark, "gate"))
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Separate the faulty lines of incoming files from the sound ones, and list the faulty."""
-    shop, root = open_shop(spark, folder), scratch_path(spark, "screening")
+    shop, root = open_shop(spark, source), scratch_path(spark, "screening")
 
     def screen(dataset: Dataset) -> DataFrame:
         screened = quarantine.screen_lines(shop.lines(dataset), dataset, root)
@@ -95,15 +95,15 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map_concurrently(spark, screen, DAILY_DATASETS))
 
 
-def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_rejected_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Store and list every raw order that cleaning discards, with the reason."""
     root = scratch_path(spark, "screening")
-    return quarantine.quarantine_orders(open_shop(spark, folder).orders, root)
+    return quarantine.quarantine_orders(open_shop(spark, source).orders, root)
 
 
-def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_loads(spark: SparkSession, source: Source) -> DataFrame:
     """For each dataset and load: raw, duplicate, rejected, added, staged and late rows."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return union_all(
         labelled(
             monitoring.reconcile(dataset, shop.raw(dataset), shop.products), dataset=dataset.name
@@ -112,9 +112,9 @@ def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+def profile_raw_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, padding, length and the hottest value of every text column of the raw tables."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     return union_all(
         labelled(
             monitoring.profile_text(shop.raw(dataset), dataset.text_columns),
@@ -124,8 +124,15 @@ def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def load_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each day's load is missing, or far smaller or larger than the week before."""
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, source)
     deliveries = {dataset.name: shop.raw(dataset) for dataset in DAILY_DATASETS}
     return monitoring.volume_alerts(deliveries)
+
+
+def _checked_models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The models, without the delivered columns that come after the last one a check looks at."""
+    return open_shop(spark, source).models(
+        {"stg_customers": "email", "stg_clickstream": "session_id", "dim_customers": "customer_id"}
+    )

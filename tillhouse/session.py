@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextvars
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,18 +16,41 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A run compiles more than the 100 pieces of generated code that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression slows down building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_borrowing = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the library's jobs. Without `master`, spark-submit decides where it runs.
 
-    Shuffle partitions and memory depend on the cluster and are left to its configuration.
+    Shuffle partitions and memory depend on the cluster and are left to its configuration. The
+    jobs give the same results in any other session.
     """
-    builder = SparkSession.builder.appName("tillhouse").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session for a long chain of shuffles over data whose size is known.
+
+    Adaptive execution would plan the rest of the chain again after each of them.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    sibling.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return sibling
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master
@@ -34,15 +59,26 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, unless the session already sets them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings for the length of a block, unless the session's user has set them.
+
+    Blocks in concurrent threads share a setting, which lasts until the last of them ends.
+    """
+    with _borrowing:
+        borrowed = [
+            key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def map_concurrently(

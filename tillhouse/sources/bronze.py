@@ -11,14 +11,17 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.datasets import CUSTOMERS, PRODUCTS, Dataset
+from tillhouse.datasets import CUSTOMERS, Dataset
 from tillhouse.dates import DateRange
-from tillhouse.functions.lines import CSV_DIALECT, parse_json_line
+from tillhouse.functions.lines import CSV_DIALECT, with_json_cells
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.ordered import row_position, scan_in_order
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.parquet import partitioned_writer
+from tillhouse.sources.parquet import folder_reader, partitioned_writer
+from tillhouse.sources.scratch import materialize
 
 # The levels of a day's folder, with their date patterns, and the same for Python's dates.
 _DAY_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd"}
@@ -30,6 +33,8 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
 }
 
+_LINES_SCHEMA = "file string, line_no bigint, line string, load_date date"
+
 LINES_PER_PART = 100_000
 
 
@@ -45,6 +50,10 @@ def _day_levels() -> dict[str, Column]:
     return {level: F.date_format("load_date", pattern) for level, pattern in _DAY_LEVELS.items()}
 
 
+def _load_date() -> Column:
+    return F.make_date(*_DAY_LEVELS).alias("load_date")
+
+
 class Bronze:
     """The raw files under one root."""
 
@@ -69,25 +78,44 @@ class Bronze:
         broken JSON line a row of nulls. `multiline` lets quoted CSV cells hold line breaks; it
         suits only well-formed files, and a file then cannot be split among tasks.
         """
-        reader = self.spark.read.option("basePath", self._path(dataset))
         csv_options = CSV_DIALECT | {"header": True, "multiLine": multiline}
-        if dataset is PRODUCTS:
-            return reader.options(**csv_options).csv(self._path(dataset), dataset.schema)
+        if not dataset.is_daily:
+            return self.spark.read.options(**csv_options).csv(self._path(dataset), dataset.schema)
 
-        days = self.delivered_days(dataset) if days is None else days
-        folders = [f"{self._path(dataset)}/{day.strftime(_DAY_FOLDER)}" for day in days]
+        folders = self._day_folders(dataset, days)
         if not folders:
             return no_rows(self.spark, dataset.raw_schema)
-        if dataset.file_format == "json":
-            lines = reader.text(folders).where(~is_blank("value"))
-            parsed = lines.withColumn("value", parse_json_line("value", dataset.schema))
-            rows = parsed.select("value.*", *_DAY_LEVELS)
-        elif dataset is CUSTOMERS:
-            # Columns are named by the header, so files read together must agree on theirs.
-            rows = reader.options(**csv_options).csv(folders, enforceSchema=False)
-        else:
-            rows = reader.options(**csv_options).csv(folders, dataset.schema)
-        return rows.select(F.make_date(*_DAY_LEVELS).alias("load_date"), *dataset.columns)
+        with folder_reader(self.spark, self._path(dataset)) as reader:
+            if dataset.file_format == "json":
+                lines = reader.text(folders).withColumnRenamed("value", "line")
+                parsed = with_json_cells(lines.where(~is_blank("line")), dataset.schema)
+                rows = parsed.select("cells.*", *_DAY_LEVELS)
+            elif dataset is CUSTOMERS:
+                # Columns are named by the header, so files read together must agree on theirs.
+                rows = reader.options(**csv_options).csv(folders, enforceSchema=False)
+            else:
+                rows = reader.options(**csv_options).csv(folders, dataset.schema)
+        return rows.select(_load_date(), *dataset.columns)
+
+    def read_lines(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
+        """A daily dataset's files as a stored table of `line`s, each with its `file` and `line_no`.
+
+        A large file is read in blocks by several tasks, and its lines are numbered across them.
+        """
+        folders = self._day_folders(dataset, days)
+        if not folders:
+            return no_rows(self.spark, StructType.fromDDL(_LINES_SCHEMA))
+        with folder_reader(self.spark, self._path(dataset)) as reader:
+            lines = reader.text(folders).select(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+                F.col("value").alias("line"),
+                _load_date(),
+            )
+        numbering = {"line_no": row_position()}
+        numbered = scan_in_order(materialize(lines), ["file"], ["block", "row"], numbering)
+        return materialize(numbered.select("file", "line_no", "line", "load_date"))
 
     def land(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write raw rows as files, uncleaned, replacing the days they belong to and no others."""
@@ -118,6 +146,10 @@ class Bronze:
     def _path(self, dataset: Dataset) -> str:
         return f"{self.root}/{dataset.name}"
 
+    def _day_folders(self, dataset: Dataset, days: Collection[date] | None) -> list[str]:
+        days = self.delivered_days(dataset) if days is None else days
+        return [f"{self._path(dataset)}/{day.strftime(_DAY_FOLDER)}" for day in days]
+
     def _write(
         self, dataset: Dataset, rows: DataFrame, file_format: str, options: dict[str, str]
     ) -> None:

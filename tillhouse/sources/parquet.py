@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows
@@ -16,7 +16,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A small load still opens a file in every partition, which takes longer than filling it.
 # Without this setting one task would open them all, one after the other.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def partition_date(folder: str) -> date | None:
@@ -28,10 +28,19 @@ def partition_date(folder: str) -> date | None:
 @contextmanager
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrameWriter]:
     """A writer that gives a small partition one file and spreads a large one over many tasks."""
-    with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+    with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
         yield rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
+@contextmanager
+def folder_reader(spark: SparkSession, root: str) -> Iterator[DataFrameReader]:
+    """A reader for partition folders of `root`. It lists with a task per core, not per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with default_settings(spark, listing):
+        yield spark.read.option("basePath", root)
+
+
 def append_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Add rows to a partitioned table, keeping all that it holds."""
     with partitioned_writer(rows, columns) as writer:
@@ -59,9 +68,6 @@ def read_folders(
     """Read some partition folders of a table; the others are not even listed."""
     if not folders:
         return no_rows(spark, schema)
-    # By default Spark starts one listing task per folder, however few cores there are.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with default_settings(spark, listing):
-        reader = spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+    with folder_reader(spark, root) as reader:
+        rows = reader.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
+    return rows.select(*schema.names)

@@ -57,6 +57,11 @@ class VersionedTable:
     def dates_from(self, first: date) -> set[date]:
         return {day for day in self.dates if day is not None and day >= first}
 
+    def dates_changed_since(self, version: int) -> set[date | None]:
+        """The dates that were written or emptied after an earlier version."""
+        earlier = VersionedTable(self.spark, self.path, self.date_column, version)
+        return set(map(partition_date, set(earlier._folders) ^ set(self._folders)))
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """This version's rows, or those of some dates. Later updates do not affect the result."""
         if not self.exists:
@@ -64,6 +69,11 @@ class VersionedTable:
         wanted = [name for name in self._folders if dates is None or partition_date(name) in dates]
         return read_folders(self.spark, f"{self.path}/data", wanted, self._schema)
 
+    def read_added(self) -> DataFrame:
+        """The rows that the update to this version wrote."""
+        added = [name for name in self._folders if name.startswith(_update_prefix(self.version))]
+        return read_folders(self.spark, f"{self.path}/data", added, self._schema)
+
     def overwrite(self, rows: DataFrame) -> None:
         self._publish(rows, [], append_partitioned)
 
@@ -77,9 +87,9 @@ class VersionedTable:
         self, dates: Dates, rows: DataFrame, write: PartitionWriter = append_partitioned
     ) -> set[date | None]:
         """Take out all rows of `dates` and add `rows`, of any date; return the dates touched."""
-        before = self._folders
-        self._publish(rows, [name for name in before if partition_date(name) not in dates], write)
-        return set(map(partition_date, set(before).symmetric_difference(self._folders)))
+        kept = [name for name in self._folders if partition_date(name) not in dates]
+        self._publish(rows, kept, write)
+        return self.dates_changed_since(self.version - 1)
 
     def file_sizes(self) -> dict[date | None, list[int]]:
         """The size in bytes of each data file, by date."""
@@ -110,7 +120,8 @@ class VersionedTable:
         version = self.version + 1
         if not (self._may_repeat and self._folder.exists(_listing_name(version))):
             schema = self._schema if kept else rows.schema.toNullable()
-            added = self._write(rows.to(schema), f"update=v{version}-{uuid.uuid4().hex[:8]}", write)
+            update = _update_prefix(version) + uuid.uuid4().hex[:8]
+            added = self._write(rows.to(schema), update, write)
             listing = {"schema": schema.jsonValue(), "folders": kept + added}
             self._folder.create_text(_listing_name(version), json.dumps(listing))
         self._open(version)
@@ -126,3 +137,7 @@ class VersionedTable:
 
 def _listing_name(version: int) -> str:
     return f"versions/{version:010d}.json"
+
+
+def _update_prefix(version: int) -> str:
+    return f"update=v{version}-"

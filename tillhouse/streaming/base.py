@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
@@ -36,8 +34,16 @@ class Inbox:
 
     def deliver(self, raw: DataFrame) -> None:
         """Add loads. They appear in one rename, so a batch never sees only a part of them."""
+        self.release(self.prepare(raw))
+
+    def prepare(self, raw: DataFrame) -> str:
+        """Write a delivery where the stream does not look, and return its name."""
         name = f"delivery-{uuid.uuid4().hex}"
         raw.to(self.dataset.raw_schema).write.parquet(f"{self._folder.path}/_{name}")
+        return name
+
+    def release(self, name: str) -> None:
+        """Let the stream see a prepared delivery."""
         self._folder.rename(f"_{name}", name)
 
     def stream(self) -> DataFrame:
@@ -105,14 +111,3 @@ class MergingJob(StreamingJob):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.merge(batch, batch_id)
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key over the whole life of a stream.
-
-    Streaming deduplication does not combine rows before its shuffle, so a record that a faulty
-    sender repeats endlessly would flood one task. A first pass, keyed by input partition as
-    well, leaves one copy per partition for the second.
-    """
-    thinned = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([*keys, "_lane"])
-    return thinned.drop("_lane").dropDuplicates(list(keys))

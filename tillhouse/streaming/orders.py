@@ -84,12 +84,11 @@ class CheckoutMatchStream(MergingJob):
     def transform(self, *streams: DataFrame) -> DataFrame:
         views, orders = streams
         checkouts = having(views, "event_id").where(page_type("url") == CONVERSION)
+        viewed_at, ordered_at = parse_time("event_timestamp"), parse_time("order_timestamp")
         activity = union_all(
             [
-                checkouts.select("event_id", "customer_id", parse_time("event_timestamp").alias("at")),
-                orders.where(is_valid_order()).select(
-                    "customer_id", parse_time("order_timestamp").alias("at")
-                ),
+                checkouts.select("event_id", "customer_id", viewed_at.alias("at")),
+                orders.where(is_valid_order()).select("customer_id", ordered_at.alias("at")),
             ]
         )
         return having(activity, "customer_id", "at").withColumn("day", date_of("at"))
@@ -100,10 +99,10 @@ class CheckoutMatchStream(MergingJob):
         affected = _with_neighbours(activity.append(batch.distinct()), -1, activity.dates)
         reachable = _with_neighbours(affected, +1, activity.dates)
 
-        checkouts = having(activity.read(affected), "event_id").withColumnRenamed("at", "checkout_at")
+        checkouts = having(activity.read(affected), "event_id")
         orders = activity.read(reachable).where(F.col("event_id").isNull())
         matched = asof_join(
-            checkouts,
+            checkouts.withColumnRenamed("at", "checkout_at"),
             orders.select("customer_id", F.col("at").alias("first_order_at")),
             ["customer_id"],
             left_time="checkout_at",

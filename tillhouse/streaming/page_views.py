@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.analytics.sessions import VISIT_GAP
 from tillhouse.datasets import CLICKSTREAM
-from tillhouse.dates import date_span
 from tillhouse.functions.times import date_of, interval
 from tillhouse.operators.frames import having
-from tillhouse.plans import silver
-from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.base import MergingJob, StreamingJob, first_arrivals
-
-
-def _classified(raw: DataFrame) -> DataFrame:
-    return silver.with_page_attributes(silver.with_parsed_time(raw, CLICKSTREAM)).drop("load_date")
-
-
-def _distinct_views(raw: DataFrame, *columns: str) -> DataFrame:
-    return first_arrivals(having(_classified(raw).select(*columns), *columns), columns)
+from tillhouse.plans.silver import all_page_views
+from tillhouse.streaming.base import MergingJob, StreamingJob
+from tillhouse.streaming.dedup import append_unseen, first_arrivals
 
 
 class UniquePageViewsStream(StreamingJob):
@@ -30,7 +23,8 @@ class UniquePageViewsStream(StreamingJob):
     inputs = (CLICKSTREAM,)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        return _classified(first_arrivals(having(streams[0], "event_id"), ["event_id"]))
+        identified = having(streams[0], "event_id").drop("load_date")
+        return all_page_views(first_arrivals(identified, "event_id"))
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self.root}/page_views")
@@ -40,33 +34,32 @@ class UniquePageViewsStream(StreamingJob):
 
 
 class SlidingPageCountsStream(MergingJob):
-    """Count distinct views per page type over the last hour, every 15 minutes."""
+    """Count distinct views per page type over the last hour, every 15 minutes.
+
+    The views that a batch adds to the log are added to the counts. Those are a few hundred rows
+    a day, whatever the traffic.
+    """
 
     inputs = (CLICKSTREAM,)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        views = _distinct_views(streams[0], "event_id", "event_timestamp", "page_type")
-        counts = views.groupBy(F.window("event_timestamp", "1 hour", "15 minutes"), "page_type")
-        return counts.count().select(
-            F.col("window.start").alias("window_start"),
-            "page_type",
-            F.col("window.end").alias("window_end"),
-            F.col("count").alias("page_views"),
-        )
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return super().sink(writer.outputMode("update"))
+        return _timed_views(streams[0], "page_type")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        counts, table = materialize(batch, self.spark), self.table("counts", batch_id=batch_id)
-        if table.exists:
-            # A window's count only grows, so the greater of two counts is the newer.
-            windows = table.read().unionByName(counts).groupBy(*counts.drop("page_views").columns)
-            counts = windows.agg(F.max("page_views").alias("page_views"))
-        table.overwrite(counts)
+        log = self.table("views", "event_date", batch_id)
+        append_unseen(log, batch)
+        hour = F.window("event_timestamp", "1 hour", "15 minutes")
+        tallies = log.read_added().select(hour, "page_type", F.lit(1).alias("page_views"))
+
+        counts = self.table("counts", batch_id=batch_id)
+        if counts.exists:
+            tallies = tallies.unionByName(counts.read())
+        total = F.sum("page_views").alias("page_views")
+        counts.overwrite(tallies.groupBy("window", "page_type").agg(total))
 
     def read(self) -> DataFrame:
-        return self.table("counts").read()
+        start, end = (F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end"))
+        return self.table("counts").read().select(start, "page_type", end, "page_views")
 
 
 class VisitsStream(MergingJob):
@@ -74,20 +67,23 @@ class VisitsStream(MergingJob):
 
     Spark's session windows emit a visit only once a watermark closes it, and cannot revise it.
     Here visits are stored by the date on which they end, and those that a batch can reach are
-    joined up with its views.
+    joined up with its new views.
     """
 
     inputs = (CLICKSTREAM,)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        return _distinct_views(streams[0], "event_id", "customer_id", "event_timestamp")
+        return _timed_views(streams[0], "customer_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        stretches, reopened = materialize(_stretches(batch), self.spark), set()
+        log = self.table("views", "event_date", batch_id)
+        earliest = min(append_unseen(log, batch), default=date.max)
+        stretches = _stretches(log.read_added())
+
         visits = self.table("visits", "ended_on", batch_id)
+        # A view just after midnight can extend a visit that ended the day before.
+        reopened = {day for day in visits.dates if (earliest - day).days <= 1}
         if visits.exists:
-            reach = date_span(stretches, date_of(F.col("started_at") - interval(VISIT_GAP)))
-            reopened = visits.dates_from(reach.first) if reach else set()
             stretches = stretches.unionByName(visits.read(reopened).drop("ended_on"))
         joined = _join_up(stretches).withColumn("ended_on", date_of("ended_at"))
         visits.replace_dates(reopened, joined)
@@ -96,6 +92,12 @@ class VisitsStream(MergingJob):
         return self.table("visits", "ended_on").read().drop("ended_on")
 
 
+def _timed_views(raw: DataFrame, attribute: str) -> DataFrame:
+    """The id, time and one attribute of the views that have all three."""
+    columns = ("event_id", "event_timestamp", attribute)
+    return having(all_page_views(raw), *columns).select(*columns, "event_date")
+
+
 def _stretches(views: DataFrame) -> DataFrame:
     """Fold a customer's views within each half hour of the clock, which no gap can separate.
 

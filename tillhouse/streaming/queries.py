@@ -7,8 +7,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import Dataset
 from tillhouse.dates import BEFORE_ANY_LOAD, DateRange, date_span
 from tillhouse.operators.frames import presented, union_all
+from tillhouse.session import map_concurrently
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.base import StreamingJob
@@ -30,10 +32,17 @@ def replay(job: StreamingJob, extract: Extract, deliveries: int = 3) -> DataFram
     loads = union_all(rows.select("load_date") for rows in raw.values())
     span = date_span(loads) or DateRange.of(BEFORE_ANY_LOAD)
     length = math.ceil(len(span) / deliveries)
-    for first in list(span)[::length]:
-        days = DateRange(first, first + timedelta(length - 1))
-        for dataset, rows in raw.items():
-            job.inbox(dataset).deliver(rows.where(days.covers("load_date")))
+    periods = [DateRange(first, first + timedelta(length - 1)) for first in list(span)[::length]]
+
+    def prepare(days: DateRange) -> dict[Dataset, str]:
+        return {
+            dataset: job.inbox(dataset).prepare(rows.where(days.covers("load_date")))
+            for dataset, rows in raw.items()
+        }
+
+    for delivery in map_concurrently(job.spark, prepare, periods):
+        for dataset, name in delivery.items():
+            job.inbox(dataset).release(name)
         job.catch_up()
     return presented(job.read())
 
