@@ -8,23 +8,36 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.extracts import odd_tables, write_extract
+from tillhouse.operators.ordered import MIN_SLICE_ROWS
+from tillhouse.session import build_session, default_settings
 from tillhouse.sources.lake import Lake
 
+pytest.register_assert_rewrite("tests.comparison")
+
+# The tests run thousands of tiny jobs, whose time goes into compiling code rather than running it.
+_QUICK_COMPILATION = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its zone has daylight saving, which must never show in a result."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings | _QUICK_COMPILATION)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -40,6 +53,11 @@ def small_extract(samples: Path) -> str:
     return str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_extract(samples: Path) -> str:
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -53,3 +71,10 @@ def empty_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Make groups of a few dozen rows count as oversized, so that they are cut into slices."""
+    with default_settings(spark, {MIN_SLICE_ROWS: "16"}):
+        yield

@@ -26,6 +26,16 @@ def top_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     return presented(sales.top_products(open_shop(spark, source).stg_orders()))
 
 
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods over which each product sold at one price."""
+    return presented(sales.price_history(open_shop(spark, source).latest_orders()))
+
+
+def order_status_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """How orders move between statuses as they are sent again, and how long that takes."""
+    return presented(sales.status_changes(open_shop(spark, source).order_offers()))
+
+
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, buyers and revenue by month, category and tier at order time, with subtotals."""
     shop = open_shop(spark, source)
@@ -92,6 +102,11 @@ def page_importance(spark: SparkSession, source: Source) -> DataFrame:
     return traffic.page_importance(page_transitions(spark, source))
 
 
+def search_terms(spark: SparkSession, source: Source) -> DataFrame:
+    """What visitors search for, and whether it leads them to a product or out of the shop."""
+    return traffic.search_terms(open_shop(spark, source).page_views(through="url"))
+
+
 def session_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row per session, with its owner, entry, exit and outcome."""
     return sessions.session_summary(open_shop(spark, source).page_views())

@@ -1,4 +1,4 @@
-"""What sells: categories, products, bundles and the revenue cube."""
+"""What sells: categories, products, prices, bundles and the revenue cube."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from tillhouse.dates import DateRange, date_span
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import month_of
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.dedup import first_per_key, top_per_key
 from tillhouse.operators.frames import having, union_all
+from tillhouse.operators.history import collapse_unchanged, timeline
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans.staging import COMPLETED, REFUNDED, has_status
 from tillhouse.plans.star import with_customer_at
@@ -77,6 +78,41 @@ def top_products(stg_orders: DataFrame, count: int = 10) -> DataFrame:
     return with_totals.select("shelf.*", "position", "product_id", "gmv", "units", share)
 
 
+def price_history(orders: DataFrame) -> DataFrame:
+    """The periods over which each product sold at one price, as a type-2 history.
+
+    A day's price is the one that most of its orders paid, so a single coupon or typing error
+    opens no period. `days_sold` counts a period's days with orders.
+    """
+    day = F.col("order_date").cast("timestamp_ntz").alias("valid_from")
+    priced = having(orders, "product_id", "order_date", "unit_price")
+    paid = priced.groupBy("product_id", "unit_price", day).count()
+    most_paid = [F.desc("count"), F.asc("unit_price")]
+    usual = first_per_key(paid, ["product_id", "valid_from"], most_paid)
+    periods = collapse_unchanged(usual.drop("count"), "product_id", ["unit_price"])
+    return periods.withColumnRenamed("snapshots", "days_sold")
+
+
+def status_changes(offers: DataFrame) -> DataFrame:
+    """How orders move between statuses as they are sent again, and after how many days.
+
+    `offers` holds each order once per load (`current.order_offers`), which bounds the window.
+    """
+    sent = offers.withColumn("valid_from", F.col("last_load_date").cast("timestamp_ntz"))
+    in_time, day = timeline("order_id"), F.col("last_load_date")
+    moves = collapse_unchanged(sent, "order_id", ["status"]).select(
+        F.lag("status").over(in_time).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.datediff(day, F.lag(day).over(in_time)).alias("days"),
+        "total_amount",
+    )
+    return (
+        having(moves, "days")
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("changes"), _gmv(), F.avg("days").alias("mean_days_in_status"))
+    )
+
+
 def revenue_cube(
     stg_orders: DataFrame, dimension: DataFrame, calendar: DateRange | None
 ) -> DataFrame:

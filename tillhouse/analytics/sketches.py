@@ -87,8 +87,10 @@ def frequent_pages(raw_clickstream: DataFrame, share: float = 0.002) -> DataFram
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {candidates})")
+    # Grouping by a constant keeps tasks without a sketch silent; Spark cannot combine none.
     return (
-        partial.agg(top.alias("top"), F.sum("views").alias("total_views"))
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("views").alias("total_views"))
         .select(F.inline("top").alias("url", "estimated_views"), "total_views")
         .where(F.col("estimated_views") >= F.col("total_views") * share * 0.75)
     )

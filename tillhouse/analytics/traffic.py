@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sessions import VIEW_ORDER, session_views
-from tillhouse.functions.pages import CART, CONVERSION, PRODUCT_VIEW, is_page_type, page_path
+from tillhouse.functions.pages import (
+    CART,
+    CONVERSION,
+    PRODUCT_VIEW,
+    is_page_type,
+    page_path,
+    search_term,
+)
 from tillhouse.operators.frames import having
 from tillhouse.operators.graph import pagerank
 from tillhouse.operators.ordered import previous, scan_in_order
@@ -48,3 +55,25 @@ def page_importance(transitions: DataFrame) -> DataFrame:
     """Each page's PageRank in the graph of `page_transitions`, to within 0.1%."""
     edges = transitions.select("from_page", "to_page", "share").toDF("source", "target", "share")
     return pagerank(materialize(edges)).toDF("page", "importance")
+
+
+def search_terms(views: DataFrame) -> DataFrame:
+    """What visitors search for, and how often their next view is a product or there is none."""
+    steps = session_views(views).select(
+        "session_id", *VIEW_ORDER, "page_type", search_term("url").alias("term")
+    )
+    following = {"next_type": previous(F.col("page_type"))}
+    scanned = scan_in_order(
+        materialize(steps), ["session_id"], VIEW_ORDER, following, descending=True
+    )
+    clicks = F.count_if(F.col("next_type") == PRODUCT_VIEW)
+    return (
+        having(scanned, "term")
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("searches"),
+            clicks.alias("product_clicks"),
+            F.count_if(F.col("next_type").isNull()).alias("exits"),
+            (clicks / F.count("*")).alias("click_rate"),
+        )
+    )

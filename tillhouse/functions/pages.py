@@ -36,3 +36,10 @@ def page_path(url: str) -> Column:
 def viewed_product(url: str) -> Column:
     """The id in a URL of the form /product/ID; null for any other URL."""
     return F.nullif(F.regexp_extract(url, r"^/product/([^/?#]*)", 1), F.lit(""))
+
+
+def search_term(url: str) -> Column:
+    """The words in a URL of the form /search?q=WORDS, decoded and in lower case; else null."""
+    encoded = F.regexp_extract(url, r"^/search\?(?:[^#]*?&)??q=([^&#]*)", 1)
+    words = F.coalesce(F.try_url_decode(encoded), F.translate(encoded, "+", " "))
+    return F.nullif(F.lower(F.trim(words)), F.lit(""))

@@ -6,9 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.traffic import traffic_daily
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.ml import buyers, forecast, recommendations, sessions
 from tillhouse.plans.shop import Source, open_shop
+from tillhouse.plans.staging import stg_clickstream
+from tillhouse.sources.scratch import materialize
 
 HELD_OUT_DAYS = 28
 FORECAST_DAYS = 14
@@ -25,6 +28,13 @@ def unusual_session_scores(spark: SparkSession, source: Source) -> DataFrame:
     return sessions.unusual_sessions(open_shop(spark, source).page_views(through="url"))
 
 
+def traffic_without_crawlers(spark: SparkSession, source: Source) -> DataFrame:
+    """The daily traffic report over each page view once, leaving out crawler-like sessions."""
+    views = materialize(open_shop(spark, source).page_views())
+    human = sessions.without_unusual_sessions(views, sessions.unusual_sessions(views))
+    return traffic_daily(stg_clickstream(human))
+
+
 def repeat_purchase_model(spark: SparkSession, source: Source) -> DataFrame:
     """Which buyers will order again within four weeks."""
     shop = open_shop(spark, source)

@@ -19,9 +19,9 @@ def fill_calendar(
     calendar of an empty table. Each row generates the missing days up to its successor, so no
     join against a table of dates is needed.
     """
-    if calendar is None:
-        return daily
     measures = [name for name in daily.columns if name not in (*keys, day)]
+    if calendar is None:
+        return daily.select(*keys, day, *measures)
     series = Window.partitionBy(*keys).orderBy(day)
     is_first = F.lag(day).over(series).isNull()
     spans = daily.withColumns(

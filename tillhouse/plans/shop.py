@@ -35,8 +35,11 @@ class Shop(Extract):
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         return silver.clean(dataset, self._needed(dataset, through), self.products)
 
+    def order_offers(self) -> DataFrame:
+        return current.order_offers(silver.valid_orders(self.orders))
+
     def latest_orders(self) -> DataFrame:
-        return current.latest_orders(silver.valid_orders(self.orders))
+        return current.newest_offers(self.order_offers())
 
     def page_views(self, through: str | None = None) -> DataFrame:
         return current.first_page_views(silver.all_page_views(self._needed(CLICKSTREAM, through)))
@@ -105,8 +108,8 @@ class LakeShop(Shop):
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         return self.lake.silver(dataset).read().drop("ingested_at")
 
-    def latest_orders(self) -> DataFrame:
-        return current.latest_orders(self.silver(ORDERS))
+    def order_offers(self) -> DataFrame:
+        return current.order_offers(self.silver(ORDERS))
 
     def page_views(self, through: str | None = None) -> DataFrame:
         return current.first_page_views(self.silver(CLICKSTREAM))

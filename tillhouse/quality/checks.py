@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.frames import having, literal_rows, union_all
+from tillhouse.operators.history import next_start
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +71,24 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return value_counts(children, key).join(parents.select(key).distinct(), key, "left_anti")
 
 
+def history_faults(versions: DataFrame, key: str) -> DataFrame:
+    """The records of a type-2 history that have gaps, overlaps, or not exactly one current row.
+
+    A fact in a gap loses its dimension, and a join to overlapping or current rows multiplies it.
+    """
+    successor = F.col("_successor")
+    records = (
+        versions.withColumn("_successor", next_start(key))
+        .groupBy(key)
+        .agg(
+            F.count_if(F.col("valid_to") < successor).alias("gaps"),
+            F.count_if(F.col("valid_to") > successor).alias("overlaps"),
+            F.count_if("is_current").alias("current_rows"),
+        )
+    )
+    return records.where("gaps > 0 OR overlaps > 0 OR current_rows != 1")
+
+
 @dataclass(frozen=True)
 class CheckReport:
     """How each check fared: model, column_name, check_name, failures and passed."""

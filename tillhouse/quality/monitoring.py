@@ -12,7 +12,7 @@ from tillhouse.dates import date_span
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import date_of
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.frames import labelled, union_all
+from tillhouse.operators.frames import having, labelled, union_all
 from tillhouse.plans import silver
 from tillhouse.sources.scratch import materialize
 
@@ -60,6 +60,29 @@ def _survivors_with_staged_count(dataset: Dataset, raw: DataFrame, catalog: Data
     return survivors.withColumn("staged", staged)
 
 
+def arrivals(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Each raw row's dataset, load and `days_late`: 0 if it came early, null if it is undated."""
+
+    def of(dataset: Dataset, raw: DataFrame) -> DataFrame:
+        timed = silver.with_parsed_time(raw, dataset)
+        delay = F.datediff("load_date", date_of(dataset.time_column))
+        days_late = F.when(delay < 0, 0).otherwise(delay).alias("days_late")
+        return labelled(timed.select("load_date", days_late), dataset=dataset.name)
+
+    return union_all(of(dataset, raw) for dataset, raw in deliveries.items())
+
+
+def arrival_delays(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """The share of each dataset's dated rows that has arrived so many days after their date.
+
+    It says how long to wait before a date's figures can be taken as final.
+    """
+    counts = having(arrivals(deliveries), "days_late").groupBy("dataset", "days_late").count()
+    dataset = Window.partitionBy("dataset")
+    arrived = F.sum("count").over(dataset.orderBy("days_late")) / F.sum("count").over(dataset)
+    return counts.withColumn("arrived_share", arrived).withColumnRenamed("count", "row_count")
+
+
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, padding, exact distinct count, longest and most frequent value of text columns.
 

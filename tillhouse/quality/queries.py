@@ -73,6 +73,12 @@ def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_customer_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers whose versions leave gaps, overlap, or include several current ones."""
+    versions = open_shop(spark, source).dim_customers(through="customer_id")
+    return checks.history_faults(versions, "customer_id")
+
+
 def check_order_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose total is not quantity times unit price."""
     return presented(orders.arithmetic_faults(open_shop(spark, source).stg_orders()))
@@ -112,6 +118,12 @@ def reconcile_loads(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of each dataset's rows that has arrived so many days after their own date."""
+    shop = open_shop(spark, source)
+    return monitoring.arrival_delays({dataset: shop.raw(dataset) for dataset in DAILY_DATASETS})
+
+
 def profile_raw_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, padding, length and the hottest value of every text column of the raw tables."""
     shop = open_shop(spark, source)

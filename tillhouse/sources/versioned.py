@@ -88,7 +88,7 @@ class VersionedTable:
     ) -> set[date | None]:
         """Take out all rows of `dates` and add `rows`, of any date; return the dates touched."""
         kept = [name for name in self._folders if partition_date(name) not in dates]
-        self._publish(rows, kept, write)
+        self._publish(rows.to(self._schema) if self.exists else rows, kept, write)
         return self.dates_changed_since(self.version - 1)
 
     def file_sizes(self) -> dict[date | None, list[int]]:
@@ -119,10 +119,8 @@ class VersionedTable:
     def _publish(self, rows: DataFrame, kept: list[str], write: PartitionWriter) -> None:
         version = self.version + 1
         if not (self._may_repeat and self._folder.exists(_listing_name(version))):
-            schema = self._schema if kept else rows.schema.toNullable()
-            update = _update_prefix(version) + uuid.uuid4().hex[:8]
-            added = self._write(rows.to(schema), update, write)
-            listing = {"schema": schema.jsonValue(), "folders": kept + added}
+            added = self._write(rows, _update_prefix(version) + uuid.uuid4().hex[:8], write)
+            listing = {"schema": rows.schema.toNullable().jsonValue(), "folders": kept + added}
             self._folder.create_text(_listing_name(version), json.dumps(listing))
         self._open(version)
 

@@ -13,9 +13,12 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statement(name: str) -> str:
-    """The self-contained SQL of that name, with all it builds on as common table expressions."""
-    parts: dict[str, str] = {}
+def statement(name: str, **substitutes: str) -> str:
+    """The self-contained SQL of that name, with all it builds on as common table expressions.
+
+    `substitutes` gives SQL to use in place of a table or statement that it builds on.
+    """
+    parts = dict(substitutes)
     _gather(name, parts)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

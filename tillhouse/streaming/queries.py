@@ -2,49 +2,21 @@
 
 from __future__ import annotations
 
-import math
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import Dataset
-from tillhouse.dates import BEFORE_ANY_LOAD, DateRange, date_span
-from tillhouse.operators.frames import presented, union_all
-from tillhouse.session import map_concurrently
+from tillhouse.operators.frames import presented
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.base import StreamingJob
 from tillhouse.streaming.customers import CustomerHistoryStream
+from tillhouse.streaming.loads import LoadMonitorStream
 from tillhouse.streaming.orders import CheckoutMatchStream, DailyGmvStream, SilverOrdersStream
 from tillhouse.streaming.page_views import (
     SlidingPageCountsStream,
     UniquePageViewsStream,
     VisitsStream,
 )
-
-
-def replay(job: StreamingJob, extract: Extract, deliveries: int = 3) -> DataFrame:
-    """Send all of an extract's loads through a job in several deliveries; return its output.
-
-    The stream stops after each delivery and resumes from its checkpoint for the next.
-    """
-    raw = {dataset: extract.raw(dataset) for dataset in job.inputs}
-    loads = union_all(rows.select("load_date") for rows in raw.values())
-    span = date_span(loads) or DateRange.of(BEFORE_ANY_LOAD)
-    length = math.ceil(len(span) / deliveries)
-    periods = [DateRange(first, first + timedelta(length - 1)) for first in list(span)[::length]]
-
-    def prepare(days: DateRange) -> dict[Dataset, str]:
-        return {
-            dataset: job.inbox(dataset).prepare(rows.where(days.covers("load_date")))
-            for dataset, rows in raw.items()
-        }
-
-    for delivery in map_concurrently(job.spark, prepare, periods):
-        for dataset, name in delivery.items():
-            job.inbox(dataset).release(name)
-        job.catch_up()
-    return presented(job.read())
+from tillhouse.streaming.replay import replay
 
 
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +55,13 @@ def stream_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(CustomerHistoryStream, spark, folder)
 
 
+def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and lateness of every load, counted while it arrives."""
+    return _replayed(LoadMonitorStream, spark, folder)
+
+
 def _replayed(
     job_type: type[StreamingJob], spark: SparkSession, folder: str, *static: DataFrame
 ) -> DataFrame:
-    return replay(job_type(spark, scratch_path(spark, "stream"), *static), Extract(spark, folder))
+    job = job_type(spark, scratch_path(spark, "stream"), *static)
+    return presented(replay(job, Extract(spark, folder)))
