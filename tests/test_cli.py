@@ -49,12 +49,26 @@ def test_daily_runs_report_their_checks_in_the_exit_status(tillhouse, extract, c
     assert "100.00" in capsys.readouterr().out
 
 
-def test_a_report_is_computed_from_the_lake(spark, tillhouse, extract, tmp_path):
+def test_a_report_comes_from_silver_or_from_the_merged_tables(spark, tillhouse, extract, tmp_path):
+    def report(name: str, *options: str) -> list:
+        tillhouse("report", "last_touch_attribution", "--output", str(tmp_path / name), *options)
+        return values(spark.read.parquet(str(tmp_path / name)), "order_id", "referral_source")
+
     tillhouse("land", extract)
-    tillhouse("load", "2026-03-01")
-    tillhouse("report", "last_touch_attribution", "--output", str(tmp_path / "report"))
-    stored = spark.read.parquet(str(tmp_path / "report"))
-    assert values(stored, "order_id", "referral_source") == [("O1", "Search")]
+    with pytest.raises(FileNotFoundError):
+        report("unloaded")
+    for command in ("load", "merge"):
+        tillhouse(command, "2026-03-01")
+    assert report("silver") == report("merged", "--merged") == [("O1", "Search")]
+    assert report("later", "--dates", "2026-03-02", "2026-03-31") == []
+
+
+def test_a_stream_loads_the_raw_files_it_has_not_seen(tillhouse, extract, lake: Lake):
+    for options in ([], ["--lines"]):
+        tillhouse("land", extract, *options)
+        tillhouse("stream", "silver_orders")
+    loaded = lake.silver(ORDERS).read()
+    assert values(loaded, "order_id", "load_date") == [("O1", march(1)), ("O2", march(2))]
 
 
 def test_screening_names_the_file_and_line_of_a_fault(spark, tillhouse, extract, lake: Lake):

@@ -44,11 +44,10 @@ def test_unreadable_times_are_null(spark):
     assert_maps(spark, times.parse_time("x"), dict.fromkeys(unreadable + not_full_dates))
 
 
-def test_date_lookups_treat_null_as_a_date(spark):
-    numbers = {march(1): 4, None: 7}
-    assert_maps(spark, times.number_by_date("x", numbers), numbers | {march(2): None}, "date")
+def test_a_set_of_dates_can_include_the_null_date(spark):
     among = {march(1): True, None: True, march(2): False}
-    assert_maps(spark, times.is_among("x", numbers), among, "date")
+    assert_maps(spark, times.is_among("x", {march(1), None}), among, "date")
+    assert_maps(spark, times.is_among("x", ()), dict.fromkeys(among, False), "date")
 
 
 def test_money_rounds_half_away_from_zero_on_the_shortest_decimal_form(spark):

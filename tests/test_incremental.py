@@ -22,7 +22,7 @@ REBUILDS = {
     "orders": LakeShop.latest_orders,
     "page_views": LakeShop.page_views,
     "customers": LakeShop.profiles,
-    "catalog": lambda shop: unique_products(shop.products),
+    "catalog": lambda shop: unique_products(shop.catalog()),
     "customer_versions": LakeShop.dim_customers,
     "order_facts": LakeShop.fact_orders,
     "daily_metrics": lambda shop: metrics.fct_daily_metrics(shop.stg_orders()),

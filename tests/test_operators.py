@@ -14,7 +14,7 @@ from tests.rows import at, frame, march, values
 from tillhouse.dates import DateRange
 from tillhouse.operators import history
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.calendar import fill_calendar
+from tillhouse.operators.calendar import fill_calendar, with_numbers_by_date
 from tillhouse.operators.dedup import ascending, first_per_key
 from tillhouse.operators.ordered import latest, previous, row_position, running_total, scan_in_order
 from tillhouse.operators.ranks import with_quantile_scores
@@ -151,6 +151,12 @@ def test_missing_days_are_filled_with_zero_for_every_series(spark):
     ]
 
 
+def test_numbers_are_looked_up_by_date_and_null_is_a_date(spark):
+    days = frame(spark, "day date", [[march(1)], [march(2)], [None]])
+    numbered = with_numbers_by_date(days, "day", files={march(1): 4, None: 7})
+    assert values(numbered, "day", "files") == [(march(1), 4), (march(2), None), (None, 7)]
+
+
 def test_quantile_scores_count_the_rows_strictly_below(spark, tiny_slices):
     random = Random(5)
     merits = [1 if random.random() < 1 / 3 else random.randrange(400) for _ in range(500)]

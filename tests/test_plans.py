@@ -15,14 +15,14 @@ from tillhouse.analytics import queries as reports
 from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.plans import queries as models
 from tillhouse.plans import silver, staging, star
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import Shop, open_shop
 from tillhouse.session import default_settings
 from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
 def shop(spark, small_extract) -> Shop:
-    return Shop(spark, small_extract)
+    return open_shop(spark, small_extract)
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:

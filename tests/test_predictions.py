@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import open_tables
-from tests.extracts import write_extract
+from tests.extracts import LOADS, write_extract
 from tests.rows import at, values, view
 from tillhouse.dates import DateRange
 from tillhouse.ml import buyers, forecast, queries
-from tillhouse.plans.shop import Shop
+from tillhouse.ml.recommendations import recommend
+from tillhouse.plans.shop import open_shop
 from tillhouse.sql_statements import statement
 
 CUTOFF = "(SELECT max(load_date) - 27 FROM {})"
@@ -87,7 +88,7 @@ def test_a_classifier_scores_every_row_however_odd(spark, odd_extract, query):
 
 
 def test_outcomes_after_the_cutoff_change_no_prediction(spark, small_extract):
-    shop, cutoff = Shop(spark, small_extract), date(2026, 4, 3)
+    shop, cutoff = open_shop(spark, small_extract), date(2026, 4, 3)
     orders, is_past = shop.latest_orders(), F.col("order_date") < cutoff
     keeps_status = is_past | (F.col("status") != "COMPLETED")
     refunded = orders.withColumn(
@@ -96,7 +97,7 @@ def test_outcomes_after_the_cutoff_change_no_prediction(spark, small_extract):
     horizon = DateRange(cutoff, cutoff + timedelta(13))
 
     def predictions(orders, staged):
-        risks = buyers.refund_risk(orders[0], shop.products, cutoff)
+        risks = buyers.refund_risk(orders[0], shop.catalog(), cutoff)
         returns = buyers.repeat_purchase(orders[1], cutoff)
         days = forecast.category_forecast(staged, horizon)
         return [
@@ -139,10 +140,12 @@ def test_recommendations_beat_the_best_sellers(spark, large_extract):
     assert len(pairs & later) > len(popular & later)
 
 
-def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, odd_extract):
+@pytest.mark.parametrize("buyers_per_item", [8, 1000])
+def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, odd_extract, buyers_per_item):
     owned, _ = purchases(odd_extract)
+    orders, cutoff = open_shop(spark, odd_extract).latest_orders(), LOADS[-1] - timedelta(27)
     lists = defaultdict(list)
-    for row in sorted(queries.product_recommendations(spark, odd_extract).collect()):
+    for row in sorted(recommend(orders, cutoff, buyers_per_item=buyers_per_item).collect()):
         lists[row.customer_id].append(row)
     assert set(lists) <= set(owned)
     for customer in owned:

@@ -69,7 +69,7 @@ def test_a_held_load_blocks_no_other_and_is_released_once_corrected(spark, tmp_p
 
 @pytest.mark.parametrize("dataset", DAILY_DATASETS, ids=lambda dataset: dataset.name)
 def test_each_data_line_is_either_accepted_or_quarantined(spark, odd_extract, tmp_path, dataset):
-    lines = Extract(spark, odd_extract).lines(dataset)
+    lines = Extract(spark, odd_extract).read_lines(dataset)
     accepted, quarantined = (
         values(part, "file_id", "line_no") for part in screen_lines(lines, dataset, str(tmp_path))
     )

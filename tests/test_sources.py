@@ -68,6 +68,22 @@ def test_a_bad_cell_is_null_and_its_row_stays_even_in_a_split_file(spark, lake):
     ]
 
 
+def test_a_file_without_its_header_loses_no_row(spark, lake):
+    table = [(1, 2, "O1", march(1)), (2, 1, "", march(1)), (2, 2, "O2", march(1))]
+    lake.bronze.land_lines(ORDERS, frame(spark, ORDERS.lines_schema, table))
+    assert values(lake.bronze.read(ORDERS), "order_id") == ["O1", "O2"]
+
+
+def test_what_a_killed_load_left_behind_is_not_committed_by_the_retry(spark, lake):
+    land(lake, PRODUCTS, product("P1"))
+    land(lake, CUSTOMERS, customer("C1", 1))
+    history = lake.silver(CUSTOMERS)
+    leftover = f"{history.path}/_temporary/0/task_0_0000_m_000000/load_date=2026-03-01"
+    frame(spark, "customer_id string", [["C1"]]).write.parquet(leftover)
+    load_bronze(lake, march(1))
+    assert values(history.read(), "customer_id") == ["C1"]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, lake, tiny_slices):
     folder = Path(lake.bronze_root, "clickstream/year=2026/month=03/day=01")
     folder.mkdir(parents=True)

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, open_tables
 from tests.extracts import LOADS
-from tests.rows import at, customer, march, order, raw, values, view
-from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS
+from tests.rows import at, customer, land, march, order, raw, values, view
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.operators.frames import presented
 from tillhouse.sources.extracts import Extract
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sql_statements import statement
 from tillhouse.streaming.base import StreamingJob
 from tillhouse.streaming.customers import CustomerHistoryStream
 from tillhouse.streaming.loads import LoadMonitorStream
+from tillhouse.streaming.on_lake import open_stream
 from tillhouse.streaming.orders import CheckoutMatchStream, DailyGmvStream, SilverOrdersStream
 from tillhouse.streaming.page_views import (
     SlidingPageCountsStream,
@@ -39,6 +41,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, str(tmp_path / "inbox"))
+
+
 def crashing_after(function):
     def crash(*arguments):
         function(*arguments)
@@ -48,21 +55,21 @@ def crashing_after(function):
 
 
 def feed(job: StreamingJob, dataset, *rows) -> None:
-    job.inbox(dataset).deliver(raw(job.spark, dataset, *rows))
+    job.source.deliver(dataset, raw(job.spark, dataset, *rows))
     job.catch_up()
 
 
 @pytest.mark.parametrize("job_type", STATEMENTS)
 def test_loads_out_of_order_and_a_repeated_batch_change_nothing(
-    spark, odd_extract, tmp_path, monkeypatch, job_type
+    spark, inbox, lake, odd_extract, tmp_path, monkeypatch, job_type
 ):
     extract = Extract(spark, odd_extract)
-    static = [extract.products] if job_type is SilverOrdersStream else []
-    job = job_type(spark, str(tmp_path), *static)
+    static = [lake, extract.read(PRODUCTS)] if job_type is SilverOrdersStream else []
+    job = job_type(inbox, str(tmp_path), *static)
 
     def deliver(loads) -> None:
         for dataset in job.inputs:
-            job.inbox(dataset).deliver(extract.raw(dataset).where(F.col("load_date").isin(loads)))
+            inbox.deliver(dataset, extract.read(dataset).where(F.col("load_date").isin(loads)))
 
     deliver(LOADS[1::2])
     job.catch_up()
@@ -71,14 +78,14 @@ def test_loads_out_of_order_and_a_repeated_batch_change_nothing(
     with pytest.raises(StreamingQueryException, match="the application was lost"):
         job.catch_up()
 
-    resumed = job_type(spark, str(tmp_path), *static)
+    resumed = job_type(inbox, str(tmp_path), *static)
     resumed.catch_up()
     result = presented(resumed.read()).drop("ingested_at")
     assert_matches_sql(result, open_tables(odd_extract), statement(STATEMENTS[job_type]))
 
 
-def test_views_that_were_logged_but_not_yet_counted_are_not_lost(spark, tmp_path, monkeypatch):
-    job = SlidingPageCountsStream(spark, str(tmp_path))
+def test_views_that_were_logged_but_not_yet_counted_are_not_lost(inbox, tmp_path, monkeypatch):
+    job = SlidingPageCountsStream(inbox, str(tmp_path))
     with monkeypatch.context() as patch, suppress(StreamingQueryException):
         patch.setattr(VersionedTable, "append", crashing_after(VersionedTable.append))
         feed(job, CLICKSTREAM, view("E1", 8, "03:00:00"))
@@ -89,8 +96,8 @@ def test_views_that_were_logged_but_not_yet_counted_are_not_lost(spark, tmp_path
     assert values(job.read(), "window_start", "page_views") == [(start, 1) for start in starts]
 
 
-def test_each_page_view_comes_out_once_and_whole(spark, odd_extract, tmp_path):
-    job = UniquePageViewsStream(spark, str(tmp_path))
+def test_each_page_view_comes_out_once_and_whole(spark, inbox, odd_extract, tmp_path):
+    job = UniquePageViewsStream(inbox, str(tmp_path))
     rows = replay(job, Extract(spark, odd_extract)).collect()
     delivered = open_tables(odd_extract).sql(statement("timed_page_views")).fetchall()
     copies = {row[1:] for row in delivered if row[1] is not None}
@@ -99,24 +106,24 @@ def test_each_page_view_comes_out_once_and_whole(spark, odd_extract, tmp_path):
     assert len(list(Path(tmp_path, "checkpoint/commits").glob("[0-9]"))) == 3
 
 
-def test_a_late_view_bridges_two_visits_across_midnight(spark, tmp_path):
-    job = VisitsStream(spark, str(tmp_path))
+def test_a_late_view_bridges_two_visits_across_midnight(inbox, tmp_path):
+    job = VisitsStream(inbox, str(tmp_path))
     feed(job, CLICKSTREAM, view("E1", 1, "23:40:00"), view("E3", 2, "00:40:00"))
     assert job.read().count() == 2
     feed(job, CLICKSTREAM, view("E2", 2, "00:10:00"), view("E3", 2, "00:40:00"))
     assert job.read().collect() == [("C1", at(1, "23:40"), at(2, "00:40"), 3)]
 
 
-def test_a_late_order_after_midnight_answers_the_checkout_before_it(spark, tmp_path):
-    job = CheckoutMatchStream(spark, str(tmp_path))
+def test_a_late_order_after_midnight_answers_the_checkout_before_it(inbox, tmp_path):
+    job = CheckoutMatchStream(inbox, str(tmp_path))
     feed(job, CLICKSTREAM, view("E1", 1, "23:55:00", url="/checkout"))
     assert values(job.read(), "matched") == [False]
     feed(job, ORDERS, order("O1", 2, "00:05:00"), order("O2", 1, "23:54:59"))
     assert values(job.read(), "first_order_at") == [at(2, "00:05")]
 
 
-def test_earlier_values_resume_after_a_backdated_snapshot(spark, tmp_path):
-    job = CustomerHistoryStream(spark, str(tmp_path))
+def test_earlier_values_resume_after_a_backdated_snapshot(inbox, tmp_path):
+    job = CustomerHistoryStream(inbox, str(tmp_path))
     feed(job, CUSTOMERS, customer("C1", 1), customer("C1", 3))
     assert job.read().count() == 1
     feed(job, CUSTOMERS, customer("C1", 2, "Elite", load_date=march(4)))
@@ -125,3 +132,16 @@ def test_earlier_values_resume_after_a_backdated_snapshot(spark, tmp_path):
         (at(2), "Elite", False),
         (at(3), "Starter", True),
     ]
+
+
+def test_a_running_stream_picks_up_raw_files_that_arrive_after_its_start(lake):
+    job = open_stream(lake, "checkout_matches")
+    running = job.start()
+    try:
+        land(lake, CLICKSTREAM, view("E1", 1, url="/checkout"))
+        running.processAllAvailable()
+        land(lake, ORDERS, order("O1", 1, load_date=march(9)))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.read().collect() == [("E1", "C1", at(1, "12:00"), at(1, "12:00"), True)]

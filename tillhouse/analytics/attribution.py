@@ -47,12 +47,13 @@ def product_view_conversion(
     followed = asof_join(
         *materialize_all(
             product_views.select(*keys, "event_id", "event_timestamp"),
-            orders.select(*keys, "order_timestamp"),
+            orders.select(*keys, "order_id", "order_timestamp"),
         ),
         keys,
         left_time="event_timestamp",
         right_time="order_timestamp",
         left_id="event_id",
+        right_id="order_id",
         forward=True,
         within=within,
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import attribution, customers, sales, sessions, sketches, traffic
+from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.operators.frames import presented
 from tillhouse.plans.shop import Source, open_shop
 from tillhouse.sources.parquet import replace_table
@@ -149,12 +150,12 @@ def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily, weekly and monthly counts of customers who browse or order."""
     shop = open_shop(spark, source)
-    return sketches.active_customers(shop.clickstream, shop.orders)
+    return sketches.active_customers(shop.raw(CLICKSTREAM), shop.raw(ORDERS))
 
 
 def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers per source over 7 and 30 days, from stored daily sketches alone."""
-    summaries = sketches.reach_summaries(open_shop(spark, source).clickstream)
+    summaries = sketches.reach_summaries(open_shop(spark, source).raw(CLICKSTREAM))
     return sketches.rolling_reach(replace_table(summaries, f"{scratch_path(spark, 'reach')}/daily"))
 
 
@@ -165,4 +166,4 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 
 def approx_frequent_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The most requested URLs, with estimated counts."""
-    return sketches.frequent_pages(open_shop(spark, source).clickstream)
+    return sketches.frequent_pages(open_shop(spark, source).raw(CLICKSTREAM))

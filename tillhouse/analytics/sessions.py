@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import sort_hash
 from tillhouse.functions.pages import CART, CONVERSION, PRODUCT_VIEW, is_page_type
 from tillhouse.functions.times import date_of, interval
 from tillhouse.operators.asof import asof_join
@@ -48,7 +49,7 @@ def session_summary(views: DataFrame, *more_measures: Column) -> DataFrame:
     sign_in = first_view("customer_id", where=F.col("customer_id").isNotNull())
     return (
         session_views(views)
-        .groupBy("session_id")
+        .groupBy(sort_hash("session_id").alias("_hash"), "session_id")
         .agg(
             sign_in["customer_id"].alias("customer_id"),
             F.min("event_timestamp").alias("started_at"),
@@ -61,6 +62,7 @@ def session_summary(views: DataFrame, *more_measures: Column) -> DataFrame:
             F.bool_or(is_page_type(CONVERSION)).alias("converted"),
             *more_measures,
         )
+        .drop("_hash")
     )
 
 
@@ -130,12 +132,13 @@ def abandoned_carts(
         F.col("converted").alias("reached_checkout"),
     )
     with_next_order = asof_join(
-        *materialize_all(carts, orders.select("customer_id", "order_timestamp")),
+        *materialize_all(carts, orders.select("customer_id", "order_id", "order_timestamp")),
         ["customer_id"],
         left_time="first_cart_at",
         right_time="order_timestamp",
         left_id="session_id",
+        right_id="order_id",
         forward=True,
     )
     in_time = F.col("order_timestamp") <= F.col("last_cart_at") + interval(patience)
-    return with_next_order.where(~in_time.eqNullSafe(True)).drop("order_timestamp")
+    return with_next_order.where(~in_time.eqNullSafe(True)).select(*carts.columns)

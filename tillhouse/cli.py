@@ -6,17 +6,18 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import queries as analytics
 from tillhouse.dates import DateRange, parse_day
-from tillhouse.incremental.daily import MERGED_TABLES, merge_days, merged_table
+from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
 from tillhouse.jobs import compaction, daily, load, marts
 from tillhouse.ml import queries as predictions
 from tillhouse.plans import queries as models
 from tillhouse.plans import steps
+from tillhouse.plans.shop import LakeShop
 from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import CheckReport, run_checks
 from tillhouse.quality.quarantine import screen_lines
@@ -26,6 +27,7 @@ from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.object_store import ObjectStore
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.on_lake import STREAMS, open_stream
 
 # The exit status when the job itself succeeded but data checks did not; a retry cannot help.
 CHECKS_FAILED = 3
@@ -115,9 +117,22 @@ def _compact(lake: Lake, options: Namespace) -> None:
             print(folder)
 
 
+def _stream(lake: Lake, options: Namespace) -> None:
+    """Run a streaming job over the raw files that it has not yet seen."""
+    job = open_stream(lake, options.name)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _report(lake: Lake, options: Namespace) -> None:
     """Compute a model, quality report, analysis or prediction."""
-    _hand_over(REPORTS[options.name](lake.spark, options.root or lake), options)
+    if not lake.is_loaded():
+        raise FileNotFoundError(f"nothing has been loaded into {lake.silver_root}")
+    dates = DateRange(*options.dates) if options.dates else None
+    shop = MergedShop(lake, dates) if options.merged else LakeShop(lake, dates)
+    _hand_over(REPORTS[options.name](lake.spark, shop), options)
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
@@ -138,6 +153,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _add_choice(parser: argparse.ArgumentParser, choices: Mapping[str, object]) -> None:
+    """Ask for one of `choices` by name, and list what each does in the help."""
+    parser.add_argument("name", choices=choices, metavar="NAME", help="one of those below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name:28}{choice.__doc__.splitlines()[0]}" for name, choice in choices.items()
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="A lakehouse for an online shop.")
     parser.add_argument("--root", help="the lake's root; without it, the configured S3 buckets")
@@ -166,8 +190,16 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact)
     add("register", _register).add_argument("database")
 
+    stream = add("stream", _stream)
+    _add_choice(stream, STREAMS)
+    stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
+
     report, sql = add("report", _report), add("sql", _sql)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of %(choices)s")
+    _add_choice(report, REPORTS)
+    report.add_argument("--merged", action="store_true", help="read the tables that merge keeps")
+    report.add_argument(
+        "--dates", type=parse_day, nargs=2, help="the first and last date of orders and page views"
+    )
     sql.add_argument("statement")
     for query in (report, sql):
         query.add_argument("--output", help="a new folder for the whole result, as Parquet")

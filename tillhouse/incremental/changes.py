@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import distinct_dates
-from tillhouse.functions.times import number_by_date
+from tillhouse.operators.calendar import with_numbers_by_date
 from tillhouse.operators.frames import having
 from tillhouse.plans import silver
 from tillhouse.plans.staging import CUSTOMER_ATTRIBUTES, customer_attributes
@@ -35,10 +35,11 @@ def customer_change_feed(raw: DataFrame) -> DataFrame:
     """
     loads = sorted(distinct_dates(raw))
     days_to_next = {day: (following - day).days for day, following in zip(loads, loads[1:])}
-    listings = having(silver.silver_customers(raw), "customer_id").select(
+    cleaned = having(silver.silver_customers(raw), "customer_id")
+    listings = with_numbers_by_date(cleaned, "load_date", days_to_next=days_to_next).select(
         "customer_id",
         "load_date",
-        F.date_add("load_date", number_by_date("load_date", days_to_next)).alias("next_load"),
+        F.date_add("load_date", F.col("days_to_next").cast("int")).alias("next_load"),
         F.struct(*customer_attributes()).alias("profile"),
     )
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.dates import DateRange
 from tillhouse.incremental import merges, refresh
 from tillhouse.jobs.load import find_deliveries
+from tillhouse.plans.shop import LakeShop
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize_all, scratch_scope
@@ -58,3 +61,22 @@ def merge_days(lake: Lake, first: date | str, last: date | str | None = None) ->
                 tables["daily_metrics"], tables["staged_orders"], orders, catalog
             ),
         )
+
+
+class MergedShop(LakeShop):
+    """A lake's models, read from the merged tables where one holds them and else from silver.
+
+    Reports then skip the shuffle that resolves repeats across loads, which is often their largest.
+    """
+
+    def latest_orders(self) -> DataFrame:
+        return merged_table(self.lake, "orders").read(self.dates)
+
+    def page_views(self, through: str | None = None) -> DataFrame:
+        return merged_table(self.lake, "page_views").read(self.dates)
+
+    def profiles(self) -> DataFrame:
+        return merged_table(self.lake, "customers").read().drop("is_listed")
+
+    def dim_customers(self, through: str | None = None) -> DataFrame:
+        return merged_table(self.lake, "customer_versions").read().drop(merges.CLOSED_ON)

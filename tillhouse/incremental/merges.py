@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dates import date_span, distinct_dates, latest_load
+from tillhouse.dates import date_span, distinct_dates
 from tillhouse.functions.times import date_of
 from tillhouse.incremental.changes import with_change
 from tillhouse.operators.dedup import first_per_key
@@ -63,16 +63,13 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
     """Merge snapshots into one row per customer, marking those the newest one does not list.
 
     A snapshot lists nearly everyone, so the table is unpartitioned and rewritten as a whole.
-    Its column `as_of` remembers the newest load that it has seen.
     """
-    offers, loads = current.customer_offers(silver.silver_customers(raw)), raw.select("load_date")
+    offers = current.customer_offers(silver.silver_customers(raw))
     if table.exists:
-        stored = table.read()
-        offers = offers.unionByName(stored.drop("is_listed", "as_of"))
-        loads = loads.union(stored.select("as_of"))
-    as_of = F.lit(latest_load(loads))
-    listing = {"is_listed": F.col("last_load_date") == as_of, "as_of": as_of}
-    table.overwrite(current.newest_profiles(offers).withColumns(listing))
+        offers = offers.unionByName(table.read().drop("is_listed"))
+    table.loads |= distinct_dates(raw)
+    is_listed = F.col("last_load_date") == max(table.loads, default=None)
+    table.overwrite(current.newest_profiles(offers).withColumn("is_listed", is_listed))
 
 
 def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> date:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.dates import latest_load
 from tillhouse.incremental import merges, refresh
 from tillhouse.incremental.changes import UNCHANGED, customer_change_feed, with_change
@@ -23,7 +24,7 @@ from tillhouse.sources.versioned import VersionedTable
 def merge_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order: an order that is sent again updates instead of counting twice."""
     table = _new_table(spark, "orders", "order_date")
-    for delivery in _past_and_newest(Extract(spark, folder).orders):
+    for delivery in _past_and_newest(Extract(spark, folder).read(ORDERS)):
         merges.merge_orders(table, delivery)
     return presented(table.read())
 
@@ -31,7 +32,7 @@ def merge_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
 def merge_events_once(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page view: redeliveries are ignored, however late they come."""
     table = _new_table(spark, "page-views", "event_date")
-    for delivery in _past_and_newest(Extract(spark, folder).clickstream):
+    for delivery in _past_and_newest(Extract(spark, folder).read(CLICKSTREAM)):
         merges.merge_page_views(table, delivery)
     return table.read()
 
@@ -39,15 +40,15 @@ def merge_events_once(spark: SparkSession, folder: str) -> DataFrame:
 def merge_customers_current(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per customer, with those who are no longer listed marked."""
     table = _new_table(spark, "customers")
-    for delivery in _past_and_newest(Extract(spark, folder).customers):
+    for delivery in _past_and_newest(Extract(spark, folder).read(CUSTOMERS)):
         merges.merge_customers(table, delivery)
-    return table.read().drop("profile_load_date", "as_of")
+    return table.read().drop("profile_load_date")
 
 
 def merge_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 dimension after the newest snapshot, with what happened to each version."""
     table = _new_table(spark, "customer-versions", merges.CLOSED_ON)
-    past, newest = _past_and_newest(Extract(spark, folder).customers)
+    past, newest = _past_and_newest(Extract(spark, folder).read(CUSTOMERS))
     merges.merge_customer_versions(table, past)
     before = table.read()
     was_reopened = F.col(merges.CLOSED_ON) >= merges.merge_customer_versions(table, newest)
@@ -60,7 +61,7 @@ def merge_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 def merge_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The stored catalog merged with the newly delivered catalog file, with what changed."""
     table = _new_table(spark, "catalog")
-    merges.merge_catalog(table, Extract(spark, folder).products)
+    merges.merge_catalog(table, Extract(spark, folder).read(PRODUCTS))
     merges.merge_catalog(table, scan_products_csv(spark, folder))
     return table.read()
 
@@ -68,12 +69,12 @@ def merge_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order facts after the newest day, with old orders re-keyed for late snapshots."""
     extract = Extract(spark, folder)
-    orders, customers = extract.orders, extract.customers
+    orders, customers = extract.read(ORDERS), extract.read(CUSTOMERS)
     day = latest_load(orders.select("load_date").union(customers.select("load_date")))
     facts = _new_table(spark, "order-facts", "order_date")
     dimension = _new_table(spark, "customer-versions", merges.CLOSED_ON)
     for delivery in zip(_past_and_newest(orders, day), _past_and_newest(customers, day)):
-        refresh.refresh_facts(facts, dimension, *delivery, extract.products)
+        refresh.refresh_facts(facts, dimension, *delivery, extract.read(PRODUCTS))
     return presented(refresh.facts_with_changes(facts))
 
 
@@ -81,17 +82,17 @@ def refresh_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The daily metrics after the newest load, with the dates that late orders restated."""
     extract = Extract(spark, folder)
     daily, orders = _new_table(spark, "daily-metrics"), _new_table(spark, "orders", "order_date")
-    past, newest = _past_and_newest(extract.orders)
-    refresh.refresh_metrics(daily, orders, past, extract.products)
+    past, newest = _past_and_newest(extract.read(ORDERS))
+    refresh.refresh_metrics(daily, orders, past, extract.read(PRODUCTS))
     before = daily.read()
-    refresh.refresh_metrics(daily, orders, newest, extract.products)
+    refresh.refresh_metrics(daily, orders, newest, extract.read(PRODUCTS))
     compared = with_change(daily.read(), before, "order_date", differs="restated")
     return presented(compared.withColumn("stored_gmv", F.col("before.daily_gmv")).drop("before"))
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The daily customer snapshots as a feed of inserts, updates and deletes."""
-    return customer_change_feed(Extract(spark, folder).customers)
+    return customer_change_feed(Extract(spark, folder).read(CUSTOMERS))
 
 
 def _new_table(spark: SparkSession, name: str, date_column: str | None = None) -> VersionedTable:

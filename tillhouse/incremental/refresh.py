@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,21 +35,23 @@ def refresh_facts(
     versions that none of these orders can match are not read.
     """
     with scratch_scope(facts.spark):
-        changed_since, orders = concurrently(
+        changed_since, orders, loads = concurrently(
             facts.spark,
             lambda: merge_customer_versions(dimension, raw_customers),
             lambda: materialize(_staged(raw_orders, catalog)),
+            lambda: distinct_dates(raw_orders),
         )
         order_dates, reopened = distinct_dates(orders, "order_date"), set()
         orders = orders.withColumn("previous_customer_sk", F.lit(None).cast("string"))
         if facts.exists:
-            reopened, kept = _reopen(facts, raw_orders, facts.dates_from(changed_since))
+            reopened, kept = _reopen(facts, loads, facts.dates_from(changed_since))
             kept = kept.withColumn("previous_customer_sk", F.col("customer_sk"))
             orders = union_all([orders, kept.drop("customer_sk")])
 
         calendar = DateRange.spanning(order_dates | reopened)
         versions = dimension.read(dimension.dates_from(calendar.first) if calendar else ())
         stamped = orders.withColumn("refreshed_in", F.lit(facts.version + 1))
+        facts.loads |= loads
         facts.replace_dates(reopened, star.fact_orders(stamped, versions, calendar, _AUDIT_COLUMNS))
 
 
@@ -77,10 +80,11 @@ def refresh_metrics(
     Distinct counts cannot be added up, so the touched dates are totalled again from their stored
     orders. The running figures need only the daily totals and are derived anew.
     """
-    staged, reopened = _staged(raw, catalog), set()
+    staged, loads, reopened = _staged(raw, catalog), distinct_dates(raw), set()
     if orders.exists:
-        reopened, kept = _reopen(orders, raw)
+        reopened, kept = _reopen(orders, loads)
         staged = kept.unionByName(staged)
+    orders.loads |= loads
     orders.replace_dates(reopened, staged)
 
     # Each call updates both tables once, so this also covers a call that stopped between them.
@@ -98,13 +102,15 @@ def _staged(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _reopen(
-    table: VersionedTable, raw: DataFrame, dates: frozenset[date] | set[date] = frozenset()
+    table: VersionedTable, loads: Set[date], dates: Set[date] = frozenset()
 ) -> tuple[set[date | None], DataFrame]:
-    """The dates to rewrite, and those of their rows that stay.
+    """The dates to rewrite for `loads`, and those of their rows that stay.
 
-    Besides `dates`, these are the dates where an earlier run already put rows of the same loads.
-    Parquet's statistics on load_date make that search skip every file of other loads.
+    Besides `dates`, these are the dates that hold rows of a load which is applied again.
     """
-    is_reloaded = is_among("load_date", distinct_dates(raw))
-    reopened = distinct_dates(table.read().where(is_reloaded), "order_date") | dates
-    return reopened, table.read(reopened).where(~is_reloaded)
+    repeated = table.loads & loads
+    is_replaced = is_among("load_date", repeated)
+    reopened = set(dates)
+    if repeated:
+        reopened |= distinct_dates(table.read().where(is_replaced), "order_date")
+    return reopened, table.read(reopened).where(~is_replaced)

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import number_by_date
+from tillhouse.operators.calendar import with_numbers_by_date
 from tillhouse.sources.versioned import PartitionWriter, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -47,10 +47,9 @@ def _spreading_writer(column: str, tasks: Mapping[date | None, int]) -> Partitio
     first_tasks = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
 
     def write(rows: DataFrame, path: str, partitions: list[str]) -> None:
-        lane = F.pmod(F.hash(*rows.columns), number_by_date(column, tasks))
-        placed = rows.repartitionById(
-            max(sum(tasks.values()), 1), number_by_date(column, first_tasks) + lane
-        )
-        placed.write.partitionBy(*partitions).parquet(path)
+        planned = with_numbers_by_date(rows, column, _tasks=tasks, _first_task=first_tasks)
+        task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_tasks"))
+        placed = planned.repartitionById(max(sum(tasks.values()), 1), task.cast("int"))
+        placed.select(*rows.columns).write.partitionBy(*partitions).parquet(path)
 
     return write

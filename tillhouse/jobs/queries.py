@@ -15,11 +15,12 @@ from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, D
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.pages import CONVERSION, is_page_type
-from tillhouse.functions.times import date_of, number_by_date
+from tillhouse.functions.times import date_of
 from tillhouse.jobs import compaction, daily, landing, load, marts
+from tillhouse.operators.calendar import with_numbers_by_date
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans import metrics, staging, star
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.quality.suite import MODEL_KEYS
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Extract
@@ -58,15 +59,15 @@ def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def scan_pruned_range(spark: SparkSession, folder: str) -> DataFrame:
     """Store all page views, then read the week before last from its partitions alone."""
     views = _lake_with(spark, folder, CLICKSTREAM).silver(CLICKSTREAM)
-    newest = latest_load(Extract(spark, folder).clickstream)
+    newest = latest_load(Extract(spark, folder).read(CLICKSTREAM))
     return _silver_rows(views.read(DateRange.ending(newest - _WEEK, days=7)))
 
 
 def appended_order_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Append past loads and then the newest to a plain table by order date; measure each date."""
-    shop, path = Shop(spark, folder), f"{scratch_path(spark, 'append')}/orders"
+    shop, path = open_shop(spark, folder), f"{scratch_path(spark, 'append')}/orders"
     cleaned = shop.silver(ORDERS)
-    is_newest = F.col("load_date") == latest_load(shop.orders)
+    is_newest = F.col("load_date") == latest_load(shop.raw(ORDERS))
     for delivery in (cleaned.where(~is_newest), cleaned.where(is_newest)):
         append_partitioned(delivery, path, ["order_date"])
     stored = spark.read.schema(cleaned.schema).parquet(path)
@@ -78,15 +79,17 @@ def appended_order_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def compact_silver_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Store page views as daily appends leave them, compact them, and measure each partition."""
     table = VersionedTable(spark, scratch_path(spark, "page-views"), "event_date")
-    compaction.append_by_load(table, materialize(Shop(spark, folder).silver(CLICKSTREAM)))
-    files_before = _file_count(table)
+    compaction.append_by_load(table, materialize(open_shop(spark, folder).silver(CLICKSTREAM)))
+    files_before = _file_counts(table)
     compaction.compact(table)
     contents = table.read().groupBy("event_date").agg(
         _row_count(),
         F.count_distinct("event_id").alias("distinct_events"),
         F.count_distinct("load_date").alias("loads"),
     )
-    return contents.withColumns({"files_before": files_before, "files_after": _file_count(table)})
+    return with_numbers_by_date(
+        contents, "event_date", files_before=files_before, files_after=_file_counts(table)
+    )
 
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +111,7 @@ def object_store_access(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Load all history, reload the 30 days that ended a week ago, and measure what is stored."""
     extract, lake = Extract(spark, folder), _lake_with(spark, folder, *DAILY_DATASETS)
-    days = DateRange.ending(latest_load(extract.orders) - _WEEK, days=30)
+    days = DateRange.ending(latest_load(extract.read(ORDERS)) - _WEEK, days=30)
     load.backfill(lake, extract, days.first, days.last)
     stored = union_all(
         _by_load_and_date(rows, dataset).agg(_row_count(), _amount(dataset))
@@ -127,7 +130,7 @@ def warehouse_load(
     if warehouse is None:
         with embedded_warehouse(spark) as embedded:
             return materialize(warehouse_load(spark, folder, embedded))
-    landing.copy_to_warehouse(warehouse, marts.cleaned_extract(Shop(spark, folder)))
+    landing.copy_to_warehouse(warehouse, marts.cleaned_extract(open_shop(spark, folder)))
     return union_all(
         labelled(rows, table_name=landing.landing_table(dataset))
         .groupBy("table_name", "load_date")
@@ -152,7 +155,8 @@ def landed_warehouse_orders(
     if warehouse is None:
         with embedded_warehouse(spark) as embedded:
             return materialize(landed_warehouse_orders(spark, folder, embedded))
-    cleaned, table = materialize(Shop(spark, folder).silver(ORDERS)), landing.landing_table(ORDERS)
+    cleaned = materialize(open_shop(spark, folder).silver(ORDERS))
+    table = landing.landing_table(ORDERS)
     is_newest = F.col("load_date") == latest_load(cleaned)
     for delivery in (cleaned.where(~is_newest), cleaned.where(is_newest)):
         warehouse.append(table, delivery)
@@ -166,13 +170,13 @@ def orders_staged_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_orders_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the latest state of each order as the view latest_orders, and query it by name."""
-    return presented(publish_view("latest_orders", Shop(spark, folder).latest_orders()))
+    return presented(publish_view("latest_orders", open_shop(spark, folder).latest_orders()))
 
 
 def current_products_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one row per product as the table dim_products_current, and query it by name."""
-    shop = Shop(spark, folder)
-    products = star.dim_products_current(shop.latest_orders(), shop.products)
+    shop = open_shop(spark, folder)
+    products = star.dim_products_current(shop.latest_orders(), shop.catalog())
     return presented(Lake.temporary(spark).publish_table("dim_products_current", products))
 
 
@@ -193,7 +197,8 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
         )
         return labelled(totals, model=model, kind="table" if model in marts.MARTS else "view")
 
-    models = marts.build_marts(Lake.temporary(spark), marts.cleaned_extract(Shop(spark, folder)))
+    cleaned = marts.cleaned_extract(open_shop(spark, folder))
+    models = marts.build_marts(Lake.temporary(spark), cleaned)
     return presented(union_all(measure(model, rows) for model, rows in models.items()))
 
 
@@ -281,6 +286,5 @@ def _amount(dataset: Dataset) -> Column:
     return total.alias("amount")
 
 
-def _file_count(table: VersionedTable) -> Column:
-    counts = {day: len(files) for day, files in table.file_sizes().items()}
-    return number_by_date(table.date_column, counts).cast("long")
+def _file_counts(table: VersionedTable) -> dict[date | None, int]:
+    return {day: len(files) for day, files in table.file_sizes().items()}

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.traffic import traffic_daily
+from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.ml import buyers, forecast, recommendations, sessions
 from tillhouse.plans.shop import Source, open_shop
@@ -20,7 +21,7 @@ FORECAST_DAYS = 14
 def session_conversion_model(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a visit will reach checkout, predicted from its first two page views."""
     shop = open_shop(spark, source)
-    return sessions.session_conversion(shop.page_views(), _cutoff(shop.clickstream))
+    return sessions.session_conversion(shop.page_views(), _cutoff(shop.raw(CLICKSTREAM)))
 
 
 def unusual_session_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,13 +39,13 @@ def traffic_without_crawlers(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_purchase_model(spark: SparkSession, source: Source) -> DataFrame:
     """Which buyers will order again within four weeks."""
     shop = open_shop(spark, source)
-    return buyers.repeat_purchase(shop.latest_orders(), _cutoff(shop.orders))
+    return buyers.repeat_purchase(shop.latest_orders(), _cutoff(shop.raw(ORDERS)))
 
 
 def order_refund_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Which orders will end up cancelled or refunded."""
     shop = open_shop(spark, source)
-    return buyers.refund_risk(shop.latest_orders(), shop.products, _cutoff(shop.orders))
+    return buyers.refund_risk(shop.latest_orders(), shop.catalog(), _cutoff(shop.raw(ORDERS)))
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,13 +56,13 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
 def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Ten products for each buyer that they have not bought."""
     shop = open_shop(spark, source)
-    return recommendations.recommend(shop.latest_orders(), _cutoff(shop.orders))
+    return recommendations.recommend(shop.latest_orders(), _cutoff(shop.raw(ORDERS)))
 
 
 def category_gmv_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The last two weeks' order value per category, as forecast before them and as it came."""
     shop = open_shop(spark, source)
-    horizon = DateRange.ending(latest_load(shop.orders), FORECAST_DAYS)
+    horizon = DateRange.ending(latest_load(shop.raw(ORDERS)), FORECAST_DAYS)
     return forecast.category_forecast(shop.stg_orders(), horizon)
 
 

@@ -9,13 +9,14 @@ product for every customer, as plain matrix factorisation would.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
@@ -25,14 +26,21 @@ from tillhouse.sources.scratch import materialize
 
 # A customer's own purchases weigh as much as the shop's overall mix once there are this many.
 _PRIOR_PURCHASES = 5
+_PURCHASES_PER_BLOCK_PAIR = 2_000
 
 
-def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 16) -> DataFrame:
+def recommend(
+    orders: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    tastes: int = 16,
+    buyers_per_item: int = 1_000_000,
+) -> DataFrame:
     """For each buyer before `cutoff`, the `count` best products that they had not yet bought."""
     pair = ["customer_id", "product_id"]
     past = having(orders, *pair).where(F.col("order_date") < cutoff)
     bought = materialize(past.select(*pair).distinct())
-    charts = materialize(_charts(_products_by_taste(bought, tastes)))
+    charts = materialize(_charts(_products_by_taste(bought, tastes, buyers_per_item)))
     purchases = dict(charts.groupBy("taste").agg(F.sum("buyers")).collect())
     sizes = F.lit([purchases.get(taste, 0) for taste in range(tastes)])
 
@@ -61,15 +69,19 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 16
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _products_by_taste(bought: DataFrame, tastes: int) -> DataFrame:
+def _products_by_taste(bought: DataFrame, tastes: int, buyers_per_item: int) -> DataFrame:
     """Each product's `buyers` and `taste`: the cluster of its direction in a factorisation."""
-    products = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    if bought.isEmpty():
+    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    purchases = products.agg(F.sum("buyers")).first()[0]
+    if not purchases:
         return products.withColumn("taste", F.lit(0))
 
-    # The factorisation takes 32-bit ids. Two ids with one hash only blur which taste is chosen.
-    ratings = bought.select(F.hash("customer_id"), F.hash("product_id"), F.lit(1.0))
-    blocks = bought.sparkSession.sparkContext.defaultParallelism
+    # One task holds all buyers of an item, so a best seller is dealt into several items.
+    lane = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("buyers") / buyers_per_item))
+    ratings = bought.join(products, "product_id").select(
+        F.hash("customer_id"), _item(lane), F.lit(1.0)
+    )
+    blocks = math.ceil(math.sqrt(purchases / _PURCHASES_PER_BLOCK_PAIR))
     factors = ALS(
         rank=tastes,
         maxIter=6,
@@ -79,7 +91,7 @@ def _products_by_taste(bought: DataFrame, tastes: int) -> DataFrame:
         numItemBlocks=blocks,
         seed=0,
     ).fit(ratings.toDF("user", "item", "rating"))
-    placed = products.join(factors.itemFactors, F.hash("product_id") == F.col("id")).select(
+    placed = products.join(factors.itemFactors, _item(F.lit(0)) == F.col("id")).select(
         "product_id", "buyers", array_to_vector(F.col("features")).alias("factors")
     )
     directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(placed))
@@ -89,6 +101,11 @@ def _products_by_taste(bought: DataFrame, tastes: int) -> DataFrame:
     return clustering.fit(directions).transform(directions).select("product_id", "buyers", "taste")
 
 
+def _item(lane: Column) -> Column:
+    """The factorisation takes 32-bit ids. Two ids with one hash only blur which taste is chosen."""
+    return F.hash("product_id", lane.cast("long"))
+
+
 def _charts(products: DataFrame) -> DataFrame:
     """Add each product's `place` within its taste, the most widely bought first."""
     ordered = products.withColumn("rarity", -F.col("buyers"))

@@ -34,8 +34,8 @@ def asof_join(
 
     A range join would pair each left row with all right rows of its key. Here both sides are
     merged into one timeline along which the right rows are carried, so the work is linear, and
-    a hot key is split by time and, within one instant, by `left_id`. Both inputs are read more
-    than once; see `scan_in_order`.
+    a hot key is split by time and, within one instant, by the ids. Only right rows that are
+    distinct can do without one. Both inputs are read more than once; see `scan_in_order`.
     """
     attributes = [name for name in right.columns if name not in keys]
     # Within one instant the scan must meet right rows first, whichever way it runs.

@@ -1,13 +1,15 @@
-"""Daily series without gaps."""
+"""Daily series without gaps, and values that are known per date."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import DateRange
+from tillhouse.operators.frames import literal_rows
 
 
 def fill_calendar(
@@ -36,3 +38,17 @@ def fill_calendar(
         F.col("_day").alias(day),
         *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures),
     )
+
+
+def with_numbers_by_date(
+    rows: DataFrame, column: str, **numbers: Mapping[date | None, int]
+) -> DataFrame:
+    """Add a column for each mapping, looked up by a date column; None stands for the null date."""
+    entries = (
+        {"_date": day} | {name: by_date.get(day) for name, by_date in numbers.items()}
+        for day in set().union(*numbers.values())
+    )
+    schema = ", ".join(["_date date", *(f"{name} bigint" for name in numbers)])
+    # One row per date, which the caller already holds in memory.
+    lookup = F.broadcast(literal_rows(rows.sparkSession, entries, schema))
+    return rows.join(lookup, F.col(column).eqNullSafe(F.col("_date")), "left").drop("_date")

@@ -40,7 +40,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few computed rows as a frame that, unlike `createDataFrame`, needs no Python workers."""
-    values = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    values = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 

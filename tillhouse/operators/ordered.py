@@ -165,7 +165,7 @@ def _carries(
 ) -> DataFrame:
     """For each slice, the running values reached at the end of its group's earlier slices."""
     position = F.struct(*order)
-    slices = rows.groupBy(*keys, _SLICE).agg(
+    slices = rows.groupBy("_hash", *keys, _SLICE).agg(
         *(step[name].of_whole_slice(position, descending).alias(name) for name in step)
     )
     earlier_slices = (

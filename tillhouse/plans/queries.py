@@ -43,7 +43,7 @@ def dim_products(spark: SparkSession, source: Source) -> DataFrame:
 def dim_products_current(spark: SparkSession, source: Source) -> DataFrame:
     """One row per product, sold or not, with the price of its latest order."""
     shop = open_shop(spark, source)
-    return presented(star.dim_products_current(shop.latest_orders(), shop.products))
+    return presented(star.dim_products_current(shop.latest_orders(), shop.catalog()))
 
 
 def fact_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,44 +7,49 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, Dataset
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from tillhouse.dates import DateRange, date_span
 from tillhouse.plans import current, metrics, silver, staging, star
+from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
-# Where a shop's data lies: a lake, the root folder of a loaded lake, or the folder of an extract.
-Source = str | Lake
 
-
-def open_shop(spark: SparkSession, source: Source) -> Shop:
-    if isinstance(source, Lake):
-        return LakeShop(source)
-    lake = Lake.under(spark, source)
-    return LakeShop(lake) if lake.is_loaded() else Shop(spark, source)
-
-
-class Shop(Extract):
-    """An extract together with the lazy plans that most queries start from.
+class Shop:
+    """The lazy plans that most queries start from, over uncleaned deliveries.
 
     `through` names the last delivered column that a caller needs. Later ones may come back null;
     see `silver.needing_only`.
     """
 
+    def __init__(self, deliveries: Extract | Bronze) -> None:
+        self.deliveries = deliveries
+
+    def raw(self, dataset: Dataset, through: str | None = None) -> DataFrame:
+        rows = self.deliveries.read(dataset)
+        return rows if through is None else silver.needing_only(rows, dataset, through)
+
+    def catalog(self) -> DataFrame:
+        return self.raw(PRODUCTS)
+
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
-        return silver.clean(dataset, self._needed(dataset, through), self.products)
+        return silver.clean(dataset, self.raw(dataset, through), self.catalog())
 
     def order_offers(self) -> DataFrame:
-        return current.order_offers(silver.valid_orders(self.orders))
+        """Each valid order once per load that sent it."""
+        return current.order_offers(silver.valid_orders(self.raw(ORDERS)))
 
     def latest_orders(self) -> DataFrame:
+        """Each valid order once, in its latest state."""
         return current.newest_offers(self.order_offers())
 
     def page_views(self, through: str | None = None) -> DataFrame:
-        return current.first_page_views(silver.all_page_views(self._needed(CLICKSTREAM, through)))
+        """Each page view once, as it was first delivered."""
+        return current.first_page_views(silver.all_page_views(self.raw(CLICKSTREAM, through)))
 
     def profiles(self) -> DataFrame:
+        """Each customer once, as most recently updated."""
         return current.newest_profiles(current.customer_offers(self.silver(CUSTOMERS)))
 
     def stg_orders(self, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +67,7 @@ class Shop(Extract):
     @cached_property
     def customer_calendar(self) -> DateRange | None:
         """The days from the first to the last customer load."""
-        return date_span(self.customers)
+        return date_span(self.raw(CUSTOMERS))
 
     def fact_orders(self) -> DataFrame:
         versions = self.dim_customers(through="customer_id")
@@ -87,32 +92,30 @@ class Shop(Extract):
         """Staged rows in a form that several models can read without cleaning them again."""
         return materialize(staged)
 
-    def _needed(self, dataset: Dataset, through: str | None) -> DataFrame:
-        raw = self.raw(dataset)
-        return raw if through is None else silver.needing_only(raw, dataset, through)
-
 
 class LakeShop(Shop):
-    """The same models on a lake: raw rows come from bronze, and nothing is cleaned again."""
+    """The same models on a lake: raw rows come from bronze, and nothing is cleaned again.
 
-    def __init__(self, lake: Lake) -> None:
-        super().__init__(lake.spark, lake.bronze_root)
-        self.lake = lake
-
-    def raw(self, dataset: Dataset) -> DataFrame:
-        return self.lake.bronze.read(dataset)
+    With `dates`, the models see only the orders and page views of those dates, and no other
+    partition is read. Raw rows and the customer history stay whole.
+    """
 
-    def lines(self, dataset: Dataset) -> DataFrame:
-        return self.lake.bronze.read_lines(dataset)
+    def __init__(self, lake: Lake, dates: DateRange | None = None) -> None:
+        super().__init__(lake.bronze)
+        self.lake = lake
+        self.dates = dates
 
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
-        return self.lake.silver(dataset).read().drop("ingested_at")
+        dates = self.dates if dataset.date_column else None
+        return self.lake.silver(dataset).read(dates).drop("ingested_at")
 
     def order_offers(self) -> DataFrame:
         return current.order_offers(self.silver(ORDERS))
 
     def page_views(self, through: str | None = None) -> DataFrame:
-        return current.first_page_views(self.silver(CLICKSTREAM))
+        views = self.silver(CLICKSTREAM)
+        needed = views if through is None else silver.needing_only(views, CLICKSTREAM, through)
+        return current.first_page_views(needed)
 
     @cached_property
     def customer_calendar(self) -> DateRange | None:
@@ -120,3 +123,14 @@ class LakeShop(Shop):
 
     def _reusable(self, staged: DataFrame) -> DataFrame:
         return staged
+
+
+# A shop, or the folder that holds its data: the root of a loaded lake, or an extract.
+Source = Shop | str
+
+
+def open_shop(spark: SparkSession, source: Source) -> Shop:
+    if isinstance(source, Shop):
+        return source
+    lake = Lake.under(spark, source)
+    return LakeShop(lake) if lake.is_loaded() else Shop(Extract(spark, source))

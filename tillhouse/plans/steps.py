@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DAILY_DATASETS, ORDERS
+from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
 from tillhouse.functions.pages import page_type
 from tillhouse.operators import history
 from tillhouse.operators.frames import labelled, presented, union_all
@@ -20,18 +20,18 @@ from tillhouse.plans.staging import STAGING_MODELS
 
 def surviving_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The copy of each order that wins within its load, valid or not."""
-    return silver.survivors(open_shop(spark, source).orders, ORDERS)
+    return silver.survivors(open_shop(spark, source).raw(ORDERS), ORDERS)
 
 
 def valid_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The surviving orders that have an id and a positive amount."""
-    return silver.valid_orders(open_shop(spark, source).orders)
+    return silver.valid_orders(open_shop(spark, source).raw(ORDERS))
 
 
 def orders_with_product(spark: SparkSession, source: Source) -> DataFrame:
     """Valid orders with the catalog's name, category and list price."""
     shop = open_shop(spark, source)
-    return silver.with_product(silver.valid_orders(shop.orders), shop.products)
+    return silver.with_product(silver.valid_orders(shop.raw(ORDERS)), shop.catalog())
 
 
 def high_value_flags(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +42,8 @@ def high_value_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 def page_types(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered URL with its number of raw rows and the page type it is given."""
-    urls = open_shop(spark, source).clickstream.groupBy("url").agg(F.count("*").alias("row_count"))
+    views = open_shop(spark, source).raw(CLICKSTREAM)
+    urls = views.groupBy("url").agg(F.count("*").alias("row_count"))
     return urls.withColumn("page_type", page_type("url"))
 
 

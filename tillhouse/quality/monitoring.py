@@ -54,7 +54,7 @@ def _survivors_with_staged_count(dataset: Dataset, raw: DataFrame, catalog: Data
     if dataset is not ORDERS:
         survivors = silver.survivors(silver.needing_only(raw, dataset, dataset.key), dataset)
         return survivors.withColumn("staged", F.col(dataset.key).isNotNull().cast("long"))
-    listings = catalog.groupBy("product_id").agg(F.count("*").alias("listings"))
+    listings = materialize(catalog.groupBy("product_id").agg(F.count("*").alias("listings")))
     staged = F.when(silver.is_valid_order(), F.coalesce("listings", F.lit(1))).otherwise(0)
     survivors = silver.survivors(raw, dataset).join(listings, "product_id", "left")
     return survivors.withColumn("staged", staged)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import ALL_DATASETS, DAILY_DATASETS, Dataset
+from tillhouse.datasets import ALL_DATASETS, CUSTOMERS, DAILY_DATASETS, ORDERS, Dataset
 from tillhouse.functions.text import ID_WIDTH, fit
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans.shop import Source, open_shop
@@ -60,8 +60,8 @@ def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     order_keys = materialize(shop.stg_orders().select("customer_id", "product_id"))
     # Cleaning drops copies of a customer but never an id, so the dimension has all delivered ids.
-    customers = shop.customers.select(fit("customer_id", ID_WIDTH))
-    products = shop.products.select(fit("product_id", ID_WIDTH))
+    customers = shop.raw(CUSTOMERS).select(fit("customer_id", ID_WIDTH))
+    products = shop.catalog().select(fit("product_id", ID_WIDTH))
     relations = {
         "order_customer": (order_keys, customers, "customer_id"),
         "order_product": (order_keys, products, "product_id"),
@@ -95,7 +95,7 @@ def quarantine_bad_lines(spark: SparkSession, source: Source) -> DataFrame:
     shop, root = open_shop(spark, source), scratch_path(spark, "screening")
 
     def screen(dataset: Dataset) -> DataFrame:
-        screened = quarantine.screen_lines(shop.lines(dataset), dataset, root)
+        screened = quarantine.screen_lines(shop.deliveries.read_lines(dataset), dataset, root)
         return labelled(screened.quarantined, dataset=dataset.name)
 
     return union_all(map_concurrently(spark, screen, DAILY_DATASETS))
@@ -104,7 +104,7 @@ def quarantine_bad_lines(spark: SparkSession, source: Source) -> DataFrame:
 def quarantine_rejected_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Store and list every raw order that cleaning discards, with the reason."""
     root = scratch_path(spark, "screening")
-    return quarantine.quarantine_orders(open_shop(spark, source).orders, root)
+    return quarantine.quarantine_orders(open_shop(spark, source).raw(ORDERS), root)
 
 
 def reconcile_loads(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,7 +112,7 @@ def reconcile_loads(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     return union_all(
         labelled(
-            monitoring.reconcile(dataset, shop.raw(dataset), shop.products), dataset=dataset.name
+            monitoring.reconcile(dataset, shop.raw(dataset), shop.catalog()), dataset=dataset.name
         )
         for dataset in DAILY_DATASETS
     )

@@ -27,9 +27,9 @@ from tillhouse.sources.scratch import materialize
 _DAY_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 
+_CSV_OPTIONS = CSV_DIALECT | {"header": "true"}
 _WRITE_OPTIONS = {
-    "csv": CSV_DIALECT
-    | {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": _CSV_OPTIONS | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"ignoreNullFields": "false"},
 }
 
@@ -54,6 +54,14 @@ def _load_date() -> Column:
     return F.make_date(*_DAY_LEVELS).alias("load_date")
 
 
+def _raw_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """Raw rows from the cells of CSV files, or from the text lines of JSON files."""
+    if dataset.file_format == "json":
+        lines = files.withColumnRenamed("value", "line").where(~is_blank("line"))
+        files = with_json_cells(lines, dataset.schema).select("cells.*", *_DAY_LEVELS)
+    return files.select(_load_date(), *dataset.columns)
+
+
 class Bronze:
     """The raw files under one root."""
 
@@ -78,24 +86,32 @@ class Bronze:
         broken JSON line a row of nulls. `multiline` lets quoted CSV cells hold line breaks; it
         suits only well-formed files, and a file then cannot be split among tasks.
         """
-        csv_options = CSV_DIALECT | {"header": True, "multiLine": multiline}
+        options = _CSV_OPTIONS | {"multiLine": multiline}
         if not dataset.is_daily:
-            return self.spark.read.options(**csv_options).csv(self._path(dataset), dataset.schema)
+            return self.spark.read.options(**options).csv(self._path(dataset), dataset.schema)
 
         folders = self._day_folders(dataset, days)
         if not folders:
             return no_rows(self.spark, dataset.raw_schema)
         with folder_reader(self.spark, self._path(dataset)) as reader:
             if dataset.file_format == "json":
-                lines = reader.text(folders).withColumnRenamed("value", "line")
-                parsed = with_json_cells(lines.where(~is_blank("line")), dataset.schema)
-                rows = parsed.select("cells.*", *_DAY_LEVELS)
+                files = reader.text(folders)
             elif dataset is CUSTOMERS:
                 # Columns are named by the header, so files read together must agree on theirs.
-                rows = reader.options(**csv_options).csv(folders, enforceSchema=False)
+                files = reader.options(**options).csv(folders, enforceSchema=False)
             else:
-                rows = reader.options(**csv_options).csv(folders, dataset.schema)
-        return rows.select(_load_date(), *dataset.columns)
+                files = reader.options(**options).csv(folders, dataset.schema)
+        return _raw_rows(files, dataset)
+
+    def stream(self, dataset: Dataset) -> DataFrame:
+        """A daily dataset's raw rows as its files arrive. CSV columns are bound by position."""
+        Folder(self.spark, self._path(dataset)).create()
+        is_json = dataset.file_format == "json"
+        content = "value string" if is_json else dataset.schema.toDDL()
+        schema = ", ".join([content, *(f"{level} int" for level in _DAY_LEVELS)])
+        reader = self.spark.readStream.options(**_CSV_OPTIONS)
+        files = reader.load(self._path(dataset), "text" if is_json else "csv", schema)
+        return _raw_rows(files, dataset)
 
     def read_lines(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
         """A daily dataset's files as a stored table of `line`s, each with its `file` and `line_no`.
@@ -127,17 +143,24 @@ class Bronze:
     ) -> None:
         """Write files that are held as a table of lines, replacing the days they belong to.
 
-        A long file becomes several, each with the file's CSV header, so that no task has to
-        hold or write more than `lines_per_part` lines at a time.
+        A long file becomes several, so that no task has to hold or write more than
+        `lines_per_part` lines at a time. Each starts with the file's CSV header, or with the
+        declared one if that is missing: readers would otherwise skip a row in its place.
         """
         file_keys = ["load_date", "file_id"] if dataset.is_daily else ["file_id"]
         if not dataset.is_daily:
+            # The catalog is one file. A literal id would make the join below a cross join.
             lines = lines.withColumn("file_id", F.sign("line_no"))
         parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
         if dataset.file_format == "csv":
-            later_parts = parts.where(F.col("part") > 0).select(*file_keys, "part").distinct()
-            headers = lines.where(F.col("line_no") == 1)
-            parts = parts.unionByName(later_parts.join(headers, file_keys))
+            is_header = F.col("line_no") == 1
+            headers = (
+                parts.select(*file_keys, "part")
+                .distinct()
+                .join(lines.where(is_header & ~is_blank("line")), file_keys, "left")
+                .fillna({"line_no": 1, "line": ",".join(dataset.columns)})
+            )
+            parts = parts.where(~is_header).unionByName(headers)
 
         in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
         texts = parts.groupBy(*file_keys, "part").agg(F.array_join(in_order, "\n").alias("value"))

@@ -21,31 +21,17 @@ LINE_TABLES = {
 
 
 class Extract:
+    """The tables in one folder, read like the raw files of `Bronze`."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def raw(self, dataset: Dataset) -> DataFrame:
+    def read(self, dataset: Dataset) -> DataFrame:
         return self._table(f"raw_{dataset.name}", dataset.raw_schema)
 
-    def lines(self, dataset: Dataset) -> DataFrame:
+    def read_lines(self, dataset: Dataset) -> DataFrame:
         return self._table(LINE_TABLES[dataset], dataset.lines_schema)
 
-    @property
-    def orders(self) -> DataFrame:
-        return self.raw(ORDERS)
-
-    @property
-    def clickstream(self) -> DataFrame:
-        return self.raw(CLICKSTREAM)
-
-    @property
-    def customers(self) -> DataFrame:
-        return self.raw(CUSTOMERS)
-
-    @property
-    def products(self) -> DataFrame:
-        return self.raw(PRODUCTS)
-
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

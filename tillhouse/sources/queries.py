@@ -61,12 +61,12 @@ def scan_day_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_files(spark: SparkSession, folder: str, dataset: Dataset) -> Bronze:
     bronze = Lake.temporary(spark).bronze
-    bronze.land_lines(dataset, Extract(spark, folder).lines(dataset))
+    bronze.land_lines(dataset, Extract(spark, folder).read_lines(dataset))
     return bronze
 
 
 def _round_trip(extract: Extract, bronze: Bronze, dataset: Dataset) -> DataFrame:
-    bronze.land(dataset, extract.raw(dataset))
+    bronze.land(dataset, extract.read(dataset))
     return bronze.read(dataset, multiline=True)
 
 

@@ -53,7 +53,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute rows once, into a scratch table, and return them from there.
 
     Besides cutting the lineage, Parquet lets later steps read single columns and tells the
-    planner the true size, on which its choice between a broadcast and a shuffle depends.
+    planner the true size, on which its choice between a broadcast and a shuffle depends. Spark
+    also splits the hot keys of a join only if neither side comes straight from an aggregation.
     `reader` is the session to read them in, if not their own.
     """
     spark = reader or rows.sparkSession

@@ -29,6 +29,9 @@ class VersionedTable:
     The handle starts at the newest version, 0 for a new table, and each update moves it on by
     one. A stream passes its batch number as `version` and updates once per batch: a batch that
     is run again then sees what it saw the first time, and its update is not applied twice.
+
+    `loads` holds the days that have been applied. What a job adds to it is published together
+    with its next update, so that nobody has to search the rows for a load.
     """
 
     def __init__(
@@ -110,9 +113,11 @@ class VersionedTable:
 
     def _open(self, version: int) -> None:
         self.version = version
+        self.loads: set[date] = set()
         self._folders: list[str] = []
         if self.exists:
             listing = json.loads(self._folder.read_text(_listing_name(version)))
+            self.loads = set(map(date.fromisoformat, listing["loads"]))
             self._folders = listing["folders"]
             self._schema = StructType.fromJson(listing["schema"])
 
@@ -120,7 +125,11 @@ class VersionedTable:
         version = self.version + 1
         if not (self._may_repeat and self._folder.exists(_listing_name(version))):
             added = self._write(rows, _update_prefix(version) + uuid.uuid4().hex[:8], write)
-            listing = {"schema": rows.schema.toNullable().jsonValue(), "folders": kept + added}
+            listing = {
+                "schema": rows.schema.toNullable().jsonValue(),
+                "folders": kept + added,
+                "loads": sorted(map(str, self.loads)),
+            }
             self._folder.create_text(_listing_name(version), json.dumps(listing))
         self._open(version)
 

@@ -1,16 +1,16 @@
-"""What all streaming jobs share: their inboxes, checkpoint and exactly-once table updates."""
+"""What all streaming jobs share: their sources, checkpoint and exactly-once table updates."""
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
 from tillhouse.session import default_settings
-from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.versioned import VersionedTable
 
@@ -24,55 +24,28 @@ _STATE_ON_DISK = {
 }
 
 
-class Inbox:
-    """A folder in which a dataset's raw rows arrive as Parquet, one subfolder per delivery."""
-
-    def __init__(self, spark: SparkSession, path: str, dataset: Dataset) -> None:
-        self.spark = spark
-        self.dataset = dataset
-        self._folder = Folder(spark, path)
-
-    def deliver(self, raw: DataFrame) -> None:
-        """Add loads. They appear in one rename, so a batch never sees only a part of them."""
-        self.release(self.prepare(raw))
-
-    def prepare(self, raw: DataFrame) -> str:
-        """Write a delivery where the stream does not look, and return its name."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        raw.to(self.dataset.raw_schema).write.parquet(f"{self._folder.path}/_{name}")
-        return name
-
-    def release(self, name: str) -> None:
-        """Let the stream see a prepared delivery."""
-        self._folder.rename(f"_{name}", name)
-
-    def stream(self) -> DataFrame:
-        self._folder.create()
-        reader = self.spark.readStream.schema(self.dataset.raw_schema)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
-
-
 class StreamingJob(ABC):
-    """A stream from the inboxes of `inputs` to a table.
+    """A stream from the `inputs` that arrive in `source` to a table.
 
-    Inboxes, checkpoint and tables all lie under `root` and belong together: a new instance on
-    the same root continues where the last one stopped.
+    A load must arrive whole: move a day's folder into bronze only once all its files are in it.
+    The checkpoint and tables lie under `root` and belong together. A new instance on the same
+    source and root continues where the last one stopped.
     """
 
     inputs: tuple[Dataset, ...]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(self, source: Bronze | Inbox, root: str) -> None:
+        self.spark = source.spark
+        self.source = source
         self.root = root
 
-    def inbox(self, dataset: Dataset) -> Inbox:
-        return Inbox(self.spark, f"{self.root}/inbox/{dataset.name}", dataset)
-
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger, such as `processingTime="5 minutes"`."""
-        rows = self.transform(*(self.inbox(dataset).stream() for dataset in self.inputs))
+        rows = self.transform(*map(self.source.stream, self.inputs))
         writer = rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        with default_settings(self.spark, _STATE_ON_DISK):
+        # Each partition has a state store, and their number is fixed by the first start.
+        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, _STATE_ON_DISK | per_core):
             return self.sink(writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

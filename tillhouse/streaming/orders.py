@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, ORDERS
@@ -18,6 +18,8 @@ from tillhouse.operators.asof import asof_join
 from tillhouse.operators.frames import having, union_all
 from tillhouse.plans.silver import is_valid_order
 from tillhouse.plans.staging import COMPLETED, has_status
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.base import MergingJob
 
@@ -25,23 +27,24 @@ CHECKOUT_PATIENCE = timedelta(minutes=10)
 
 
 class SilverOrdersStream(MergingJob):
-    """Clean and enrich whole order loads into the silver table of the lake under `root`.
+    """Clean and enrich whole order loads into a lake's silver table.
 
     A batch replaces its own loads, as the daily job does, so repeating it adds nothing.
     """
 
     inputs = (ORDERS,)
 
-    def __init__(self, spark: SparkSession, root: str, catalog: DataFrame) -> None:
-        super().__init__(spark, root)
+    def __init__(self, source: Bronze | Inbox, root: str, lake: Lake, catalog: DataFrame) -> None:
+        super().__init__(source, root)
+        self.lake = lake
         self.catalog = catalog
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        lake, now = Lake.under(self.spark, self.root), datetime.now(timezone.utc)
-        store_loads(lake, ORDERS, batch, distinct_dates(batch), self.catalog, now)
+        now = datetime.now(timezone.utc)
+        store_loads(self.lake, ORDERS, batch, distinct_dates(batch), self.catalog, now)
 
     def read(self) -> DataFrame:
-        return Lake.under(self.spark, self.root).silver(ORDERS).read()
+        return self.lake.silver(ORDERS).read()
 
 
 class DailyGmvStream(MergingJob):

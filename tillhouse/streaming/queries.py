@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import PRODUCTS
 from tillhouse.operators.frames import presented
 from tillhouse.sources.extracts import Extract
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.base import StreamingJob
 from tillhouse.streaming.customers import CustomerHistoryStream
@@ -21,8 +24,8 @@ from tillhouse.streaming.replay import replay
 
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders, cleaned and enriched as their loads arrive."""
-    catalog = Extract(spark, folder).products
-    return _replayed(SilverOrdersStream, spark, folder, catalog).drop("ingested_at")
+    lake, catalog = Lake.temporary(spark), Extract(spark, folder).read(PRODUCTS)
+    return _replayed(SilverOrdersStream, spark, folder, lake, catalog).drop("ingested_at")
 
 
 def stream_dedup_clickstream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +64,8 @@ def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replayed(
-    job_type: type[StreamingJob], spark: SparkSession, folder: str, *static: DataFrame
+    job_type: type[StreamingJob], spark: SparkSession, folder: str, *arguments: object
 ) -> DataFrame:
-    job = job_type(spark, scratch_path(spark, "stream"), *static)
+    root = scratch_path(spark, "stream")
+    job = job_type(Inbox(spark, f"{root}/inbox"), root, *arguments)
     return presented(replay(job, Extract(spark, folder)))

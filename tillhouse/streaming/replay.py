@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.datasets import Dataset
 from tillhouse.dates import BEFORE_ANY_LOAD, DateRange, date_span
 from tillhouse.operators.frames import union_all
 from tillhouse.session import map_concurrently
@@ -16,24 +16,22 @@ from tillhouse.streaming.base import StreamingJob
 
 
 def replay(job: StreamingJob, extract: Extract, deliveries: int = 3) -> DataFrame:
-    """Send all of an extract's loads through a job in several deliveries; return its output.
+    """Send all of an extract's loads to a job's `Inbox` in several deliveries; return its output.
 
     The stream stops after each delivery and resumes from its checkpoint for the next.
     """
-    raw = {dataset: extract.raw(dataset) for dataset in job.inputs}
+    raw = {dataset: extract.read(dataset) for dataset in job.inputs}
     loads = union_all(rows.select("load_date") for rows in raw.values())
     span = date_span(loads) or DateRange.of(BEFORE_ANY_LOAD)
     length = math.ceil(len(span) / deliveries)
     periods = [DateRange(first, first + timedelta(length - 1)) for first in list(span)[::length]]
 
-    def prepare(days: DateRange) -> dict[Dataset, str]:
-        return {
-            dataset: job.inbox(dataset).prepare(rows.where(days.covers("load_date")))
-            for dataset, rows in raw.items()
-        }
+    def prepare(days: DateRange) -> list[Callable[[], None]]:
+        due = days.covers("load_date")
+        return [job.source.prepare(dataset, rows.where(due)) for dataset, rows in raw.items()]
 
     for delivery in map_concurrently(job.spark, prepare, periods):
-        for dataset, name in delivery.items():
-            job.inbox(dataset).release(name)
+        for release in delivery:
+            release()
         job.catch_up()
     return job.read()
