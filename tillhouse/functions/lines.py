@@ -36,7 +36,7 @@ def with_json_cells(lines: DataFrame, schema: StructType) -> DataFrame:
     the line is read as the first of two array elements: only a lone object leaves exactly two.
     """
     padded = F.concat(F.lit("["), "line", F.lit(",{}]"))
-    values = _computed_once(F.from_json(padded, ArrayType(schema), _STRICT_JSON))
+    values = F.from_json(padded, ArrayType(schema), _STRICT_JSON)
     cells = F.col("cells")[0]
 
     # Spark respells numbers, 1.50 as '1.5'. The rare line with one is read again with it quoted.
@@ -44,9 +44,8 @@ def with_json_cells(lines: DataFrame, schema: StructType) -> DataFrame:
     fields = "|".join(schema.names)
     numeric_field = rf'(?<!\\)("(?:{fields})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
     verbatim = F.from_json(F.regexp_replace("line", numeric_field, '$1"$2"'), schema)
-    return lines.withColumn("cells", values).withColumn(
-        "cells", F.when(F.size("cells") == 2, F.when(has_number, verbatim).otherwise(cells))
-    )
+    lone_object = F.when(F.size("cells") == 2, F.when(has_number, verbatim).otherwise(cells))
+    return lines.withColumn("cells", values).withColumn("cells", _computed_once(lone_object))
 
 
 def _computed_once(value: Column) -> Column:

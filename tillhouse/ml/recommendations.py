@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import having
 from tillhouse.operators.ordered import row_position, scan_in_order
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # A customer's own purchases weigh as much as the shop's overall mix once there are this many.
@@ -49,6 +50,8 @@ def recommend(
         bought.join(charts, "product_id")
         .groupBy("customer_id")
         .agg(F.array(*own).alias("own"), F.count("*").alias("own_in_all"))
+        # Each row is about to become many, so tasks must not be sized by the present rows.
+        .repartition(shuffle_partitions(orders.sparkSession))
         .select("customer_id", "own_in_all", F.posexplode("own").alias("taste", "own"))
     )
     # Whichever products of a taste the customer owns, this many places hold `count` others.

@@ -11,7 +11,7 @@ from tillhouse.analytics.sessions import VIEW_ORDER, session_views
 from tillhouse.functions.pages import CONVERSION, is_page_type, page_path
 from tillhouse.functions.times import date_of, seconds_between
 from tillhouse.ml.classifier import with_probability
-from tillhouse.operators.ordered import row_position, scan_in_order
+from tillhouse.operators.dedup import ascending, top_per_key
 from tillhouse.sources.scratch import materialize
 
 UNUSUAL_FROM = 4.0
@@ -48,16 +48,19 @@ def _openings(views: DataFrame) -> DataFrame:
         "referral_source",
         F.col("customer_id").isNotNull().alias("signed_in"),
     )
-    described = materialize(
-        session_views(views).select("session_id", *VIEW_ORDER, "page_type", traits.alias("traits"))
-    )
-    numbered = scan_in_order(described, ["session_id"], VIEW_ORDER, {"place": row_position()})
-    sessions = numbered.groupBy("session_id").agg(
+    placed = session_views(views)
+    outcomes = placed.groupBy("session_id").agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),
         F.bool_or(is_page_type(CONVERSION)).alias("converted"),
-        F.max(F.when(F.col("place") == 1, F.col("traits"))).alias("first"),
-        F.max(F.when(F.col("place") == 2, F.col("traits"))).alias("second"),
+    )
+    first_two = top_per_key(placed, ["session_id"], ascending(VIEW_ORDER), 2, "place")
+    sessions = outcomes.join(
+        first_two.groupBy("session_id").agg(
+            F.max(F.when(F.col("place") == 1, traits)).alias("first"),
+            F.max(F.when(F.col("place") == 2, traits)).alias("second"),
+        ),
+        "session_id",
     )
     first, second = F.col("first"), F.col("second")
     undecided = (first["page_type"] != CONVERSION) & (second["page_type"] != CONVERSION)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # FP-growth ships its trees between tasks recursively, and a tree is as deep as its longest
@@ -28,7 +29,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     else:
         miner = FPGrowth(
             minSupport=(min_baskets - 0.5) / total,
-            numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            numPartitions=shuffle_partitions(baskets.sparkSession),
         )
         found = miner.fit(baskets).freqItemsets.select(
             F.sort_array("items").alias("items"), F.col("freq").alias("baskets")

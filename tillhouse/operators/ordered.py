@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.conditions import all_of
 from tillhouse.functions.keys import sort_hash
+from tillhouse.session import shuffle_partitions
 
 # Slices are much smaller than a shuffle task, so that they even out when hashed to tasks.
 _SLICES_PER_TASK = 16
@@ -115,11 +116,10 @@ def scan_in_order(
 
 def _choose_cuts(places: DataFrame) -> list[Row]:
     """The places, in order and as JSON, at which a group has filled another slice."""
-    settings = places.sparkSession.conf
-    total = places.count()
+    spark, total = places.sparkSession, places.count()
     slices = min(
-        total // int(settings.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)),
-        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK,
+        total // int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)),
+        shuffle_partitions(spark) * _SLICES_PER_TASK,
         MAX_CUTS // 2,
     )
     if slices < 2:

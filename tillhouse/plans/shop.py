@@ -13,7 +13,7 @@ from tillhouse.plans import current, metrics, silver, staging, star
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_all
 
 
 class Shop:
@@ -76,8 +76,9 @@ class Shop:
     def models(self, through: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
         """The three staging models and four marts by name; `through` is given per model."""
         through = through or {}
-        orders = self._reusable(self.stg_orders())
-        versions = self.dim_customers(through.get("dim_customers"))
+        orders, versions = self._reusable(
+            self.stg_orders(), self.dim_customers(through.get("dim_customers"))
+        )
         return {
             "stg_orders": orders,
             "stg_customers": self.stg_customers(through.get("stg_customers")),
@@ -88,9 +89,9 @@ class Shop:
             "fct_daily_metrics": metrics.fct_daily_metrics(orders),
         }
 
-    def _reusable(self, staged: DataFrame) -> DataFrame:
-        """Staged rows in a form that several models can read without cleaning them again."""
-        return materialize(staged)
+    def _reusable(self, *models: DataFrame) -> Sequence[DataFrame]:
+        """Models in a form that several others can read without cleaning the rows again."""
+        return materialize_all(*models)
 
 
 class LakeShop(Shop):
@@ -121,8 +122,8 @@ class LakeShop(Shop):
     def customer_calendar(self) -> DateRange | None:
         return DateRange.spanning(self.lake.silver(CUSTOMERS).loads())
 
-    def _reusable(self, staged: DataFrame) -> DataFrame:
-        return staged
+    def _reusable(self, *models: DataFrame) -> Sequence[DataFrame]:
+        return models
 
 
 # A shop, or the folder that holds its data: the root of a loaded lake, or an extract.

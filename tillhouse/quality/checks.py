@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.frames import having, literal_rows, union_all
 from tillhouse.operators.history import next_start
+from tillhouse.session import map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -109,16 +111,18 @@ class CheckReport:
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckReport:
-    """Count the violations of every check in one Spark query, however many of them fail."""
-    tallies = []
-    for model, own in by_model(checks).items():
+    """Count the violations of every check, however many fail. Models are checked side by side."""
+    checks_of = by_model(checks)
+
+    def results_of(model: str) -> list[Row]:
+        rows, own = models[model], checks_of[model]
         per_row = [check for check in own if not check.per_value]
         first, *others = [check for check in own if check.per_value] or [None]
-        tallies.append(_tally(models[model], first, per_row))
-        tallies += [_tally(models[model], check, []) for check in others]
+        tallies = [_tally(rows, first, per_row), *(_tally(rows, check, []) for check in others)]
+        return union_all(tallies).withColumn("passed", F.col("failures") == 0).collect()
 
-    counts = sorted(union_all(tallies).withColumn("passed", F.col("failures") == 0).collect())
-    report = CheckReport(counts)
+    spark = next(iter(models.values())).sparkSession
+    report = CheckReport(sorted(chain(*map_concurrently(spark, results_of, checks_of))))
     level = logging.INFO if report.passed else logging.WARNING
     log.log(level, "%d of %d data checks failed", len(report.failed), len(checks))
     return report

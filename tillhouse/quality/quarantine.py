@@ -21,7 +21,7 @@ from tillhouse.operators.frames import having
 from tillhouse.plans import silver
 from tillhouse.session import concurrently
 from tillhouse.sources.load_table import LoadTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 
 class ScreenedLines(NamedTuple):
@@ -58,16 +58,17 @@ def _csv_fault(dataset: Dataset) -> Column:
 
 def screen_lines(lines: DataFrame, dataset: Dataset, root: str) -> ScreenedLines:
     """Store sound lines as rows under `root`/accepted and faulty ones under `root`/quarantine."""
-    judged, loads = judge_lines(lines, dataset), distinct_dates(lines)
-    sound = judged.where(F.col("reason").isNull()).drop("reason", "line")
-    faulty = having(judged, "reason").drop(*dataset.columns)
-    return ScreenedLines(
-        *concurrently(
-            lines.sparkSession,
+    spark = lines.sparkSession
+    with scratch_scope(spark):
+        judged, loads = materialize(judge_lines(lines, dataset)), distinct_dates(lines)
+        sound = judged.where(F.col("reason").isNull()).drop("reason", "line")
+        faulty = having(judged, "reason").drop(*dataset.columns)
+        stored = concurrently(
+            spark,
             lambda: _store(sound, f"{root}/accepted/{dataset.name}", loads),
             lambda: _store(faulty, f"{root}/quarantine/{dataset.name}_lines", loads),
         )
-    )
+    return ScreenedLines(*stored)
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
 
 def quarantine_orders(raw: DataFrame, root: str) -> DataFrame:
     """Store the rejected orders under `root`/quarantine and return all that is stored there."""
-    return _store(rejected_orders(raw), f"{root}/quarantine/orders", distinct_dates(raw))
+    with scratch_scope(raw.sparkSession):
+        return _store(rejected_orders(raw), f"{root}/quarantine/orders", distinct_dates(raw))
 
 
 def _store(rows: DataFrame, path: str, loads: Collection[date]) -> DataFrame:
