@@ -10,6 +10,7 @@ from tillhouse.cli import CHECKS_FAILED, main
 from tillhouse.datasets import ORDERS, PRODUCTS
 from tillhouse.incremental.daily import merged_table
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.warehouse import embedded_warehouse
 
 
 @pytest.fixture
@@ -63,6 +64,18 @@ def test_a_report_comes_from_silver_or_from_the_merged_tables(spark, tillhouse,
     assert report("later", "--dates", "2026-03-02", "2026-03-31") == []
 
 
+def test_exporting_again_replaces_the_warehouses_copy(spark, tillhouse, extract, monkeypatch):
+    tillhouse("land", extract)
+    with embedded_warehouse(spark) as warehouse:
+        monkeypatch.setenv("TILLHOUSE_JDBC_URL", warehouse.url)
+        tillhouse("run", "2026-03-01")
+        tillhouse("export", warehouse.schema)
+        tillhouse("export", warehouse.schema, "--only", "fct_daily_metrics")
+        assert values(warehouse.read("stg_raw_orders"), "order_id") == ["O1"]
+        assert values(warehouse.read("fct_daily_metrics", "order_date"), "daily_gmv") == [50]
+        assert values(warehouse.read("dim_customers", None), "valid_to")[0].year == 9999
+
+
 def test_a_stream_loads_the_raw_files_it_has_not_seen(tillhouse, extract, lake: Lake):
     for options in ([], ["--lines"]):
         tillhouse("land", extract, *options)

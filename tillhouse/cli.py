@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from argparse import Namespace
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics import queries as analytics
 from tillhouse.dates import DateRange, parse_day
 from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
-from tillhouse.jobs import compaction, daily, load, marts
+from tillhouse.jobs import compaction, daily, landing, load, marts
 from tillhouse.ml import queries as predictions
 from tillhouse.plans import queries as models
 from tillhouse.plans import steps
@@ -102,6 +103,15 @@ def _register(lake: Lake, options: Namespace) -> None:
     marts.register_marts(lake, options.database)
 
 
+def _export(lake: Lake, options: Namespace) -> None:
+    """Copy the marts to the warehouse, replacing its earlier copies."""
+    warehouse = Warehouse.from_environment(lake.spark)
+    if warehouse is None:
+        raise LookupError("set TILLHOUSE_JDBC_URL to the warehouse's address")
+    target = dataclasses.replace(warehouse, schema=options.schema)
+    landing.export_marts(target, marts.open_models(lake), options.only or marts.MARTS)
+
+
 def _merge(lake: Lake, options: Namespace) -> None:
     """Apply raw files to the incrementally maintained tables."""
     merge_days(lake, options.first, options.last)
@@ -190,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact)
     add("register", _register).add_argument("database")
 
+    export = add("export", _export)
+    export.add_argument("schema", help="an existing schema of the warehouse")
+    export.add_argument("--only", choices=marts.MARTS, nargs="+")
+
     stream = add("stream", _stream)
     _add_choice(stream, STREAMS)
     stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")

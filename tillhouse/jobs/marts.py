@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +29,10 @@ def stored_silver(lake: Lake) -> Cleaned:
     return dict(zip(DAILY_DATASETS, tables))
 
 
-def cleaned_extract(shop: Shop) -> Cleaned:
-    """An extract's silver rows, computed once and kept in scratch instead of a lake."""
-    return dict(zip(DAILY_DATASETS, materialize_all(*map(shop.silver, DAILY_DATASETS))))
+def cleaned_extract(shop: Shop, reused: Sequence[Dataset] = DAILY_DATASETS) -> Cleaned:
+    """An extract's silver rows without a lake; those of `reused` are computed once, in scratch."""
+    cleaned = {dataset: shop.silver(dataset) for dataset in DAILY_DATASETS}
+    return cleaned | dict(zip(reused, materialize_all(*map(cleaned.get, reused))))
 
 
 def publish_staging(cleaned: Cleaned) -> Models:

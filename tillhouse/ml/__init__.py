@@ -1,5 +1,5 @@
 """Predictions from the shop's orders and page views, trained and applied with Spark ML.
 
 Each model learns only from what happened before a cutoff date and is applied to what came after.
-Where the outcome is already known it is returned beside the prediction, to judge the model by.
+Where the outcome is already known it is returned beside the prediction, to evaluate the model.
 """

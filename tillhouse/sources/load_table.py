@@ -50,11 +50,13 @@ class LoadTable:
 
         Repeating the call, also after it was interrupted, gives the same table.
         """
+        rows = rows.select(*self.schema.names)
         earlier_files = set(self._paths_of(loads, "/*.parquet"))
         # A first load is appended, which spares moving every partition into place once more.
         # But an append would also commit what a killed one left in its working folder.
         mode = "overwrite" if earlier_files or self._folder.exists("_temporary") else "append"
-        with partitioned_writer(rows.select(*self.schema.names), self._partitions) as writer:
+        scatters = len(self._partitions) > 1 or len(loads) > 1
+        with partitioned_writer(rows, self._partitions, gather=scatters) as writer:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if not earlier_files:
             return

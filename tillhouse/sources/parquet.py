@@ -26,10 +26,15 @@ def partition_date(folder: str) -> date | None:
 
 
 @contextmanager
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrameWriter]:
-    """A writer that gives a small partition one file and spreads a large one over many tasks."""
+def partitioned_writer(
+    rows: DataFrame, columns: Sequence[str], gather: bool = True
+) -> Iterator[DataFrameWriter]:
+    """A writer that gives a small partition one file and spreads a large one over many tasks.
+
+    That takes a shuffle. Turn `gather` off if all rows go to a single partition anyway.
+    """
     with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        yield rows.hint("rebalance", *columns).write.partitionBy(*columns)
+        yield (rows.hint("rebalance", *columns) if gather else rows).write.partitionBy(*columns)
 
 
 @contextmanager
