@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.extracts import odd_tables, write_extract
-from tillhouse.operators.ordered import MIN_SLICE_ROWS
+from tillhouse.operators.ordered import MIN_HOT_ROWS
 from tillhouse.session import build_session, default_settings
 from tillhouse.sources.lake import Lake
 
@@ -76,5 +76,5 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make groups of a few dozen rows count as oversized, so that they are cut into slices."""
-    with default_settings(spark, {MIN_SLICE_ROWS: "16"}):
+    with default_settings(spark, {MIN_HOT_ROWS: "16"}):
         yield

@@ -90,6 +90,18 @@ def test_screening_names_the_file_and_line_of_a_fault(spark, tillhouse, extract,
     [fault] = spark.read.parquet(lake.mart_path("screened/quarantine/orders_lines")).collect()
     assert (fault.line_no, fault.reason, fault.line) == (3, "malformed", "O3,C1")
     assert "/orders/year=2026/month=03/day=02/" in fault.file
+    rejected = spark.read.parquet(lake.mart_path("screened/quarantine/orders"))
+    assert values(rejected, "order_id", "reason") == [("O3", "bad_amount")]
+
+
+def test_the_gate_holds_back_a_faulty_day(spark, tillhouse, extract, lake: Lake):
+    tillhouse("land", extract)
+    tillhouse("land", extract, "--lines")
+    for command in ("load", "gate"):
+        tillhouse(command, "2026-03-01", "2026-03-02")
+    for table, orders in {"published": ["O1"], "held": ["O2"]}.items():
+        stored = spark.read.parquet(lake.mart_path(f"gated_orders/{table}"))
+        assert values(stored, "order_id") == orders
 
 
 def test_compaction_lists_what_merging_superseded(tillhouse, extract, lake: Lake, capsys):

@@ -59,6 +59,13 @@ def test_an_order_that_moves_rewrites_only_the_dates_it_leaves(spark, tmp_path):
     ]
 
 
+def test_a_corrected_load_overrules_what_it_offered_before(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "order_date")
+    for status in ("PENDING", "REFUNDED", "CANCELLED"):
+        merges.merge_orders(table, raw(spark, ORDERS, order("O1", 1, status=status)))
+        assert values(table.read(), "status") == [status]
+
+
 def test_an_older_snapshot_does_not_list_a_departed_customer_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     merges.merge_customers(table, raw(spark, CUSTOMERS, customer("C1", 2, "Elite")))

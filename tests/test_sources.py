@@ -201,6 +201,7 @@ def test_the_load_runs_on_bucket_addresses(spark, small_extract, tmp_path, monke
     configure_storage(spark, mounts)
 
     expected = queries.object_store_access(spark, small_extract)
+    # The endpoint is made up for the test, and nothing connects to it.
     monkeypatch.setenv("TILLHOUSE_S3_ENDPOINT", "https://store.example.test")
     loaded = queries.object_store_access(spark, small_extract)
     measures = ("dataset", "load_date", "row_date", "row_count")

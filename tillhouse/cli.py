@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import queries as analytics
+from tillhouse.datasets import ORDERS
 from tillhouse.dates import DateRange, parse_day
 from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
 from tillhouse.jobs import compaction, daily, landing, load, marts
@@ -19,9 +20,11 @@ from tillhouse.ml import queries as predictions
 from tillhouse.plans import queries as models
 from tillhouse.plans import steps
 from tillhouse.plans.shop import LakeShop
+from tillhouse.plans.staging import stg_orders
 from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import CheckReport, run_checks
-from tillhouse.quality.quarantine import screen_lines
+from tillhouse.quality.orders import publish_checked_loads
+from tillhouse.quality.quarantine import quarantine_orders, screen_lines
 from tillhouse.quality.suite import MODEL_CHECKS
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import Extract
@@ -71,10 +74,19 @@ def _land(lake: Lake, options: Namespace) -> None:
 
 
 def _screen(lake: Lake, options: Namespace) -> None:
-    """Validate raw files line by line, and quarantine the faulty lines."""
+    """Quarantine the faulty lines of raw files, and the orders that cleaning discards."""
     delivered = load.find_deliveries(lake, DateRange.of(options.first, options.last))
+    root = lake.mart_path("screened")
     for dataset, days in delivered.items():
-        screen_lines(lake.bronze.read_lines(dataset, days), dataset, lake.mart_path("screened"))
+        screen_lines(lake.bronze.read_lines(dataset, days), dataset, root)
+    quarantine_orders(lake.bronze.read(ORDERS, delivered[ORDERS]), root)
+
+
+def _gate(lake: Lake, options: Namespace) -> None:
+    """Publish the loaded order days that are sound enough, and hold back the others."""
+    days = DateRange.of(options.first, options.last)
+    staged = stg_orders(lake.silver(ORDERS).read_loads(days), keep=["load_date"])
+    publish_checked_loads(staged, lake.mart_path("gated_orders")).sort("load_date").show(len(days))
 
 
 def _load(lake: Lake, options: Namespace) -> None:
@@ -190,7 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("extract", help="the extract's folder")
     land.add_argument("--lines", action="store_true", help="land its tables of file lines instead")
 
-    for name, command in {"screen": _screen, "load": _load, "run": _run, "merge": _merge}.items():
+    by_day = {"run": _run, "load": _load, "merge": _merge, "screen": _screen, "gate": _gate}
+    for name, command in by_day.items():
         dated = add(name, command)
         dated.add_argument("first", type=parse_day, help="the day, as YYYY-MM-DD")
         dated.add_argument("last", type=parse_day, nargs="?", help="the last day of a range")

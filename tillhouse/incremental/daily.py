@@ -37,7 +37,8 @@ def merged_table(lake: Lake, name: str) -> VersionedTable:
 def merge_days(lake: Lake, first: date | str, last: date | str | None = None) -> None:
     """Apply the raw files of a day or range to all `MERGED_TABLES`, reading no older files.
 
-    Days may come in any order, and a run that stopped is completed by repeating it.
+    Days may come in any order, and a run that stopped is completed by repeating it. Merging
+    never forgets an order, page view or snapshot; withdrawing one takes a reload and a rebuild.
     """
     days = find_deliveries(lake, DateRange.of(first, last))
     tables = {name: merged_table(lake, name) for name in MERGED_TABLES}

@@ -11,6 +11,7 @@ from tillhouse.dates import date_span, distinct_dates
 from tillhouse.functions.times import date_of
 from tillhouse.incremental.changes import with_change
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.frames import union_all
 from tillhouse.plans import current, silver, staging, star
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.versioned import VersionedTable
@@ -24,6 +25,7 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
 
     An order that is sent again may have moved to another date, so its stored row is looked for
     everywhere, but in the id column alone. Only the dates where one is found are rewritten.
+    If a load is merged again with corrections, its new offers win.
     """
     offers = current.latest_orders(silver.valid_orders(raw))
     if not table.exists:
@@ -31,7 +33,8 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     with scratch_scope(table.spark):
         offers = materialize(offers)
         holding = distinct_dates(table.read().join(offers, "order_id", "left_semi"), "order_date")
-        merged = current.newest_offers(table.read(holding).unionByName(offers))
+        rivals = union_all([table.read(holding), offers.withColumn("_is_new", F.lit(True))])
+        merged = current.newest_offers(rivals, F.desc_nulls_last("_is_new")).drop("_is_new")
         return table.replace_dates(holding, merged)
 
 

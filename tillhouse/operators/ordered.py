@@ -14,6 +14,7 @@ The sample only balances the work. Any set of cuts gives the same, exact result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,15 +26,15 @@ from tillhouse.functions.conditions import all_of
 from tillhouse.functions.keys import sort_hash
 from tillhouse.session import shuffle_partitions
 
-# Slices are much smaller than a shuffle task, so that they even out when hashed to tasks.
-_SLICES_PER_TASK = 16
+# A group is oversized if it has more rows than an average shuffle task, and than this setting.
+MIN_HOT_ROWS = "spark.tillhouse.minHotGroupRows"
+_DEFAULT_MIN_HOT_ROWS = "50000"
+
+# Slices are much smaller than a task, so that they even out when hashed to tasks.
+_SLICES_PER_TASK = 8
 _SAMPLED_ROWS_PER_SLICE = 16
 MAX_CUTS = 16_384
 
-# The session setting for the smallest slice that is worth cutting, and its default.
-MIN_SLICE_ROWS = "spark.tillhouse.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = "10000"
-
 _SLICE = "_slice"
 _EXACT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -115,24 +116,25 @@ def scan_in_order(
 
 
 def _choose_cuts(places: DataFrame) -> list[Row]:
-    """The places, in order and as JSON, at which a group has filled another slice."""
+    """The places, in order and as JSON, at which an oversized group has filled another slice."""
     spark, total = places.sparkSession, places.count()
-    slices = min(
-        total // int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)),
-        shuffle_partitions(spark) * _SLICES_PER_TASK,
-        MAX_CUTS // 2,
-    )
-    if slices < 2:
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
+    task_rows = max(total / shuffle_partitions(spark), min_hot_rows)
+    if total <= task_rows:
         return []
+
+    slice_rows = max(task_rows / _SLICES_PER_TASK, 2 * total / MAX_CUTS, _SAMPLED_ROWS_PER_SLICE)
     nth = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    return (
-        places.sample(min(slices * _SAMPLED_ROWS_PER_SLICE / total, 1.0), seed=0)
+    cuts = (
+        places.sample(_SAMPLED_ROWS_PER_SLICE / slice_rows, seed=0)
         .withColumn("nth", nth)
         .where(F.col("nth") % _SAMPLED_ROWS_PER_SLICE == 0)
         .orderBy("place")
         .select(F.col("place._group").alias("group"), F.to_json("place", _EXACT).alias("place"))
         .take(MAX_CUTS)
     )
+    slices = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if slices[cut.group] * slice_rows >= task_rows]
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:

@@ -50,9 +50,9 @@ def order_offers(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def newest_offers(offers: DataFrame) -> DataFrame:
+def newest_offers(offers: DataFrame, *tie_breakers: Column) -> DataFrame:
     """Each order as its latest load offered it. Its own results are valid offers again."""
-    return _winner_with_load_span(offers, "order_id", [F.desc("last_load_date")])
+    return _winner_with_load_span(offers, "order_id", [F.desc("last_load_date"), *tie_breakers])
 
 
 def latest_orders(cleaned: DataFrame) -> DataFrame:

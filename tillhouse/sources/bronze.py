@@ -180,7 +180,8 @@ class Bronze:
             rows.write.save(self._path(dataset), file_format, "overwrite", **options)
             return
         dated = rows.withColumns(_day_levels()).drop("load_date")
-        with partitioned_writer(dated, list(_DAY_LEVELS)) as writer:
+        # A row of text is a whole file already.
+        with partitioned_writer(dated, list(_DAY_LEVELS), gather=file_format != "text") as writer:
             writer.option("partitionOverwriteMode", "dynamic").save(
                 self._path(dataset), file_format, "overwrite", **options
             )

@@ -31,7 +31,7 @@ def partitioned_writer(
 ) -> Iterator[DataFrameWriter]:
     """A writer that gives a small partition one file and spreads a large one over many tasks.
 
-    That takes a shuffle. Turn `gather` off if all rows go to a single partition anyway.
+    That takes a shuffle. Turn `gather` off where it would not save any files.
     """
     with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
         yield (rows.hint("rebalance", *columns) if gather else rows).write.partitionBy(*columns)

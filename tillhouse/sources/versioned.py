@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Container
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,7 +47,7 @@ class VersionedTable:
         self.date_column = date_column
         self._folder = Folder(spark, path)
         self._may_repeat = version is not None
-        self._open(len(self._folder.glob("versions/*.json")) if version is None else version)
+        self._open(self._newest_version() if version is None else version)
 
     @property
     def exists(self) -> bool:
@@ -111,6 +112,10 @@ class VersionedTable:
         in_force = {f"data/{folder}" for folder in self._folders}
         return [f"{self.path}/{folder}" for folder in stored if folder not in in_force]
 
+    def _newest_version(self) -> int:
+        listings = self._folder.names("versions/*.json")
+        return int(PurePosixPath(listings[-1]).stem) if listings else 0
+
     def _open(self, version: int) -> None:
         self.version = version
         self.loads: set[date] = set()
