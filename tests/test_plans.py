@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
 from tests.rows import land, view
 from tillhouse.analytics import queries as reports
-from tillhouse.datasets import CLICKSTREAM, ORDERS
+from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
 from tillhouse.plans import queries as models
 from tillhouse.plans import silver, staging, star
 from tillhouse.plans.shop import Shop, open_shop
@@ -65,6 +66,16 @@ def test_unused_columns_and_null_keys_stay_in_the_file(shop):
     assert "PushedFilters: [IsNotNull(event_id)]" in scan
 
 
+@pytest.mark.parametrize("dataset", DAILY_DATASETS, ids=lambda dataset: dataset.name)
+def test_leaving_later_columns_unread_changes_no_earlier_one(spark, odd_extract, dataset):
+    shop = open_shop(spark, odd_extract)
+    whole = shop.silver(dataset).collect()
+    for count, through in enumerate(dataset.columns, start=1):
+        kept = ["load_date", *dataset.columns[:count]]
+        expected = [[row[name] for name in kept] for row in whole]
+        assert_same_rows(shop.silver(dataset, through).select(*kept).collect(), expected)
+
+
 def test_the_catalog_is_broadcast_only_while_it_is_small(spark, shop):
     assert "BroadcastHashJoin" in plan(shop.silver(ORDERS))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

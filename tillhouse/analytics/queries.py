@@ -14,22 +14,26 @@ from tillhouse.sources.scratch import scratch_path
 
 def category_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Product categories ranked by gross order value on each day."""
-    return presented(sales.category_ranking(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="product_id")
+    return presented(sales.category_ranking(staged))
 
 
 def category_calendar_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Rolling and week-over-week order value per category, on a calendar without gaps."""
-    return presented(sales.category_calendar_trends(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="product_id")
+    return presented(sales.category_calendar_trends(staged))
 
 
 def top_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-selling products of each category and month."""
-    return presented(sales.top_products(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="quantity")
+    return presented(sales.top_products(staged))
 
 
 def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods over which each product sold at one price."""
-    return presented(sales.price_history(open_shop(spark, source).latest_orders()))
+    latest = open_shop(spark, source).latest_orders(through="unit_price")
+    return presented(sales.price_history(latest))
 
 
 def order_status_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,32 +50,37 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of products that are often bought together."""
-    return sales.frequent_product_sets(open_shop(spark, source).latest_orders())
+    latest = open_shop(spark, source).latest_orders(through="product_id")
+    return sales.frequent_product_sets(latest)
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's first-time buyers who order again in later months."""
-    return customers.cohort_retention(open_shop(spark, source).stg_orders())
+    staged = open_shop(spark, source).stg_orders(through="customer_id")
+    return customers.cohort_retention(staged)
 
 
 def repeat_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's buyers, split into new and returning ones."""
-    return customers.repeat_buyers(open_shop(spark, source).stg_orders())
+    staged = open_shop(spark, source).stg_orders(through="customer_id")
+    return customers.repeat_buyers(staged)
 
 
 def tier_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' moves between tiers per month."""
-    return customers.tier_migration(open_shop(spark, source).dim_customers())
+    return customers.tier_migration(open_shop(spark, source).dim_customers(through="tier"))
 
 
 def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return presented(customers.rfm_scores(open_shop(spark, source).latest_orders()))
+    latest = open_shop(spark, source).latest_orders(through="customer_id")
+    return presented(customers.rfm_scores(latest))
 
 
 def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's orders in sequence, with the days between them and the spend so far."""
-    return presented(customers.order_sequence(open_shop(spark, source).latest_orders()))
+    latest = open_shop(spark, source).latest_orders(through="customer_id")
+    return presented(customers.order_sequence(latest))
 
 
 def customer_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,20 +135,23 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def abandoned_carts(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions in which a known customer used the cart but placed no order within a day."""
     shop = open_shop(spark, source)
-    return sessions.abandoned_carts(shop.page_views(through="url"), shop.latest_orders())
+    latest = shop.latest_orders(through="customer_id")
+    return sessions.abandoned_carts(shop.page_views(through="url"), latest)
 
 
 def last_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each order credited to the source of its customer's last page view before it."""
     shop = open_shop(spark, source)
-    return presented(attribution.last_touch(shop.latest_orders(), shop.page_views()))
+    latest = shop.latest_orders(through="customer_id")
+    return presented(attribution.last_touch(latest, shop.page_views()))
 
 
 def product_view_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """How often a view of each product's page is followed by an order for it."""
     shop = open_shop(spark, source)
     views = shop.page_views(through="url")
-    return attribution.product_view_conversion(views, shop.latest_orders())
+    latest = shop.latest_orders(through="product_id")
+    return attribution.product_view_conversion(views, latest)
 
 
 def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,7 +173,8 @@ def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and upper percentiles of order value per month and category."""
-    return presented(sketches.order_value_quantiles(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="product_id")
+    return presented(sketches.order_value_quantiles(staged))
 
 
 def approx_frequent_pages(spark: SparkSession, source: Source) -> DataFrame:

@@ -70,7 +70,7 @@ class MergedShop(LakeShop):
     Reports then skip the shuffle that resolves repeats across loads, which is often their largest.
     """
 
-    def latest_orders(self) -> DataFrame:
+    def latest_orders(self, through: str | None = None) -> DataFrame:
         return merged_table(self.lake, "orders").read(self.dates)
 
     def page_views(self, through: str | None = None) -> DataFrame:

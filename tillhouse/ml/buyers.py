@@ -124,8 +124,9 @@ def segments(orders: DataFrame, count: int = 5) -> DataFrame:
         "frequency_z": F.log1p("frequency"),
         "monetary_z": F.log1p("monetary"),
     }
+    # Rounding keeps the floating-point noise of a constant feature from being scaled up to 1.
     moments = buyers.agg(
-        *(F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values())
+        *(F.array(F.avg(value), F.round(F.stddev_pop(value), 14)) for value in logs.values())
     ).first()
     standardised = buyers.select(
         "customer_id",

@@ -39,7 +39,8 @@ def traffic_without_crawlers(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_purchase_model(spark: SparkSession, source: Source) -> DataFrame:
     """Which buyers will order again within four weeks."""
     shop = open_shop(spark, source)
-    return buyers.repeat_purchase(shop.latest_orders(), _cutoff(shop.raw(ORDERS)))
+    latest = shop.latest_orders(through="customer_id")
+    return buyers.repeat_purchase(latest, _cutoff(shop.raw(ORDERS)))
 
 
 def order_refund_risk(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,20 +51,23 @@ def order_refund_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers in five segments by recency, frequency and spend."""
-    return buyers.segments(open_shop(spark, source).latest_orders())
+    latest = open_shop(spark, source).latest_orders(through="customer_id")
+    return buyers.segments(latest)
 
 
 def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Ten products for each buyer that they have not bought."""
     shop = open_shop(spark, source)
-    return recommendations.recommend(shop.latest_orders(), _cutoff(shop.raw(ORDERS)))
+    latest = shop.latest_orders(through="product_id")
+    return recommendations.recommend(latest, _cutoff(shop.raw(ORDERS)))
 
 
 def category_gmv_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The last two weeks' order value per category, as forecast before them and as it came."""
     shop = open_shop(spark, source)
     horizon = DateRange.ending(latest_load(shop.raw(ORDERS)), FORECAST_DAYS)
-    return forecast.category_forecast(shop.stg_orders(), horizon)
+    staged = shop.stg_orders(through="product_id")
+    return forecast.category_forecast(staged, horizon)
 
 
 def _cutoff(raw: DataFrame) -> date:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM
+from tillhouse.functions.keys import sort_hash
 from tillhouse.operators.dedup import ascending, first_per_key
 from tillhouse.operators.frames import having
 from tillhouse.plans import silver, staging
@@ -26,9 +27,9 @@ def _winner_with_load_span(offers: DataFrame, key: str, order: list[Column]) ->
 
     A cleaned load offers a key once, so the number of loads bounds the window.
     """
-    ranked = Window.partitionBy(key).orderBy(*order)
+    ranked = Window.partitionBy("_hash", key).orderBy(*order)
     every_offer = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    resolved = offers.select(
+    resolved = offers.withColumn("_hash", sort_hash(key)).select(
         *offers.drop("first_load_date", "last_load_date").columns,
         F.min("first_load_date").over(every_offer).alias("first_load_date"),
         F.max("last_load_date").over(every_offer).alias("last_load_date"),

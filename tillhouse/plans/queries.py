@@ -37,13 +37,15 @@ def dim_customers_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_products(spark: SparkSession, source: Source) -> DataFrame:
     """The stored product dimension: every product and price that was sold."""
-    return _published("dim_products", star.dim_products(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="unit_price")
+    return _published("dim_products", star.dim_products(staged))
 
 
 def dim_products_current(spark: SparkSession, source: Source) -> DataFrame:
     """One row per product, sold or not, with the price of its latest order."""
     shop = open_shop(spark, source)
-    return presented(star.dim_products_current(shop.latest_orders(), shop.catalog()))
+    latest = shop.latest_orders(through="unit_price")
+    return presented(star.dim_products_current(latest, shop.catalog()))
 
 
 def fact_orders(spark: SparkSession, source: Source) -> DataFrame:

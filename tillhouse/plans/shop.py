@@ -36,13 +36,13 @@ class Shop:
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         return silver.clean(dataset, self.raw(dataset, through), self.catalog())
 
-    def order_offers(self) -> DataFrame:
+    def order_offers(self, through: str | None = None) -> DataFrame:
         """Each valid order once per load that sent it."""
-        return current.order_offers(silver.valid_orders(self.raw(ORDERS)))
+        return current.order_offers(silver.valid_orders(self.raw(ORDERS, through)))
 
-    def latest_orders(self) -> DataFrame:
+    def latest_orders(self, through: str | None = None) -> DataFrame:
         """Each valid order once, in its latest state."""
-        return current.newest_offers(self.order_offers())
+        return current.newest_offers(self.order_offers(through))
 
     def page_views(self, through: str | None = None) -> DataFrame:
         """Each page view once, as it was first delivered."""
@@ -52,8 +52,8 @@ class Shop:
         """Each customer once, as most recently updated."""
         return current.newest_profiles(current.customer_offers(self.silver(CUSTOMERS)))
 
-    def stg_orders(self, keep: Sequence[str] = ()) -> DataFrame:
-        return staging.stg_orders(self.silver(ORDERS), keep)
+    def stg_orders(self, through: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        return staging.stg_orders(self.silver(ORDERS, through), keep)
 
     def stg_customers(self, through: str | None = None) -> DataFrame:
         return staging.stg_customers(self.silver(CUSTOMERS, through))
@@ -110,7 +110,7 @@ class LakeShop(Shop):
         dates = self.dates if dataset.date_column else None
         return self.lake.silver(dataset).read(dates).drop("ingested_at")
 
-    def order_offers(self) -> DataFrame:
+    def order_offers(self, through: str | None = None) -> DataFrame:
         return current.order_offers(self.silver(ORDERS))
 
     def page_views(self, through: str | None = None) -> DataFrame:

@@ -23,9 +23,13 @@ def with_parsed_time(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return raw.withColumn(dataset.time_column, parse_time(dataset.time_column))
 
 
+def _deciding_columns(dataset: Dataset) -> list[str]:
+    return [dataset.time_column, *(["total_amount"] if dataset is ORDERS else [])]
+
+
 def best_copy_first(dataset: Dataset) -> list[Column]:
     """How copies of a record compete: latest time, for orders largest amount, then the rest."""
-    greatest = [dataset.time_column, *(["total_amount"] if dataset is ORDERS else [])]
+    greatest = _deciding_columns(dataset)
     others = [name for name in dataset.columns if name not in (dataset.key, *greatest)]
     return [*map(F.desc_nulls_last, greatest), *ascending(others)]
 
@@ -101,11 +105,12 @@ def clean(dataset: Dataset, raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def needing_only(raw: DataFrame, dataset: Dataset, through: str) -> DataFrame:
     """Blank the attributes that come after `through`, for a caller that does not use them.
 
-    Every column breaks ties between copies, so Spark cannot prune any by itself. But ties are
-    broken in table order, and a later column never changes the survivor's earlier values.
-    Blanked columns are neither read nor shuffled.
+    Every column breaks ties between copies, so Spark cannot prune any by itself. But after time
+    and amount, which always stay, ties are broken in table order, and a later column never
+    changes the survivor's earlier values. Blanked columns are neither read nor shuffled.
     """
-    unused = dataset.schema[dataset.columns.index(through) + 1 :]
-    blanks = {field.name: F.lit(None).cast(field.dataType) for field in unused}
-    blanks.pop(dataset.time_column, None)
-    return raw.withColumns(blanks)
+    # An order's product decides how many rows the catalog makes of it.
+    needed = (through, "product_id") if dataset is ORDERS else (through,)
+    later = dataset.schema[max(map(dataset.columns.index, needed)) + 1 :]
+    unused = [field for field in later if field.name not in _deciding_columns(dataset)]
+    return raw.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unused})

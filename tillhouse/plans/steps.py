@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
+from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS, Dataset
 from tillhouse.functions.pages import page_type
 from tillhouse.operators import history
 from tillhouse.operators.frames import labelled, presented, union_all
@@ -36,7 +36,8 @@ def orders_with_product(spark: SparkSession, source: Source) -> DataFrame:
 
 def high_value_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each valid order's unrounded amount and whether it counts as high-value."""
-    flagged = silver.with_high_value_flag(valid_orders(spark, source))
+    raw = open_shop(spark, source).raw(ORDERS, through="order_id")
+    flagged = silver.with_high_value_flag(silver.valid_orders(raw))
     return flagged.select("load_date", "order_id", "total_amount", "is_high_value_order")
 
 
@@ -50,15 +51,14 @@ def page_types(spark: SparkSession, source: Source) -> DataFrame:
 def staged_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The key and load of every silver row that reaches staging, which drops null keys."""
     shop = open_shop(spark, source)
-    return union_all(
-        labelled(
-            STAGING_MODELS[dataset](shop.silver(dataset), keep=["load_date"]).select(
-                "load_date", F.col(dataset.key).alias("key_value")
-            ),
-            dataset=dataset.name,
-        )
-        for dataset in DAILY_DATASETS
-    )
+
+    def keys_of(dataset: Dataset) -> DataFrame:
+        cleaned = shop.silver(dataset, through=dataset.key)
+        staged = STAGING_MODELS[dataset](cleaned, keep=["load_date"])
+        keys = staged.select("load_date", F.col(dataset.key).alias("key_value"))
+        return labelled(keys, dataset=dataset.name)
+
+    return union_all(map(keys_of, DAILY_DATASETS))
 
 
 def renamed_page_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,14 +75,15 @@ def customer_snapshots(spark: SparkSession, source: Source) -> DataFrame:
 def next_snapshot_times(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer snapshot's time and that of the snapshot after it."""
     following = history.next_start("customer_id").alias("next_updated_at")
-    return customer_snapshots(spark, source).select("customer_id", "valid_from", following)
+    staged = open_shop(spark, source).stg_customers(through="customer_id")
+    return star.customer_snapshots(staged).select("customer_id", "valid_from", following)
 
 
 def customers_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each staged order with the tier and city its customer had when it was placed."""
     shop = open_shop(spark, source)
     return history.point_in_time_join(
-        shop.stg_orders().select("order_id", "customer_id", "order_timestamp"),
+        shop.stg_orders(through="customer_id").select("order_id", "customer_id", "order_timestamp"),
         shop.dim_customers(),
         "customer_id",
         at="order_timestamp",
@@ -93,7 +94,8 @@ def customers_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
 
 def sold_products(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct products and prices on staged orders."""
-    return presented(star.sold_products(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="unit_price")
+    return presented(star.sold_products(staged))
 
 
 def daily_gmv(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,7 +105,7 @@ def daily_gmv(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Exact numbers of orders and buyers per date."""
-    return _daily(spark, source, "total_orders", "active_customers")
+    return _daily(spark, source, "total_orders", "active_customers", through="customer_id")
 
 
 def daily_average_order_value(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,7 +120,7 @@ def daily_high_value_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_completed_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The value of completed orders per date."""
-    return _daily(spark, source, "completed_revenue")
+    return _daily(spark, source, "completed_revenue", through="status")
 
 
 def rolling_gmv(spark: SparkSession, source: Source) -> DataFrame:
@@ -141,7 +143,9 @@ def gmv_growth_rate(spark: SparkSession, source: Source) -> DataFrame:
     return _daily(spark, source, "dod_growth_rate_pct")
 
 
-def _daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
+def _daily(
+    spark: SparkSession, source: Source, *measures: str, through: str = "order_id"
+) -> DataFrame:
     """Some of the daily metrics; Spark prunes the aggregates and windows behind the rest."""
-    daily = metrics.with_trends(metrics.daily_totals(open_shop(spark, source).stg_orders()))
+    daily = metrics.with_trends(metrics.daily_totals(open_shop(spark, source).stg_orders(through)))
     return presented(daily.select("order_date", *measures))

@@ -51,13 +51,12 @@ def reconcile(dataset: Dataset, raw: DataFrame, catalog: DataFrame) -> DataFrame
 
 def _survivors_with_staged_count(dataset: Dataset, raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """The survivors, each with the number of `staged` rows that it becomes."""
+    survivors = silver.survivors(silver.needing_only(raw, dataset, dataset.key), dataset)
     if dataset is not ORDERS:
-        survivors = silver.survivors(silver.needing_only(raw, dataset, dataset.key), dataset)
         return survivors.withColumn("staged", F.col(dataset.key).isNotNull().cast("long"))
     listings = materialize(catalog.groupBy("product_id").agg(F.count("*").alias("listings")))
     staged = F.when(silver.is_valid_order(), F.coalesce("listings", F.lit(1))).otherwise(0)
-    survivors = silver.survivors(raw, dataset).join(listings, "product_id", "left")
-    return survivors.withColumn("staged", staged)
+    return survivors.join(listings, "product_id", "left").withColumn("staged", staged)
 
 
 def arrivals(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:

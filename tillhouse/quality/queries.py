@@ -51,14 +51,16 @@ def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_positive_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose amount in cents is missing or not positive."""
-    offending = suite.POSITIVE_AMOUNT.violations(open_shop(spark, source).stg_orders())
+    staged = open_shop(spark, source).stg_orders(through="order_id")
+    offending = suite.POSITIVE_AMOUNT.violations(staged)
     return presented(offending.select("order_id", "total_amount"))
 
 
 def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """Customer and product ids on orders and page views that have no parent."""
     shop = open_shop(spark, source)
-    order_keys = materialize(shop.stg_orders().select("customer_id", "product_id"))
+    staged = shop.stg_orders(through="product_id")
+    order_keys = materialize(staged.select("customer_id", "product_id"))
     # Cleaning drops copies of a customer but never an id, so the dimension has all delivered ids.
     customers = shop.raw(CUSTOMERS).select(fit("customer_id", ID_WIDTH))
     products = shop.catalog().select(fit("product_id", ID_WIDTH))
@@ -81,7 +83,8 @@ def check_customer_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_order_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose total is not quantity times unit price."""
-    return presented(orders.arithmetic_faults(open_shop(spark, source).stg_orders()))
+    staged = open_shop(spark, source).stg_orders(through="unit_price")
+    return presented(orders.arithmetic_faults(staged))
 
 
 def publish_checked_loads(spark: SparkSession, source: Source) -> DataFrame:
