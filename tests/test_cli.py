@@ -104,11 +104,12 @@ def test_the_gate_holds_back_a_faulty_day(spark, tillhouse, extract, lake: Lake)
         assert values(stored, "order_id") == orders
 
 
-def test_compaction_lists_what_merging_superseded(tillhouse, extract, lake: Lake, capsys):
+def test_what_merging_superseded_is_listed(tillhouse, extract, lake: Lake, capsys):
     tillhouse("land", extract)
     for _ in range(2):
         tillhouse("merge", "2026-03-01")
     tillhouse("compact")
+    tillhouse("superseded")
     assert "/merged/orders/data/update=v1-" in capsys.readouterr().out
     assert values(merged_table(lake, "orders").read(), "order_id") == ["O1"]
 

@@ -104,7 +104,7 @@ def test_a_refresh_that_stops_between_its_tables_is_completed(spark, tmp_path, m
     corrected = raw(spark, ORDERS, order("O2", 2))
     refresh.refresh_metrics(daily, orders, first, catalog)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily, "overwrite", lambda rows: 1 / 0)
+        patch.setattr(daily, "overwrite", lambda rows, source_version: 1 / 0)
         refresh.refresh_metrics(daily, orders, corrected, catalog)
 
     refresh.refresh_metrics(daily, orders, corrected, catalog)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -150,6 +151,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_borrowed_setting_lasts_until_its_last_user_is_done(spark):
     key, in_step = "spark.sql.files.maxRecordsPerFile", Barrier(2, timeout=60)
 

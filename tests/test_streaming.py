@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import shutil
 from pathlib import Path
 
 import pytest
@@ -86,7 +86,7 @@ def test_loads_out_of_order_and_a_repeated_batch_change_nothing(
 
 def test_views_that_were_logged_but_not_yet_counted_are_not_lost(inbox, tmp_path, monkeypatch):
     job = SlidingPageCountsStream(inbox, str(tmp_path))
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedTable, "append", crashing_after(VersionedTable.append))
         feed(job, CLICKSTREAM, view("E1", 8, "03:00:00"))
     assert job.table("views").exists and not job.table("counts").exists
@@ -114,6 +114,21 @@ def test_a_late_view_bridges_two_visits_across_midnight(inbox, tmp_path):
     assert job.read().collect() == [("C1", at(1, "23:40"), at(2, "00:40"), 3)]
 
 
+def test_a_batch_can_be_repeated_without_the_superseded_folders(inbox, tmp_path, monkeypatch):
+    job = DailyGmvStream(inbox, str(tmp_path))
+    for day in (1, 2):
+        feed(job, ORDERS, order("O1", day))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "merge", crashing_after(job.merge))
+        feed(job, ORDERS, order("O1", 3))
+
+    assert len(job.superseded_folders()) == 2
+    for folder in job.superseded_folders():
+        shutil.rmtree(folder)
+    job.catch_up()
+    assert values(job.read(), "order_date", "total_orders") == [(march(3), 1)]
+
+
 def test_a_late_order_after_midnight_answers_the_checkout_before_it(inbox, tmp_path):
     job = CheckoutMatchStream(inbox, str(tmp_path))
     feed(job, CLICKSTREAM, view("E1", 1, "23:55:00", url="/checkout"))

@@ -130,12 +130,18 @@ def _merge(lake: Lake, options: Namespace) -> None:
 
 
 def _compact(lake: Lake, options: Namespace) -> None:
-    """Compact the incrementally maintained tables, and list the folders they no longer use."""
-    for name in MERGED_TABLES:
-        table = merged_table(lake, name)
-        if table.date_column:
-            compaction.compact(table)
-        for folder in table.superseded_folders():
+    """Merge the small files of the incrementally maintained tables."""
+    for name, date_column in MERGED_TABLES.items():
+        if date_column:
+            compaction.compact(merged_table(lake, name))
+
+
+def _superseded(lake: Lake, options: Namespace) -> None:
+    """List the folders that merges and streams no longer use. Nothing is removed."""
+    tables = [merged_table(lake, name) for name in MERGED_TABLES]
+    streams = [open_stream(lake, name) for name in STREAMS]
+    for owner in (*tables, *streams):
+        for folder in owner.superseded_folders():
             print(folder)
 
 
@@ -211,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build)
     add("check", _check)
     add("compact", _compact)
+    add("superseded", _superseded)
     add("register", _register).add_argument("database")
 
     export = add("export", _export)

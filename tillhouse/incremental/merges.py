@@ -70,9 +70,9 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
     offers = current.customer_offers(silver.silver_customers(raw))
     if table.exists:
         offers = offers.unionByName(table.read().drop("is_listed"))
-    table.loads |= distinct_dates(raw)
-    is_listed = F.col("last_load_date") == max(table.loads, default=None)
-    table.overwrite(current.newest_profiles(offers).withColumn("is_listed", is_listed))
+    loads = table.loads | distinct_dates(raw)
+    is_listed = F.col("last_load_date") == max(loads, default=None)
+    table.overwrite(current.newest_profiles(offers).withColumn("is_listed", is_listed), loads=loads)
 
 
 def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> date:

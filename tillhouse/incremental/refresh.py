@@ -51,12 +51,12 @@ def refresh_facts(
         calendar = DateRange.spanning(order_dates | reopened)
         versions = dimension.read(dimension.dates_from(calendar.first) if calendar else ())
         stamped = orders.withColumn("refreshed_in", F.lit(facts.version + 1))
-        facts.loads |= loads
-        facts.replace_dates(reopened, star.fact_orders(stamped, versions, calendar, _AUDIT_COLUMNS))
+        keyed = star.fact_orders(stamped, versions, calendar, _AUDIT_COLUMNS)
+        facts.replace_dates(reopened, keyed, loads=loads)
 
 
 def facts_with_changes(facts: VersionedTable) -> DataFrame:
-    """All stored facts, with what the latest refresh did to each and the key it had before."""
+    """All stored facts, with what the latest update did to each and the key it had before."""
     was_refreshed = F.col("refreshed_in") == facts.version
     previous = F.when(was_refreshed, F.col("previous_customer_sk")).otherwise(F.col("customer_sk"))
     change = (
@@ -84,16 +84,15 @@ def refresh_metrics(
     if orders.exists:
         reopened, kept = _reopen(orders, loads)
         staged = kept.unionByName(staged)
-    orders.loads |= loads
-    orders.replace_dates(reopened, staged)
+    orders.replace_dates(reopened, staged, loads=loads)
 
-    # Each call updates both tables once, so this also covers a call that stopped between them.
-    touched = orders.dates_changed_since(daily.version)
+    # This also covers an earlier call that stopped between the two tables.
+    touched = orders.dates_changed_since(daily.source_version)
     totals = metrics.daily_totals(orders.read(touched))
     if daily.exists:
         untouched = daily.read().where(~is_among("order_date", touched))
         totals = totals.unionByName(untouched.drop(*metrics.TREND_COLUMNS))
-    daily.overwrite(metrics.with_trends(totals))
+    daily.overwrite(metrics.with_trends(totals), source_version=orders.version)
 
 
 def _staged(raw: DataFrame, catalog: DataFrame) -> DataFrame:

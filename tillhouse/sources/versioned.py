@@ -9,8 +9,9 @@ the folders in force. Until that file appears, readers and retries see the table
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Iterable
 from datetime import date
 from pathlib import PurePosixPath
 
@@ -31,8 +32,8 @@ class VersionedTable:
     one. A stream passes its batch number as `version` and updates once per batch: a batch that
     is run again then sees what it saw the first time, and its update is not applied twice.
 
-    `loads` holds the days that have been applied. What a job adds to it is published together
-    with its next update, so that nobody has to search the rows for a load.
+    An update can record its input along with its rows: the `loads` that it applied, which add up,
+    and the `source_version` of the table that it was computed from.
     """
 
     def __init__(
@@ -75,11 +76,13 @@ class VersionedTable:
 
     def read_added(self) -> DataFrame:
         """The rows that the update to this version wrote."""
-        added = [name for name in self._folders if name.startswith(_update_prefix(self.version))]
+        added = [name for name in self._folders if _written_in(name) == self.version]
         return read_folders(self.spark, f"{self.path}/data", added, self._schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._publish(rows, [], append_partitioned)
+    def overwrite(
+        self, rows: DataFrame, *, loads: Iterable[date] = (), source_version: int = 0
+    ) -> None:
+        self._publish(rows, [], append_partitioned, loads, source_version)
 
     def append(
         self, rows: DataFrame, write: PartitionWriter = append_partitioned
@@ -88,11 +91,17 @@ class VersionedTable:
         return self.replace_dates((), rows, write)
 
     def replace_dates(
-        self, dates: Dates, rows: DataFrame, write: PartitionWriter = append_partitioned
+        self,
+        dates: Dates,
+        rows: DataFrame,
+        write: PartitionWriter = append_partitioned,
+        *,
+        loads: Iterable[date] = (),
     ) -> set[date | None]:
         """Take out all rows of `dates` and add `rows`, of any date; return the dates touched."""
         kept = [name for name in self._folders if partition_date(name) not in dates]
-        self._publish(rows.to(self._schema) if self.exists else rows, kept, write)
+        rows = rows.to(self._schema) if self.exists else rows
+        self._publish(rows, kept, write, loads, self.source_version)
         return self.dates_changed_since(self.version - 1)
 
     def file_sizes(self) -> dict[date | None, list[int]]:
@@ -107,10 +116,10 @@ class VersionedTable:
         return sizes
 
     def superseded_folders(self) -> list[str]:
-        """Folders that this version does not use, for a retention policy to expire."""
-        stored = self._folder.names("data/*/*=*" if self.date_column else "data/*")
-        in_force = {f"data/{folder}" for folder in self._folders}
-        return [f"{self.path}/{folder}" for folder in stored if folder not in in_force]
+        """Folders that neither this version nor a later one uses, for a retention policy."""
+        stored = self._folder.names("data/*/*=*") or self._folder.names("data/*")
+        unused = set(stored) - {f"data/{folder}" for folder in self._folders}
+        return sorted(f"{self.path}/{name}" for name in unused if _written_in(name) <= self.version)
 
     def _newest_version(self) -> int:
         listings = self._folder.names("versions/*.json")
@@ -119,21 +128,31 @@ class VersionedTable:
     def _open(self, version: int) -> None:
         self.version = version
         self.loads: set[date] = set()
+        self.source_version = 0
         self._folders: list[str] = []
         if self.exists:
             listing = json.loads(self._folder.read_text(_listing_name(version)))
             self.loads = set(map(date.fromisoformat, listing["loads"]))
+            self.source_version = listing["source_version"]
             self._folders = listing["folders"]
             self._schema = StructType.fromJson(listing["schema"])
 
-    def _publish(self, rows: DataFrame, kept: list[str], write: PartitionWriter) -> None:
+    def _publish(
+        self,
+        rows: DataFrame,
+        kept: list[str],
+        write: PartitionWriter,
+        loads: Iterable[date],
+        source_version: int,
+    ) -> None:
         version = self.version + 1
         if not (self._may_repeat and self._folder.exists(_listing_name(version))):
-            added = self._write(rows, _update_prefix(version) + uuid.uuid4().hex[:8], write)
+            added = self._write(rows, f"update=v{version}-{uuid.uuid4().hex[:8]}", write)
             listing = {
                 "schema": rows.schema.toNullable().jsonValue(),
                 "folders": kept + added,
-                "loads": sorted(map(str, self.loads)),
+                "loads": sorted(map(str, self.loads.union(loads))),
+                "source_version": source_version,
             }
             self._folder.create_text(_listing_name(version), json.dumps(listing))
         self._open(version)
@@ -151,5 +170,6 @@ def _listing_name(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
-def _update_prefix(version: int) -> str:
-    return f"update=v{version}-"
+def _written_in(folder: str) -> int:
+    """The version whose update wrote a data folder."""
+    return int(re.search(r"update=v(\d+)-", folder)[1])

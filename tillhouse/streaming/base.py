@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, is_local
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.versioned import VersionedTable
@@ -43,15 +44,27 @@ class StreamingJob(ABC):
         """Start or resume the stream with a trigger, such as `processingTime="5 minutes"`."""
         rows = self.transform(*map(self.source.stream, self.inputs))
         writer = rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        # Each partition has a state store, and their number is fixed by the first start.
-        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, _STATE_ON_DISK | per_core):
+        settings = dict(_STATE_ON_DISK)
+        if is_local(self.spark):
+            # Spark's default would open 200 state stores on this one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with default_settings(self.spark, settings):
             return self.sink(writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of the job's tables that are not even needed to repeat its last batch."""
+        folders = []
+        for listings in Folder(self.spark, self.root).names("*/versions"):
+            path = f"{self.root}/{listings.removesuffix('/versions')}"
+            before_last = max(VersionedTable(self.spark, path).version - 1, 0)
+            folders += VersionedTable(self.spark, path, version=before_last).superseded_folders()
+        return folders
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan over the inputs; by default the only input as it is."""
         return streams[0]
