@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import sys
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,6 +23,15 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every start of a stream compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Batch jobs want throughput rather than short pauses. And without its native library, Hadoop
+# starts a process for each local file that it creates, which Linux can do more cheaply.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
 }
 
 _borrowing = threading.Lock()
@@ -36,7 +46,8 @@ def build_session(
     Shuffle partitions and memory depend on the cluster and are left to its configuration. The
     jobs give the same results in any other session.
     """
-    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS | dict(settings or {}))
+    defaults = _DEFAULTS | (_ONE_MACHINE_DEFAULTS if master and _is_one_process(master) else {})
+    builder = SparkSession.builder.appName("tillhouse").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -53,7 +64,10 @@ def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
-    master = spark.sparkContext.master
+    return _is_one_process(spark.sparkContext.master)
+
+
+def _is_one_process(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +22,23 @@ def configure_storage(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark._jsc.hadoopConfiguration().set(key, value)
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Looking a class up searches the whole class path, so it is done once."""
+    return getattr(jvm, name)
+
+
+def _matched_part(path: str, pattern: str) -> str:
+    return "/".join(path.split("/")[-len(pattern.split("/")) :])
+
+
 class Folder:
     """A folder, reached through the Hadoop file system that its URI names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, relative: str):
@@ -39,14 +52,16 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Entry]:
         """What matches a Hadoop glob pattern, with paths relative to this folder."""
-        depth = pattern.count("/") + 1
         return sorted(
-            Entry("/".join(status.getPath().toString().split("/")[-depth:]), status.getLen())
+            Entry(_matched_part(status.getPath().toString(), pattern), status.getLen())
             for status in self._fs.globStatus(self._at(pattern)) or ()
         )
 
     def names(self, pattern: str) -> list[str]:
-        return [entry.path for entry in self.glob(pattern)]
+        """The paths alone, which takes half as many calls into the JVM."""
+        statuses = self._fs.globStatus(self._at(pattern))
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return sorted(_matched_part(path.toString(), pattern) for path in paths or ())
 
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._at(relative))
