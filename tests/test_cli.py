@@ -49,6 +49,10 @@ def test_daily_runs_report_their_checks_in_the_exit_status(tillhouse, extract, c
     tillhouse("sql", "SELECT max(cumulative_gmv) FROM fct_daily_metrics")
     assert "100.00" in capsys.readouterr().out
 
+    runs = "SELECT checked_at, sum(failures) AS failures FROM check_results GROUP BY checked_at"
+    tillhouse("sql", f"SELECT sort_array(collect_list(struct(*))).failures FROM ({runs})")
+    assert "[0, 1]" in capsys.readouterr().out
+
 
 def test_a_report_comes_from_silver_or_from_the_merged_tables(spark, tillhouse, extract, tmp_path):
     def report(name: str, *options: str) -> list:
@@ -64,6 +68,27 @@ def test_a_report_comes_from_silver_or_from_the_merged_tables(spark, tillhouse,
     assert report("later", "--dates", "2026-03-02", "2026-03-31") == []
 
 
+def test_a_report_can_be_had_as_it_stood_on_an_earlier_day(spark, tillhouse, extract, tmp_path):
+    tillhouse("land", extract)
+    tillhouse("land", extract, "--lines")
+    tillhouse("load", "2026-03-01", "2026-03-02")
+    for day, orders in {"2026-03-01": ["O1"], "2026-03-02": ["O1", "O2"]}.items():
+        tillhouse("report", "stg_orders", "--as-of", day, "--output", str(tmp_path / day))
+        assert values(spark.read.parquet(str(tmp_path / day)), "order_id") == orders
+
+
+def test_the_audit_finds_a_day_that_was_loaded_but_not_merged(tillhouse, extract, capsys):
+    tillhouse("land", extract)
+    tillhouse("land", extract, "--lines")
+    tillhouse("load", "2026-03-01", "2026-03-02")
+    tillhouse("merge", "2026-03-01")
+    assert tillhouse("audit") == CHECKS_FAILED
+    assert capsys.readouterr().out.splitlines() == [
+        f"{table}.matches: equals_rebuild (1)"
+        for table in ("daily_metrics", "order_facts", "orders")
+    ]
+
+
 def test_exporting_again_replaces_the_warehouses_copy(spark, tillhouse, extract, monkeypatch):
     tillhouse("land", extract)
     with embedded_warehouse(spark) as warehouse:

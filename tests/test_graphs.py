@@ -113,6 +113,29 @@ def test_walking_a_chain_of_many_states_agrees_with_solving_it(spark):
     assert dict(values(walked, "state", "lost")) == pytest.approx(solved)
 
 
+def test_a_long_tail_of_states_is_folded_into_the_hubs_exactly(spark):
+    random = Random(2)
+    tail = [f"blog{number}" for number in range(60)]
+    journeys = [[*random.sample("abc", 1), name, random.choice("abc")] for name in tail * 2]
+    journeys += [["a", *tail[:4]], [tail[2], tail[9], "b", "b"], ["lonely"], *map(list, ["ab"] * 9)]
+    journeys = [[*states, random.random() < 0.4] for states in journeys] + [["a", "end", False]]
+    moves = Counter(step for journey in journeys for step in pairwise(journey))
+    visits = Counter(state for state, _ in moves.elements())
+    counted = [(state, count, moves[state, True]) for state, count in visits.items()]
+    onward = [(*step, count) for step, count in moves.items() if isinstance(step[1], str)]
+
+    found = successes_through(
+        frame(spark, "state string, visits long, successes long", counted),
+        frame(spark, "state string, next_state string, moves long", onward),
+        max_states_for_matrix=3,
+    )
+    lost = {
+        state: len(journeys) * (success_chance(journeys) - success_chance(journeys, state))
+        for state in visits
+    }
+    assert dict(values(found, "state", "lost")) == pytest.approx(lost, abs=1e-9)
+
+
 @pytest.mark.parametrize("query", [queries.page_importance, queries.markov_channel_attribution])
 def test_no_page_views_give_no_rows(spark, empty_extract, query):
     assert query(spark, empty_extract).collect() == []

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.extracts import LOADS
 from tests.rows import at, customer, frame, march, order, product, raw, values
 from tillhouse.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.incremental import merges, refresh
+from tillhouse.incremental.audit import audit_merged, compare_by_date
 from tillhouse.incremental.daily import merge_days, merged_table
 from tillhouse.jobs.load import land_raw_tables, load_bronze
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.plans import metrics
 from tillhouse.plans.current import unique_products
 from tillhouse.plans.shop import LakeShop
@@ -47,6 +50,40 @@ def test_a_merged_table_equals_its_rebuild(merged_lake, name):
     assert_same_rows(merged.collect(), rebuilt.collect())
 
 
+def test_the_audit_passes_tables_that_equal_their_rebuild(merged_lake):
+    assert audit_merged(merged_lake, LakeShop(merged_lake)).passed
+
+
+def test_a_comparison_notices_moved_nulls_repeated_rows_and_missing_dates(spark):
+    schema = "day date, first string, second string"
+    same = [(None, "a", "b"), (march(1), "a", "b"), (march(1), "c", None)]
+    stored = [*same, (march(2), "a", None), *[(march(3), "a", "b")] * 3]
+    rebuilt = [*reversed(same), (march(2), None, "a"), (march(3), "a", "b"), (march(4), "", "")]
+    compared = compare_by_date(frame(spark, schema, stored), frame(spark, schema, rebuilt), "day")
+    assert values(compared, *compared.columns) == [
+        (march(1), 2, 2, True),
+        (march(2), 1, 1, False),
+        (march(3), 3, 1, False),
+        (march(4), 0, 1, False),
+        (None, 1, 1, True),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("max_words", "passing_share"), [(100_000, 0.005), (6_250, 0.17), (6_249, 1.0)]
+)
+def test_a_filter_keeps_every_offered_id_however_little_room_it_has(
+    spark, max_words, passing_share
+):
+    stored = spark.range(300_000).withColumn("order_id", F.format_string("ORD-%08X", "id"))
+    is_offered = F.col("id") < 100_000
+    offered = BloomFilter(stored.where(is_offered), "order_id", max_words)
+    kept, passed = offered.candidates(stored).agg(F.count_if(is_offered), F.count("*")).first()
+    assert kept == 100_000
+    assert (passed - kept) / 200_000 == pytest.approx(passing_share, rel=0.2)
+    assert offered.others(stored).count() == 300_000 - passed
+
+
 def test_an_order_that_moves_rewrites_only_the_dates_it_leaves(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "order_date")
     merges.merge_orders(table, raw(spark, ORDERS, order("stays", 1), order("moves", 2)))

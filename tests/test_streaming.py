@@ -14,6 +14,7 @@ from tests.extracts import LOADS
 from tests.rows import at, customer, land, march, order, raw, values, view
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.operators.frames import presented
+from tillhouse.session import default_settings
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.versioned import VersionedTable
@@ -24,6 +25,7 @@ from tillhouse.streaming.loads import LoadMonitorStream
 from tillhouse.streaming.on_lake import open_stream
 from tillhouse.streaming.orders import CheckoutMatchStream, DailyGmvStream, SilverOrdersStream
 from tillhouse.streaming.page_views import (
+    FORGET_IDS_AFTER,
     SlidingPageCountsStream,
     UniquePageViewsStream,
     VisitsStream,
@@ -160,3 +162,14 @@ def test_a_running_stream_picks_up_raw_files_that_arrive_after_its_start(lake):
     finally:
         running.stop()
     assert job.read().collect() == [("E1", "C1", at(1, "12:00"), at(1, "12:00"), True)]
+
+
+@pytest.mark.parametrize(("memory", "copies"), [("1 day", 1), ("1 millisecond", 2)])
+def test_a_bounded_memory_forgets_old_ids_but_drops_no_late_view(
+    spark, inbox, tmp_path, memory, copies
+):
+    job = UniquePageViewsStream(inbox, str(tmp_path))
+    with default_settings(spark, {FORGET_IDS_AFTER: memory}):
+        for delivery in ([view("E1", 30)] * 2, [view("late", 1)], [view("E1", 30)]):
+            feed(job, CLICKSTREAM, *delivery)
+    assert values(job.read(), "event_id") == ["E1"] * copies + ["late"]

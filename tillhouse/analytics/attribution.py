@@ -70,15 +70,17 @@ def markov_attribution(sessions: DataFrame) -> DataFrame:
     """Credit each referral source by the share of conversions that would be lost without it.
 
     A customer's sessions form journeys, each ending with a conversion or with the data. Their
-    steps from source to source, pooled, make up a Markov chain.
+    steps from source to source, pooled, make up a Markov chain. Staying with a source changes
+    neither where a walk ends nor what it passes through, so such a run counts as one visit.
     """
     touches = materialize(_journey_touches(sessions))
+    arrives = ~F.col("came_from").eqNullSafe(F.col("referral_source"))
     steps, sources = materialize_all(
-        having(touches, "came_from")
+        having(touches.where(arrives), "came_from")
         .groupBy(F.col("came_from").alias("state"), F.col("referral_source").alias("next_state"))
         .agg(F.count("*").alias("moves")),
         touches.groupBy(F.col("referral_source").alias("state")).agg(
-            F.count("*").alias("visits"),
+            F.count_if(arrives).alias("visits"),
             F.count_if("converted").alias("successes"),
             F.count_distinct("customer_id", "journey").alias("journeys"),
         ),

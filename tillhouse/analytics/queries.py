@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import attribution, customers, sales, sessions, sketches, traffic
+from tillhouse.analytics import attribution, customers, revenue, sales, sessions, sketches, traffic
 from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.operators.frames import presented
 from tillhouse.plans.shop import Source, open_shop
@@ -48,6 +48,22 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     return presented(sales.revenue_cube(shop.stg_orders(), dimension, shop.customer_calendar))
 
 
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Each category's monthly change in value, split into volume, price, new and lost products."""
+    return presented(revenue.bridge(open_shop(spark, source).stg_orders(through="quantity")))
+
+
+def gmv_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """Each date's gross order value as it was reported after every load that changed it."""
+    staged = open_shop(spark, source).stg_orders(through="order_id", keep=["load_date"])
+    return presented(revenue.restatements(staged))
+
+
+def cohort_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
+    """The completed revenue per head that each month's first-time buyers have brought so far."""
+    return presented(revenue.cohort_value(open_shop(spark, source).latest_orders()))
+
+
 def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of products that are often bought together."""
     latest = open_shop(spark, source).latest_orders(through="product_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import DateRange, date_span
 from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.functions.money import ratio
 from tillhouse.functions.times import month_of
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.dedup import first_per_key, top_per_key
@@ -27,10 +28,6 @@ def _gmv() -> Column:
     return sum_or_zero("total_amount").alias("gmv")
 
 
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
 def category_ranking(stg_orders: DataFrame) -> DataFrame:
     """Each date's categories ranked by gross order value; equal sums share a rank."""
     best_first = Window.partitionBy("order_date").orderBy(F.desc("gmv"))
@@ -58,7 +55,7 @@ def category_calendar_trends(stg_orders: DataFrame) -> DataFrame:
             "rolling_7d_gmv": F.sum(gmv).over(series.rowsBetween(-6, 0)),
             "rolling_28d_gmv": F.sum(gmv).over(series.rowsBetween(-27, 0)),
             "cumulative_gmv": F.sum(gmv).over(series.rowsBetween(Window.unboundedPreceding, 0)),
-            "wow_growth_pct": _ratio((gmv - week_ago) * 100, week_ago),
+            "wow_growth_pct": ratio((gmv - week_ago) * 100, week_ago),
         }
     )
 
@@ -73,7 +70,7 @@ def top_products(stg_orders: DataFrame, count: int = 10) -> DataFrame:
     )
     best = top_per_key(sales, ["shelf"], [F.desc("gmv"), F.asc("product_id")], count, "position")
     totals = sales.groupBy("shelf").agg(F.sum("gmv").alias("shelf_gmv"))
-    share = _ratio(F.col("gmv"), F.col("shelf_gmv")).alias("gmv_share")
+    share = ratio(F.col("gmv"), F.col("shelf_gmv")).alias("gmv_share")
     with_totals = best.join(totals, "shelf")
     return with_totals.select("shelf.*", "position", "product_id", "gmv", "units", share)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics import queries as analytics
 from tillhouse.datasets import ORDERS
 from tillhouse.dates import DateRange, parse_day
+from tillhouse.incremental.audit import audit_merged
 from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
 from tillhouse.jobs import compaction, daily, landing, load, marts
 from tillhouse.ml import queries as predictions
@@ -23,12 +24,13 @@ from tillhouse.plans.shop import LakeShop
 from tillhouse.plans.staging import stg_orders
 from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import CheckReport, run_checks
+from tillhouse.quality.history import CHECK_RESULTS, record_checks, recorded_checks
 from tillhouse.quality.orders import publish_checked_loads
 from tillhouse.quality.quarantine import quarantine_orders, screen_lines
 from tillhouse.quality.suite import MODEL_CHECKS
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import Extract
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, publish_view
 from tillhouse.sources.object_store import ObjectStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.on_lake import STREAMS, open_stream
@@ -60,11 +62,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     lake = store.open_lake(spark) if store else Lake.under(spark, options.root)
 
     checks = options.command(lake, options)
-    if checks is None or checks.passed:
+    if checks is None:
         return 0
+    record_checks(lake, checks)
     for failed in checks.failed:
         print(f"{failed.model}.{failed.column_name}: {failed.check_name} ({failed.failures})")
-    return CHECKS_FAILED
+    return 0 if checks.passed else CHECKS_FAILED
 
 
 def _land(lake: Lake, options: Namespace) -> None:
@@ -129,6 +132,11 @@ def _merge(lake: Lake, options: Namespace) -> None:
     merge_days(lake, options.first, options.last)
 
 
+def _audit(lake: Lake, options: Namespace) -> CheckReport:
+    """Check that the incrementally maintained tables equal a rebuild from silver."""
+    return audit_merged(lake, LakeShop(lake))
+
+
 def _compact(lake: Lake, options: Namespace) -> None:
     """Merge the small files of the incrementally maintained tables."""
     for name, date_column in MERGED_TABLES.items():
@@ -159,13 +167,14 @@ def _report(lake: Lake, options: Namespace) -> None:
     if not lake.is_loaded():
         raise FileNotFoundError(f"nothing has been loaded into {lake.silver_root}")
     dates = DateRange(*options.dates) if options.dates else None
-    shop = MergedShop(lake, dates) if options.merged else LakeShop(lake, dates)
+    shop = MergedShop(lake, dates) if options.merged else LakeShop(lake, dates, options.as_of)
     _hand_over(REPORTS[options.name](lake.spark, shop), options)
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
-    """Query the staging views and the marts by name."""
+    """Query the staging views, the marts and the results of past checks by name."""
     marts.open_models(lake)
+    publish_view(CHECK_RESULTS, recorded_checks(lake))
     _hand_over(lake.spark.sql(options.statement), options)
 
 
@@ -216,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build)
     add("check", _check)
+    add("audit", _audit)
     add("compact", _compact)
     add("superseded", _superseded)
     add("register", _register).add_argument("database")
@@ -230,7 +240,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report, sql = add("report", _report), add("sql", _sql)
     _add_choice(report, REPORTS)
-    report.add_argument("--merged", action="store_true", help="read the tables that merge keeps")
+    state = report.add_mutually_exclusive_group()
+    state.add_argument("--merged", action="store_true", help="read the tables that merge keeps")
+    state.add_argument("--as-of", type=parse_day, help="leave out the loads after this day")
     report.add_argument(
         "--dates", type=parse_day, nargs=2, help="the first and last date of orders and page views"
     )

@@ -32,3 +32,8 @@ def mean_money(column: str) -> Column:
 def growth_pct(current: Column, earlier: Column) -> Column:
     """The change in percent, to two places; null when `earlier` is null or 0."""
     return (F.round(F.try_divide(current - earlier, earlier), 4) * 100).cast(MONEY_SUM)
+
+
+def ratio(part: Column, whole: Column) -> Column:
+    """An unrounded quotient of exact amounts; null when `whole` is null or 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))

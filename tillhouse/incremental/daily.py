@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from tillhouse.dates import DateRange
 from tillhouse.incremental import merges, refresh
 from tillhouse.jobs.load import find_deliveries
@@ -41,35 +42,41 @@ def merge_days(lake: Lake, first: date | str, last: date | str | None = None) ->
     never forgets an order, page view or snapshot; withdrawing one takes a reload and a rebuild.
     """
     days = find_deliveries(lake, DateRange.of(first, last))
-    tables = {name: merged_table(lake, name) for name in MERGED_TABLES}
-    views = lake.bronze.read(CLICKSTREAM, days[CLICKSTREAM])
+    raw = {dataset: lake.bronze.read(dataset, days.get(dataset)) for dataset in (*days, PRODUCTS)}
+    reused = (ORDERS, CUSTOMERS, PRODUCTS)
     with scratch_scope(lake.spark):
-        orders, customers, catalog = materialize_all(
-            lake.bronze.read(ORDERS, days[ORDERS]),
-            lake.bronze.read(CUSTOMERS, days[CUSTOMERS]),
-            lake.bronze.read(PRODUCTS),
-        )
-        concurrently(
-            lake.spark,
-            lambda: merges.merge_orders(tables["orders"], orders),
-            lambda: merges.merge_page_views(tables["page_views"], views),
-            lambda: merges.merge_customers(tables["customers"], customers),
-            lambda: merges.merge_catalog(tables["catalog"], catalog),
-            lambda: refresh.refresh_facts(
-                tables["order_facts"], tables["customer_versions"], orders, customers, catalog
-            ),
-            lambda: refresh.refresh_metrics(
-                tables["daily_metrics"], tables["staged_orders"], orders, catalog
-            ),
-        )
+        merge_loads(lake, raw | dict(zip(reused, materialize_all(*map(raw.get, reused)))))
+
+
+def merge_loads(lake: Lake, raw: Mapping[Dataset, DataFrame]) -> None:
+    """Apply whole loads of all four datasets to the `MERGED_TABLES`, side by side."""
+    tables = {name: merged_table(lake, name) for name in MERGED_TABLES}
+    orders, customers, catalog = raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS]
+    concurrently(
+        lake.spark,
+        lambda: merges.merge_orders(tables["orders"], orders),
+        lambda: merges.merge_page_views(tables["page_views"], raw[CLICKSTREAM]),
+        lambda: merges.merge_customers(tables["customers"], customers),
+        lambda: merges.merge_catalog(tables["catalog"], catalog),
+        lambda: refresh.refresh_facts(
+            tables["order_facts"], tables["customer_versions"], orders, customers, catalog
+        ),
+        lambda: refresh.refresh_metrics(
+            tables["daily_metrics"], tables["staged_orders"], orders, catalog
+        ),
+    )
 
 
 class MergedShop(LakeShop):
     """A lake's models, read from the merged tables where one holds them and else from silver.
 
     Reports then skip the shuffle that resolves repeats across loads, which is often their largest.
+    The merged tables hold only the present state, so there is no `as_of`.
     """
 
+    def __init__(self, lake: Lake, dates: DateRange | None = None) -> None:
+        super().__init__(lake, dates)
+
     def latest_orders(self, through: str | None = None) -> DataFrame:
         return merged_table(self.lake, "orders").read(self.dates)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.dates import date_span, distinct_dates
 from tillhouse.functions.times import date_of
 from tillhouse.incremental.changes import with_change
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import current, silver, staging, star
@@ -24,18 +25,21 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     """Upsert loads into one row per order, partitioned by order_date; return the dates touched.
 
     An order that is sent again may have moved to another date, so its stored row is looked for
-    everywhere, but in the id column alone. Only the dates where one is found are rewritten.
-    If a load is merged again with corrections, its new offers win.
+    everywhere, but in the id column alone and through a filter of the offered ids. Only the dates
+    where one is found are rewritten. If a load is merged again with corrections, its offers win.
     """
     offers = current.latest_orders(silver.valid_orders(raw))
     if not table.exists:
         return table.append(offers)
     with scratch_scope(table.spark):
         offers = materialize(offers)
-        holding = distinct_dates(table.read().join(offers, "order_id", "left_semi"), "order_date")
-        rivals = union_all([table.read(holding), offers.withColumn("_is_new", F.lit(True))])
+        offered = BloomFilter(offers, "order_id")
+        known = offered.candidates(table.read()).join(offers, "order_id", "left_semi")
+        holding = distinct_dates(known, "order_date")
+        stored = table.read(holding)
+        rivals = union_all([offered.candidates(stored), offers.withColumn("_is_new", F.lit(True))])
         merged = current.newest_offers(rivals, F.desc_nulls_last("_is_new")).drop("_is_new")
-        return table.replace_dates(holding, merged)
+        return table.replace_dates(holding, merged.unionByName(offered.others(stored)))
 
 
 def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
@@ -51,7 +55,8 @@ def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
         offers = materialize(offers)
         offered = offers.select("event_id", F.col("load_date").alias("offered_on"))
         stored = table.read().select("event_id", "event_date", "load_date")
-        known = materialize(stored.join(offered, "event_id"))
+        candidates = BloomFilter(offers, "event_id").candidates(stored)
+        known = materialize(candidates.join(offered, "event_id"))
         came_first = F.col("load_date") <= F.col("offered_on")
 
         added = offers.join(known.where(came_first), "event_id", "left_anti")

@@ -10,12 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, PRODUCTS
 from tillhouse.dates import latest_load
 from tillhouse.incremental import merges, refresh
+from tillhouse.incremental.audit import compare_merged
 from tillhouse.incremental.changes import UNCHANGED, customer_change_feed, with_change
-from tillhouse.operators.frames import presented
+from tillhouse.incremental.daily import merge_loads
+from tillhouse.operators.frames import labelled, presented, union_all
+from tillhouse.plans.shop import Shop
 from tillhouse.sources.extracts import Extract
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.queries import scan_products_csv
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.versioned import VersionedTable
@@ -90,6 +94,17 @@ def refresh_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return presented(compared.withColumn("stored_gmv", F.col("before.daily_gmv")).drop("before"))
 
 
+def run_day_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the newest day into all maintained tables; compare each date with a rebuild."""
+    shop, lake = Shop(Extract(spark, folder)), Lake.temporary(spark)
+    raw = [shop.raw(dataset) for dataset in DAILY_DATASETS]
+    day = latest_load(union_all(rows.select("load_date") for rows in raw))
+    for delivery in zip(*(_past_and_newest(rows, day) for rows in raw)):
+        merge_loads(lake, dict(zip(DAILY_DATASETS, delivery)) | {PRODUCTS: shop.catalog()})
+    comparisons = compare_merged(lake, shop)
+    return union_all(labelled(dates, table_name=name) for name, dates in comparisons.items())
+
+
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The daily customer snapshots as a feed of inserts, updates and deletes."""
     return customer_change_feed(Extract(spark, folder).read(CUSTOMERS))

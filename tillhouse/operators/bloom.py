@@ -1,0 +1,59 @@
+"""Narrowing a large table to the rows that may have one of a load's ids, without a shuffle."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.scratch import materialize
+
+# Fewer ids than this setting need no filter: Spark broadcasts the ids themselves.
+MIN_FILTERED_IDS = "spark.tillhouse.minBloomFilterIds"
+_DEFAULT_MIN_FILTERED_IDS = "100000"
+
+# The filter is broadcast, and this bounds it to about 200 MB in an executor's memory.
+MAX_WORDS = 1 << 22
+
+# About 0.5% of other ids pass a filter with 4 ids per word, and 17% one with 16.
+_IDS_PER_WORD = 4
+_MOST_IDS_PER_WORD = 16
+_BITS_PER_ID = 4
+
+
+class BloomFilter:
+    """Divides any table into `candidates`, which include every row with one of `ids`, and `others`.
+
+    Each id sets a few bits of one 64-bit word, so the filter is an aggregation and testing a row
+    is one broadcast lookup. Only the candidates need to enter an exact join. Where the ids are too
+    few to need a filter or too many to fit one, every row is a candidate. `ids` should be stored.
+    """
+
+    def __init__(self, ids: DataFrame, key: str, max_words: int = MAX_WORDS) -> None:
+        count = ids.count()
+        fewest = int(ids.sparkSession.conf.get(MIN_FILTERED_IDS, _DEFAULT_MIN_FILTERED_IDS))
+        self._words = None
+        if fewest <= count <= max_words * _MOST_IDS_PER_WORD:
+            place = F.pmod(F.xxhash64(key), min(count // _IDS_PER_WORD + 1, max_words))
+            bits = _bits(key)
+            words = ids.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_word"))
+            self._words = F.broadcast(materialize(words))
+            self._passes = (F.col("_place") == place) & (F.col("_word").bitwiseAND(bits) == bits)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        if self._words is None:
+            return rows
+        return rows.join(self._words, self._passes, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        if self._words is None:
+            return rows.limit(0)
+        return rows.join(self._words, self._passes, "left_anti")
+
+
+def _bits(key: str) -> Column:
+    """An id's bits within its word, each placed by another six bits of a second hash."""
+    offsets = (F.shiftright(F.hash(key), 6 * draw).bitwiseAND(63) for draw in range(_BITS_PER_ID))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), offset) for offset in offsets)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

@@ -1,18 +1,31 @@
-"""Removal effects in a Markov chain that was counted from complete journeys."""
+"""Removal effects in a Markov chain that was counted from complete journeys.
+
+The busiest states, the hubs, are solved as one small matrix. Any further states are a long tail
+through which walks make short detours from hub to hub. Spark follows those detours and folds them
+into the matrix (a Schur complement). The result is exact, and the work grows with the links within
+the tail rather than with the square of its states.
+
+A sparse matrix here is a frame of `source`, `target` and `weight`. Success is the null target.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.scratch import materialize
 
-# Up to this many states the chain is a matrix of at most 2 MB, which is solved directly.
+# The hubs form a matrix of at most 2 MB.
 MAX_STATES_FOR_MATRIX = 500
 _NEGLIGIBLE_CHANCE = 1e-12
 
+# The place of success in that matrix. The hubs follow it.
+_SUCCESS = 0
+_ESCAPES = "state string, escape double"
+
 
 def successes_through(
     states: DataFrame, steps: DataFrame, max_states_for_matrix: int = MAX_STATES_FOR_MATRIX
@@ -23,51 +36,84 @@ def successes_through(
     `steps` has the number of `moves` from a `state` to a `next_state`. Both should be stored.
 
     A walk through a state leaves it for a last time exactly once, and walks visit a state as
-    often as the counted journeys did. So `lost` is the state's visits times the chance of
-    reaching success from it without coming back.
+    often as the counted journeys did. So `lost` is the state's visits times its escape: the
+    chance of reaching success from it without coming back.
     """
-    few_states = states.take(max_states_for_matrix + 1)
-    if len(few_states) <= max_states_for_matrix:
-        escapes = _solve_escapes(few_states, steps)
+    busiest = states.orderBy(F.desc("visits"), "state").take(max_states_for_matrix + 1)
+    hubs = [row.state for row in busiest[:max_states_for_matrix]]
+    chances = (
+        union_all([steps, states.select("state", F.col("successes").alias("moves"))])
+        .join(states, "state")
+        .select("state", "next_state", F.col("moves") / F.col("visits"))
+        .toDF("source", "target", "weight")
+    )
+    if len(busiest) == len(hubs):
+        escapes = _hub_escapes(chances, hubs)[0]
     else:
-        escapes = _walk_escapes(states, steps)
-    lost = F.col("visits") * F.coalesce("escape", F.lit(0.0))
+        escapes = _escapes_with_tail(materialize(chances), hubs)
+    lost = F.col("visits") * F.greatest("escape", F.lit(0.0))
     return states.join(escapes, "state", "left").withColumn("lost", lost).drop("escape")
 
 
-def _solve_escapes(states: list[Row], steps: DataFrame) -> DataFrame:
-    """The chances from the fundamental matrix, whose diagonal counts a walk's returns."""
-    index = {row.state: position for position, row in enumerate(states)}
-    visits = np.array([row.visits for row in states], dtype=float)
-    moves = np.zeros((len(states), len(states)))
-    for step in steps.collect():
-        moves[index[step.state], index[step.next_state]] = step.moves
+def _hub_escapes(chances: DataFrame, hubs: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """The hubs' escapes, and the matrix of how often a walk from one hub visits another."""
+    moves = np.zeros((len(hubs) + 1, len(hubs) + 1))
+    cells = chances.groupBy(_place("source", hubs), _place("target", hubs)).sum("weight")
+    for source, target, weight in cells.collect():
+        moves[source, target] = weight
+    visits = np.linalg.inv(np.eye(len(moves)) - moves)
+    escapes = visits[:, _SUCCESS] / np.diag(visits)
+    rows = ({"state": state, "escape": escape} for state, escape in zip(hubs, escapes[1:]))
+    return literal_rows(chances.sparkSession, rows, _ESCAPES), visits
 
-    expected_visits = np.linalg.inv(np.eye(len(states)) - moves / visits[:, None])
-    success = expected_visits @ (np.array([row.successes for row in states]) / visits)
-    escapes = np.maximum(success / np.diag(expected_visits), 0.0)
-    rows = ({"state": state, "escape": escapes[position]} for state, position in index.items())
-    return literal_rows(steps.sparkSession, rows, "state string, escape double")
 
+def _escapes_with_tail(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    from_hub = F.col("source").isin(hubs)
+    to_tail = F.col("target").isNotNull() & ~F.col("target").isin(hubs)
+    tail = chances.where(~from_hub)
+    detours = _expected_visits(tail.select("source").distinct(), tail.where(to_tail))
+    exits = materialize(_product(detours, tail.where(~to_tail)))
+    turnoffs = chances.where(from_hub & to_tail)
+    between_hubs = chances.where(from_hub & ~to_tail).union(_product(turnoffs, exits))
+    hub_escapes, visits = _hub_escapes(between_hubs, hubs)
 
-def _walk_escapes(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """The same chances for any number of states, by following the walks from all of them."""
-    successes = states.select("state", F.col("successes").alias("moves"))
-    # Success is the null state, from which no step leads on.
-    chances = materialize(
-        union_all([steps, successes])
-        .join(states, "state")
-        .select("state", "next_state", (F.col("moves") / F.col("visits")).alias("chance"))
-    )
-    has_succeeded = F.col("state").isNull()
-    walks = states.select(F.col("state").alias("origin"), "state", F.lit(1.0).alias("mass"))
-    while not walks.where(~has_succeeded & (F.col("mass") > _NEGLIGIBLE_CHANCE)).isEmpty():
-        moved = walks.join(chances, "state").select(
-            "origin",
-            F.col("next_state").alias("state"),
-            (F.col("mass") * F.col("chance")).alias("mass"),
-        )
-        not_returned = moved.where(~F.col("state").eqNullSafe(F.col("origin")))
-        together = not_returned.unionByName(walks.where(has_succeeded))
-        walks = materialize(together.groupBy("origin", "state").agg(F.sum("mass").alias("mass")))
-    return walks.where(has_succeeded).select("origin", "mass").toDF("state", "escape")
+    def escape(links: pd.DataFrame) -> pd.DataFrame:
+        """One tail state's escape, from at most two links per hub and one to itself."""
+        leaving = np.bincount(links["hub"], links["leaving"], len(visits))
+        entering = np.bincount(links["hub"], links["entering"], len(visits))
+        onward = leaving @ visits
+        own_visits = links["staying"].sum() + onward @ entering
+        return links[["state"]].head(1).assign(escape=onward[_SUCCESS] / own_visits)
+
+    entries, loops = _product(turnoffs, detours), detours.where("source = target")
+    links = {
+        "leaving": exits.select("source", _place("target", hubs), "weight"),
+        "entering": entries.select("target", _place("source", hubs), "weight"),
+        "staying": loops.select("source", F.lit(_SUCCESS), "weight"),
+    }
+    together = union_all(rows.toDF("state", "hub", kind) for kind, rows in links.items()).fillna(0)
+    return hub_escapes.union(together.groupBy("state").applyInPandas(escape, _ESCAPES))
+
+
+def _expected_visits(starts: DataFrame, chances: DataFrame) -> DataFrame:
+    """How often a walk from each start visits each state before it runs out of `chances`."""
+    reached = materialize(starts.withColumns({"target": F.col("source"), "weight": F.lit(1.0)}))
+    passes = [reached]
+    while not reached.where(F.col("weight") > _NEGLIGIBLE_CHANCE).isEmpty():
+        reached = materialize(_product(reached, chances))
+        passes.append(reached)
+    return materialize(_added_up(union_all(passes), F.col("weight")))
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    paths = first.toDF("source", "via", "first").join(second.toDF("via", "target", "second"), "via")
+    return _added_up(paths, F.col("first") * F.col("second"))
+
+
+def _added_up(paths: DataFrame, weight: Column) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.sum(weight).alias("weight"))
+
+
+def _place(state: str, hubs: list[str]) -> Column:
+    listed = F.lit(hubs).cast("array<string>")
+    return F.coalesce(F.array_position(listed, F.col(state)), F.lit(_SUCCESS)).alias(state)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from tillhouse.dates import DateRange, date_span
@@ -98,17 +100,25 @@ class LakeShop(Shop):
     """The same models on a lake: raw rows come from bronze, and nothing is cleaned again.
 
     With `dates`, the models see only the orders and page views of those dates, and no other
-    partition is read. Raw rows and the customer history stay whole.
+    partition is read. Raw rows and the customer history stay whole. With `as_of`, they see no
+    load after that day, which reproduces a report as it stood before later rows restated it.
     """
 
-    def __init__(self, lake: Lake, dates: DateRange | None = None) -> None:
+    def __init__(
+        self, lake: Lake, dates: DateRange | None = None, as_of: date | None = None
+    ) -> None:
         super().__init__(lake.bronze)
         self.lake = lake
         self.dates = dates
+        self.as_of = as_of
+
+    def raw(self, dataset: Dataset, through: str | None = None) -> DataFrame:
+        rows = super().raw(dataset, through)
+        return self._known(rows) if dataset.is_daily else rows
 
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         dates = self.dates if dataset.date_column else None
-        return self.lake.silver(dataset).read(dates).drop("ingested_at")
+        return self._known(self.lake.silver(dataset).read(dates)).drop("ingested_at")
 
     def order_offers(self, through: str | None = None) -> DataFrame:
         return current.order_offers(self.silver(ORDERS))
@@ -125,6 +135,9 @@ class LakeShop(Shop):
     def _reusable(self, *models: DataFrame) -> Sequence[DataFrame]:
         return models
 
+    def _known(self, rows: DataFrame) -> DataFrame:
+        return rows if self.as_of is None else rows.where(F.col("load_date") <= self.as_of)
+
 
 # A shop, or the folder that holds its data: the root of a loaded lake, or an extract.
 Source = Shop | str

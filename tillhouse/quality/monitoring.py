@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import ORDERS, Dataset
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, Dataset
 from tillhouse.dates import date_span
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import date_of
@@ -19,6 +19,13 @@ from tillhouse.sources.scratch import materialize
 BASELINE_DAYS = 7
 ALERT_FACTOR = 2
 
+# The columns whose mix of values should hardly change from one load to the next.
+LABEL_COLUMNS = {
+    ORDERS: ("status",),
+    CLICKSTREAM: ("device", "referral_source"),
+    CUSTOMERS: ("tier", "city"),
+}
+
 
 def reconcile(dataset: Dataset, raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Account for each load's raw rows on their way to staging, and for how late they came.
@@ -139,3 +146,43 @@ def volume_alerts(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     )
     median = F.when(F.size(week) == BASELINE_DAYS, F.get(week, BASELINE_DAYS // 2))
     return daily.withColumn("baseline", median).withColumn("alert", alert)
+
+
+def value_drift(
+    deliveries: Mapping[Dataset, DataFrame],
+    columns: Mapping[Dataset, Sequence[str]] = LABEL_COLUMNS,
+) -> DataFrame:
+    """How far each load's mix of values in a column is from that of the week before.
+
+    It catches a sender who renames or stops filling a label while the row count stays normal.
+    `drift` is the share of the load's rows that would have to change value to match that week,
+    or null without such a week. `new_values` counts those it did not have. Null is a value.
+    """
+    load = ["dataset", "column_name", "load_date"]
+
+    def cells(dataset: Dataset) -> DataFrame:
+        values = deliveries[dataset].unpivot("load_date", columns[dataset], "column_name", "value")
+        return labelled(values, dataset=dataset.name)
+
+    age, own, usual = F.col("age"), F.col("own"), F.col("usual")
+    counts = materialize(
+        union_all(map(cells, deliveries))
+        .groupBy(*load, "value")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        .withColumn("load_date", F.date_add("load_date", age))
+        .groupBy(*load, "value")
+        .agg(
+            sum_or_zero("count", where=age == 0).alias("own"),
+            sum_or_zero("count", where=age > 0).alias("usual"),
+        )
+    )
+    sizes = counts.groupBy(*load).agg(
+        F.sum(own).alias("row_count"), F.sum(usual).alias("baseline_rows")
+    )
+    shift = own / F.col("row_count") - F.try_divide(usual, "baseline_rows")
+    return (
+        counts.join(materialize(sizes.where("row_count > 0")), load)
+        .groupBy(*sizes.columns)
+        .agg(F.count_if(usual == 0).alias("new_values"), (F.sum(F.abs(shift)) / 2).alias("drift"))
+    )

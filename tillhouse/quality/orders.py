@@ -1,11 +1,13 @@
-"""Order-specific safeguards: an audit of their arithmetic and a gate before publishing."""
+"""Order-specific safeguards: audits of their arithmetic and keys, and a gate before publishing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.conditions import any_of
+from tillhouse.functions.times import end_of_time
 from tillhouse.operators.frames import having
 from tillhouse.quality.suite import KNOWN_STATUS, POSITIVE_AMOUNT
 from tillhouse.session import concurrently
@@ -35,6 +37,34 @@ def arithmetic_faults(stg_orders: DataFrame) -> DataFrame:
     return having(judged, "reason")
 
 
+def unknown_customers(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """The orders that get the unknown customer key, counted by date and `reason`.
+
+    A customer's versions cover all time from their first dated snapshot on, so that one time
+    stands in for the whole dimension.
+    """
+    listed = stg_customers.groupBy("customer_id").agg(
+        F.coalesce(F.min("updated_at"), end_of_time()).alias("known_from")
+    )
+    time, known_from = F.col("order_timestamp"), F.col("known_from")
+    reason = (
+        F.when(F.col("customer_id").isNull(), "guest")
+        .when(known_from.isNull(), "never_listed")
+        .when(time.isNull(), "undated_order")
+        .when((time < known_from) | (time >= end_of_time()), "outside_history")
+    )
+    judged = stg_orders.join(materialize(listed), "customer_id", "left")
+    return (
+        having(judged.withColumn("reason", reason), "reason")
+        .groupBy("order_date", "reason")
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count_distinct("customer_id").alias("customers"),
+            sum_or_zero("total_amount").alias("gmv"),
+        )
+    )
+
+
 def is_faulty_order() -> Column:
     """Whether a staged order would mislead a report; null stands for no."""
     missing = [F.col("customer_id").isNull(), F.col("order_date").isNull()]

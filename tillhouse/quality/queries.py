@@ -87,6 +87,13 @@ def check_order_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
     return presented(orders.arithmetic_faults(staged))
 
 
+def unknown_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Why orders get the unknown customer key, and their value, by date."""
+    shop = open_shop(spark, source)
+    staged = shop.stg_orders(through="customer_id")
+    return presented(orders.unknown_customers(staged, shop.stg_customers(through="customer_id")))
+
+
 def publish_checked_loads(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the order loads that are sound enough, hold the rest, and report each decision."""
     staged = open_shop(spark, source).stg_orders(keep=["load_date"])
@@ -146,6 +153,12 @@ def load_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
     return monitoring.volume_alerts(deliveries)
 
 
+def load_value_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each load's statuses, devices, sources, tiers and cities are from the week before."""
+    shop = open_shop(spark, source)
+    return monitoring.value_drift({dataset: shop.raw(dataset) for dataset in DAILY_DATASETS})
+
+
 def _checked_models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The models, without the delivered columns that come after the last one a check looks at."""
     return open_shop(spark, source).models(

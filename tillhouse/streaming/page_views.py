@@ -16,6 +16,10 @@ from tillhouse.plans.silver import all_page_views
 from tillhouse.streaming.base import MergingJob, StreamingJob
 from tillhouse.streaming.dedup import append_unseen, first_arrivals
 
+# How long ids are remembered, where senders redeliver only for a known time. Unset, it is for ever.
+# A checkpoint cannot change between the two.
+FORGET_IDS_AFTER = "spark.tillhouse.forgetPageViewIdsAfter"
+
 
 class UniquePageViewsStream(StreamingJob):
     """Append each page view to a Parquet table once, however often it is delivered."""
@@ -24,7 +28,8 @@ class UniquePageViewsStream(StreamingJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         identified = having(streams[0], "event_id").drop("load_date")
-        return all_page_views(first_arrivals(identified, "event_id"))
+        forget_after = self.spark.conf.get(FORGET_IDS_AFTER, None)
+        return all_page_views(first_arrivals(identified, "event_id", forget_after))
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self.root}/page_views")
