@@ -19,7 +19,6 @@ _QUICK_COMPILATION = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

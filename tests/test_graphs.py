@@ -136,6 +136,19 @@ def test_a_long_tail_of_states_is_folded_into_the_hubs_exactly(spark):
     assert dict(values(found, "state", "lost")) == pytest.approx(lost, abs=1e-9)
 
 
+def test_more_states_than_the_matrix_holds_are_all_solved(spark):
+    """Each of 1,000 blogs is visited once from the home page and leads back to it."""
+    blogs = [f"blog{number}" for number in range(1000)]
+    counted = [("home", 2000, 1000), *((blog, 1, 0) for blog in blogs)]
+    moves = [step for blog in blogs for step in (("home", blog, 1), (blog, "home", 1))]
+    found = successes_through(
+        frame(spark, "state string, visits long, successes long", counted),
+        frame(spark, "state string, next_state string, moves long", moves),
+    )
+    lost = {"home": 1000} | dict.fromkeys(blogs, 1000 / 1001)
+    assert dict(values(found, "state", "lost")) == pytest.approx(lost)
+
+
 @pytest.mark.parametrize("query", [queries.page_importance, queries.markov_channel_attribution])
 def test_no_page_views_give_no_rows(spark, empty_extract, query):
     assert query(spark, empty_extract).collect() == []

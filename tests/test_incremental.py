@@ -13,10 +13,11 @@ from tillhouse.incremental import merges, refresh
 from tillhouse.incremental.audit import audit_merged, compare_by_date
 from tillhouse.incremental.daily import merge_days, merged_table
 from tillhouse.jobs.load import land_raw_tables, load_bronze
-from tillhouse.operators.bloom import BloomFilter
+from tillhouse.operators.bloom import MIN_FILTERED_IDS, BloomFilter
 from tillhouse.plans import metrics
 from tillhouse.plans.current import unique_products
 from tillhouse.plans.shop import LakeShop
+from tillhouse.session import default_settings
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.versioned import VersionedTable
@@ -77,7 +78,8 @@ def test_a_filter_keeps_every_offered_id_however_little_room_it_has(
 ):
     stored = spark.range(300_000).withColumn("order_id", F.format_string("ORD-%08X", "id"))
     is_offered = F.col("id") < 100_000
-    offered = BloomFilter(stored.where(is_offered), "order_id", max_words)
+    with default_settings(spark, {MIN_FILTERED_IDS: "0"}):
+        offered = BloomFilter(stored.where(is_offered), "order_id", max_words)
     kept, passed = offered.candidates(stored).agg(F.count_if(is_offered), F.count("*")).first()
     assert kept == 100_000
     assert (passed - kept) / 200_000 == pytest.approx(passing_share, rel=0.2)

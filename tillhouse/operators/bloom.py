@@ -11,7 +11,7 @@ from tillhouse.sources.scratch import materialize
 
 # Fewer ids than this setting need no filter: Spark broadcasts the ids themselves.
 MIN_FILTERED_IDS = "spark.tillhouse.minBloomFilterIds"
-_DEFAULT_MIN_FILTERED_IDS = "100000"
+_DEFAULT_MIN_FILTERED_IDS = "1000000"
 
 # The filter is broadcast, and this bounds it to about 200 MB in an executor's memory.
 MAX_WORDS = 1 << 22

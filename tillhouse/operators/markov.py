@@ -24,7 +24,6 @@ _NEGLIGIBLE_CHANCE = 1e-12
 
 # The place of success in that matrix. The hubs follow it.
 _SUCCESS = 0
-_ESCAPES = "state string, escape double"
 
 
 def successes_through(
@@ -61,10 +60,22 @@ def _hub_escapes(chances: DataFrame, hubs: list[str]) -> tuple[DataFrame, np.nda
     cells = chances.groupBy(_place("source", hubs), _place("target", hubs)).sum("weight")
     for source, target, weight in cells.collect():
         moves[source, target] = weight
-    visits = np.linalg.inv(np.eye(len(moves)) - moves)
+    visits = _visits_along_all_paths(moves)
     escapes = visits[:, _SUCCESS] / np.diag(visits)
     rows = ({"state": state, "escape": escape} for state, escape in zip(hubs, escapes[1:]))
-    return literal_rows(chances.sparkSession, rows, _ESCAPES), visits
+    return literal_rows(chances.sparkSession, rows, "state string, escape double"), visits
+
+
+def _visits_along_all_paths(moves: np.ndarray) -> np.ndarray:
+    """The inverse of I - moves, by admitting one state after another as a stop on the way.
+
+    `np.linalg.inv` deadlocks on larger matrices in NumPy 2.3.5 once the process has forked, which
+    it does to start Spark.
+    """
+    paths = moves.copy()
+    for stop in range(len(paths)):
+        paths += np.outer(paths[:, stop], paths[stop]) / (1 - paths[stop, stop])
+    return np.eye(len(paths)) + paths
 
 
 def _escapes_with_tail(chances: DataFrame, hubs: list[str]) -> DataFrame:
@@ -77,13 +88,13 @@ def _escapes_with_tail(chances: DataFrame, hubs: list[str]) -> DataFrame:
     between_hubs = chances.where(from_hub & ~to_tail).union(_product(turnoffs, exits))
     hub_escapes, visits = _hub_escapes(between_hubs, hubs)
 
-    def escape(links: pd.DataFrame) -> pd.DataFrame:
-        """One tail state's escape, from at most two links per hub and one to itself."""
-        leaving = np.bincount(links["hub"], links["leaving"], len(visits))
-        entering = np.bincount(links["hub"], links["entering"], len(visits))
-        onward = leaving @ visits
-        own_visits = links["staying"].sum() + onward @ entering
-        return links[["state"]].head(1).assign(escape=onward[_SUCCESS] / own_visits)
+    def escape(hub: np.ndarray, leaving: np.ndarray, entering: np.ndarray, staying: float) -> float:
+        by_way_of_hubs = leaving @ visits[np.ix_(hub, hub)] @ entering
+        return leaving @ visits[hub, _SUCCESS] / (staying + by_way_of_hubs)
+
+    @F.pandas_udf("double")
+    def escapes(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(escape, *columns), dtype=float)
 
     entries, loops = _product(turnoffs, detours), detours.where("source = target")
     links = {
@@ -92,7 +103,13 @@ def _escapes_with_tail(chances: DataFrame, hubs: list[str]) -> DataFrame:
         "staying": loops.select("source", F.lit(_SUCCESS), "weight"),
     }
     together = union_all(rows.toDF("state", "hub", kind) for kind, rows in links.items()).fillna(0)
-    return hub_escapes.union(together.groupBy("state").applyInPandas(escape, _ESCAPES))
+    # A tail state has at most two links per hub, one to success and one to itself.
+    gathered = together.groupBy("state").agg(
+        F.collect_list(F.struct("hub", "leaving", "entering")).alias("links"),
+        F.sum("staying").alias("staying"),
+    )
+    own_escape = escapes("links.hub", "links.leaving", "links.entering", "staying")
+    return hub_escapes.union(gathered.select("state", own_escape))
 
 
 def _expected_visits(starts: DataFrame, chances: DataFrame) -> DataFrame:
