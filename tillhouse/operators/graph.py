@@ -19,6 +19,7 @@ Follow = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_EDGE_END = 32
 _EDGE_BYTES_PER_TASK = 4 * 1024 * 1024
+_ORDERED_PASSES = 3
 _STEPS_PER_PASS = 10
 
 
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass folds every node
     into the neighbour with the smallest hash, which removes a constant share of the nodes
     whatever the graph's shape: a chain of any length takes a logarithmic number of passes over
-    ever smaller tables. Which of a component's nodes becomes its label is arbitrary.
+    ever smaller tables. The first passes fold into the smallest neighbour instead, which ends a
+    star around its smallest node at once. Which node becomes a component's label is arbitrary.
     """
     foldings = []
     edges = _proper_edges(edges)
@@ -56,7 +58,8 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 def _fold_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), node)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     lower_end = F.least(drawn("source"), drawn("target")).alias("end")
     offers = edges.select(lower_end, F.explode(F.array("source", "target")).alias("node"))

@@ -44,6 +44,10 @@ class Folder:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    def uri(self) -> str:
+        """The folder's full address, for programs that do not know Hadoop's default storage."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 
@@ -71,11 +75,14 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
+        self.create_file(relative, text.encode())
+
+    def create_file(self, relative: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, relative)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,9 +58,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     `reader` is the session to read them in, if not their own.
     """
     spark = reader or rows.sparkSession
-    path = f"{scratch_path(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(spark, rows, scratch_path(spark, "table"))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `compute` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _stored(spark, compute(), folder)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
