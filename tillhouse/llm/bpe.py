@@ -104,7 +104,7 @@ class Codec:
         return chunks.encode_by_chunks(texts, self._chunk_ids.__getitem__)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Concatenate the ids' strings: as bytes, or with blanks if the definition has no decoder."""
+        """Concatenate the ids' strings: as bytes, or with blanks if there is no decoder."""
         starts = pc.subtract(ids.offsets, ids.offsets[0])
         strings = pa.ListArray.from_arrays(starts, self._strings.take(ids.flatten()))
         joined = pc.binary_join(strings, self._separator).to_pylist()

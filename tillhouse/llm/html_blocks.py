@@ -141,7 +141,7 @@ class _BlockReader(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip `<![...]>` like a browser; the base class raises on sections that it does not know."""
+        """Skip `<![...]>` like a browser; the base class raises on unknown sections."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:

@@ -166,30 +166,43 @@ def _link_share(blocks: list[Block]) -> float:
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text length and punctuation, in total and per block."""
+    """The geometric mean of a path's text length and punctuation, per block and per parent.
+
+    An article's paragraphs are siblings, whereas each teaser or comment has a parent of its own.
+    """
     length = sum(len(block.text) - block.link_chars for block in blocks)
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return (length * marks * (length / len(blocks)) * (marks / len(blocks))) ** 0.25
+    parents = len({block.element.parent for block in blocks})
+    return math.sqrt(length * marks / (len(blocks) * parents))
 
 
 def _path_scores(blocks: list[Block], paths: Paths, selection: Selection) -> dict[tuple, float]:
-    """Each path's fused ratios, after Gaussian smoothing along the page and decay by distance.
+    """Each path's fused ratios, after decay by distance and Gaussian smoothing along the page.
 
-    Headings only lead to content, and score nothing unless the page has no other text.
+    Decay starts beyond the nearest path that has some substance. A neighbour counts for less the
+    further apart the two lie in the tree. Headings only lead to content, and score nothing.
     """
-    fused = {}
-    for own in paths.values():
-        fused |= dict.fromkeys(own, _fused_ratios(own))
+    ratios = {path: _fused_ratios(own) for path, own in paths.items()}
+    substance = selection.decay * max(ratios.values())
+    nearest = min(distance for (_, distance), ratio in ratios.items() if ratio >= substance)
+    fused, distances = {}, {}
+    for (path, distance), own in paths.items():
+        decay = selection.decay ** max(distance - nearest, 0)
+        fused |= dict.fromkeys(own, ratios[path, distance] * decay)
+        distances |= dict.fromkeys(own, distance)
+
     smoothed = {}
     for at, block in enumerate(blocks):
-        near = range(max(at - selection.radius, 0), min(at + selection.radius + 1, len(blocks)))
-        weights = [math.exp(-((other - at) ** 2)) for other in near]
-        total = sum(weight * fused[blocks[other]] for weight, other in zip(weights, near))
-        smoothed[block] = 0 if block.element.tag in HEADINGS else total / sum(weights)
-    return {
-        (path, distance): fmean(map(smoothed.get, own)) * selection.decay**distance
-        for (path, distance), own in paths.items()
-    }
+        first = max(at - selection.radius, 0)
+        near = blocks[first : at + selection.radius + 1]
+        weights = [
+            math.exp(-(step**2)) * selection.decay ** abs(distances[other] - distances[block])
+            for step, other in enumerate(near, first - at)
+        ]
+        is_heading = block.element.tag in HEADINGS
+        total = sum(weight * fused[other] for weight, other in zip(weights, near))
+        smoothed[block] = 0 if is_heading else total / sum(weights)
+    return {path: fmean(map(smoothed.get, own)) for path, own in paths.items()}
 
 
 def _inside_container(elements: list[Element], content: set[Block]) -> set[Element]:

@@ -97,7 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 def sequences(pieces: DataFrame, window: int = Packing.window) -> DataFrame:
     """Join pieces into one row per `sequence_id`: its `ids`, `length`, `doc_ids` and `padding`.
 
-    `padding` is what a trainer adds to reach the window; a length that is a power of two needs none.
+    `padding` is what a trainer adds to reach the window, unless the length is a power of two.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     length = F.col("length")

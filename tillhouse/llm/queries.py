@@ -29,7 +29,7 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's links to others of its label with a cosine of 0.98 or more, and its component."""
+    """Each vector's component, and its links to others of its label at a cosine of 0.98."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
@@ -76,7 +76,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, by a model that never saw the `held_out` quarter."""
     docs = _documents(spark, folder, "lang")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    predicted = language_id.predict_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    model = language_id.fit_languages(docs.where(~held_out))
+    predicted = language_id.predict_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -94,19 +94,29 @@ def serial_score(token: Column, encoding: Column) -> Column:
 
 
 def p_value(token: Column, encoding: Column) -> Column:
-    """The three two-sided tests, combined by Fisher's method."""
-    tests = (uniformity_score, runs_score, serial_score)
-    scores = F.array(*(test(token, encoding) for test in tests))
-    surprise = total(F.transform(scores, _surprise), "double")
+    """The three tests, combined by Fisher's method.
+
+    Structure shows as uneven counts, as too few runs, and as a correlation of either sign.
+    """
+    scores = F.array(
+        uniformity_score(token, encoding),
+        -runs_score(token, encoding),
+        F.abs(serial_score(token, encoding)),
+    )
+    # The last test has two sides, which doubles its p-value.
+    surprise = total(F.transform(scores, _surprise), "double") - math.log(2)
     # The tail of a chi-squared distribution with six degrees of freedom, at twice the surprise.
     return let(surprise, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _surprise(score: Column) -> Column:
-    """Minus the logarithm of a normal score's two-sided p-value."""
+    """Minus the logarithm of the chance that a standard normal variable exceeds the score."""
     step = 1 / (1 + _ERFC_SCALE * F.abs(score) / math.sqrt(2))
     series = let(step, lambda t: reduce(lambda rest, a: (rest + a) * t, reversed(_ERFC_TERMS), 0))
-    return score * score / 2 - F.log(series)
+    return let(
+        score * score / 2 - F.log(series / 2),
+        lambda of_tail: F.when(score >= 0, of_tail).otherwise(-F.log1p(-F.exp(-of_tail))),
+    )
 
 
 def discovery_cutoff(p_values: Column, rate: float) -> Column:
