@@ -1,4 +1,4 @@
-"""The iterative algorithms, on both of their paths, against direct solutions."""
+"""The iterative algorithms against direct solutions."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from tests.comparison import open_tables
 from tests.rows import frame, values
 from tillhouse.analytics import queries
 from tillhouse.operators.graph import connected_components, pagerank
-from tillhouse.operators.itemsets import LONGEST_BASKET_FOR_TREES, frequent_sets
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.markov import successes_through
+from tillhouse.session import default_settings
 from tillhouse.sql_statements import statement
 
 
@@ -57,12 +58,13 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     }
 
 
-def test_pagerank_without_a_broadcast_deals_hubs_into_lanes(spark):
+def test_pagerank_deals_hubs_into_lanes(spark):
     pages = [f"page{number}" for number in range(8)]
     edges = [("home", page, 1 / 8) for page in pages] + [(page, "home", 0.5) for page in pages[:6]]
     edges += [(page, "", 0.5) for page in pages[:6]]
     graph = frame(spark, "source string, target string, share double", edges)
-    ranks = pagerank(graph, edges_per_lane=3, max_broadcast_bytes=0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranks = pagerank(graph, edges_per_lane=3)
     assert dict(ranks.collect()) == pytest.approx(exact_pagerank(edges), rel=1e-3)
 
 
@@ -154,7 +156,7 @@ def test_no_page_views_give_no_rows(spark, empty_extract, query):
     assert query(spark, empty_extract).collect() == []
 
 
-@pytest.mark.parametrize("rare_items", [0, LONGEST_BASKET_FOR_TREES + 1])
+@pytest.mark.parametrize("rare_items", [0, 1000])
 def test_frequent_sets_equal_counting_every_subset(spark, rare_items):
     random = Random(1)
     baskets = [sorted(random.sample("abcdefg", random.randint(1, 5))) for _ in range(60)]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import open_tables
 from tests.extracts import LOADS, write_extract
-from tests.rows import at, values, view
+from tests.rows import at, frame, values, view
 from tillhouse.dates import DateRange
-from tillhouse.ml import buyers, forecast, queries
-from tillhouse.ml.recommendations import recommend
+from tillhouse.ml import buyers, forecast, queries, sessions
+from tillhouse.ml.recommendations import product_factors, recommend
 from tillhouse.plans.shop import open_shop
 from tillhouse.sql_statements import statement
 
@@ -112,6 +112,33 @@ def test_outcomes_after_the_cutoff_change_no_prediction(spark, small_extract):
     assert blind == pytest.approx(known, rel=1e-6)
 
 
+def test_later_orders_and_checkouts_change_no_recommendation_or_chance(spark, small_extract):
+    shop, cutoff = open_shop(spark, small_extract), date(2026, 4, 3)
+    orders, views = shop.latest_orders(), shop.page_views()
+    known, blind = (
+        values(recommend(rows, cutoff), "customer_id", "position", "product_id")
+        for rows in (orders, orders.where(F.col("order_date") < cutoff))
+    )
+    assert known and blind == known
+
+    scored = sessions.session_conversion(views, cutoff)
+    chances = dict(values(scored, "session_id", "probability"))
+    is_outcome = F.col("session_id").isin(list(chances)) & (F.col("page_type") == "conversion")
+    unconverted = sessions.session_conversion(views.where(~is_outcome.eqNullSafe(True)), cutoff)
+    assert any(row[1] for row in scored.collect())
+    assert dict(values(unconverted, "session_id", "probability")) == pytest.approx(chances)
+
+
+def test_segments_describe_the_buyers_of_the_rfm_report(spark, odd_extract):
+    rfm = open_tables(odd_extract).sql(statement("customer_rfm"))
+    expected = sorted(rfm.select("customer_id, recency_days, frequency, monetary").fetchall())
+    found = sorted(queries.customer_segments(spark, odd_extract).collect())
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    logs = np.log1p([row[1:] for row in expected])
+    standard = (logs - logs.mean(axis=0)) / logs.std(axis=0)
+    assert np.array([row[1:4] for row in found]) == pytest.approx(standard, abs=1e-9)
+
+
 def test_segments_are_tight_and_everyone_is_near_their_own(spark, large_extract):
     rows = np.array([row[1:] for row in queries.customer_segments(spark, large_extract).collect()])
     points, segments = rows[:, :3], rows[:, 3].astype(int)
@@ -155,6 +182,15 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, odd_extract,
         assert own == sorted(own, key=lambda row: -row.score)
 
 
+def test_every_product_and_buyer_counts_when_best_sellers_are_split(spark):
+    sizes = {f"P{number}": 1 + number % 9 for number in range(100)} | {"best seller": 60}
+    pairs = [(f"C{7 * n + size}", product) for product, size in sizes.items() for n in range(size)]
+    bought = frame(spark, "customer_id string, product_id string", pairs)
+    placed = product_factors(bought, rank=4, buyers_per_item=2).collect()
+    assert {row.product_id: row.buyers for row in placed} == sizes
+    assert all(row.factors.norm(2) > 0 for row in placed)
+
+
 def test_the_forecast_beats_each_categorys_mean(spark, large_extract):
     past = open_tables(large_extract).sql(f"""
         SELECT product_category, sum(total_amount) / max(max(start - order_date)) OVER ()

@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
@@ -29,6 +29,10 @@ from tillhouse.sources.scratch import materialize
 _PRIOR_PURCHASES = 5
 _PURCHASES_PER_BLOCK_PAIR = 2_000
 
+# Every customer asks for the top places of each chart, so those are held in many copies.
+_CROWDED_PLACES = 50
+_CHART_COPIES = 64
+
 
 def recommend(
     orders: DataFrame,
@@ -56,7 +60,13 @@ def recommend(
     )
     # Whichever products of a taste the customer owns, this many places hold `count` others.
     places = F.explode(F.sequence(F.lit(1), F.col("own") + count))
-    candidates = leanings.withColumn("place", places).join(charts, ["taste", "place"])
+    copies = F.when(F.col("place") <= _CROWDED_PLACES, _CHART_COPIES).otherwise(1)
+    copied_charts = charts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    candidates = (
+        leanings.withColumn("place", places)
+        .withColumn("copy", F.pmod(F.hash("customer_id"), copies))
+        .join(copied_charts, ["taste", "place", "copy"])
+    )
 
     taste_size = sizes[F.col("taste")]
     prior = taste_size * (_PRIOR_PURCHASES / max(sum(purchases.values()), 1))
@@ -74,39 +84,54 @@ def recommend(
 
 def _products_by_taste(bought: DataFrame, tastes: int, buyers_per_item: int) -> DataFrame:
     """Each product's `buyers` and `taste`: the cluster of its direction in a factorisation."""
-    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    purchases = products.agg(F.sum("buyers")).first()[0]
-    if not purchases:
-        return products.withColumn("taste", F.lit(0))
-
-    # One task holds all buyers of an item, so a best seller is dealt into several items.
-    lane = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("buyers") / buyers_per_item))
-    ratings = bought.join(products, "product_id").select(
-        F.hash("customer_id"), _item(lane), F.lit(1.0)
+    if bought.isEmpty():
+        return bought.select("product_id", F.lit(0).alias("buyers"), F.lit(0).alias("taste"))
+    placed = product_factors(bought, tastes, buyers_per_item)
+    directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(placed))
+    clustering = KMeans(
+        k=tastes, weightCol="buyers", predictionCol="taste", maxIter=10, seed=0, solver="row"
     )
-    blocks = math.ceil(math.sqrt(purchases / _PURCHASES_PER_BLOCK_PAIR))
-    factors = ALS(
-        rank=tastes,
+    return clustering.fit(directions).transform(directions).select("product_id", "buyers", "taste")
+
+
+def product_factors(bought: DataFrame, rank: int, buyers_per_item: int) -> DataFrame:
+    """Each product's `factors` in a factorisation of who bought what, and the `buyers` behind them.
+
+    One task holds all buyers of an item, so a best seller is dealt into several items. Its factors
+    are the mean of theirs, weighted by their buyers.
+    """
+    sizes = materialize(bought.groupBy("product_id").count())
+    lane = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("count") / buyers_per_item))
+    dealt = bought.join(sizes, "product_id").withColumn("lane", lane)
+    item_key = ["product_id", "lane"]
+    items = _numbered(dealt.groupBy(item_key).agg(F.count("*").alias("buyers")), item_key, "item")
+    users = _numbered(bought.select("customer_id").distinct(), ["customer_id"], "user")
+    ratings = dealt.join(items, item_key).join(users, "customer_id")
+
+    blocks = math.ceil(math.sqrt(bought.count() / _PURCHASES_PER_BLOCK_PAIR))
+    model = ALS(
+        rank=rank,
         maxIter=6,
         implicitPrefs=True,
         alpha=5.0,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,
-    ).fit(ratings.toDF("user", "item", "rating"))
-    placed = products.join(factors.itemFactors, _item(F.lit(0)) == F.col("id")).select(
-        "product_id", "buyers", array_to_vector(F.col("features")).alias("factors")
+    ).fit(materialize(ratings.select("user", "item", F.lit(1.0).alias("rating"))))
+    buyers = F.sum("buyers")
+    means = [F.sum(F.col("features")[axis] * F.col("buyers")) / buyers for axis in range(rank)]
+    return (
+        items.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+        .groupBy("product_id")
+        .agg(buyers.alias("buyers"), array_to_vector(F.array(*means)).alias("factors"))
     )
-    directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(placed))
-    clustering = KMeans(
-        k=tastes, weightCol="buyers", predictionCol="taste", maxIter=10, seed=0, solver="row"
-    )
-    return clustering.fit(directions).transform(directions).select("product_id", "buyers", "taste")
 
 
-def _item(lane: Column) -> Column:
-    """The factorisation takes 32-bit ids. Two ids with one hash only blur which taste is chosen."""
-    return F.hash("product_id", lane.cast("long"))
+def _numbered(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Number distinct keys from 1, since the factorisation takes 32-bit ids."""
+    everything = materialize(rows).withColumn("_all", F.lit(0))
+    numbered = scan_in_order(everything, ["_all"], key, {name: row_position()})
+    return materialize(numbered.drop("_all"))
 
 
 def _charts(products: DataFrame) -> DataFrame:

@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.session import fixed_plan_session
 from tillhouse.sources.scratch import materialize
 
-# Joins ranks to the routes that leave their nodes.
-Follow = Callable[[DataFrame], DataFrame]
-
-_BYTES_PER_EDGE_END = 32
-_EDGE_BYTES_PER_TASK = 4 * 1024 * 1024
 _ORDERED_PASSES = 3
-_STEPS_PER_PASS = 10
+_STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,43 +61,33 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-3,
     edges_per_lane: int = 500_000,
-    max_broadcast_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """The `rank` of every `node`, each within `tolerance` of its exact value, relatively.
 
     An edge gives its `target` a `share` of its `source`'s rank, and a node without outgoing
-    edges spreads its rank evenly. Nodes are text. `edges` should be a stored table.
+    edges spreads its rank evenly. The edges that leave a hub are dealt into lanes, each joined to
+    its own copy of the rank. `edges` should be a stored table.
     """
-    spark = edges.sparkSession
     ends = F.explode(F.create_map(F.lit(1), "source", F.lit(0), "target")).alias("leaves", "node")
-    nodes = materialize(
-        edges.select(ends)
-        .groupBy("node")
-        .agg(
-            F.sum("leaves").alias("exits"),
-            F.sum(F.octet_length("node") + _BYTES_PER_EDGE_END).alias("edge_bytes"),
-        )
-    )
-    is_dead_end = F.col("exits") == 0
-    size, stranded, edge_bytes = nodes.agg(
-        F.count("*"), F.count_if(is_dead_end), F.sum("edge_bytes")
-    ).first()
-    ranks, total = nodes.select("node", F.lit(1.0).alias("rank")), size
+    lanes = F.ceil(F.sum("leaves") / edges_per_lane).alias("lanes")
+    nodes = materialize(edges.select(ends).groupBy("node").agg(lanes))
+    is_dead_end = F.col("lanes") == 0
+    size, stranded = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    ranks, total = nodes.withColumn("rank", F.lit(1.0)), size
     if size == 0:
-        return ranks
+        return ranks.drop("lanes")
 
-    # A weightless loop keeps each node in play even if nothing leads to it.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), "exits")
-    routes = union_all([edges.withColumnRenamed("source", "node"), loops])
-    if edge_bytes <= max_broadcast_bytes:
-        walker = fixed_plan_session(spark, math.ceil(edge_bytes / _EDGE_BYTES_PER_TASK))
-        follow = partial(F.broadcast(materialize(routes, walker)).join, on="node")
-    else:
-        follow = _follow_in_lanes(routes, nodes, edges_per_lane)
+    lane = F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane")
+    dealt = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    # A weightless loop keeps each node in play, with its number of lanes, if nothing leads to it.
+    loops = nodes.withColumnRenamed("lanes", "own_lanes").withColumns(
+        {"lane": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)}
+    )
+    routes = materialize(union_all([dealt.select("node", lane, "target", "share"), loops]))
 
     while True:
         restart = ((1 - damping) * total + damping * stranded) / size
-        ranks = materialize(_walk(ranks, follow, damping, restart), spark)
+        ranks = materialize(_walk(ranks, routes, damping, restart))
         total, stranded, error = ranks.agg(
             F.sum("rank"), sum_or_zero("rank", where=is_dead_end), F.max("change")
         ).first()
@@ -116,16 +96,7 @@ def pagerank(
             return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
-def _follow_in_lanes(routes: DataFrame, nodes: DataFrame, edges_per_lane: int) -> Follow:
-    """Deal the routes that leave a hub into lanes, each joined to its own copy of the rank."""
-    lanes = nodes.select("node", (F.floor(F.col("exits") / edges_per_lane) + 1).alias("lanes"))
-    copies = lanes.select("node", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))
-    lane = F.pmod(F.xxhash64("target"), F.col("lanes")) + 1
-    dealt = materialize(routes.join(lanes, "node").withColumn("lane", lane).drop("lanes"))
-    return lambda ranks: ranks.join(copies, "node").join(dealt, ["node", "lane"])
-
-
-def _walk(ranks: DataFrame, follow: Follow, damping: float, restart: float) -> DataFrame:
+def _walk(ranks: DataFrame, routes: DataFrame, damping: float, restart: float) -> DataFrame:
     """Several steps of `rank = 1 + damping * inflow`, whose fixed point scales to PageRank.
 
     The steps start from the ranks in units of `restart`, what each node now gets from restarts
@@ -133,15 +104,20 @@ def _walk(ranks: DataFrame, follow: Follow, damping: float, restart: float) -> D
     error is the last step's `change` carried along the same paths. So the greatest change bounds
     every node's relative error.
     """
-    target, rank = F.col("target").alias("node"), F.col("rank")
+    rank = F.col("rank")
     next_rank = 1 + damping * F.sum(rank * F.col("share"))
-    walked = ranks.select("node", (rank / restart).alias("rank"))
-    for _ in range(_STEPS_PER_PASS - 1):
-        walked = follow(walked).groupBy(target).agg(next_rank.alias("rank"))
-
     last_rank = F.max(F.when(F.col("node") == F.col("target"), rank))
-    return follow(walked).groupBy(target).agg(
-        next_rank.alias("rank"),
-        F.abs(next_rank - last_rank).alias("change"),
-        F.max("exits").alias("exits"),
-    )
+    every_lane = F.explode(F.sequence(F.lit(0), F.greatest(F.col("lanes") - 1, F.lit(0))))
+    walked = ranks.withColumn("rank", rank / restart)
+    for _ in range(_STEPS_PER_PASS):
+        walked = (
+            walked.select("node", "rank", every_lane.alias("lane"))
+            .join(routes, ["node", "lane"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                next_rank.alias("rank"),
+                F.abs(next_rank - last_rank).alias("change"),
+                F.max("own_lanes").alias("lanes"),
+            )
+        )
+    return walked

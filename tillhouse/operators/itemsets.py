@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-# FP-growth ships its trees between tasks recursively, and a tree is as deep as its longest
-# basket. A few hundred items overflow the stack and take the executor down.
-LONGEST_BASKET_FOR_TREES = 100
+# The baskets that share a set are dealt over this many copies of its list of extensions.
+_LANES = 64
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -20,54 +17,54 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
 
     Only sets in at least `min_baskets` baskets are returned. The input has one sorted array of
     distinct `items` per basket; it is read more than once and should be a stored table.
-    """
-    total, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
-    if total < min_baskets:
-        return baskets.select("items", F.lit(0).cast("long").alias("baskets")).limit(0)
-    if longest > LONGEST_BASKET_FOR_TREES:
-        found = _grow_level_by_level(baskets, min_baskets)
-    else:
-        miner = FPGrowth(
-            minSupport=(min_baskets - 0.5) / total,
-            numPartitions=shuffle_partitions(baskets.sparkSession),
-        )
-        found = miner.fit(baskets).freqItemsets.select(
-            F.sort_array("items").alias("items"), F.col("freq").alias("baskets")
-        )
-    return found.where(F.size("items") >= 2)
 
-
-def _grow_level_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The same sets as FP-growth finds, by joins that put no limit on a basket's length.
-
-    A row stands for the `copies` baskets that contain the frequent set `items` and go on with
-    the greater items `rest`. Each level keeps only those of them that extend it frequently.
+    Sets grow by one item per level, however long the baskets are. A row stands for the `copies`
+    baskets that contain the frequent set `items` and go on with the greater items `rest`. Only
+    items that extend a set frequently stay in `rest`, so no rare combination is ever extended.
     """
-    rows = baskets.select(
-        F.array().cast(baskets.schema["items"].dataType).alias("items"),
-        F.col("items").alias("rest"),
-        F.lit(1).alias("copies"),
-    )
+    rows = _with_frequent_items(baskets, min_baskets)
+    extended = F.array_append("items", F.col("item")).alias("items")
+    after_item = F.slice("rest", F.col("offset") + 2, F.size("rest")).alias("rest")
     levels = []
-    while not rows.isEmpty():
-        counted = rows.groupBy("items", F.col("rest")).agg(F.sum("copies").alias("copies"))
-        rows = materialize(counted)
+    while True:
+        rows = materialize(
+            rows.select("*", F.posexplode("rest").alias("offset", "item"))
+            .where(F.col("offset") + 1 < F.size("rest"))
+            .groupBy(extended, after_item)
+            .agg(F.sum("copies").alias("copies"))
+        )
         extensions = materialize(
             rows.withColumn("item", F.explode("rest"))
             .groupBy("items", "item")
             .agg(F.sum("copies").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        extended = F.array_append("items", F.col("item")).alias("items")
         levels.append(extensions.select(extended, "baskets"))
+        if extensions.isEmpty():
+            return union_all(levels)
 
-        viable = extensions.groupBy("items").agg(F.collect_list("item").alias("viable"))
-        after_item = F.slice("rest", F.col("offset") + 2, F.size("rest"))
+        viable = (
+            extensions.groupBy("items")
+            .agg(F.collect_list("item").alias("viable"))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        )
         rows = (
-            rows.join(materialize(viable), "items")
+            rows.withColumn("lane", F.pmod(F.hash("rest"), _LANES))
+            .join(viable, ["items", "lane"])
             .select("items", "copies", F.array_intersect("rest", "viable").alias("rest"))
-            .select("*", F.posexplode("rest").alias("offset", "item"))
-            .select(extended, "copies", after_item.alias("rest"))
-            .where(F.size("rest") > 0)
         )
-    return union_all(levels)
+
+
+def _with_frequent_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The rows of the empty set: each distinct basket, cut down to its frequent items."""
+    item = F.explode("items").alias("item")
+    frequent = baskets.select(item).groupBy("item").count().where(F.col("count") >= min_baskets)
+    distinct = baskets.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("copies"))
+    return (
+        materialize(distinct.withColumn("basket", F.monotonically_increasing_id()))
+        .select("basket", "copies", item)
+        .join(materialize(frequent), "item", "left_semi")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .withColumn("items", F.slice("rest", 1, 0))
+    )

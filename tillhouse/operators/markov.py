@@ -1,9 +1,9 @@
 """Removal effects in a Markov chain that was counted from complete journeys.
 
-The busiest states, the hubs, are solved as one small matrix. Any further states are a long tail
-through which walks make short detours from hub to hub. Spark follows those detours and folds them
-into the matrix (a Schur complement). The result is exact, and the work grows with the links within
-the tail rather than with the square of its states.
+The busiest states, a fixed number of hubs, form one small matrix. All further states are a long
+tail through which walks make short detours from hub to hub. Spark follows those detours, until no
+walk has a chance above 1e-12 of going on, and folds them into the matrix (a Schur complement). The
+work grows with the pairs of tail states that a detour connects, not with the square of all states.
 
 A sparse matrix here is a frame of `source`, `target` and `weight`. Success is the null target.
 """
@@ -11,11 +11,12 @@ A sparse matrix here is a frame of `source`, `target` and `weight`. Success is t
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
 
 # The hubs form a matrix of at most 2 MB.
@@ -38,32 +39,27 @@ def successes_through(
     often as the counted journeys did. So `lost` is the state's visits times its escape: the
     chance of reaching success from it without coming back.
     """
-    busiest = states.orderBy(F.desc("visits"), "state").take(max_states_for_matrix + 1)
-    hubs = [row.state for row in busiest[:max_states_for_matrix]]
-    chances = (
+    busiest = states.orderBy(F.desc("visits"), "state").take(max_states_for_matrix)
+    chances = materialize(
         union_all([steps, states.select("state", F.col("successes").alias("moves"))])
         .join(states, "state")
         .select("state", "next_state", F.col("moves") / F.col("visits"))
         .toDF("source", "target", "weight")
     )
-    if len(busiest) == len(hubs):
-        escapes = _hub_escapes(chances, hubs)[0]
-    else:
-        escapes = _escapes_with_tail(materialize(chances), hubs)
+    escapes = _escapes(chances, [row.state for row in busiest])
     lost = F.col("visits") * F.greatest("escape", F.lit(0.0))
     return states.join(escapes, "state", "left").withColumn("lost", lost).drop("escape")
 
 
-def _hub_escapes(chances: DataFrame, hubs: list[str]) -> tuple[DataFrame, np.ndarray]:
-    """The hubs' escapes, and the matrix of how often a walk from one hub visits another."""
+def _hub_visits(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    """How often a walk from one hub visits another, or success, with both given by their places."""
     moves = np.zeros((len(hubs) + 1, len(hubs) + 1))
     cells = chances.groupBy(_place("source", hubs), _place("target", hubs)).sum("weight")
     for source, target, weight in cells.collect():
         moves[source, target] = weight
     visits = _visits_along_all_paths(moves)
-    escapes = visits[:, _SUCCESS] / np.diag(visits)
-    rows = ({"state": state, "escape": escape} for state, escape in zip(hubs, escapes[1:]))
-    return literal_rows(chances.sparkSession, rows, "state string, escape double"), visits
+    cells = pa.table([*visits.nonzero(), visits[visits.nonzero()]], ["source", "target", "weight"])
+    return chances.sparkSession.createDataFrame(cells)
 
 
 def _visits_along_all_paths(moves: np.ndarray) -> np.ndarray:
@@ -78,38 +74,33 @@ def _visits_along_all_paths(moves: np.ndarray) -> np.ndarray:
     return np.eye(len(paths)) + paths
 
 
-def _escapes_with_tail(chances: DataFrame, hubs: list[str]) -> DataFrame:
+def _escapes(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    """Each state's chance of success, over how often a walk from it visits it, start included."""
     from_hub = F.col("source").isin(hubs)
     to_tail = F.col("target").isNotNull() & ~F.col("target").isin(hubs)
     tail = chances.where(~from_hub)
     detours = _expected_visits(tail.select("source").distinct(), tail.where(to_tail))
     exits = materialize(_product(detours, tail.where(~to_tail)))
     turnoffs = chances.where(from_hub & to_tail)
-    between_hubs = chances.where(from_hub & ~to_tail).union(_product(turnoffs, exits))
-    hub_escapes, visits = _hub_escapes(between_hubs, hubs)
-
-    def escape(hub: np.ndarray, leaving: np.ndarray, entering: np.ndarray, staying: float) -> float:
-        by_way_of_hubs = leaving @ visits[np.ix_(hub, hub)] @ entering
-        return leaving @ visits[hub, _SUCCESS] / (staying + by_way_of_hubs)
-
-    @F.pandas_udf("double")
-    def escapes(*columns: pd.Series) -> pd.Series:
-        return pd.Series(map(escape, *columns), dtype=float)
-
-    entries, loops = _product(turnoffs, detours), detours.where("source = target")
-    links = {
-        "leaving": exits.select("source", _place("target", hubs), "weight"),
-        "entering": entries.select("target", _place("source", hubs), "weight"),
-        "staying": loops.select("source", F.lit(_SUCCESS), "weight"),
-    }
-    together = union_all(rows.toDF("state", "hub", kind) for kind, rows in links.items()).fillna(0)
-    # A tail state has at most two links per hub, one to success and one to itself.
-    gathered = together.groupBy("state").agg(
-        F.collect_list(F.struct("hub", "leaving", "entering")).alias("links"),
-        F.sum("staying").alias("staying"),
+    visits = _hub_visits(chances.where(from_hub & ~to_tail).union(_product(turnoffs, exits)), hubs)
+
+    # Each state's ways to the hubs and from them. A hub has one of each: staying where it is.
+    own = chances.where(from_hub).select("source", _place("source", hubs), F.lit(1.0)).distinct()
+    leaving = exits.select("source", _place("target", hubs), "weight").union(own)
+    entries = _product(turnoffs, detours).select("target", _place("source", hubs), "weight")
+    entering = entries.union(own).toDF("state", "target", "entering")
+    finishing = chances.select("source", F.lit(_SUCCESS), F.lit(1.0)).distinct()
+    by_way_of_hubs = (
+        leaving.toDF("state", "source", "leaving")
+        .join(entering.union(finishing), "state")
+        .join(visits, ["source", "target"])
+        .withColumn("weight", F.col("leaving") * F.col("weight") * F.col("entering"))
+        .select("state", (F.col("target") == _SUCCESS).alias("succeeds"), "weight")
     )
-    own_escape = escapes("links.hub", "links.leaving", "links.entering", "staying")
-    return hub_escapes.union(gathered.select("state", own_escape))
+    within_tail = detours.where("source = target").select("source", F.lit(False), "weight")
+    succeeds = F.col("succeeds")
+    escape = sum_or_zero("weight", where=succeeds) / sum_or_zero("weight", where=~succeeds)
+    return by_way_of_hubs.union(within_tail).groupBy("state").agg(escape.alias("escape"))
 
 
 def _expected_visits(starts: DataFrame, chances: DataFrame) -> DataFrame:

@@ -51,17 +51,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A sibling session for a long chain of shuffles over data whose size is known.
-
-    Adaptive execution would plan the rest of the chain again after each of them.
-    """
-    sibling = spark.newSession()
-    sibling.conf.set("spark.sql.adaptive.enabled", "false")
-    sibling.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return sibling
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return _is_one_process(spark.sparkContext.master)

@@ -49,28 +49,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return them from there.
 
     Besides cutting the lineage, Parquet lets later steps read single columns and tells the
     planner the true size, on which its choice between a broadcast and a shuffle depends. Spark
     also splits the hot keys of a join only if neither side comes straight from an aggregation.
-    `reader` is the session to read them in, if not their own.
     """
-    spark = reader or rows.sparkSession
-    return _stored(spark, rows, scratch_path(spark, "table"))
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialise what `compute` returns, and free the scratch tables that it made on the way."""
     folder = scratch_path(spark, "table")
     with scratch_scope(spark):
-        return _stored(spark, compute(), folder)
+        return _stored(compute(), folder)
 
 
-def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
