@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.extracts import LOADS
-from tests.rows import at, customer, frame, march, order, product, raw, values
-from tillhouse.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from tests.rows import at, customer, frame, march, order, product, raw, values, view
+from tests.test_plans import plan
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.incremental import merges, refresh
 from tillhouse.incremental.audit import audit_merged, compare_by_date
 from tillhouse.incremental.daily import merge_days, merged_table
+from tillhouse.incremental.id_index import IdIndex
+from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.load import land_raw_tables, load_bronze
-from tillhouse.operators.bloom import MIN_FILTERED_IDS, BloomFilter
 from tillhouse.plans import metrics
 from tillhouse.plans.current import unique_products
 from tillhouse.plans.shop import LakeShop
 from tillhouse.session import default_settings
 from tillhouse.sources.extracts import Extract
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.versioned import VersionedTable
 
@@ -70,20 +74,61 @@ def test_a_comparison_notices_moved_nulls_repeated_rows_and_missing_dates(spark)
     ]
 
 
-@pytest.mark.parametrize(
-    ("max_words", "passing_share"), [(100_000, 0.005), (6_250, 0.17), (6_249, 1.0)]
-)
-def test_a_filter_keeps_every_offered_id_however_little_room_it_has(
-    spark, max_words, passing_share
-):
-    stored = spark.range(300_000).withColumn("order_id", F.format_string("ORD-%08X", "id"))
-    is_offered = F.col("id") < 100_000
-    with default_settings(spark, {MIN_FILTERED_IDS: "0"}):
-        offered = BloomFilter(stored.where(is_offered), "order_id", max_words)
-    kept, passed = offered.candidates(stored).agg(F.count_if(is_offered), F.count("*")).first()
-    assert kept == 100_000
-    assert (passed - kept) / 200_000 == pytest.approx(passing_share, rel=0.2)
-    assert offered.others(stored).count() == 300_000 - passed
+def test_looking_up_ids_shuffles_and_sorts_none_of_the_stored_ones(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "event_date")
+    offers = raw(spark, CLICKSTREAM, view("E1", 1), view("E2", 2))
+    merges.merge_page_views(table, offers)
+    index = IdIndex(table, "event_id", ["load_date", "event_date"])
+    without_broadcasts = default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with without_broadcasts, index.opened() as entries:
+        stored_side, offered_side = plan(index.matching(entries, offers)).split("Exchange")
+    assert "Bucketed: true" in stored_side and "FileScan" not in offered_side
+    assert not re.search("Sort|Python|Pandas|Arrow", stored_side)
+
+
+def test_the_index_holds_each_id_once_through_rewrites_and_a_stop(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "event_date")
+    for day in (2, 3):
+        rows = view(f"E{day}", 1, load_date=march(day)), view("undated", day, event_timestamp=None)
+        merges.merge_page_views(table, raw(spark, CLICKSTREAM, *rows))
+    assert compact(table) == {march(1)}
+    again = raw(spark, CLICKSTREAM, view("E2", 4), view("E3", 4), view("undated", 4), view("E4", 4))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
+        merges.merge_page_views(table, again)
+
+    assert merges.merge_page_views(table, again) == {march(4)}
+    entries = IdIndex(table, "event_id", ["load_date", "event_date"]).find(again)
+    assert values(entries, "event_id") == values(table.read(), "event_id")
+    assert values(entries, "event_id") == ["E2", "E3", "E4", "undated"]
+
+
+def test_a_repeated_catalog_merge_keeps_its_report_and_a_product_can_return(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+
+    def merge(*listings: dict) -> list:
+        merges.merge_catalog(table, frame(spark, PRODUCTS.schema, listings))
+        return values(table.read(), "product_id", "previous_price", "change")
+
+    dearer = product("P1", base_price=60.0)
+    merge(product("P1"), product("P2"))
+    assert merge(dearer) == merge(dearer) == [("P1", 50.0, "updated"), ("P2", 50.0, "retired")]
+    assert merge(dearer, product("P2")) == [("P1", 60.0, "unchanged"), ("P2", None, "inserted")]
+
+
+def test_a_very_old_snapshot_rewrites_only_the_dates_that_it_alters(spark, tmp_path):
+    facts = VersionedTable(spark, str(tmp_path / "facts"), "order_date")
+    versions = VersionedTable(spark, str(tmp_path / "versions"), merges.CLOSED_ON)
+    catalog = frame(spark, PRODUCTS.schema, [product("P1")])
+    orders = raw(spark, ORDERS, *(order(f"O{day}", day) for day in range(1, 6)))
+    listed = [customer(name, day) for name in ("C1", "C2") for day in range(2, 6)]
+    refresh.refresh_facts(facts, versions, orders, raw(spark, CUSTOMERS, *listed), catalog)
+
+    ancient = raw(spark, CUSTOMERS, customer("C1", 6, "Elite", updated_at="1970-01-01T00:00:00"))
+    refresh.refresh_facts(facts, versions, raw(spark, ORDERS), ancient, catalog)
+    assert values(versions.read_added(), "customer_tier", "valid_to") == [("Elite", at(2))]
+    assert values(facts.read_added(), "order_id") == ["O1"]
+    assert values(refresh.facts_with_changes(facts), "change") == ["rekeyed", *["unchanged"] * 4]
 
 
 def test_an_order_that_moves_rewrites_only_the_dates_it_leaves(spark, tmp_path):

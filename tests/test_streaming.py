@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, open_tables
 from tests.extracts import LOADS
-from tests.rows import at, customer, land, march, order, raw, values, view
+from tests.rows import at, customer, land, march, order, product, raw, values, view
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.operators.frames import presented
-from tillhouse.session import default_settings
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.versioned import VersionedTable
@@ -25,7 +24,6 @@ from tillhouse.streaming.loads import LoadMonitorStream
 from tillhouse.streaming.on_lake import open_stream
 from tillhouse.streaming.orders import CheckoutMatchStream, DailyGmvStream, SilverOrdersStream
 from tillhouse.streaming.page_views import (
-    FORGET_IDS_AFTER,
     SlidingPageCountsStream,
     UniquePageViewsStream,
     VisitsStream,
@@ -34,6 +32,7 @@ from tillhouse.streaming.replay import replay
 
 STATEMENTS = {
     SilverOrdersStream: "silver_orders",
+    UniquePageViewsStream: "stream_dedup_clickstream",
     DailyGmvStream: "stream_daily_gmv",
     SlidingPageCountsStream: "stream_sliding_page_counts",
     VisitsStream: "stream_session_windows",
@@ -66,7 +65,7 @@ def test_loads_out_of_order_and_a_repeated_batch_change_nothing(
     spark, inbox, lake, odd_extract, tmp_path, monkeypatch, job_type
 ):
     extract = Extract(spark, odd_extract)
-    static = [lake, extract.read(PRODUCTS)] if job_type is SilverOrdersStream else []
+    static = [lake, extract] if job_type is SilverOrdersStream else []
     job = job_type(inbox, str(tmp_path), *static)
 
     def deliver(loads) -> None:
@@ -164,12 +163,38 @@ def test_a_running_stream_picks_up_raw_files_that_arrive_after_its_start(lake):
     assert job.read().collect() == [("E1", "C1", at(1, "12:00"), at(1, "12:00"), True)]
 
 
-@pytest.mark.parametrize(("memory", "copies"), [("1 day", 1), ("1 millisecond", 2)])
-def test_a_bounded_memory_forgets_old_ids_but_drops_no_late_view(
-    spark, inbox, tmp_path, memory, copies
-):
-    job = UniquePageViewsStream(inbox, str(tmp_path))
-    with default_settings(spark, {FORGET_IDS_AFTER: memory}):
-        for delivery in ([view("E1", 30)] * 2, [view("late", 1)], [view("E1", 30)]):
-            feed(job, CLICKSTREAM, *delivery)
-    assert values(job.read(), "event_id") == ["E1"] * copies + ["late"]
+def test_a_very_old_view_rewrites_no_visit_and_a_late_one_only_its_date(inbox, tmp_path):
+    job = VisitsStream(inbox, str(tmp_path))
+    feed(job, CLICKSTREAM, *(view(f"E{day}", day) for day in range(1, 5)))
+    ancient = view("ancient", 9, event_timestamp="1970-01-01T00:00:00")
+    feed(job, CLICKSTREAM, ancient, view("late", 2, "12:30:00", load_date=march(9)))
+    written = job.table("visits", "ended_on").read_added()
+    assert values(written, F.year("ended_on"), "page_views") == [(1970, 1), (2026, 2)]
+    assert job.read().count() == 5
+
+
+def test_a_very_old_snapshot_adds_its_version_and_rewrites_no_other(inbox, tmp_path):
+    job = CustomerHistoryStream(inbox, str(tmp_path))
+    tiers = [(1, "Starter"), (2, "Regular"), (3, "Select")]
+    feed(job, CUSTOMERS, *(customer(name, *tier) for name in ("C1", "C2") for tier in tiers))
+    feed(job, CUSTOMERS, customer("C1", 4, "Elite", updated_at="1970-01-01T00:00:00"))
+    written = job.table("versions", "closed_on").read_added()
+    assert values(written, "customer_tier", "valid_to") == [("Elite", at(1))]
+    assert job.read().count() == 7
+
+
+def test_a_second_file_adds_to_its_day_and_a_new_catalog_is_picked_up(lake):
+    land(lake, PRODUCTS, product("P1"))
+    land(lake, ORDERS, order("Oa", 1))
+    job = open_stream(lake, "silver_orders")
+    running = job.start()
+    try:
+        running.processAllAvailable()
+        land(lake, PRODUCTS, product("P1", name="Mallet"))
+        draft = Path(lake.bronze_root, "orders/year=2026/month=03/day=01/_second.csv")
+        draft.write_text(f"{','.join(ORDERS.columns)}\nOb,C1,P1,1,5,5,PENDING,2026-03-01\n")
+        draft.rename(draft.with_name("second.csv"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.read(), "order_id", "product_name") == [("Oa", "Mallet"), ("Ob", "Mallet")]

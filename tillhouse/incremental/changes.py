@@ -14,6 +14,7 @@ from tillhouse.plans.staging import CUSTOMER_ATTRIBUTES, customer_attributes
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
+RETIRED = "retired"
 
 
 def with_change(after: DataFrame, before: DataFrame, key: str, differs: str = UPDATED) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dates import date_span, distinct_dates
+from tillhouse.dates import distinct_dates
 from tillhouse.functions.times import date_of
-from tillhouse.incremental.changes import with_change
-from tillhouse.operators.bloom import BloomFilter
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.incremental.changes import RETIRED, with_change
+from tillhouse.incremental.id_index import IdIndex
+from tillhouse.incremental.revisions import SnapshotReach, revise
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import current, silver, staging, star
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -24,22 +24,23 @@ CLOSED_ON = "closed_on"
 def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     """Upsert loads into one row per order, partitioned by order_date; return the dates touched.
 
-    An order that is sent again may have moved to another date, so its stored row is looked for
-    everywhere, but in the id column alone and through a filter of the offered ids. Only the dates
-    where one is found are rewritten. If a load is merged again with corrections, its offers win.
+    An order that is sent again may have moved to another date, so its stored row is looked up in
+    the table's index of ids. Only the dates where it has lain are rewritten, and only the orders
+    sent again compete. If a load is merged again with corrections, its offers win.
     """
     offers = current.latest_orders(silver.valid_orders(raw))
     if not table.exists:
         return table.append(offers)
     with scratch_scope(table.spark):
         offers = materialize(offers)
-        offered = BloomFilter(offers, "order_id")
-        known = offered.candidates(table.read()).join(offers, "order_id", "left_semi")
+        known = IdIndex(table, "order_id", ["order_date"]).find(offers)
         holding = distinct_dates(known, "order_date")
         stored = table.read(holding)
-        rivals = union_all([offered.candidates(stored), offers.withColumn("_is_new", F.lit(True))])
+        contested = stored.join(known, "order_id", "left_semi")
+        rivals = union_all([contested, offers.withColumn("_is_new", F.lit(True))])
         merged = current.newest_offers(rivals, F.desc_nulls_last("_is_new")).drop("_is_new")
-        return table.replace_dates(holding, merged.unionByName(offered.others(stored)))
+        untouched = stored.join(known, "order_id", "left_anti")
+        return table.replace_dates(holding, merged.unionByName(untouched))
 
 
 def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
@@ -53,18 +54,17 @@ def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
         return table.append(offers)
     with scratch_scope(table.spark):
         offers = materialize(offers)
-        offered = offers.select("event_id", F.col("load_date").alias("offered_on"))
-        stored = table.read().select("event_id", "event_date", "load_date")
-        candidates = BloomFilter(offers, "event_id").candidates(stored)
-        known = materialize(candidates.join(offered, "event_id"))
-        came_first = F.col("load_date") <= F.col("offered_on")
+        entries = IdIndex(table, "event_id", ["load_date", "event_date"]).find(offers)
+        # Of the rows that an id has had, the stored one is that of the earliest load.
+        stored = F.min(F.struct("load_date", "event_date")).alias("stored")
+        compared = offers.join(entries.groupBy("event_id").agg(stored), "event_id", "left")
+        comes_first = F.col("load_date") < F.col("stored.load_date")
 
-        added = offers.join(known.where(came_first), "event_id", "left_anti")
-        outdated = distinct_dates(known.where(~came_first), "event_date")
-        if outdated:
-            rivals = table.read(outdated).unionByName(added)
-            added = first_per_key(rivals, ["event_id"], [F.asc("load_date")])
-        return table.replace_dates(outdated, added)
+        displaced = compared.where(comes_first).select("event_id", "stored.event_date")
+        outdated = distinct_dates(displaced, "event_date")
+        added = compared.where(F.col("stored").isNull() | comes_first).drop("stored")
+        staying = table.read(outdated).join(displaced, "event_id", "left_anti")
+        return table.replace_dates(outdated, added.unionByName(staying))
 
 
 def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
@@ -80,25 +80,29 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
     table.overwrite(current.newest_profiles(offers).withColumn("is_listed", is_listed), loads=loads)
 
 
-def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> date:
-    """Apply snapshots to the type-2 dimension; return the first date whose versions may differ.
+def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> set[date | None]:
+    """Apply snapshots to the type-2 dimension, partitioned by `CLOSED_ON`; return dates touched."""
+    with scratch_scope(table.spark):
+        return apply_snapshots(table, staged_snapshots(raw))
+
+
+def staged_snapshots(raw: DataFrame) -> DataFrame:
+    """The cleaned and staged rows of customer loads, stored, each with its `load_date`."""
+    return materialize(staging.stg_customers(silver.silver_customers(raw), keep=["load_date"]))
+
 
-    The table is partitioned by `CLOSED_ON`. A snapshot can only close, split or compete with a
-    version that ends after it, so everything that closed before the load's earliest time is
-    neither read nor rewritten, and no join is needed to find the rest.
+def apply_snapshots(table: VersionedTable, snapshots: DataFrame) -> set[date | None]:
+    """Merge `staged_snapshots` into the dimension.
+
+    A snapshot can only close, split or compete with a version of its own customer that ends after
+    it. Those versions are derived anew, and a date is rewritten only if one of them changes.
     """
-    snapshots = staging.stg_customers(silver.silver_customers(raw))
+    offered = snapshots.drop("load_date")
     if not table.exists:
-        table.append(_filed_versions(snapshots))
-        return date.min
-    with scratch_scope(table.spark):
-        snapshots = materialize(snapshots)
-        dated = date_span(snapshots, date_of("updated_at"))
-        since = dated.first if dated else date.max
-        reopened = table.dates_from(since)
-        combined = star.as_snapshots(table.read(reopened)).unionByName(snapshots)
-        table.replace_dates(reopened, _filed_versions(combined))
-    return since
+        return table.append(_filed_versions(offered))
+    reopened = SnapshotReach(snapshots).rows_of(table, "valid_to")
+    revised = _filed_versions(star.as_snapshots(reopened).unionByName(offered))
+    return revise(table, reopened, revised, ["customer_sk"])
 
 
 def _filed_versions(snapshots: DataFrame) -> DataFrame:
@@ -108,14 +112,21 @@ def _filed_versions(snapshots: DataFrame) -> DataFrame:
 def merge_catalog(table: VersionedTable, delivered: DataFrame) -> None:
     """Merge a delivered catalog into the stored one, recording each product's `change`.
 
-    A product that is no longer delivered stays, marked retired, since old orders refer to it.
+    A product that is no longer delivered stays, marked retired, since old orders refer to it. If
+    it returns, it is inserted anew. A delivery that equals the last one merged changes nothing, so
+    a retry keeps that merge's report.
     """
     listed = current.unique_products(delivered)
-    stored = table.read().select(*listed.columns) if table.exists else listed.limit(0)
-    present = with_change(listed, stored, "product_id").select(
+    stored = on_sale = listed.limit(0)
+    if table.exists:
+        stored = table.read().select(listed.columns)
+        on_sale = table.read().where(F.col("change") != RETIRED).select(listed.columns)
+        if listed.exceptAll(on_sale).union(on_sale.exceptAll(listed)).isEmpty():
+            return
+    present = with_change(listed, on_sale, "product_id").select(
         *listed.columns, F.col("before.base_price").alias("previous_price"), "change"
     )
     retired = stored.join(delivered, "product_id", "left_anti").withColumns(
-        {"previous_price": F.col("base_price"), "change": F.lit("retired")}
+        {"previous_price": F.col("base_price"), "change": F.lit(RETIRED)}
     )
     table.overwrite(present.unionByName(retired))

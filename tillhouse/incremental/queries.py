@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, PRODUCTS
 from tillhouse.dates import latest_load
+from tillhouse.functions.times import is_among
 from tillhouse.incremental import merges, refresh
 from tillhouse.incremental.audit import compare_merged
 from tillhouse.incremental.changes import UNCHANGED, customer_change_feed, with_change
@@ -55,7 +56,7 @@ def merge_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     past, newest = _past_and_newest(Extract(spark, folder).read(CUSTOMERS))
     merges.merge_customer_versions(table, past)
     before = table.read()
-    was_reopened = F.col(merges.CLOSED_ON) >= merges.merge_customer_versions(table, newest)
+    was_reopened = is_among(merges.CLOSED_ON, merges.merge_customer_versions(table, newest))
     after = table.read()
     compared = with_change(after.where(was_reopened), before.where(was_reopened), "customer_sk")
     untouched = after.where(~was_reopened).withColumn("change", F.lit(UNCHANGED))

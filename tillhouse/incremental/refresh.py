@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dates import DateRange, distinct_dates
-from tillhouse.functions.times import is_among
+from tillhouse.functions.times import date_of, is_among
 from tillhouse.incremental.changes import INSERTED, UNCHANGED
-from tillhouse.incremental.merges import merge_customer_versions
+from tillhouse.incremental.merges import apply_snapshots, staged_snapshots
+from tillhouse.incremental.revisions import SnapshotReach
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import metrics, silver, staging, star
 from tillhouse.session import concurrently
@@ -20,6 +21,9 @@ from tillhouse.sources.versioned import VersionedTable
 
 _AUDIT_COLUMNS = ("load_date", "previous_customer_sk", "refreshed_in")
 
+# What decides a fact's customer key.
+_MOMENT = ["customer_id", "order_timestamp", "order_date"]
+
 
 def refresh_facts(
     facts: VersionedTable,
@@ -30,29 +34,59 @@ def refresh_facts(
 ) -> None:
     """Apply new customer and order loads to the stored dimension and order facts.
 
-    A backdated snapshot changes which version was in force, so stored facts from the load's
-    earliest snapshot on are keyed again together with the new orders. Earlier facts and the
-    versions that none of these orders can match are not read.
+    A backdated snapshot changes which version was in force, so its customer's later facts are
+    keyed again. Only the dates on which a key then differs are rewritten.
     """
+
+    def update_dimension() -> DataFrame:
+        snapshots = staged_snapshots(raw_customers)
+        apply_snapshots(dimension, snapshots)
+        return snapshots
+
     with scratch_scope(facts.spark):
-        changed_since, orders, loads = concurrently(
+        snapshots, orders, loads = concurrently(
             facts.spark,
-            lambda: merge_customer_versions(dimension, raw_customers),
+            update_dimension,
             lambda: materialize(_staged(raw_orders, catalog)),
             lambda: distinct_dates(raw_orders),
         )
-        order_dates, reopened = distinct_dates(orders, "order_date"), set()
-        orders = orders.withColumn("previous_customer_sk", F.lit(None).cast("string"))
+        rows = star.fact_orders(orders, *_versions_for(orders, dimension), keep=["load_date"])
+        rows, reopened = rows.withColumn("previous_customer_sk", F.lit(None).cast("string")), set()
         if facts.exists:
-            reopened, kept = _reopen(facts, loads, facts.dates_from(changed_since))
-            kept = kept.withColumn("previous_customer_sk", F.col("customer_sk"))
-            orders = union_all([orders, kept.drop("customer_sk")])
-
-        calendar = DateRange.spanning(order_dates | reopened)
-        versions = dimension.read(dimension.dates_from(calendar.first) if calendar else ())
-        stamped = orders.withColumn("refreshed_in", F.lit(facts.version + 1))
-        keyed = star.fact_orders(stamped, versions, calendar, _AUDIT_COLUMNS)
-        facts.replace_dates(reopened, keyed, loads=loads)
+            reached = SnapshotReach(snapshots).rows_of(facts, "order_timestamp")
+            moves = _key_moves(reached, dimension)
+            reopened, kept = _reopen(facts, loads, distinct_dates(moves, "order_date"))
+            rekeyed = (
+                kept.drop("previous_customer_sk")
+                .withColumnRenamed("customer_sk", "previous_customer_sk")
+                .join(moves, _MOMENT, "left")
+                .withColumn("customer_sk", F.coalesce("customer_sk", "previous_customer_sk"))
+            )
+            rows = union_all([rows, rekeyed])
+        stamped = rows.withColumn("refreshed_in", F.lit(facts.version + 1))
+        facts.replace_dates(reopened, stamped, loads=loads)
+
+
+def _key_moves(reached: DataFrame, dimension: VersionedTable) -> DataFrame:
+    """The new `customer_sk` of each customer and order time whose stored key is out of date."""
+    stored = F.col("customer_sk").alias("stored_sk")
+    moments = materialize(reached.select(*_MOMENT, stored).distinct())
+    keyed = star.with_customer_at(moments, "order_timestamp", *_versions_for(moments, dimension))
+    return materialize(keyed.where("customer_sk != stored_sk").drop("stored_sk").distinct())
+
+
+def _versions_for(
+    orders: DataFrame, dimension: VersionedTable
+) -> tuple[DataFrame, DateRange | None]:
+    """The versions that stored `orders` can match, and the dates that those orders span.
+
+    A version is needed only if it was in force on one of the orders' dates.
+    """
+    days = sorted(distinct_dates(orders, "order_date") - {None})
+    versions = dimension.read(dimension.dates_from(days[0]) if days else ())
+    first, last = date_of("valid_from"), date_of("valid_to")
+    is_needed = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
+    return versions.where(first.isin(days) | is_needed), DateRange.spanning(days)
 
 
 def facts_with_changes(facts: VersionedTable) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ class Inbox:
         raw.to(dataset.raw_schema).write.parquet(f"{folder.path}/_{name}")
         return lambda: folder.rename(f"_{name}", name)
 
+    def read(self, dataset: Dataset, days: Collection[date]) -> DataFrame:
+        """All that has been delivered for some days. File statistics skip the other deliveries."""
+        reader = self.spark.read.schema(dataset.raw_schema)
+        rows = reader.parquet(self._folder(dataset).path, recursiveFileLookup=True)
+        return rows.where(rows["load_date"].isin(list(days)))
+
     def stream(self, dataset: Dataset) -> DataFrame:
         reader = self.spark.readStream.schema(dataset.raw_schema)
         return reader.parquet(self._folder(dataset).path, recursiveFileLookup=True)

@@ -1,9 +1,7 @@
-"""Parquet tables that are updated from their own content.
+"""Parquet tables that must stay whole while they are updated: merge targets and marts.
 
-Silver and the marts can be rebuilt from their inputs, so overwriting them in place is safe. A
-merge target is its own input: a stop in the middle of an overwrite would lose the only copy.
-Here an update writes new folders beside the old ones, then publishes one small file that lists
-the folders in force. Until that file appears, readers and retries see the table as it was.
+An update writes new folders beside the old ones, then publishes one small file that lists the
+folders in force. Until that file appears, readers and retries see the table as it was.
 """
 
 from __future__ import annotations
@@ -59,6 +57,15 @@ class VersionedTable:
         """The dates that have rows."""
         return {partition_date(folder) for folder in self._folders}
 
+    @property
+    def updates(self) -> set[str]:
+        """The folders below `data` that hold this version's rows."""
+        return {folder.partition("/")[0] for folder in self._folders}
+
+    @property
+    def schema(self) -> StructType:
+        return self._schema
+
     def dates_from(self, first: date) -> set[date]:
         return {day for day in self.dates if day is not None and day >= first}
 
@@ -74,15 +81,21 @@ class VersionedTable:
         wanted = [name for name in self._folders if dates is None or partition_date(name) in dates]
         return read_folders(self.spark, f"{self.path}/data", wanted, self._schema)
 
-    def read_added(self) -> DataFrame:
-        """The rows that the update to this version wrote."""
-        added = [name for name in self._folders if _written_in(name) == self.version]
+    def read_added(self, since: int | None = None) -> DataFrame:
+        """The rows that the update to this version wrote, or all updates after version `since`."""
+        since = self.version - 1 if since is None else since
+        added = [name for name in self._folders if _written_in(name) > since]
         return read_folders(self.spark, f"{self.path}/data", added, self._schema)
 
     def overwrite(
-        self, rows: DataFrame, *, loads: Iterable[date] = (), source_version: int = 0
+        self,
+        rows: DataFrame,
+        write: PartitionWriter = append_partitioned,
+        *,
+        loads: Iterable[date] = (),
+        source_version: int = 0,
     ) -> None:
-        self._publish(rows, [], append_partitioned, loads, source_version)
+        self._publish(rows, [], write, loads, source_version)
 
     def append(
         self, rows: DataFrame, write: PartitionWriter = append_partitioned
@@ -108,8 +121,8 @@ class VersionedTable:
         """The size in bytes of each data file, by date."""
         in_force = set(self._folders)
         sizes: dict[date | None, list[int]] = {day: [] for day in self.dates}
-        for update in {folder.partition("/")[0] for folder in in_force}:
-            for entry in self._folder.glob(f"data/{update}/*/*.parquet"):
+        for update in self.updates:
+            for entry in self._folder.files(f"data/{update}"):
                 folder = entry.path.removeprefix("data/").rpartition("/")[0]
                 if folder in in_force:
                     sizes[partition_date(folder)].append(entry.size)
@@ -159,10 +172,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, update: str, write: PartitionWriter) -> list[str]:
         target = f"{self.path}/data/{update}"
+        write(rows, target, [self.date_column] if self.date_column else [])
         if self.date_column is None:
-            rows.write.parquet(target)
             return [update]
-        write(rows, target, [self.date_column])
         return [name.removeprefix("data/") for name in self._folder.names(f"data/{update}/*=*")]
 
 

@@ -15,15 +15,6 @@ from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.versioned import VersionedTable
 
-# State that never expires has to live on disk instead of the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamingJob(ABC):
     """A stream from the `inputs` that arrive in `source` to a table.
@@ -44,7 +35,7 @@ class StreamingJob(ABC):
         """Start or resume the stream with a trigger, such as `processingTime="5 minutes"`."""
         rows = self.transform(*map(self.source.stream, self.inputs))
         writer = rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        settings = dict(_STATE_ON_DISK)
+        settings = {}
         if is_local(self.spark):
             # Spark's default would open 200 state stores on this one machine.
             cores = self.spark.sparkContext.defaultParallelism
@@ -69,21 +60,14 @@ class StreamingJob(ABC):
         """The streaming plan over the inputs; by default the only input as it is."""
         return streams[0]
 
-    @abstractmethod
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Direct the stream to its output."""
+        """Direct the stream's batches to `merge`, which may revise what earlier ones wrote."""
+        return writer.foreachBatch(self._run_batch)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The output as of the last finished batch."""
 
-
-class MergingJob(StreamingJob):
-    """A job whose batches revise rows that earlier batches wrote."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._run_batch)
-
     def table(
         self, name: str, date_column: str | None = None, batch_id: int | None = None
     ) -> VersionedTable:

@@ -2,55 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import CUSTOMERS
 from tillhouse.functions.keys import version_key
 from tillhouse.functions.times import date_of
+from tillhouse.incremental.merges import CLOSED_ON, staged_snapshots
+from tillhouse.incremental.revisions import SnapshotReach, revise
 from tillhouse.operators.frames import having, union_all
 from tillhouse.operators.history import collapse_unchanged
-from tillhouse.plans import silver, staging, star
-from tillhouse.streaming.base import MergingJob
+from tillhouse.plans import star
+from tillhouse.streaming.base import StreamingJob
 
 
-class CustomerHistoryStream(MergingJob):
+class CustomerHistoryStream(StreamingJob):
     """Keep the dimension in which a change of tier or city opens a customer version.
 
     Unchanged snapshots open no version but are logged by date all the same: after a backdated
-    change, one of them is where the earlier values resume. A batch replays that log only from
-    its own earliest date; the stored versions stand in for everything before.
+    change, one of them is where the earlier values resume. A batch replays each customer's log
+    only as far back as it reaches for them; the stored versions stand in for everything before.
+    Versions are stored by the date on which they end.
     """
 
     inputs = (CUSTOMERS,)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        staged = having(staging.stg_customers(silver.silver_customers(batch)), "updated_at")
+        staged = having(staged_snapshots(batch), "updated_at")
         log = self.table("snapshots", "updated_on", batch_id)
-        logged = log.append(staged.withColumn("updated_on", date_of("updated_at")))
-        since = min(logged, default=date.max)
-
-        snapshots = log.read(log.dates_from(since))
-        versions = self.table("versions", batch_id=batch_id)
-        if versions.exists:
-            settled = versions.read().where(date_of("valid_from") < since)
-            starts = settled.select("customer_id", *star.TRACKED_ATTRIBUTES, "valid_from")
-            snapshots = union_all([snapshots, starts.withColumnRenamed("valid_from", "updated_at")])
-
-        changes = collapse_unchanged(
-            star.customer_snapshots(snapshots), "customer_id", star.TRACKED_ATTRIBUTES
-        )
-        versions.overwrite(
-            changes.select(
-                version_key("customer_id", "valid_from").alias("customer_sk"),
-                "customer_id",
-                *star.TRACKED_ATTRIBUTES,
-                "valid_from",
-                "valid_to",
-                "is_current",
-            )
+        log.append(staged.drop("load_date").withColumn("updated_on", date_of("updated_at")))
+
+        versions = self.table("versions", CLOSED_ON, batch_id)
+        if not versions.exists:
+            versions.append(_versions(staged))
+            return
+        reach = SnapshotReach(staged)
+        reopened = reach.rows_of(versions, "valid_to")
+        starts = reopened.select("customer_id", *star.TRACKED_ATTRIBUTES, "valid_from")
+        replayed = union_all(
+            [reach.rows_of(log, "updated_at"), starts.withColumnRenamed("valid_from", "updated_at")]
         )
+        revise(versions, reopened, _versions(replayed), ["customer_sk"])
 
     def read(self) -> DataFrame:
-        return self.table("versions").read()
+        return self.table("versions", CLOSED_ON).read().drop(CLOSED_ON)
+
+
+def _versions(snapshots: DataFrame) -> DataFrame:
+    changes = collapse_unchanged(
+        star.customer_snapshots(snapshots), "customer_id", star.TRACKED_ATTRIBUTES
+    )
+    return changes.select(
+        version_key("customer_id", "valid_from").alias("customer_sk"),
+        "customer_id",
+        *star.TRACKED_ATTRIBUTES,
+        "valid_from",
+        "valid_to",
+        "is_current",
+        date_of("valid_to").alias(CLOSED_ON),
+    )

@@ -2,45 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.dates import distinct_dates
 from tillhouse.sources.versioned import VersionedTable
 
 
-def first_arrivals(stream: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
-    """Pass on one row per key over the whole life of a stream, remembering keys in its state.
-
-    With `forget_after`, such as '45 days', the state is bounded and a copy that comes later than
-    that may pass again. The watermark runs on arrival time, so no row is ever dropped as late.
-
-    Streaming deduplication does not combine rows before its shuffle, so a record that a faulty
-    sender repeats endlessly would flood one task. Copies within each Arrow batch are therefore
-    dropped first, which costs a fraction of a second stateful pass and keeps no state.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(keys.unique(), keys))
-
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates([key])
-    return (
-        thinned.withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", forget_after)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived_at")
-    )
-
-
 def append_unseen(log: VersionedTable, rows: DataFrame) -> set[date]:
     """Add the distinct rows that a log lacks, and return their dates. No column may be null.
 

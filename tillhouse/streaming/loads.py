@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.datasets import DAILY_DATASETS
 from tillhouse.quality.monitoring import arrivals
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.base import MergingJob
+from tillhouse.streaming.base import StreamingJob
 
 
-class LoadMonitorStream(MergingJob):
+class LoadMonitorStream(StreamingJob):
     """Count each load's rows, and its undated and late ones, while its parts are still arriving.
 
     The counts are a streaming aggregation whose state is one row per dataset and day.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from tillhouse.datasets import PRODUCTS
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.base import StreamingJob
 from tillhouse.streaming.customers import CustomerHistoryStream
@@ -29,5 +28,5 @@ STREAMS = {
 def open_stream(lake: Lake, name: str) -> StreamingJob:
     """One of the `STREAMS`, with its checkpoint and tables beside the lake's marts."""
     job_type = STREAMS[name]
-    arguments = (lake, lake.bronze.read(PRODUCTS)) if job_type is SilverOrdersStream else ()
+    arguments = (lake, lake.bronze) if job_type is SilverOrdersStream else ()
     return job_type(lake.bronze, lake.mart_path(f"streams/{name}"), *arguments)

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CLICKSTREAM, ORDERS
+from tillhouse.datasets import CLICKSTREAM, ORDERS, PRODUCTS
 from tillhouse.dates import distinct_dates
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.pages import CONVERSION, page_type
@@ -19,35 +19,41 @@ from tillhouse.operators.frames import having, union_all
 from tillhouse.plans.silver import is_valid_order
 from tillhouse.plans.staging import COMPLETED, has_status
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.extracts import Extract
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.base import MergingJob
+from tillhouse.streaming.base import StreamingJob
 
 CHECKOUT_PATIENCE = timedelta(minutes=10)
 
 
-class SilverOrdersStream(MergingJob):
-    """Clean and enrich whole order loads into a lake's silver table.
+class SilverOrdersStream(StreamingJob):
+    """Clean and enrich order loads into a lake's silver table.
 
-    A batch replaces its own loads, as the daily job does, so repeating it adds nothing.
+    A batch loads its days anew from all that has arrived for them, as the daily job does. So a day
+    may come in several files, and repeating a batch adds nothing. The catalog is read from
+    `catalog_source` for each batch, and may be delivered again while the stream runs.
     """
 
     inputs = (ORDERS,)
 
-    def __init__(self, source: Bronze | Inbox, root: str, lake: Lake, catalog: DataFrame) -> None:
+    def __init__(
+        self, source: Bronze | Inbox, root: str, lake: Lake, catalog_source: Bronze | Extract
+    ) -> None:
         super().__init__(source, root)
         self.lake = lake
-        self.catalog = catalog
+        self.catalog_source = catalog_source
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(timezone.utc)
-        store_loads(self.lake, ORDERS, batch, distinct_dates(batch), self.catalog, now)
+        days, catalog = distinct_dates(batch), self.catalog_source.read(PRODUCTS)
+        raw = self.source.read(ORDERS, days)
+        store_loads(self.lake, ORDERS, raw, days, catalog, datetime.now(timezone.utc))
 
     def read(self) -> DataFrame:
         return self.lake.silver(ORDERS).read()
 
 
-class DailyGmvStream(MergingJob):
+class DailyGmvStream(StreamingJob):
     """Keep daily totals in which each order counts once, in its latest state.
 
     A batch is merged into a table of orders. Only the dates that gained or lost an order are
@@ -74,7 +80,7 @@ class DailyGmvStream(MergingJob):
         return self.table("daily_gmv").read()
 
 
-class CheckoutMatchStream(MergingJob):
+class CheckoutMatchStream(StreamingJob):
     """Match each checkout view with its customer's first order in the next ten minutes.
 
     A stream-stream join would pair every checkout of a busy account with all its nearby orders,

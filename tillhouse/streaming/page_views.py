@@ -6,39 +6,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.analytics.sessions import VISIT_GAP
 from tillhouse.datasets import CLICKSTREAM
 from tillhouse.functions.times import date_of, interval
+from tillhouse.incremental.merges import merge_page_views
+from tillhouse.incremental.revisions import revise
 from tillhouse.operators.frames import having
 from tillhouse.plans.silver import all_page_views
-from tillhouse.streaming.base import MergingJob, StreamingJob
-from tillhouse.streaming.dedup import append_unseen, first_arrivals
-
-# How long ids are remembered, where senders redeliver only for a known time. Unset, it is for ever.
-# A checkpoint cannot change between the two.
-FORGET_IDS_AFTER = "spark.tillhouse.forgetPageViewIdsAfter"
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.versioned import VersionedTable
+from tillhouse.streaming.base import StreamingJob
+from tillhouse.streaming.dedup import append_unseen
 
 
 class UniquePageViewsStream(StreamingJob):
-    """Append each page view to a Parquet table once, however often it is delivered."""
+    """Append each page view to a table by event date once, however often it is delivered.
 
-    inputs = (CLICKSTREAM,)
+    Copies are recognised through the table's index of ids, so there is no state to grow or expire.
+    """
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        identified = having(streams[0], "event_id").drop("load_date")
-        forget_after = self.spark.conf.get(FORGET_IDS_AFTER, None)
-        return all_page_views(first_arrivals(identified, "event_id", forget_after))
+    inputs = (CLICKSTREAM,)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.root}/page_views")
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        merge_page_views(self.table("page_views", "event_date", batch_id), batch)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/page_views")
+        return self.table("page_views", "event_date").read().drop("load_date")
 
 
-class SlidingPageCountsStream(MergingJob):
+class SlidingPageCountsStream(StreamingJob):
     """Count distinct views per page type over the last hour, every 15 minutes.
 
     The views that a batch adds to the log are added to the counts. Those are a few hundred rows
@@ -67,12 +64,12 @@ class SlidingPageCountsStream(MergingJob):
         return self.table("counts").read().select(start, "page_type", end, "page_views")
 
 
-class VisitsStream(MergingJob):
+class VisitsStream(StreamingJob):
     """Keep each customer's visits, which end after 30 minutes without a page view.
 
     Spark's session windows emit a visit only once a watermark closes it, and cannot revise it.
-    Here visits are stored by the date on which they end, and those that a batch can reach are
-    joined up with its new views.
+    Here visits are stored by the date on which they end. Only those that a new view of their own
+    customer touches are joined up again, and only their dates are rewritten.
     """
 
     inputs = (CLICKSTREAM,)
@@ -82,16 +79,15 @@ class VisitsStream(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         log = self.table("views", "event_date", batch_id)
-        earliest = min(append_unseen(log, batch), default=date.max)
+        days = append_unseen(log, batch)
         stretches = _stretches(log.read_added())
-
         visits = self.table("visits", "ended_on", batch_id)
-        # A view just after midnight can extend a visit that ended the day before.
-        reopened = {day for day in visits.dates if (earliest - day).days <= 1}
-        if visits.exists:
-            stretches = stretches.unionByName(visits.read(reopened).drop("ended_on"))
-        joined = _join_up(stretches).withColumn("ended_on", date_of("ended_at"))
-        visits.replace_dates(reopened, joined)
+        if not visits.exists:
+            visits.append(_join_up(stretches))
+            return
+        touched = materialize(_touched_visits(visits, stretches, days))
+        joined = _join_up(stretches.unionByName(touched.drop("ended_on")))
+        revise(visits, touched, joined, ["customer_id", "started_at"])
 
     def read(self) -> DataFrame:
         return self.table("visits", "ended_on").read().drop("ended_on")
@@ -117,6 +113,28 @@ def _stretches(views: DataFrame) -> DataFrame:
     return folded.drop("window")
 
 
+def _touched_visits(visits: VersionedTable, stretches: DataFrame, days: set[date]) -> DataFrame:
+    """The stored visits within the gap of a stretch of their customer, which lies on `days`."""
+    # A view just after midnight can extend a visit that ended the day before.
+    earliest = min(days, default=date.max)
+    stored = visits.read({day for day in visits.dates if (earliest - day).days <= 1})
+    start, end = F.col("started_at") - interval(VISIT_GAP), F.col("ended_at") + interval(VISIT_GAP)
+    by_day = stored.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end))))
+    new = F.col("new")
+    touches = [
+        F.col("customer_id") == new["customer_id"],
+        F.col("day") == date_of(new["started_at"]),
+        new["ended_at"] >= start,
+        new["started_at"] <= end,
+    ]
+    return (
+        by_day.where(F.col("day").isin(days))
+        .join(stretches.select(F.struct("*").alias("new")), touches, "left_semi")
+        .drop("day")
+        .distinct()
+    )
+
+
 def _join_up(stretches: DataFrame) -> DataFrame:
     """Merge a customer's stretches of activity that overlap or lie within the gap."""
     in_time = Window.partitionBy("customer_id").orderBy("started_at")
@@ -131,4 +149,5 @@ def _join_up(stretches: DataFrame) -> DataFrame:
             F.sum("page_views").alias("page_views"),
         )
         .drop("visit")
+        .withColumn("ended_on", date_of("ended_at"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import PRODUCTS
 from tillhouse.operators.frames import presented
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.inbox import Inbox
@@ -24,8 +23,8 @@ from tillhouse.streaming.replay import replay
 
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders, cleaned and enriched as their loads arrive."""
-    lake, catalog = Lake.temporary(spark), Extract(spark, folder).read(PRODUCTS)
-    return _replayed(SilverOrdersStream, spark, folder, lake, catalog).drop("ingested_at")
+    lake, extract = Lake.temporary(spark), Extract(spark, folder)
+    return _replayed(SilverOrdersStream, spark, folder, lake, extract).drop("ingested_at")
 
 
 def stream_dedup_clickstream(spark: SparkSession, folder: str) -> DataFrame:
