@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -11,17 +12,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import customer, frame, land, march, order, product, values, view
+from tests.rows import at, customer, frame, land, march, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.dates import DateRange
 from tillhouse.jobs import queries
 from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.load import load_bronze
+from tillhouse.quality.quarantine import judge_lines
 from tillhouse.session import concurrently, default_settings
 from tillhouse.sources import scratch
 from tillhouse.sources.filesystem import configure_storage
 from tillhouse.sources.object_store import ObjectStore
 from tillhouse.sources.versioned import VersionedTable
+from tillhouse.streaming.on_lake import open_stream
 
 DATED = "id long, day date"
 
@@ -34,11 +37,59 @@ def test_landing_a_day_again_replaces_only_that_day(lake):
     assert "/orders/year=2026/month=03/day=02/" in file
 
 
-def test_awkward_text_survives_landing(lake):
+def test_awkward_text_survives_landing_loading_and_streaming(lake):
     names = [" padded ", 'comma, "quote"', "back\\", "#hash", "two\nlines", "ミロ", " ", None]
+    names += ["carriage\rreturn", "both\r\nends"]
+    land(lake, PRODUCTS, product("P1", name="two\nlines"))
     land(lake, CUSTOMERS, *(customer(name, 1, first_name=name) for name in names))
-    landed = lake.bronze.read(CUSTOMERS, multiline=True)
-    assert set(values(landed, "customer_id", "first_name")) == set(zip(names, names))
+    land(lake, CUSTOMERS, customer("Ada", 2))
+    load_bronze(lake, march(1), march(2))
+    expected = {*zip(names, names), ("Ada", "Ada")}
+    for rows in (lake.bronze.read(CUSTOMERS), lake.silver(CUSTOMERS).read()):
+        assert Counter(values(rows, "customer_id", "first_name")) == Counter(expected)
+    assert values(lake.bronze.read(PRODUCTS), "name") == ["two\nlines"]
+
+    monitor = open_stream(lake, "load_monitor")
+    monitor.catch_up()
+    assert values(monitor.read(), "row_count", "undated_rows") == [(1, 0), (len(names), 0)]
+
+
+def test_scans_streams_and_the_quarantine_agree_on_numbers_objects_and_zones(spark, lake):
+    # The damaged lines are made up for the test.
+    files = {
+        ORDERS: [
+            ",".join(ORDERS.columns),
+            "O1,C1,P1,1,18F,1e1,PENDING,2026-03-01T17:42Z",
+            "O2,C1,P1,1,12d,.5,PENDING,2026-03-01T17:42+02:00",
+            "O3,C1,P1,1,0x1p3,+2.,PENDING,2026-03-01",
+            "O4,C1,P1,1,2.50,2.5,PENDING,2026-03-01T17:42Z",
+        ],
+        CLICKSTREAM: [
+            '{"event_id":"x"},{}]junk',
+            '{"event_id":"y","session_id":"S","device":1e400,'
+            '"event_timestamp":"2026-03-01T17:42Z"}',
+        ],
+    }
+    for dataset, lines in files.items():
+        table = [(1, number, line, march(1)) for number, line in enumerate(lines, start=1)]
+        lake.bronze.land_lines(dataset, frame(spark, dataset.lines_schema, table))
+    lake.bronze.land_lines(PRODUCTS, frame(spark, PRODUCTS.lines_schema, [(2, "P1,Saw,Tools,18F")]))
+    orders, views = open_stream(lake, "silver_orders"), open_stream(lake, "unique_page_views")
+    orders.catch_up()
+    views.catch_up()
+
+    amounts = [("O1", None, 10.0), ("O2", None, 0.5), ("O3", None, 2.0), ("O4", 2.5, 2.5)]
+    for rows in (lake.bronze.read(ORDERS), orders.read()):
+        assert values(rows, "order_id", "unit_price", "total_amount") == amounts
+    assert values(orders.read(), "order_timestamp") == [at(1), *[at(1, "17:42")] * 3]
+    assert values(lake.bronze.read(PRODUCTS), "base_price") == [None]
+    assert values(lake.bronze.read(CLICKSTREAM), "event_id") == ["y", None]
+    assert values(views.read(), "device", "event_date") == [("1e400", march(1))]
+    reasons = [judge_lines(lake.bronze.read_lines(dataset), dataset) for dataset in files]
+    assert [values(judged, "line_no", "reason") for judged in reasons] == [
+        [(2, "bad_number"), (3, "bad_number"), (4, "bad_number"), (5, None)],
+        [(1, "malformed"), (2, None)],
+    ]
 
 
 def test_json_lines_spell_out_their_nulls(lake):

@@ -2,49 +2,72 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-from tillhouse.functions.conditions import any_of
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # A quote inside a quoted cell is doubled, where Spark by default expects a backslash.
 CSV_DIALECT = {"escape": '"'}
 
 UNPARSED = "_unparsed"
 
+# How numbers are written in a CSV cell. Spark's own readers also take Java's 18F, 12d and 0x1p3.
+_NUMBER_FORMS = {
+    IntegerType(): r"^[+-]?\d+$",
+    DoubleType(): r"^\s*(?:[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Inf(?:inity)?)|NaN)\s*$",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_END_FIELD, _END_MARK = "_end", uuid.uuid4().hex
 
 
-def parse_csv_line(line: str, schema: StructType) -> Column:
-    """The line's cells as a struct. Its extra field `UNPARSED` is set if any of them is amiss."""
-    flagged = StructType([*schema, StructField(UNPARSED, StringType())])
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": UNPARSED}
-    return F.from_csv(line, flagged.simpleString(), options)
+def as_text(schema: StructType, *more_fields: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*schema.names, *more_fields)])
+
+
+def typed_cell(text: Column, data_type: DataType) -> Column:
+    """A CSV cell in its declared type; null if it is not written as a number of that type."""
+    if data_type not in _NUMBER_FORMS:
+        return text
+    return F.when(text.rlike(_NUMBER_FORMS[data_type]), text.try_cast(data_type))
 
 
 def with_csv_cells(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add each `line`'s `cells`, as `parse_csv_line` gives them."""
-    return lines.withColumn("cells", _computed_once(parse_csv_line("line", schema)))
+    """Add each `line`'s `cells` as text. Their extra field `UNPARSED` marks too many or too few."""
+    options = CSV_DIALECT | {"columnNameOfCorruptRecord": UNPARSED}
+    cells = F.from_csv("line", as_text(schema, UNPARSED).simpleString(), options)
+    return lines.withColumn("cells", _computed_once(cells))
 
 
 def with_json_cells(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add `cells`: the text fields of a `line` that is exactly one JSON object, or else null.
 
     Spark stops reading after the first complete value and would accept whatever follows it. So
-    the line is read as the first of two array elements: only a lone object leaves exactly two.
+    the line is read as the start of an array that ends with a mark which no sender can know. Only
+    a lone object leaves that mark in second place.
     """
-    padded = F.concat(F.lit("["), "line", F.lit(",{}]"))
-    values = F.from_json(padded, ArrayType(schema), _STRICT_JSON)
-    cells = F.col("cells")[0]
+    padded = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]'))
+    values = F.from_json(padded, ArrayType(as_text(schema, _END_FIELD)), _STRICT_JSON)
+    is_lone = F.get("cells", 1)[_END_FIELD] == _END_MARK
+    cells = F.get("cells", 0).dropFields(_END_FIELD)
 
     # Spark respells numbers, 1.50 as '1.5'. The rare line with one is read again with it quoted.
-    has_number = any_of(F.btrim(cells[name], F.lit("-.0123456789E")) == "" for name in schema.names)
+    has_number = F.col("line").rlike(r'"\s*:\s*[-\d]')
     fields = "|".join(schema.names)
     numeric_field = rf'(?<!\\)("(?:{fields})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
     verbatim = F.from_json(F.regexp_replace("line", numeric_field, '$1"$2"'), schema)
-    lone_object = F.when(F.size("cells") == 2, F.when(has_number, verbatim).otherwise(cells))
+    lone_object = F.when(is_lone, F.when(has_number, verbatim).otherwise(cells))
     return lines.withColumn("cells", values).withColumn("cells", _computed_once(lone_object))
 
 

@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 END_OF_TIME = "9999-12-31 23:59:59"
 
 _STARTS_WITH_FULL_DATE = r"^\s*(?!0000)\d{4}-\d\d?-\d"
+_ZONE_AFTER_MINUTES = r"([T ]\d\d(?::\d\d)?)(?:Z|[+-]\d\d(?::?\d\d)?)\s*$"
 
 
 def parse_time(column: str) -> Column:
     """Read ISO 8601 text, ignoring padding and any zone suffix; unreadable text gives null.
 
     Spark's cast alone would take a stray number such as '202603' for a year. The pattern that
-    rules this out costs as much as the cast, so text of the usual shape is spared it.
+    rules this out costs as much as the cast, so text of the usual shape is spared it. The cast
+    also knows a zone only after seconds, so any other is cut off for a second try.
     """
     text = F.col(column)
     is_usual = (text >= "1") & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
-    return F.when(is_usual | text.rlike(_STARTS_WITH_FULL_DATE), text.try_cast("timestamp_ntz"))
+    zoneless = F.regexp_replace(text, _ZONE_AFTER_MINUTES, "$1")
+    time = F.coalesce(text.try_cast("timestamp_ntz"), zoneless.try_cast("timestamp_ntz"))
+    return F.when(is_usual | text.rlike(_STARTS_WITH_FULL_DATE), time)
 
 
 def date_of(time: str | Column) -> Column:

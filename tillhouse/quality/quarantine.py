@@ -6,14 +6,13 @@ from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.datasets import ORDERS, Dataset
 from tillhouse.dates import distinct_dates
 from tillhouse.functions.conditions import any_of
-from tillhouse.functions.lines import UNPARSED, parse_csv_line, with_csv_cells, with_json_cells
+from tillhouse.functions.lines import UNPARSED, typed_cell, with_csv_cells, with_json_cells
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.dedup import ascending, first_per_key
@@ -36,37 +35,47 @@ def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """
     data, cells = lines.where(~is_blank("line")), F.col("cells")
     if dataset.file_format == "json":
-        parsed = with_json_cells(data, dataset.schema)
-        unreadable = F.when(cells.isNull(), "malformed")
+        parsed, is_malformed = with_json_cells(data, dataset.schema), cells.isNull()
     else:
         parsed = with_csv_cells(data.where(F.col("line_no") != 1), dataset.schema)
-        unreadable = F.when(cells[UNPARSED].isNotNull(), _csv_fault(dataset))
+        is_malformed = cells[UNPARSED].isNotNull()
 
-    lacks_key = any_of(cells[name].isNull() for name in dataset.required)
-    lacks_time = parse_time(f"cells.{dataset.time_column}").isNull()
-    reason = unreadable.when(lacks_key, "missing_key").when(lacks_time, "bad_time")
-    fields = (cells[name].alias(name) for name in dataset.columns)
-    return parsed.select(*lines.drop("line").columns, reason.alias("reason"), "line", *fields)
+    fields = {field.name: typed_cell(cells[field.name], field.dataType) for field in dataset.schema}
+    unreadable = any_of(cells[name].isNotNull() & fields[name].isNull() for name in fields)
+    reason = (
+        F.when(is_malformed, "malformed")
+        .when(unreadable, "bad_number")
+        .when(any_of(cells[name].isNull() for name in dataset.required), "missing_key")
+        .when(parse_time(f"cells.{dataset.time_column}").isNull(), "bad_time")
+    )
+    return parsed.select(
+        *lines.drop("line").columns,
+        reason.alias("reason"),
+        "line",
+        *(value.alias(name) for name, value in fields.items()),
+    )
+
+
+def screened_paths(root: str, dataset: Dataset) -> tuple[str, str]:
+    """Where a dataset's accepted rows and faulty lines are stored."""
+    return f"{root}/accepted/{dataset.name}", f"{root}/quarantine/{dataset.name}_lines"
 
 
-def _csv_fault(dataset: Dataset) -> Column:
-    """Why a line did not fit: with every cell taken as text, only their number can be wrong."""
-    as_text = StructType([StructField(name, StringType()) for name in dataset.columns])
-    miscounted = parse_csv_line("line", as_text)[UNPARSED].isNotNull()
-    return F.when(miscounted, "malformed").otherwise("bad_number")
+def rejected_orders_path(root: str) -> str:
+    return f"{root}/quarantine/orders"
 
 
 def screen_lines(lines: DataFrame, dataset: Dataset, root: str) -> ScreenedLines:
     """Store sound lines as rows under `root`/accepted and faulty ones under `root`/quarantine."""
-    spark = lines.sparkSession
+    spark, (accepted_path, faulty_path) = lines.sparkSession, screened_paths(root, dataset)
     with scratch_scope(spark):
         judged, loads = materialize(judge_lines(lines, dataset)), distinct_dates(lines)
         sound = judged.where(F.col("reason").isNull()).drop("reason", "line")
         faulty = having(judged, "reason").drop(*dataset.columns)
         stored = concurrently(
             spark,
-            lambda: _store(sound, f"{root}/accepted/{dataset.name}", loads),
-            lambda: _store(faulty, f"{root}/quarantine/{dataset.name}_lines", loads),
+            lambda: _store(sound, accepted_path, loads),
+            lambda: _store(faulty, faulty_path, loads),
         )
     return ScreenedLines(*stored)
 
@@ -97,7 +106,7 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
 def quarantine_orders(raw: DataFrame, root: str) -> DataFrame:
     """Store the rejected orders under `root`/quarantine and return all that is stored there."""
     with scratch_scope(raw.sparkSession):
-        return _store(rejected_orders(raw), f"{root}/quarantine/orders", distinct_dates(raw))
+        return _store(rejected_orders(raw), rejected_orders_path(root), distinct_dates(raw))
 
 
 def _store(rows: DataFrame, path: str, loads: Collection[date]) -> DataFrame:

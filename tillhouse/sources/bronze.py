@@ -2,6 +2,9 @@
 
 Daily datasets lie in `<root>/<dataset>/year=YYYY/month=MM/day=DD`, the catalog in
 `<root>/products`. All files in one day's folder form one load.
+
+A CSV file has one row per line, so that a stray quote spoils one row and tasks can share a large
+file. Only in a file named `*.multiline.csv` may quoted cells hold line breaks.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import CUSTOMERS, Dataset
 from tillhouse.dates import DateRange
-from tillhouse.functions.lines import CSV_DIALECT, with_json_cells
+from tillhouse.functions.conditions import any_of
+from tillhouse.functions.lines import CSV_DIALECT, as_text, typed_cell, with_json_cells
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.ordered import row_position, scan_in_order
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.parquet import folder_reader, partitioned_writer
@@ -33,7 +37,10 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
 }
 
-_LINES_SCHEMA = "file string, line_no bigint, line string, load_date date"
+_MULTILINE = ".multiline.csv"
+_MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n", "pathGlobFilter": f"*{_MULTILINE}"}
+
+_TEXT_SCHEMA = "file string, block bigint, line string, load_date date"
 
 LINES_PER_PART = 100_000
 
@@ -59,7 +66,12 @@ def _raw_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     if dataset.file_format == "json":
         lines = files.withColumnRenamed("value", "line").where(~is_blank("line"))
         files = with_json_cells(lines, dataset.schema).select("cells.*", *_DAY_LEVELS)
-    return files.select(_load_date(), *dataset.columns)
+    cells = [typed_cell(F.col(own.name), own.dataType).alias(own.name) for own in dataset.schema]
+    return files.select(_load_date(), *cells) if dataset.is_daily else files.select(*cells)
+
+
+def _without_multiline(files: DataFrame) -> DataFrame:
+    return files.where(~F.col("_metadata.file_name").endswith(_MULTILINE))
 
 
 class Bronze:
@@ -77,66 +89,81 @@ class Bronze:
         found = folder.names("year=*/month=*/day=*")
         return [datetime.strptime(name, _DAY_FOLDER).date() for name in found]
 
-    def read(
-        self, dataset: Dataset, days: Collection[date] | None = None, *, multiline: bool = False
-    ) -> DataFrame:
+    def read(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
         """A dataset's raw rows: all of them, or those of `days`, each of which must exist.
 
         No type is inferred and no other day's file is opened. A bad cell becomes null and a
-        broken JSON line a row of nulls. `multiline` lets quoted CSV cells hold line breaks; it
-        suits only well-formed files, and a file then cannot be split among tasks.
+        broken JSON line a row of nulls.
         """
-        options = _CSV_OPTIONS | {"multiLine": multiline}
-        if not dataset.is_daily:
-            return self.spark.read.options(**options).csv(self._path(dataset), dataset.schema)
-
-        folders = self._day_folders(dataset, days)
+        root = self._path(dataset)
+        folders = self._day_folders(dataset, days) if dataset.is_daily else [root]
         if not folders:
             return no_rows(self.spark, dataset.raw_schema)
-        with folder_reader(self.spark, self._path(dataset)) as reader:
+        with folder_reader(self.spark, root) as reader:
             if dataset.file_format == "json":
-                files = reader.text(folders)
-            elif dataset is CUSTOMERS:
+                return _raw_rows(reader.text(folders), dataset)
+            reader = reader.options(**_CSV_OPTIONS)
+            if dataset is CUSTOMERS:
                 # Columns are named by the header, so files read together must agree on theirs.
-                files = reader.options(**options).csv(folders, enforceSchema=False)
+                reader = reader.option("enforceSchema", "false")
             else:
-                files = reader.options(**options).csv(folders, dataset.schema)
+                reader = reader.schema(as_text(dataset.schema))
+            files = reader.csv(folders)
+            if self._has_multiline_files(folders):
+                multiline = reader.options(**_MULTILINE_OPTIONS).csv(folders)
+                files = union_all([_without_multiline(files), multiline])
         return _raw_rows(files, dataset)
 
     def stream(self, dataset: Dataset) -> DataFrame:
         """A daily dataset's raw rows as its files arrive. CSV columns are bound by position."""
-        Folder(self.spark, self._path(dataset)).create()
-        is_json = dataset.file_format == "json"
-        content = "value string" if is_json else dataset.schema.toDDL()
-        schema = ", ".join([content, *(f"{level} int" for level in _DAY_LEVELS)])
-        reader = self.spark.readStream.options(**_CSV_OPTIONS)
-        files = reader.load(self._path(dataset), "text" if is_json else "csv", schema)
+        path, levels = self._path(dataset), ", ".join(f"{level} int" for level in _DAY_LEVELS)
+        Folder(self.spark, path).create()
+        if dataset.file_format == "json":
+            files = self.spark.readStream.load(path, "text", f"value string, {levels}")
+        else:
+            reader = self.spark.readStream.schema(f"{as_text(dataset.schema).toDDL()}, {levels}")
+            by_line = _without_multiline(reader.options(**_CSV_OPTIONS).csv(path))
+            files = union_all([by_line, reader.options(**_MULTILINE_OPTIONS).csv(path)])
         return _raw_rows(files, dataset)
 
-    def read_lines(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
-        """A daily dataset's files as a stored table of `line`s, each with its `file` and `line_no`.
-
-        A large file is read in blocks by several tasks, and its lines are numbered across them.
-        """
+    def read_text(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
+        """Each `line` of a daily dataset's files, with its `file` and its `block` in that."""
         folders = self._day_folders(dataset, days)
         if not folders:
-            return no_rows(self.spark, StructType.fromDDL(_LINES_SCHEMA))
+            return no_rows(self.spark, StructType.fromDDL(_TEXT_SCHEMA))
         with folder_reader(self.spark, self._path(dataset)) as reader:
-            lines = reader.text(folders).select(
+            return reader.text(folders).select(
                 F.col("_metadata.file_path").alias("file"),
                 F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
                 F.col("value").alias("line"),
                 _load_date(),
             )
+
+    def read_lines(self, dataset: Dataset, days: Collection[date] | None = None) -> DataFrame:
+        """A daily dataset's files as a stored table of `line`s, each with its `file` and `line_no`.
+
+        A large file is read in blocks by several tasks, and its lines are numbered across them.
+        """
+        lines = self.read_text(dataset, days).withColumn("row", F.monotonically_increasing_id())
         numbering = {"line_no": row_position()}
         numbered = scan_in_order(materialize(lines), ["file"], ["block", "row"], numbering)
         return materialize(numbered.select("file", "line_no", "line", "load_date"))
 
     def land(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Write raw rows as files, uncleaned, replacing the days they belong to and no others."""
+        """Write raw rows as files, uncleaned, replacing the days they belong to and no others.
+
+        The CSV files of a day on which a cell has a line break get the name that tells readers so.
+        """
         columns = rows.select(*dataset.raw_schema.names)
         self._write(dataset, columns, dataset.file_format, _WRITE_OPTIONS[dataset.file_format])
+        if dataset.file_format != "csv":
+            return
+        breaks = (F.col(name).contains(mark) for name in dataset.text_columns for mark in "\r\n")
+        bronze = Folder(self.spark, self.root)
+        folders = columns.where(any_of(breaks)).select(folder_of(dataset)).distinct()
+        for (folder,) in folders.collect():
+            for name in bronze.names(f"{folder}/*.csv"):
+                bronze.rename(name, name.removesuffix(".csv") + _MULTILINE)
 
     def land_lines(
         self, dataset: Dataset, lines: DataFrame, lines_per_part: int = LINES_PER_PART
@@ -173,6 +200,10 @@ class Bronze:
         days = self.delivered_days(dataset) if days is None else days
         return [f"{self._path(dataset)}/{day.strftime(_DAY_FOLDER)}" for day in days]
 
+    def _has_multiline_files(self, folders: list[str]) -> bool:
+        inside = ",".join(folder.removeprefix(f"{self.root}/") for folder in folders)
+        return bool(Folder(self.spark, self.root).names(f"{{{inside}}}/*{_MULTILINE}"))
+
     def _write(
         self, dataset: Dataset, rows: DataFrame, file_format: str, options: dict[str, str]
     ) -> None:

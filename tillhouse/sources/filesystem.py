@@ -37,7 +37,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._hadoop_path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -54,18 +54,20 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """What matches a Hadoop glob pattern, with paths relative to this folder."""
-        return sorted(
-            Entry(_matched_part(status.getPath().toString(), pattern), status.getLen())
-            for status in self._fs.globStatus(self._at(pattern)) or ()
-        )
+    def files(self, relative: str) -> list[Entry]:
+        """The data files below a subfolder, listed by Spark, with paths relative to this folder."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = reader.load(f"{self.path}/{relative}").select("path", "length").collect()
+        return sorted(Entry(relative + path.rpartition(relative)[2], size) for path, size in listed)
 
     def names(self, pattern: str) -> list[str]:
-        """The paths alone, which takes half as many calls into the JVM."""
+        """The relative paths that match a Hadoop glob pattern, fetched from the JVM all at once."""
         statuses = self._fs.globStatus(self._at(pattern))
+        if not statuses:
+            return []
         paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return sorted(_matched_part(path.toString(), pattern) for path in paths or ())
+        listing = _java_class(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(_matched_part(path, pattern) for path in listing.split("\0"))
 
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._at(relative))

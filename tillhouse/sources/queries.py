@@ -67,7 +67,7 @@ def _with_files(spark: SparkSession, folder: str, dataset: Dataset) -> Bronze:
 
 def _round_trip(extract: Extract, bronze: Bronze, dataset: Dataset) -> DataFrame:
     bronze.land(dataset, extract.read(dataset))
-    return bronze.read(dataset, multiline=True)
+    return bronze.read(dataset)
 
 
 def _folder_contents(rows: DataFrame, dataset: Dataset) -> DataFrame:
