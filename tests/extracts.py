@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.datasets import ALL_DATASETS, CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
-from tillhouse.sources.extracts import LINE_TABLES
+from tillhouse.sources.extracts import ERASURE_REQUESTS, LINE_TABLES
 
 Rows = list[dict]
 
@@ -36,14 +36,13 @@ _ODD_PAGES = [None, "", "/CART", "/product/", "/product/P1?x#y", "/#a?b", "/" +
 
 def write_extract(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write an extract. A table that is not given is empty, and a missing value is null."""
+    schemas = {"erasure_requests": ERASURE_REQUESTS}
     for dataset in ALL_DATASETS:
-        schemas = {
-            f"raw_{dataset.name}": dataset.raw_schema,
-            LINE_TABLES[dataset]: dataset.lines_schema,
-        }
-        for name, schema in schemas.items():
-            table = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
-            pq.write_table(table, folder / f"{name}.parquet")
+        schemas[f"raw_{dataset.name}"] = dataset.raw_schema
+        schemas[LINE_TABLES[dataset]] = dataset.lines_schema
+    for name, schema in schemas.items():
+        table = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -61,6 +60,8 @@ def odd_tables(seed: int = 0) -> dict[str, Rows]:
             for file_id, load in enumerate([*FILE_LOADS, FILE_LOADS[0]])
             for line in shop.file(dataset, [make(load) for _ in range(40)])
         ]
+    asking = [" c2 ", "C2", "C17", "C", _WIDE.lower() + "z", "ａ", "", " ", None]
+    tables["erasure_requests"] = [{"customer_id": customer} for customer in asking]
     return tables
 
 

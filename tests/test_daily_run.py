@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -14,9 +15,8 @@ from tests.rows import at, customer, land, march, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.jobs.daily import DailyRun, run_day
 from tillhouse.jobs.load import backfill, load_bronze, load_extract
-from tillhouse.jobs.marts import register_marts
 from tillhouse.operators.frames import presented
-from tillhouse.plans import metrics
+from tillhouse.plans import metrics, queries
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake
 
@@ -106,6 +106,16 @@ def test_daily_metrics_come_newest_first_and_step_over_missing_dates(worked_exam
     ]
 
 
+def test_the_daily_metrics_query_puts_undated_orders_on_top(spark, tmp_path):
+    orders = [order("O1", 1), order("O2", 2, order_timestamp="n/a"), order("O3", 3)]
+    daily = queries.fct_daily_metrics(spark, write_extract(tmp_path, raw_orders=orders))
+    assert [(row.order_date, row.cumulative_gmv) for row in daily.collect()] == [
+        (None, 150),
+        (march(3), 100),
+        (march(1), 50),
+    ]
+
+
 def test_the_rolling_sum_can_cover_calendar_days_instead(worked_example):
     totals = metrics.daily_totals(worked_example.models["fact_orders"])
     daily = presented(metrics.with_trends(totals, calendar_week=True))
@@ -174,15 +184,14 @@ def test_a_run_without_its_input_fails_before_any_later_stage(lake):
 
 
 def test_a_failed_run_is_completed_by_running_it_again(spark, lake):
+    lake = replace(lake, database="shop")
     land(lake, PRODUCTS, product("P1"))
     land(lake, ORDERS, order("O1", 1), order("O2", 2, total_amount=1e9))
     assert run_day(lake, march(1)).checks.passed
-    register_marts(lake, "shop")
     with pytest.raises(PySparkException, match="does not fit"):
         run_day(lake, march(2))
     assert values(spark.table("shop.fact_orders"), "order_id") == ["O1"]
 
     land(lake, ORDERS, order("O2", 2))
     assert run_day(lake, march(2)).checks.passed
-    register_marts(lake, "shop")
     assert values(spark.newSession().table("shop.fact_orders"), "order_id") == ["O1", "O2"]

@@ -18,6 +18,8 @@ from tillhouse.functions import keys, money, pages, text, times
 from tillhouse.functions.lines import with_json_cells
 from tillhouse.session import default_settings
 
+IN_CENTS = money.money_sql("x")
+
 
 def assert_maps(spark, expression, expected: dict, input_type: str = "string") -> None:
     """The expression over the column x turns each key of `expected` into its value."""
@@ -32,6 +34,10 @@ def test_times_are_read_as_written_whatever_their_zone_suffix(spark):
         "2026-03-08T23:59:59Z": at(8, "23:59:59"),
         "2026-03-20T10:00:00+02:00": at(20, "10:00"),
         "  2026-03-08T01:00:00 ": at(8, "01:00"),
+        "2026-03-08T17:42": at(8, "17:42"),
+        "2026-03-08T17:42Z": at(8, "17:42"),
+        "2026-03-08T17:42+02:00": at(8, "17:42"),
+        "2026-03-08 17:42-0530 ": at(8, "17:42"),
         "2026-03-08": at(8),
         "0999-01-01": datetime(999, 1, 1),
     }
@@ -54,15 +60,15 @@ def test_money_rounds_half_away_from_zero_on_the_shortest_decimal_form(spark):
     rounded = {99.995: "100.00", 1.005: "1.01", -1.005: "-1.01", 0.004: "0.00"}
     expected = {amount: Decimal(cents) for amount, cents in rounded.items()}
     not_numbers = dict.fromkeys([None, math.nan, math.inf, -math.inf])
-    assert_maps(spark, money.to_money("x"), expected | not_numbers, "double")
+    assert_maps(spark, F.expr(IN_CENTS), expected | not_numbers, "double")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_amount_too_large_for_the_warehouse_fails_the_job(spark, ansi):
     with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert_maps(spark, money.to_money("x"), {99_999_999.99: Decimal("99999999.99")}, "double")
+        assert_maps(spark, F.expr(IN_CENTS), {99_999_999.99: Decimal("99999999.99")}, "double")
         with pytest.raises(PySparkException, match="does not fit"):
-            frame(spark, "x double", [[1e8]]).select(money.to_money("x")).collect()
+            frame(spark, "x double", [[1e8]]).selectExpr(IN_CENTS).collect()
 
 
 def test_the_mean_is_rounded_only_once(spark):
@@ -99,8 +105,9 @@ def test_parts_of_urls(spark):
 
 def test_text_is_cut_by_code_point_and_only_spaces_are_trimmed(spark):
     assert_maps(spark, text.fit("x", 2), {"\U0001f600éa": "\U0001f600é", " ": " ", None: None})
-    assert_maps(spark, text.normal_status("x"), {" pending ": "PENDING", "lost\t": "LOST\t"})
-    assert_maps(spark, text.normal_email("x"), {" ÉVA@X.TEST ": "éva@x.test", "  ": ""})
+    status = F.expr(text.status_sql("x"))
+    assert_maps(spark, status, {" pending ": "PENDING", "lost\t": "LOST\t"})
+    assert_maps(spark, F.expr(text.email_sql("x")), {" ÉVA@X.TEST ": "éva@x.test", "  ": ""})
 
 
 def test_a_version_key_hashes_the_time_without_trailing_zeros(spark):
@@ -121,6 +128,9 @@ def test_only_a_lone_json_object_gives_cells(spark):
         ' {"A": "x", "b": null} ': (None, None),
         '{"a": 1.50, "b": true}': ("1.50", "true"),
         '{"a": "\\"b\\": 2,", "b": -1e3}': ('"b": 2,', "-1e3"),
+        '{"a":1e400,"b" : -0}': ("1e400", "-0"),
+        '{"a":"x"},{}]junk': None,
+        '{"a":"x"},{"_end":"guess"}]': None,
         '{"a": "x", "b": "y': None,
         '{"a": "x"} trailing': None,
         '{"a": "x"}{"a": "y"}': None,

@@ -7,18 +7,20 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import land, view
+from tests.rows import land, march, product, view
 from tillhouse.analytics import queries as reports
-from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
+from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS, PRODUCTS
+from tillhouse.jobs.load import load_bronze
 from tillhouse.plans import queries as models
 from tillhouse.plans import silver, staging, star
 from tillhouse.plans.shop import Shop, open_shop
 from tillhouse.session import default_settings
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming import queries as streams
 
 
 @pytest.fixture
@@ -32,6 +34,19 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet, which includes each stored step."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -41,11 +56,37 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
         reports.last_touch_attribution,
         reports.sessionize_by_gap,
         reports.category_calendar_trends,
+        reports.frequent_product_sets,
+        reports.markov_channel_attribution,
+        streams.stream_dedup_clickstream,
     ],
 )
-def test_no_python_no_cross_join_and_no_single_task(spark, small_extract, query):
+def test_no_python_no_cross_join_and_no_single_task(spark, small_extract, written_plans, query):
     forbidden = "Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition"
-    assert not re.search(forbidden, plan(query(spark, small_extract)))
+    for step in (plan(query(spark, small_extract)), *written_plans):
+        assert not re.search(forbidden, step)
+
+
+def test_a_daily_load_shuffles_only_its_late_rows_a_second_time(lake, written_plans):
+    land(lake, PRODUCTS, product("P1"))
+    land(lake, CLICKSTREAM, view("E1", 2), view("late", 1, load_date=march(2)))
+    load_bronze(lake, march(2), datasets=[CLICKSTREAM])
+    [written] = written_plans
+    assert re.findall("Union|ENSURE_REQUIREMENTS|REBALANCE", written) == [
+        "Union",
+        "ENSURE_REQUIREMENTS",
+        "REBALANCE",
+        "ENSURE_REQUIREMENTS",
+    ]
+
+
+def test_anonymous_views_bypass_the_point_in_time_join_and_are_cleaned_once(spark, small_extract):
+    facts = models.fact_page_views(spark, small_extract)
+    facts.collect()
+    executed = plan(facts).split("== Initial Plan ==")[0]
+    above, joined, bypassing = re.split(r"Union|Filter.*isnull\(substring\(customer", executed)
+    assert "Join" in joined and "Join" not in above + bypassing
+    assert "ReusedExchange" in executed
 
 
 def test_copies_are_dropped_before_the_only_shuffle(shop):

@@ -8,8 +8,7 @@ from tillhouse.analytics import attribution, customers, revenue, sales, sessions
 from tillhouse.datasets import CLICKSTREAM, ORDERS
 from tillhouse.operators.frames import presented
 from tillhouse.plans.shop import Source, open_shop
-from tillhouse.sources.parquet import replace_table
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import materialize
 
 
 def category_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -184,7 +183,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers per source over 7 and 30 days, from stored daily sketches alone."""
     summaries = sketches.reach_summaries(open_shop(spark, source).raw(CLICKSTREAM))
-    return sketches.rolling_reach(replace_table(summaries, f"{scratch_path(spark, 'reach')}/daily"))
+    return sketches.rolling_reach(materialize(summaries))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.datasets import ORDERS
 from tillhouse.dates import DateRange, parse_day
 from tillhouse.incremental.audit import audit_merged
 from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
-from tillhouse.jobs import compaction, daily, landing, load, marts
+from tillhouse.jobs import compaction, daily, erasure, landing, load, marts, retention
 from tillhouse.ml import queries as predictions
 from tillhouse.plans import queries as models
 from tillhouse.plans import steps
@@ -60,6 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     lake = store.open_lake(spark) if store else Lake.under(spark, options.root)
+    lake = dataclasses.replace(lake, database=options.database)
 
     checks = options.command(lake, options)
     if checks is None:
@@ -79,7 +80,7 @@ def _land(lake: Lake, options: Namespace) -> None:
 def _screen(lake: Lake, options: Namespace) -> None:
     """Quarantine the faulty lines of raw files, and the orders that cleaning discards."""
     delivered = load.find_deliveries(lake, DateRange.of(options.first, options.last))
-    root = lake.mart_path("screened")
+    root = lake.screened_root
     for dataset, days in delivered.items():
         screen_lines(lake.bronze.read_lines(dataset, days), dataset, root)
     quarantine_orders(lake.bronze.read(ORDERS, delivered[ORDERS]), root)
@@ -114,8 +115,18 @@ def _run(lake: Lake, options: Namespace) -> CheckReport:
 
 
 def _register(lake: Lake, options: Namespace) -> None:
-    """Enter the marts in the metastore."""
-    marts.register_marts(lake, options.database)
+    """Enter the staging views and the present marts in a database of the metastore."""
+    marts.register_models(dataclasses.replace(lake, database=options.name))
+
+
+def _erase(lake: Lake, options: Namespace) -> None:
+    """Erase the personal data of customers from silver, the star schema and the quarantine."""
+    erasure.erase_customers(lake, lake.spark.read.parquet(options.requests))
+
+
+def _expire(lake: Lake, options: Namespace) -> None:
+    """Reduce the page views that have passed their retention period to daily counts."""
+    retention.expire_page_views(lake, options.day, options.keep_days)
 
 
 def _export(lake: Lake, options: Namespace) -> None:
@@ -145,8 +156,8 @@ def _compact(lake: Lake, options: Namespace) -> None:
 
 
 def _superseded(lake: Lake, options: Namespace) -> None:
-    """List the folders that merges and streams no longer use. Nothing is removed."""
-    tables = [merged_table(lake, name) for name in MERGED_TABLES]
+    """List the folders that marts, merges and streams no longer use. Nothing is removed."""
+    tables = [*map(lake.mart, marts.MARTS), *(merged_table(lake, name) for name in MERGED_TABLES)]
     streams = [open_stream(lake, name) for name in STREAMS]
     for owner in (*tables, *streams):
         for folder in owner.superseded_folders():
@@ -202,6 +213,7 @@ def _add_choice(parser: argparse.ArgumentParser, choices: Mapping[str, object])
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="A lakehouse for an online shop.")
     parser.add_argument("--root", help="the lake's root; without it, the configured S3 buckets")
+    parser.add_argument("--database", help="the metastore database to publish the models in")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
@@ -228,7 +240,12 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit)
     add("compact", _compact)
     add("superseded", _superseded)
-    add("register", _register).add_argument("database")
+    add("register", _register).add_argument("name", metavar="DATABASE")
+    add("erase", _erase).add_argument("requests", help="a Parquet table with a customer_id column")
+
+    expire = add("expire", _expire)
+    expire.add_argument("day", type=parse_day, help="the day of the run, as YYYY-MM-DD")
+    expire.add_argument("--keep-days", type=int, default=retention.KEPT_DAYS)
 
     export = add("export", _export)
     export.add_argument("schema", help="an existing schema of the warehouse")

@@ -12,16 +12,15 @@ MONEY_SUM = "decimal(20,2)"
 _TOO_LARGE = 99_999_999.995
 
 
-def to_money(column: str) -> Column:
-    """Round a double to cents, half away from zero. NaN and infinities give null.
+def money_sql(column: str) -> str:
+    """SQL that rounds a double to cents, half away from zero. NaN and infinities give null.
 
     An amount that does not fit fails the job, whatever the session's ANSI setting: turning it
     into null would quietly remove it from every total.
     """
-    amount = F.col(column)
-    overflows = (F.abs(amount) >= _TOO_LARGE) & (F.abs(amount) < float("inf"))
-    complaint = F.concat(F.lit(f"{column} does not fit {MONEY}: "), amount.cast("string"))
-    return F.when(overflows, F.raise_error(complaint)).otherwise(amount.try_cast(MONEY))
+    overflows = f"abs({column}) >= {_TOO_LARGE}D AND abs({column}) < double('inf')"
+    complaint = f"'{column} does not fit {MONEY}: ' || string({column})"
+    return f"if({overflows}, raise_error({complaint}), try_cast({column} AS {MONEY}))"
 
 
 def mean_money(column: str) -> Column:

@@ -13,18 +13,22 @@ CATEGORY_WIDTH = 100
 LABEL_WIDTH = 50
 
 
+def fit_sql(column: str, width: int) -> str:
+    """SQL that cuts text to the width of its warehouse column."""
+    return f"substring({column}, 1, {width})"
+
+
 def fit(column: str, width: int) -> Column:
-    """Cut text to the width of its warehouse column, keeping the column's name."""
-    return F.substring(column, 1, width).alias(column)
+    return F.expr(fit_sql(column, width)).alias(column)
 
 
-def normal_status(column: str) -> Column:
-    """An order status in capitals, without outer spaces. Tabs stay, for the checks to report."""
-    return F.upper(F.trim(column))
+def status_sql(column: str) -> str:
+    """SQL for a status in capitals, without outer spaces. Tabs stay, for the checks to report."""
+    return f"upper(trim({column}))"
 
 
-def normal_email(column: str) -> Column:
-    return F.lower(F.trim(column))
+def email_sql(column: str) -> str:
+    return f"lower(trim({column}))"
 
 
 def is_blank(column: str) -> Column:

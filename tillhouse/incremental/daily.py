@@ -32,7 +32,7 @@ MERGED_TABLES = {
 
 def merged_table(lake: Lake, name: str) -> VersionedTable:
     """One of the `MERGED_TABLES`, at its newest version."""
-    return VersionedTable(lake.spark, lake.mart_path(f"merged/{name}"), MERGED_TABLES[name])
+    return lake.mart(f"merged/{name}", MERGED_TABLES[name])
 
 
 def merge_days(lake: Lake, first: date | str, last: date | str | None = None) -> None:

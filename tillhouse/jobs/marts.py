@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMERS, DAILY_DATASETS, Dataset
 from tillhouse.dates import date_span
+from tillhouse.functions.money import MONEY
 from tillhouse.plans import metrics, star
-from tillhouse.plans.shop import LakeShop, Shop
-from tillhouse.plans.staging import STAGING_MODELS
+from tillhouse.plans.shop import Shop
+from tillhouse.plans.staging import STAGING_MODELS, staging_query
+from tillhouse.quality.suite import MODEL_KEYS
 from tillhouse.session import concurrently, map_concurrently
+from tillhouse.sources.catalog import define_view
 from tillhouse.sources.lake import Lake, publish_view
 from tillhouse.sources.load_table import LoadTable
-from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import materialize_all
 
+STAGING_VIEWS = {f"stg_{dataset.name}": dataset for dataset in DAILY_DATASETS}
 MARTS = ("dim_customers", "dim_products", "fact_orders", "fct_daily_metrics")
 
+_AMOUNTS = {
+    "stg_orders": "total_amount",
+    "fact_orders": "total_amount",
+    "fct_daily_metrics": "daily_gmv",
+}
+
 Models = dict[str, DataFrame]
 Cleaned = Mapping[Dataset, DataFrame]
 
@@ -37,57 +47,63 @@ def cleaned_extract(shop: Shop, reused: Sequence[Dataset] = DAILY_DATASETS) -> C
 
 def publish_staging(cleaned: Cleaned) -> Models:
     """Publish stg_orders, stg_clickstream and stg_customers as views over cleaned rows."""
-    views = {}
-    for dataset, rows in cleaned.items():
-        name = f"stg_{dataset.name}"
-        views[name] = publish_view(name, STAGING_MODELS[dataset](rows))
-    return views
+    return {
+        name: publish_view(name, STAGING_MODELS[dataset](cleaned[dataset]))
+        for name, dataset in STAGING_VIEWS.items()
+    }
 
 
-def build_marts(lake: Lake, cleaned: Cleaned | None = None) -> Models:
+def build_marts(
+    lake: Lake, cleaned: Cleaned | None = None, publish: Callable[..., DataFrame] | None = None
+) -> Models:
     """Publish the staging views, replace the four marts, and return all seven by name.
 
     The input is the lake's silver unless `cleaned` gives other rows, such as a warehouse's
-    landing tables. Each mart reads the stored form of the marts before it. The facts are
-    partitioned by order date.
+    landing tables. Each mart reads the stored form of the marts before it, and keeps its previous
+    rows until its own build has succeeded. The facts are partitioned by order date. `publish` takes
+    the place of `Lake.publish_table`, for example to retry it.
     """
-    cleaned = cleaned or stored_silver(lake)
+    if lake.database:
+        register_staging(lake)
+    cleaned, publish = cleaned or stored_silver(lake), publish or lake.publish_table
     views = publish_staging(cleaned)
     orders = views["stg_orders"]
     customers, products, calendar = concurrently(
         lake.spark,
-        lambda: lake.publish_table("dim_customers", star.dim_customers(views["stg_customers"])),
-        lambda: lake.publish_table("dim_products", star.dim_products(orders)),
+        lambda: publish("dim_customers", star.dim_customers(views["stg_customers"])),
+        lambda: publish("dim_products", star.dim_products(orders)),
         lambda: date_span(cleaned[CUSTOMERS]),
     )
-    facts = lake.publish_table(
-        "fact_orders", star.fact_orders(orders, customers, calendar), "order_date"
-    )
-    daily = lake.publish_table("fct_daily_metrics", metrics.fct_daily_metrics(facts))
+    facts = publish("fact_orders", star.fact_orders(orders, customers, calendar), "order_date")
+    daily = publish("fct_daily_metrics", metrics.fct_daily_metrics(facts))
     return views | dict(zip(MARTS, (customers, products, facts, daily)))
 
 
 def open_models(lake: Lake) -> Models:
     """Make the models of an already built lake queryable by name in this session."""
-    tables = {}
-    for name, model in LakeShop(lake).models().items():
-        if name in MARTS:
-            model = read_table(lake.spark, lake.mart_path(name), model.schema)
-        tables[name] = publish_view(name, model)
-    return tables
+    tables = {name: publish_view(name, lake.mart(name).read()) for name in MARTS}
+    return publish_staging(stored_silver(lake)) | tables
 
 
-def register_marts(lake: Lake, database: str) -> None:
-    """Enter the built marts in the catalog as external tables, for other sessions to query.
+def register_staging(lake: Lake) -> None:
+    """Make the staging models lasting views in the lake's database. They show each new load."""
+    for name, dataset in STAGING_VIEWS.items():
+        query = staging_query(dataset, lake.silver(dataset).query())
+        define_view(lake.spark, lake.database, name, query)
 
-    Call it after each build, since a rebuild may have changed a table's partitions.
-    """
-    spark = lake.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+
+def register_models(lake: Lake) -> None:
+    """Enter all seven models of an already built lake in its database."""
+    register_staging(lake)
     for name in MARTS:
-        table = f"{database}.{name}"
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, lake.mart_path(name), "parquet")
-        if any(column.isPartition for column in spark.catalog.listColumns(table)):
-            spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [table])
-        spark.catalog.refreshTable(table)
+        lake.register_mart(name)
+
+
+def model_measures(model: str) -> list[Column]:
+    """Aggregates that sum a model up: its rows, its distinct keys, and its money if it has any."""
+    key = "product_sk" if model == "dim_products" else MODEL_KEYS[model]
+    return [
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.sum(_AMOUNTS.get(model, F.lit(None).cast(MONEY))).alias("amount"),
+    ]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, Dataset
 from tillhouse.dates import DateRange, latest_load
-from tillhouse.functions.money import MONEY
 from tillhouse.functions.pages import CONVERSION, is_page_type
 from tillhouse.functions.times import date_of
 from tillhouse.jobs import compaction, daily, landing, load, marts
@@ -21,7 +20,6 @@ from tillhouse.operators.calendar import with_numbers_by_date
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans import metrics, staging, star
 from tillhouse.plans.shop import open_shop
-from tillhouse.quality.suite import MODEL_KEYS
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lake import Lake, publish_view
@@ -125,8 +123,10 @@ def warehouse_load(
 ) -> DataFrame:
     """Append the cleaned rows to a warehouse's landing tables, and measure what it then holds.
 
-    Without `warehouse`, an embedded database stands in, which needs a local session.
+    The warehouse is the given one, or else the one that the environment names. Without either, an
+    embedded database stands in, which needs a local session.
     """
+    warehouse = warehouse or Warehouse.from_environment(spark)
     if warehouse is None:
         with embedded_warehouse(spark) as embedded:
             return materialize(warehouse_load(spark, folder, embedded))
@@ -150,8 +150,10 @@ def landed_warehouse_orders(
 ) -> DataFrame:
     """Append past order loads and then the newest to a landing table, and read it by name.
 
-    Without `warehouse`, an embedded database stands in, which needs a local session.
+    The warehouse is the given one, or else the one that the environment names. Without either, an
+    embedded database stands in, which needs a local session.
     """
+    warehouse = warehouse or Warehouse.from_environment(spark)
     if warehouse is None:
         with embedded_warehouse(spark) as embedded:
             return materialize(landed_warehouse_orders(spark, folder, embedded))
@@ -163,9 +165,11 @@ def landed_warehouse_orders(
     return warehouse.read(table)
 
 
-def orders_staged_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def orders_staged_from_warehouse(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The staging model for orders, fed from the landing table instead of from silver."""
-    return presented(staging.stg_orders(landed_warehouse_orders(spark, folder)))
+    return presented(staging.stg_orders(landed_warehouse_orders(spark, folder, warehouse)))
 
 
 def latest_orders_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,19 +186,9 @@ def current_products_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three views and four tables, and measure each one by its name."""
-    keys = MODEL_KEYS | {"dim_products": "product_sk"}
-    amounts = {
-        "stg_orders": "total_amount",
-        "fact_orders": "total_amount",
-        "fct_daily_metrics": "daily_gmv",
-    }
 
     def measure(model: str, rows: DataFrame) -> DataFrame:
-        totals = rows.agg(
-            _row_count(),
-            F.count_distinct(keys[model]).alias("distinct_keys"),
-            F.sum(amounts.get(model, F.lit(None).cast(MONEY))).alias("amount"),
-        )
+        totals = rows.agg(*marts.model_measures(model))
         return labelled(totals, model=model, kind="table" if model in marts.MARTS else "view")
 
     cleaned = marts.cleaned_extract(open_shop(spark, folder), reused=[ORDERS, CUSTOMERS])

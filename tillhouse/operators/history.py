@@ -16,7 +16,7 @@ from tillhouse.dates import DateRange
 from tillhouse.functions.keys import sort_hash
 from tillhouse.functions.times import date_of, end_of_time
 from tillhouse.operators.dedup import ascending
-from tillhouse.operators.frames import having
+from tillhouse.operators.frames import having, union_all
 
 _PERIOD_DAYS = 7
 _MAX_PERIODS = 520
@@ -89,7 +89,8 @@ def point_in_time_join(
 ) -> DataFrame:
     """Give each fact the `columns` of the version in force at its time, or nulls without one.
 
-    A fact on a boundary takes the new version. No fact is added or lost.
+    A fact on a boundary takes the new version. No fact is added or lost. Facts without a key can
+    match nothing, and bypass the join.
 
     Joined on the key alone, a fact would meet every version that its record ever had, and a hot
     key would fill one partition. So the join is also on the week: a version is listed under each
@@ -113,7 +114,8 @@ def point_in_time_join(
         F.col(at) >= F.col("_from"),
         F.col(at) < F.col("_to"),
     ]
-    return facts.join(versions.hint("merge"), in_force, "left").select(*facts.columns, *columns)
+    matched = having(facts, key).join(versions.hint("merge"), in_force, "left")
+    return union_all([matched.select(*facts.columns, *columns), facts.where(F.col(key).isNull())])
 
 
 def _period(time: str, calendar: DateRange | None) -> Column:

@@ -1,27 +1,28 @@
 """Staging: silver rows with the warehouse's names, types and widths.
 
-Each model is a filter and a projection, so it costs nothing to keep as a view. Columns named in
-`keep`, usually `load_date`, are passed through in addition.
+Each model is a filter and a projection, so it costs nothing to keep as a view. Its columns are
+SQL expressions, which serve both the DataFrames and the lasting views. Columns named in `keep`,
+usually `load_date`, are passed through in addition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS
-from tillhouse.functions.money import to_money
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, Dataset
+from tillhouse.functions.money import money_sql
 from tillhouse.functions.text import (
     CATEGORY_WIDTH,
     ID_WIDTH,
     LABEL_WIDTH,
     NAME_WIDTH,
     URL_WIDTH,
-    fit,
-    normal_email,
-    normal_status,
+    email_sql,
+    fit_sql,
+    status_sql,
 )
 from tillhouse.operators.frames import having
 
@@ -29,7 +30,62 @@ from tillhouse.operators.frames import having
 ORDER_STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "REFUNDED")
 COMPLETED, PENDING, CANCELLED, REFUNDED = ORDER_STATUSES
 
-CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "customer_tier", "city")
+_ORDER_TERMS = {
+    "quantity": "quantity",
+    "unit_price": money_sql("unit_price"),
+    "total_amount": money_sql("total_amount"),
+    "status": status_sql("status"),
+}
+_PROFILE = {
+    "first_name": "trim(first_name)",
+    "last_name": "trim(last_name)",
+    "email": email_sql("email"),
+    "customer_tier": "trim(tier)",
+    "city": "trim(city)",
+}
+CUSTOMER_ATTRIBUTES = tuple(_PROFILE)
+
+
+def _ids(*names: str) -> dict[str, str]:
+    return {name: fit_sql(name, ID_WIDTH) for name in names}
+
+
+def _unchanged(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+_COLUMNS = {
+    ORDERS: {
+        **_ids(*ORDERS.required),
+        "product_name": fit_sql("product_name", NAME_WIDTH),
+        "product_category": fit_sql("product_category", CATEGORY_WIDTH),
+        **_ORDER_TERMS,
+        **_unchanged("is_high_value_order", "order_timestamp", "order_date"),
+    },
+    CUSTOMERS: {**_ids("customer_id"), **_PROFILE, **_unchanged("updated_at")},
+    CLICKSTREAM: {
+        **_ids("event_id", "session_id", "customer_id"),
+        "page_url": fit_sql("url", URL_WIDTH),
+        "device_type": fit_sql("device", LABEL_WIDTH),
+        "referral_source": fit_sql("referral_source", LABEL_WIDTH),
+        "page_type": fit_sql("page_type", LABEL_WIDTH),
+        **_unchanged("event_timestamp", "event_date"),
+    },
+}
+
+
+def _expressions(columns: Mapping[str, str]) -> list[Column]:
+    return [F.expr(value).alias(name) for name, value in columns.items()]
+
+
+def _staged(dataset: Dataset, silver: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return having(silver, dataset.key).select(*_expressions(_COLUMNS[dataset]), *keep)
+
+
+def staging_query(dataset: Dataset, silver_query: str) -> str:
+    """A dataset's staging model as SQL, over a query for its silver rows."""
+    columns = ", ".join(f"{value} AS {name}" for name, value in _COLUMNS[dataset].items())
+    return f"SELECT {columns} FROM ({silver_query}) WHERE {dataset.key} IS NOT NULL"
 
 
 def has_status(*statuses: str) -> Column:
@@ -38,55 +94,24 @@ def has_status(*statuses: str) -> Column:
 
 def order_terms() -> list[Column]:
     """An order's quantity, its money in cents and its normalised status."""
-    return [
-        F.col("quantity"),
-        to_money("unit_price").alias("unit_price"),
-        to_money("total_amount").alias("total_amount"),
-        normal_status("status").alias("status"),
-    ]
+    return _expressions(_ORDER_TERMS)
 
 
 def customer_attributes() -> list[Column]:
     """The `CUSTOMER_ATTRIBUTES` of a silver row, without padding."""
-    return [
-        F.trim("first_name").alias("first_name"),
-        F.trim("last_name").alias("last_name"),
-        normal_email("email").alias("email"),
-        F.trim("tier").alias("customer_tier"),
-        F.trim("city").alias("city"),
-    ]
+    return _expressions(_PROFILE)
 
 
 def stg_orders(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return having(silver, "order_id").select(
-        *(fit(name, ID_WIDTH) for name in ORDERS.required),
-        fit("product_name", NAME_WIDTH),
-        fit("product_category", CATEGORY_WIDTH),
-        *order_terms(),
-        "is_high_value_order",
-        "order_timestamp",
-        "order_date",
-        *keep,
-    )
+    return _staged(ORDERS, silver, keep)
 
 
 def stg_customers(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return having(history, "customer_id").select(
-        fit("customer_id", ID_WIDTH), *customer_attributes(), "updated_at", *keep
-    )
+    return _staged(CUSTOMERS, history, keep)
 
 
 def stg_clickstream(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return having(silver, "event_id").select(
-        *(fit(name, ID_WIDTH) for name in ("event_id", "session_id", "customer_id")),
-        fit("url", URL_WIDTH).alias("page_url"),
-        fit("device", LABEL_WIDTH).alias("device_type"),
-        fit("referral_source", LABEL_WIDTH),
-        fit("page_type", LABEL_WIDTH),
-        "event_timestamp",
-        "event_date",
-        *keep,
-    )
+    return _staged(CLICKSTREAM, silver, keep)
 
 
 STAGING_MODELS = {ORDERS: stg_orders, CLICKSTREAM: stg_clickstream, CUSTOMERS: stg_customers}

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import ALL_DATASETS, CUSTOMERS, DAILY_DATASETS, ORDERS, Dataset
+from tillhouse.datasets import ALL_DATASETS, CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, Dataset
 from tillhouse.functions.text import ID_WIDTH, fit
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans.shop import Source, open_shop
-from tillhouse.quality import checks, monitoring, orders, quarantine, suite
+from tillhouse.quality import checks, monitoring, orders, quarantine, schema_drift, suite
 from tillhouse.session import map_concurrently
+from tillhouse.sources.extracts import Extract
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize, scratch_path
 
 
@@ -117,6 +119,15 @@ def quarantine_rejected_orders(spark: SparkSession, source: Source) -> DataFrame
     return quarantine.quarantine_orders(open_shop(spark, source).raw(ORDERS), root)
 
 
+def detect_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """The fields and JSON types in each load of page-view files, against the declared ones."""
+    files = deliveries = open_shop(spark, source).deliveries
+    if isinstance(deliveries, Extract):
+        files = Lake.temporary(spark).bronze
+        files.land_lines(CLICKSTREAM, deliveries.read_lines(CLICKSTREAM))
+    return schema_drift.field_types(files.read_text(CLICKSTREAM), CLICKSTREAM)
+
+
 def reconcile_loads(spark: SparkSession, source: Source) -> DataFrame:
     """For each dataset and load: raw, duplicate, rejected, added, staged and late rows."""
     shop = open_shop(spark, source)

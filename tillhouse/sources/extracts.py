@@ -8,7 +8,7 @@ The ready-made queries of every package start from such a folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 
@@ -19,6 +19,8 @@ LINE_TABLES = {
     PRODUCTS: "product_file_lines",
 }
 
+ERASURE_REQUESTS = StructType([StructField("customer_id", StringType())])
+
 
 class Extract:
     """The tables in one folder, read like the raw files of `Bronze`."""
@@ -33,5 +35,8 @@ class Extract:
     def read_lines(self, dataset: Dataset) -> DataFrame:
         return self._table(LINE_TABLES[dataset], dataset.lines_schema)
 
+    def read_erasure_requests(self) -> DataFrame:
+        return self._table("erasure_requests", ERASURE_REQUESTS)
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, SILVER_SCHEMAS, Dataset
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.catalog import define_view, folder_query
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.load_table import LoadTable
-from tillhouse.sources.parquet import replace_table
+from tillhouse.sources.parquet import append_partitioned
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.versioned import PartitionWriter, VersionedTable
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Raw files (bronze), cleaned tables (silver) and marts, each under its own root."""
+    """Raw files (bronze), cleaned tables (silver) and marts, each under its own root.
+
+    With a `database`, publishing a model also makes it a view there, for other sessions to query.
+    """
 
     spark: SparkSession
     bronze_root: str
     silver_root: str
     marts_root: str
+    database: str | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Lake:
@@ -59,11 +65,35 @@ class Lake:
     def mart_path(self, name: str) -> str:
         return f"{self.marts_root}/{name}"
 
+    @property
+    def screened_root(self) -> str:
+        """Where screening keeps accepted rows and the quarantine."""
+        return self.mart_path("screened")
+
+    def mart(self, name: str, date_column: str | None = None) -> VersionedTable:
+        """A mart at its newest build."""
+        return VersionedTable(self.spark, self.mart_path(name), date_column)
+
     def publish_table(
-        self, name: str, rows: DataFrame, date_column: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        date_column: str | None = None,
+        write: PartitionWriter = append_partitioned,
     ) -> DataFrame:
-        """Replace a mart in full, and let the session query the stored table by its name."""
-        return publish_view(name, replace_table(rows, self.mart_path(name), date_column))
+        """Build a mart in full beside the present one, then switch readers to it in one step."""
+        mart = self.mart(name, date_column)
+        mart.overwrite(rows, write)
+        if self.database:
+            self.register_mart(name)
+        return publish_view(name, mart.read())
+
+    def register_mart(self, name: str) -> None:
+        """Point the mart's view in `database` to its newest build."""
+        mart = self.mart(name)
+        build = next((f"{mart.path}/data/{update}" for update in mart.updates), None)
+        query = folder_query(self.spark, build, mart.schema)
+        define_view(self.spark, self.database, name, query)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

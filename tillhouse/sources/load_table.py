@@ -6,12 +6,18 @@ from collections.abc import Collection, Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
-from tillhouse.session import map_concurrently
+from tillhouse.sources.catalog import folder_query
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.parquet import partition_date, partitioned_writer, read_folders
+from tillhouse.sources.parquet import (
+    NULL_PARTITION,
+    empty_partitions,
+    partition_date,
+    partitioned_writer,
+    read_folders,
+)
 
 
 class LoadTable:
@@ -27,12 +33,12 @@ class LoadTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partitions = [date_column, "load_date"] if date_column else ["load_date"]
+        self.partitions = [date_column, "load_date"] if date_column else ["load_date"]
         self._folder = Folder(spark, path)
 
     def read(self, dates: Container[date | None] | None = None) -> DataFrame:
         """All rows, or those whose first partition column is among `dates`."""
-        folders = self._folder.names(f"{self._partitions[0]}=*")
+        folders = self._folder.names(f"{self.partitions[0]}=*")
         wanted = [name for name in folders if dates is None or partition_date(name) in dates]
         return read_folders(self.spark, self.path, wanted, self.schema)
 
@@ -40,10 +46,24 @@ class LoadTable:
         """The rows that the given loads wrote."""
         return read_folders(self.spark, self.path, self._paths_of(loads), self.schema)
 
+    def query(self) -> str:
+        """SQL for all rows, present and future. A table without a file gets an empty one for it."""
+        if not self.loads():
+            self.empty(["/".join(f"{column}={NULL_PARTITION}" for column in self.partitions)])
+        return folder_query(self.spark, self.path, self.schema)
+
+    def dates(self) -> set[date | None]:
+        """The values of the first partition column."""
+        return set(map(partition_date, self._folder.names(f"{self.partitions[0]}=*")))
+
     def loads(self) -> set[date]:
         """The days that have been loaded."""
-        pattern = "/".join(f"{column}=*" for column in self._partitions)
-        return {partition_date(name) for name in self._folder.names(pattern)}
+        pattern = "/".join(f"{column}=*" for column in self.partitions)
+        return {partition_date(name) for name in self._folder.names(pattern)} - {None}
+
+    def empty(self, folders: Collection[str]) -> None:
+        """Leave no rows in some partition folders."""
+        empty_partitions(self.spark, self.path, folders, self.schema, self.partitions)
 
     def replace_loads(self, rows: DataFrame, loads: Collection[date]) -> None:
         """Make `rows` the whole content of `loads`, leaving all other loads as they are.
@@ -55,8 +75,12 @@ class LoadTable:
         # A first load is appended, which spares moving every partition into place once more.
         # But an append would also commit what a killed one left in its working folder.
         mode = "overwrite" if earlier_files or self._folder.exists("_temporary") else "append"
-        scatters = len(self._partitions) > 1 or len(loads) > 1
-        with partitioned_writer(rows, self._partitions, gather=scatters) as writer:
+        if len(loads) == 1 and len(self.partitions) > 1:
+            # Nearly all rows of one load share a partition, so only the late ones are gathered.
+            is_on_time = F.equal_null(*self.partitions)
+            late = rows.where(~is_on_time).hint("rebalance", *self.partitions)
+            rows = rows.where(is_on_time).union(late)
+        with partitioned_writer(rows, self.partitions, gather=len(loads) > 1) as writer:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if not earlier_files:
             return
@@ -64,16 +88,11 @@ class LoadTable:
         # That write only replaced partitions for which it had rows. Where a corrected load no
         # longer has any, the partition's new content is an empty file.
         outdated_files = earlier_files.intersection(self._paths_of(loads, "/*.parquet"))
-        nothing = no_rows(self.spark, self.schema).drop(*self._partitions)
-        map_concurrently(
-            self.spark,
-            lambda folder: nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}"),
-            {name.rpartition("/")[0] for name in outdated_files},
-        )
+        self.empty({name.rpartition("/")[0] for name in outdated_files})
 
     def _paths_of(self, loads: Collection[date], below: str = "") -> list[str]:
         if not loads:
             return []
-        above = "".join(f"{column}=*/" for column in self._partitions[:-1])
+        above = "".join(f"{column}=*/" for column in self.partitions[:-1])
         days = ",".join(map(str, loads))
         return self._folder.names(f"{above}load_date={{{days}}}{below}")

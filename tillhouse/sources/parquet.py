@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, map_concurrently
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A small load still opens a file in every partition, which takes longer than filling it.
 # Without this setting one task would open them all, one after the other.
@@ -22,7 +23,15 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 def partition_date(folder: str) -> date | None:
     """The date in the last part of a path such as `orders/order_date=2026-03-01`."""
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
+
+
+def partition_folders(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The folders in which rows lie, by date `columns`. The calendar bounds their number."""
+    return {
+        "/".join(f"{name}={day or NULL_PARTITION}" for name, day in zip(columns, days))
+        for days in rows.select(*columns, F.lit(True)).distinct().collect()
+    }
 
 
 @contextmanager
@@ -47,24 +56,32 @@ def folder_reader(spark: SparkSession, root: str) -> Iterator[DataFrameReader]:
 
 
 def append_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Add rows to a partitioned table, keeping all that it holds."""
-    with partitioned_writer(rows, columns) as writer:
+    """Add rows to a table that is partitioned by `columns`, if any, keeping all that it holds."""
+    with partitioned_writer(rows, columns, gather=bool(columns)) as writer:
         writer.mode("append").parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, date_column: str | None = None) -> DataFrame:
-    """Replace a table in full, optionally partitioned by a date, and return its stored rows."""
-    if date_column is None:
-        rows.write.mode("overwrite").parquet(path)
-    else:
-        with partitioned_writer(rows, [date_column]) as writer:
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Make `rows` the content of the partitions that they belong to, and leave the others."""
+    with partitioned_writer(rows, columns) as writer:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def empty_partitions(
+    spark: SparkSession,
+    path: str,
+    folders: Collection[str],
+    schema: StructType,
+    columns: Sequence[str],
+) -> None:
+    """Make no rows the content of some partition folders, of any level, of a table by `columns`."""
 
+    def empty(folder: str) -> None:
+        depth = folder.count("=")
+        writer = no_rows(spark, schema).drop(*columns[:depth]).write.partitionBy(*columns[depth:])
+        writer.option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}", "overwrite")
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a table, with its partition column where `schema` has it."""
-    return read_folders(spark, path, [""], schema)
+    map_concurrently(spark, empty, folders)
 
 
 def read_folders(
