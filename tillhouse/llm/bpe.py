@@ -6,7 +6,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Callable, Mapping
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import chunks
-from tillhouse.llm.tasks import Batches, map_batches, slices
+from tillhouse.llm.tasks import Batches, map_batches, per_worker, slices
 
 _SLICE_BYTES = 2 << 20
 _REMEMBERED_CHUNKS = 200_000
@@ -166,16 +166,10 @@ def _word_pattern(step: dict | None) -> str:
     raise ValueError(f"unsupported pre-tokenizer {step}")
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """A worker keeps its codec, and the words it has merged, from task to task."""
-    return Codec(definition)
-
-
 def _shared_definition(rows: DataFrame, tokenizer_path: str) -> Broadcast[str]:
     """The tokenizer's file, checked here and sent to the executors, which need not have it."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _codec(definition)
+    Codec(definition)
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
@@ -191,7 +185,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, round_trip: bool = Fa
     definition = _shared_definition(docs, tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        codec = _codec(definition.value)
+        codec = per_worker(definition, Codec)
         for batch in slices(batches, "text", _SLICE_BYTES):
             ids = codec.encode(batch["text"])
             decoded = {"decoded": codec.decode(ids)} if round_trip else {}
@@ -210,7 +204,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = _shared_definition(encoded, tokenizer_path)
 
     def decode(batches: Batches) -> Batches:
-        codec = _codec(definition.value)
+        codec = per_worker(definition, Codec)
         for batch in batches:
             yield batch.select(["doc_id"]).append_column("decoded", codec.decode(batch["ids"]))
 

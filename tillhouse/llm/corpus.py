@@ -17,7 +17,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = ["place", "digest"]
 _PLACE_OF_NULL = 2**63 - 1
 
-_FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,11 +68,19 @@ def unwrapped(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def hashed(found: DataFrame) -> DataFrame:
+    """Findings as the side of a join from which each partition builds a hash table.
+
+    They grow with the corpus, so they are never broadcast, and the texts are spared a sort.
+    """
+    return found.hint("shuffle_hash")
+
+
 def findings(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
     """Run a search of several stored steps, and keep only its result in the shared folder.
 
     Each step's shuffle files go as soon as it is stored, so disk is needed for the largest step
-    rather than for all of them together.
+    rather than for all of them together. Texts reach Python in small batches.
     """
-    with default_settings(spark, _FREE_FINISHED_SHUFFLES):
+    with default_settings(spark, _FRUGAL):
         return materialize_outcome(spark, search)

@@ -17,6 +17,7 @@ from tillhouse.llm.corpus import (
     SPACE,
     WORD,
     findings,
+    hashed,
     or_empty,
     unwrapped,
     words,
@@ -81,7 +82,7 @@ def _judged(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     has_failed = (n_words < rules.min_words) | is_repetitive
     is_depleted = 100 * (n_words - removed_words) < rules.min_left_percent * n_words
-    return measured.join(boilerplate, IDENTITY, "left").withColumns(
+    return measured.join(hashed(boilerplate), IDENTITY, "left").withColumns(
         {
             "text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
             "base_failed": has_failed,

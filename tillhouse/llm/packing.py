@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.byte_tokens import ByteTokens
 from tillhouse.llm.chunks import ID_BYTES
 from tillhouse.llm.corpus import or_empty, place_of
-from tillhouse.llm.tasks import Batches, equal_runs, map_batches
+from tillhouse.llm.tasks import Batches, equal_runs, map_batches, per_worker
 from tillhouse.operators.ordered import running_total, scan_in_order
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
@@ -87,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         next_id = 0
         for shard, run in _runs(batches, 2 * packing.shard_bytes):
             next_id = max(next_id, shard << _SEQUENCE_BITS)
-            pieces = _pack_run(run, _tokens(definition.value), packing, next_id)
+            pieces = _pack_run(run, per_worker(definition, ByteTokens), packing, next_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
@@ -141,12 +140,6 @@ def cheapest_cuts(boundaries: Sequence[int], penalties: Sequence[int], window: i
     return cuts[::-1]
 
 
-@lru_cache(maxsize=1)
-def _tokens(definition: str) -> ByteTokens:
-    """A worker keeps its tokenizer, and the chunks it has encoded, from task to task."""
-    return ByteTokens(definition)
-
-
 def _shards_of_cells(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Each cell's `first_shard`, by the bytes before it, and over how many `shards` it is dealt."""
     size = F.col("bytes")

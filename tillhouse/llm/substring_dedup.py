@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.arrays import gaps, let, merged, span, total
-from tillhouse.llm.corpus import IDENTITY, SPACE, WORD, findings, unwrapped, words, wrapped
+from tillhouse.llm.corpus import IDENTITY, SPACE, WORD, findings, hashed, unwrapped, words, wrapped
 from tillhouse.llm.sets import numbered, window_hashes, word_hashes
 from tillhouse.llm.tasks import Batches, as_bytes, equal_runs, map_batches, map_groups, slices
 from tillhouse.operators.frames import union_all
@@ -43,7 +43,7 @@ def without_repeated_passages(
     window_words: int = 13,
     report: bool = False,
     waves: int = 2,
-    slice_bytes: int = 6 << 20,
+    slice_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut from each `text` every word of a window that also occurs under a smaller `doc_id`.
 
@@ -72,7 +72,7 @@ def without_repeated_passages(
         return _verified(texts, sources.union(copies), window_words)
 
     text, removed = F.col("text"), F.coalesce("spans", F.array())
-    cleaned = rows.join(findings(docs.sparkSession, search), IDENTITY, "left").withColumns(
+    cleaned = rows.join(hashed(findings(docs.sparkSession, search)), IDENTITY, "left").withColumns(
         {
             "text": F.when(F.size(removed) > 0, _cut(text, removed)).otherwise(text),
             "removed": removed,
@@ -190,7 +190,7 @@ def _verified(texts: DataFrame, occurrences: DataFrame, width: int) -> DataFrame
 
         return F.transform("spans", reading)
 
-    claimed = texts.join(materialize(claims), ["place", "base"])
+    claimed = texts.join(hashed(materialize(claims)), ["place", "base"])
     readings = materialize(claimed.select(*IDENTITY, F.inline(let(words("text"), read_from))))
     holders = materialize(readings.groupBy("passage").agg(F.min("place").alias("holder")))
     return (

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +25,9 @@ from tillhouse.sources.filesystem import TemporaryFolder
 from tillhouse.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
+
+_built: dict[int, Any] = {}
 
 
 @cache
@@ -39,6 +46,22 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 
 
+def per_worker(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
+    """What `build` makes of a broadcast value, once per Python worker.
+
+    It lasts from task to task, and is freed when the worker moves on to a job without that value.
+    """
+    if id(shared) not in _built:
+        _built[id(shared)] = build(shared.value)
+        weakref.finalize(shared, _release, id(shared))
+    return _built[id(shared)]
+
+
+def _release(key: int) -> None:
+    del _built[key]
+    gc.collect()
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
