@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm import links
-from tillhouse.llm.corpus import IDENTITY, findings, id_at, unwrapped, wrapped
+from tillhouse.llm.corpus import IDENTITY, findings, hashed, id_at, unwrapped, wrapped
 from tillhouse.llm.sets import odd_numbers, overlaps, window_hashes, word_hashes
 from tillhouse.llm.tasks import Batches, as_bytes, map_batches, map_groups, slices
 from tillhouse.sources.scratch import materialize
@@ -92,7 +92,7 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         colliding = _colliding(nodes)
         blocks = _blocks(nodes, colliding, similarity)
         tiles = (
-            texts.join(blocks, IDENTITY)
+            texts.join(hashed(blocks), IDENTITY)
             .dropDuplicates(["node"])
             .join(_neighbouring_blocks(colliding, blocks), "node")
             .withColumns(links.tile_with("other"))
