@@ -1,9 +1,11 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and reading their plans."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.9g}" if isinstance(value, float) else "" for value in row]

@@ -6,10 +6,9 @@ import re
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan
 from tests.extracts import LOADS
 from tests.rows import at, customer, frame, march, order, product, raw, values, view
-from tests.test_plans import plan
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.incremental import merges, refresh
 from tillhouse.incremental.audit import audit_merged, compare_by_date

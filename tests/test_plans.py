@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan
 from tests.rows import land, march, product, view
 from tillhouse.analytics import queries as reports
 from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS, PRODUCTS
@@ -28,12 +26,6 @@ def shop(spark, small_extract) -> Shop:
     return open_shop(spark, small_extract)
 
 
-def plan(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plan of everything that is written as Parquet, which includes each stored step."""

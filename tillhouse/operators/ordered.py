@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType
 from tillhouse.functions.conditions import all_of
 from tillhouse.functions.keys import sort_hash
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 # A group is oversized if it has more rows than an average shuffle task, and than this setting.
 MIN_HOT_ROWS = "spark.tillhouse.minHotGroupRows"
@@ -109,7 +110,7 @@ def scan_in_order(
     for step in steps:
         scanned = rows.withColumns({name: step[name].along(within_slice) for name in step})
         if cuts:
-            carries = _carries(rows.where(is_oversized), keys, order, step, descending)
+            carries = materialize(_carries(rows.where(is_oversized), keys, order, step, descending))
             scanned = _continued(scanned, carries, keys, step)
         rows = scanned
     return rows.drop("_hash", _SLICE)
