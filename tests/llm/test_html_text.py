@@ -42,6 +42,10 @@ LAYOUTS = {
         <div class="x1">{BODY}</div></div><div class="x2">{BLURB}</div></div><p>Contact us.</p>""",
     "table": f"""<table><tr><td colspan=3>Welcome<tr><td>{MENU}<td>{TITLE}{BODY}<td>{BLURB}
         <tr><td>Imprint, terms.</table>""",
+    "misleading names": f"""<div class="page sidebar-right"><div><div class="post-header">{TITLE}
+        </div><font>{BODY.replace("<h2>", "<h2></font>")}</div></div><div id=footer>{BLURB}""",
+    "site name on top": f"""<div><h1>Site</h1>{MENU}</div><div>We use cookies, sorry.</div>
+        <div><div><h2>{LINES[0]}</h2>{BODY}</div></div><div>Imprint.</div>""",
     "page in a form": f"<form><div>{MENU}</div><main>{TITLE}{BODY}</main><div>{BLURB}</div></form>",
 }
 

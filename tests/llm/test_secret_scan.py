@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_TEXTS, counted, documents, paragraph, physical_plan, table
+from tests.comparison import plan
+from tests.llm.texts import ODD_TEXTS, counted, documents, paragraph, table
 from tillhouse.llm import randomness
 from tillhouse.llm.queries import document_secrets
 from tillhouse.llm.secret_scan import redact_documents, scan_documents
@@ -134,8 +135,8 @@ def test_redaction_masks_overlapping_secrets_once_and_touches_nothing_else(spark
 
 
 def test_a_scan_needs_neither_python_nor_a_shuffle(spark, small_extract):
-    plan = physical_plan(document_secrets(spark, small_extract))
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+    scanned = document_secrets(spark, small_extract)
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan(scanned))
 
 
 def test_no_documents_give_no_rows(spark):

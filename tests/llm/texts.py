@@ -74,7 +74,3 @@ def brute_force_classes(ids: Sequence, is_linked: Callable[[int, int], bool]) ->
                     classes[row] = classes[first]
     leaders = [min({ids[row] for row in rows} - {None}, default=None) for rows in classes]
     return [(own, links[row], leaders[row], own == leaders[row]) for row, own in enumerate(ids)]
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

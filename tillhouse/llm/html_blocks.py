@@ -22,7 +22,7 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 
-# Words in a class, id or role that name page furniture, and words that only describe a layout.
+# Words in a class, id or role that name page furniture, an article, or only a layout.
 _FURNITURE_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog "
@@ -30,6 +30,7 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _LAYOUT_WORDS = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -84,6 +85,8 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words & _ARTICLE_WORDS:
+            words.discard("header")
         if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
             return True
     return False
@@ -132,7 +135,10 @@ class _BlockReader(HTMLParser):
         self._open.append((tag, element, is_unseen))
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tuple(HEADINGS) if tag in HEADINGS else (tag,))
+        _, element, _ = self._open[self._innermost((tag,))]
+        # Formatting that is closed too late does not end the blocks that began within it.
+        if tag not in _INLINE or tag == "a" or element is self._open[-1][1]:
+            self._close(tuple(HEADINGS) if tag in HEADINGS else (tag,))
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -21,6 +22,7 @@ from tillhouse.llm.html_blocks import HEADINGS, Block, Element, parse_page
 from tillhouse.llm.tasks import Batches, as_bytes, map_batches, slices
 
 _SLICE_BYTES = 4 << 20
+_MENU_LINKS = 3
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
 
@@ -69,8 +71,8 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     if not blocks:
         return ""
     headline = _headline(blocks)
-    anchor = headline or max(_by_path(blocks).values(), key=_fused_ratios)[0]
-    distances = _distances(elements, anchor.element)
+    richest_path = max(_by_path(blocks).values(), key=_fused_ratios)
+    distances = _distances(elements, (headline or max(richest_path, key=_plain_chars)).element)
     blocks = [block for block in blocks if block.element in distances]
 
     paths = _by_path(blocks, distances)
@@ -106,34 +108,54 @@ def _around(elements: list[Element], leaves: set[Element]) -> set[Element]:
     for element in reversed(elements):
         if element in holders:
             holders.add(element.parent)
-    return holders
+    return holders - {None}
+
+
+def _totals(
+    elements: list[Element], blocks: Iterable[Block], measure: Callable[[Block], int]
+) -> dict[Element | None, int]:
+    """The sum of a measure over the blocks within each element, and under None over all."""
+    totals = defaultdict(int)
+    for block in blocks:
+        totals[block.element] += measure(block)
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _plain_chars(block: Block) -> int:
+    return len(block.text) - block.link_chars
 
 
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop what the page itself declares to be a menu, advert, form, comment and the like.
 
-    A wrapper around the main content is no furniture, whatever its name. Nor is the header that
-    holds an article's own heading.
+    A wrapper around the main content, or around a headline and most of the text, is no furniture,
+    whatever its name. Nor is the header that holds an article's own heading.
     """
     titled = _around(elements, {element for element in elements if element.tag == "h1"})
     headed = _around(elements, {element for element in elements if element.tag in HEADINGS})
     mains = {element for element in elements if element.tag == "main"}
     articles = {element for element in elements if element.tag == "article"}
+    chars = _totals(elements, blocks, _plain_chars)
     exempt = _around(elements, mains | (articles & titled))
     exempt |= _within(elements, mains | articles) & titled
     exempt |= {each for each in _within(elements, articles) & headed if each.tag == "header"}
+    exempt |= {each for each in titled if 2 * chars[each] > chars[None] and each.tag != "header"}
     furniture = _within(elements, {each for each in elements if each.is_furniture} - exempt)
     return [block for block in blocks if block.element not in furniture]
 
 
 def _headline(blocks: list[Block]) -> Block | None:
-    """The top-level heading that is followed by the most text before the next one."""
+    """The top-level heading that leads to the most text. One above a menu is the site's name."""
     lengths, heading = defaultdict(int), None
-    for block in blocks:
+    for at, block in enumerate(blocks):
         if block.element.tag == "h1" and (not heading or heading.element is not block.element):
-            heading = block
+            following = blocks[at + 1 : at + 1 + _MENU_LINKS]
+            is_above_menu = sum(not _plain_chars(other) for other in following) == _MENU_LINKS
+            heading = None if is_above_menu else block
         if heading:
-            lengths[heading] += len(block.text) - block.link_chars
+            lengths[heading] += _plain_chars(block)
     return max(lengths, key=lengths.get, default=None)
 
 
@@ -170,7 +192,7 @@ def _fused_ratios(blocks: list[Block]) -> float:
 
     An article's paragraphs are siblings, whereas each teaser or comment has a parent of its own.
     """
-    length = sum(len(block.text) - block.link_chars for block in blocks)
+    length = sum(map(_plain_chars, blocks))
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     parents = len({block.element.parent for block in blocks})
     return math.sqrt(length * marks / (len(blocks) * parents))
@@ -207,11 +229,7 @@ def _path_scores(blocks: list[Block], paths: Paths, selection: Selection) -> dic
 
 def _inside_container(elements: list[Element], content: set[Block]) -> set[Element]:
     """All in the article, or else the smallest element, that holds the content; never the page."""
-    counts = defaultdict(int)
-    for block in content:
-        counts[block.element] += 1
-    for element in reversed(elements):
-        counts[element.parent] += counts[element]
+    counts = _totals(elements, content, lambda _: 1)
     holders = [each for each in elements if counts[each] == len(content) and each.tag != "p"]
     container = ([each for each in holders if each.tag == "article"] or holders)[-1]
     return set() if container.tag in ("", "html", "body") else _within(elements, {container})
