@@ -37,6 +37,17 @@ def test_deep_trees_find_what_brute_force_finds(spark):
     assert counted(found) == counted(expected)
 
 
+def test_a_tight_clump_is_counted_as_a_clique_and_still_meets_its_fringe(spark, tile_rows):
+    draw, pole = np.random.default_rng(2), np.eye(24)[0]
+    vectors = np.array([turned(pole, cosine, draw) for cosine in [0.999] * 400 + [0.981] * 6])
+    cosines, ids = vectors @ vectors.T, range(len(vectors))
+    rows = table(spark, [(own, vectors[own].tolist(), 1) for own in ids], SCHEMA)
+
+    found = near_duplicate_vectors(rows, forest=Forest(trees=4, block_size=10))
+    assert counted(found) == counted(brute_force_classes(ids, lambda a, b: cosines[a, b] >= 0.98))
+    assert sum(tile_rows) < 12 * len(vectors)
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     loners = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

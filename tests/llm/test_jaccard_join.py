@@ -61,6 +61,17 @@ def test_links_and_classes_equal_brute_force_when_a_group_is_split_into_blocks(s
     assert counted(found) == counted(expected_classes(rows))
 
 
+def test_slight_variants_are_counted_as_a_clique_and_still_meet_its_fringe(spark, tile_rows):
+    base = prose(200)
+    texts = [edited(base, 1, seed) for seed in range(300)] + [base] * 5
+    texts += [edited(base, changes, 1000 + changes) for changes in (3, 4, 5)]
+    rows = list(enumerate(map(" ".join, texts)))
+
+    found = similar_documents(documents(spark, rows), Similarity(block_documents=10))
+    assert counted(found) == counted(expected_classes(rows))
+    assert sum(tile_rows) < 5 * len(rows)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(150_000, "long")
     rows = list(enumerate(ODD_TEXTS * 2))

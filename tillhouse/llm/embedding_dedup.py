@@ -33,7 +33,7 @@ class Forest:
 
     `spill` is the margin on each side of a hyperplane, as a share of the distance between two
     vectors at the threshold. A leaf that is still large after `passes` passes over the data, or
-    that is one dense clump, is compared in full, in blocks of about `block_size` vectors.
+    that is one dense clump, is handled exactly, in blocks of about `block_size` vectors.
     """
 
     trees: int = 8
@@ -76,13 +76,15 @@ def near_duplicate_vectors(
     def search() -> DataFrame:
         nodes = links.distinct_nodes(rows, "space", "vector")
         leaves = _grow(nodes, forest, distance=math.sqrt(2 - 2 * threshold))
+        is_near = partial(_is_near, threshold=threshold)
+        cliques = links.find_cliques(_crowds(nodes, leaves, forest.block_size), _mean, is_near)
         verified = map_groups(
-            _tiles(nodes, leaves, forest.block_size),
+            _tiles(nodes, leaves, cliques.drop("copies"), forest.block_size),
             ["leaf", "space", *links.TILE],
             partial(_verify, threshold=threshold),
             links.TILE_LINKS,
         )
-        return links.with_classes(rows, nodes, verified)
+        return links.with_classes(rows, nodes, verified.union(links.clique_links(cliques)))
 
     return findings(embeddings.sparkSession, search).select(
         id_at(F.col("place")).alias("vec_id"),
@@ -123,7 +125,7 @@ def _grow(nodes: DataFrame, forest: Forest, distance: float) -> DataFrame:
         )
         descend = partial(_descend, margin=forest.spill * distance)
         members = materialize(map_batches(descending, descend, "node long, leaf long, probe float"))
-    return union_all(settled).select("node", "leaf", "size")
+    return materialize(union_all(settled).select("node", "leaf", "size"))
 
 
 def _descend(batches: Batches, margin: float) -> Batches:
@@ -168,18 +170,53 @@ def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _tiles(nodes: DataFrame, leaves: DataFrame, block_size: int) -> DataFrame:
-    """Send each vector, with the ids of all its leaves, to the tiles of its block in each."""
-    blocks = F.ceil(F.col("size") / block_size)
-    return (
-        leaves.groupBy("node")
-        .agg(F.collect_list(F.struct("leaf", "size")).alias("homes"))
+def _crowds(nodes: DataFrame, leaves: DataFrame, block_size: int) -> DataFrame:
+    """The nodes of leaves that exceed a block, each in the `crowd` of its largest leaf."""
+    largest = F.max(F.struct("size", "leaf")).alias("largest")
+    crowded = leaves.where(F.col("size") > block_size).groupBy("node").agg(largest)
+    return crowded.join(nodes, "node").select(
+        F.xxhash64("largest.leaf", "space").alias("crowd"),
+        F.ceil(F.col("largest.size") / block_size).alias("shares"),
+        "node",
+        "copies",
+        "vector",
+    )
+
+
+def _mean(share: pa.Table) -> bytes:
+    return _unit_vectors(share["vector"]).mean(axis=0).tobytes()
+
+
+def _is_near(share: pa.Table, mean: bytes, threshold: float) -> np.ndarray:
+    """Whether each vector lies within half the linking angle of the mean, rounding aside."""
+    centre, least_cosine = np.frombuffer(mean), math.cos(math.acos(threshold) / 2) + 1e-9
+    return _unit_vectors(share["vector"]) @ centre > least_cosine * np.linalg.norm(centre)
+
+
+def _tiles(nodes: DataFrame, leaves: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """Send each vector, with the ids of all its leaves, to its tiles in each of them.
+
+    Within a leaf, the members of each clique are a group, and so are all the others.
+    """
+    groups = (
+        leaves.join(cliques, "node", "left")
+        .groupBy("leaf", "clique")
+        .agg(F.ceil(F.count("*") / block_size).alias("shares"))
+        .groupBy("leaf")
+        .agg(F.collect_list(F.struct("clique", "shares")).alias("met"))
+    )
+    own_group = F.filter("met", lambda group: group["clique"].eqNullSafe(F.col("clique")))[0]
+    members = (
+        leaves.join(materialize(groups), "leaf")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("leaf", "met")).alias("homes"))
         .join(nodes, "node")
+        .join(cliques, "node", "left")
         .select("*", F.col("homes.leaf").alias("leaves"), F.inline("homes"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(links.tile_with("other"))
-        .select("leaf", "space", *links.TILE, "block", "node", "copies", "vector", "leaves")
+        .withColumn("group", own_group)
+    )
+    return links.in_tiles(members).select(
+        "leaf", "space", *links.TILE, "block", "node", "copies", "vector", "leaves"
     )
 
 

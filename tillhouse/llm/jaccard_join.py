@@ -2,10 +2,10 @@
 
 1. Each text gets a fingerprint of its n-gram set and a hash per band. Equal sets become one node.
 2. A shuffle on the band hashes finds the buckets that hold more than one node.
-3. Nodes are dealt into bounded blocks by their largest bucket, so that near copies share a block
-   and a text travels about once, not once per band.
-4. A node visits the tile of each block with which it shares a bucket. There, pairs are verified on
-   their full n-gram sets. No bucket is capped, and each pair has exactly one tile.
+3. Nodes are grouped by their largest bucket, so that near copies stay together and a text travels
+   about once, not once per band. A group is dealt into bounded blocks.
+4. A node meets the blocks of each group with which it shares a bucket. There, pairs are verified on
+   their full n-gram sets. No bucket is capped, and each pair has exactly one tile or clique.
 """
 
 from __future__ import annotations
@@ -90,17 +90,25 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         signed = materialize(map_batches(texts, sign, schema))
         nodes = links.distinct_nodes(signed, "ngrams", "buckets")
         colliding = _colliding(nodes)
-        blocks = _blocks(nodes, colliding, similarity)
-        tiles = (
-            texts.join(hashed(blocks), IDENTITY)
+        candidates = materialize(
+            texts.join(hashed(_followers(nodes, colliding, similarity)), IDENTITY)
             .dropDuplicates(["node"])
-            .join(_neighbouring_blocks(colliding, blocks), "node")
-            .withColumns(links.tile_with("other"))
-            .select(*links.TILE, "block", "node", "copies", "text")
+            .drop(*IDENTITY)
         )
-        verify = partial(_verify, similarity=similarity)
-        verified = map_groups(tiles, links.TILE, verify, links.TILE_LINKS)
-        return links.with_classes(signed, nodes, verified)
+        cliques = links.find_cliques(
+            candidates,
+            partial(_consensus, width=similarity.ngram_words),
+            partial(_is_near, similarity=similarity),
+        )
+        meetings = _meetings(colliding, candidates, cliques)
+        tiles = links.in_tiles(candidates.join(hashed(meetings), "node"))
+        verified = map_groups(
+            tiles.select(*links.TILE, "block", "node", "copies", "text"),
+            links.TILE,
+            partial(_verify, similarity=similarity),
+            links.TILE_LINKS,
+        )
+        return links.with_classes(signed, nodes, verified.union(links.clique_links(cliques)))
 
     return findings(rows.sparkSession, search)
 
@@ -124,7 +132,7 @@ def _band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _sign(batches: Batches, width: int, banding: tuple[int, int]) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
-        sets = [_ngram_set(text, width) for text in as_bytes(batch["text"])]
+        sets = _ngram_sets(batch, width)
         fingerprints = [xxh3_128_digest(ngrams) if len(ngrams) else None for ngrams in sets]
         buckets = [_band_hashes(ngrams, *banding) if len(ngrams) else None for ngrams in sets]
         yield (
@@ -144,35 +152,58 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     return materialize(members.join(materialize(buckets.where(F.col("size") > 1)), "bucket"))
 
 
-def _blocks(nodes: DataFrame, colliding: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `block` of each colliding node: a share of those whose largest bucket has one leader."""
+def _followers(nodes: DataFrame, colliding: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each colliding node in the `crowd` of its largest bucket's leader, with its `load`."""
     load = F.greatest(
         F.lit(1 / similarity.block_documents), F.col("ngrams") / similarity.block_ngrams
     )
-    followers = materialize(
+    followers = (
         colliding.groupBy("node")
-        .agg(F.max(F.struct("size", "leader"))["leader"].alias("leader"))
+        .agg(F.max(F.struct("size", "leader"))["leader"].alias("crowd"))
         .join(nodes, "node")
-        .select("node", "leader", "copies", "first.*", load.alias("load"))
-    )
-    shares = materialize(followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("shares")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("shares")))
-    return materialize(
-        followers.join(shares, "leader").select("node", "copies", *IDENTITY, block.alias("block"))
+        .select("node", "crowd", "copies", "first.*", load.alias("load"))
     )
+    return _with_shares(materialize(followers), "crowd")
 
 
-def _neighbouring_blocks(colliding: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each `node`, every block, its own included, that has a member in one of its buckets."""
-    present = colliding.join(blocks, "node").select("bucket", F.col("block").alias("other"))
-    meetings = colliding.join(materialize(present.distinct()), "bucket")
-    return meetings.groupBy("node").agg(F.collect_set("other").alias("others")).select(
-        "node", F.explode("others").alias("other")
+def _with_shares(members: DataFrame, key: str) -> DataFrame:
+    """Add the number of `shares` that it takes to hold the load of all members with that key."""
+    shares = members.groupBy(key).agg(F.ceil(F.sum("load")).alias("shares"))
+    return members.join(materialize(shares), key)
+
+
+def _meetings(colliding: DataFrame, candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each `node`'s `group`, a crowd's clique or its rest, and the groups `met` in its buckets."""
+    parted = candidates.join(cliques, "node", "left").select(
+        "node", "load", F.struct("crowd", "clique").alias("part")
     )
+    group = F.col("part").withField("shares", F.col("shares")).alias("group")
+    groups = materialize(_with_shares(parted, "part").select("node", group))
+    present = materialize(colliding.join(groups, "node").select("bucket", "group").distinct())
+    met = colliding.join(present, "bucket").groupBy("node").agg(F.collect_set("group").alias("met"))
+    return met.join(groups, "node")
+
+
+def _ngram_sets(rows: pa.Table | pa.RecordBatch, width: int) -> list[np.ndarray]:
+    return [_ngram_set(text, width) for text in as_bytes(rows["text"])]
+
+
+def _consensus(share: pa.Table, width: int) -> bytes:
+    """The n-grams that most of the texts have."""
+    ngrams, holders = np.unique(np.concatenate(_ngram_sets(share, width)), return_counts=True)
+    return ngrams[2 * holders > len(share)].tobytes()
+
+
+def _is_near(share: pa.Table, consensus: bytes, similarity: Similarity) -> np.ndarray:
+    """One minus the Jaccard similarity is a metric, so half way to 1 is half the distance."""
+    centre, sets = np.frombuffer(consensus, np.uint64), _ngram_sets(share, similarity.ngram_words)
+    shared = np.array([len(np.intersect1d(own, centre, assume_unique=True)) for own in sets])
+    sizes = np.array([len(own) for own in sets])
+    return shared / (sizes + len(centre) - shared) > (1 + similarity.threshold) / 2
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    shared = overlaps([_ngram_set(text, similarity.ngram_words) for text in as_bytes(tile["text"])])
+    shared = overlaps(_ngram_sets(tile, similarity.ngram_words))
     sizes = shared.diagonal()
     is_similar = shared / (sizes[:, None] + sizes - shared) >= similarity.threshold
     return links.tile_links(tile, is_similar & links.tile_pairs(tile))

@@ -1,18 +1,25 @@
 """From similar pairs to classes of near-duplicates, without ever listing the pairs.
 
 Rows with equal content become one *node*. Nodes are compared in *tiles*: one block of a bounded
-number of nodes with itself, or with one other block. A tile reports a single row per linked node,
-so a group of n near copies costs n rows per block rather than n squared.
+number of nodes with itself, or with one other block. A tile reports a single row per linked node.
+
+Nodes within half the linking distance of a common centre are a *clique*: by the triangle inequality
+all of them link, so they are counted instead of compared. Any number of slight variants of one
+original thus costs linear work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import IDENTITY, id_at
+from tillhouse.llm.tasks import map_groups
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.graph import connected_components
 from tillhouse.sources.scratch import materialize
 
@@ -34,9 +41,60 @@ def distinct_nodes(rows: DataFrame, *content: str) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def tile_with(other_block: str) -> dict[str, Column]:
-    """The `TILE` in which a node's own `block` meets another."""
-    return dict(zip(TILE, [F.least("block", other_block), F.greatest("block", other_block)]))
+def _share(shares: Column) -> Column:
+    """Into which of so many shares a node is dealt."""
+    return F.pmod(F.xxhash64("node"), shares)
+
+
+def find_cliques(
+    members: DataFrame,
+    centre_of: Callable[[pa.Table], bytes],
+    is_near: Callable[[pa.Table, bytes], np.ndarray],
+) -> DataFrame:
+    """The stored `node`, `copies` and `clique` of the members that are near their crowd's centre.
+
+    Each member names its `crowd`, and the number of bounded `shares` that this is dealt into. The
+    centre is taken from the first share, since any centre, or none, gives exact results.
+    """
+
+    def centre(share: pa.Table) -> pa.Table:
+        return share.select(["crowd", "shares"])[:1].append_column("centre", [[centre_of(share)]])
+
+    def near_centre(rows: pa.Table) -> pa.Table:
+        share, centres = rows.filter(rows["centre"].is_null()), rows["centre"].drop_null()
+        near = is_near(share, centres[0].as_py()) if len(share) and len(centres) else []
+        return share.select(["node", "copies", "crowd"]).take(np.flatnonzero(near))
+
+    dealt = members.where(F.col("shares") > 1).withColumn("share", _share(F.col("shares")))
+    schema = "crowd long, shares long, centre binary"
+    centres = map_groups(dealt.where(F.col("share") == 0), ["crowd"], centre, schema)
+    centres = centres.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    schema = "node long, copies long, crowd long"
+    near = map_groups(union_all([dealt, centres]), ["crowd", "share"], near_centre, schema)
+    return materialize(near.withColumnRenamed("crowd", "clique"))
+
+
+def clique_links(cliques: DataFrame) -> DataFrame:
+    """What tiles would have reported for the pairs within each clique."""
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    links = (F.col("n") - F.col("copies")).alias("links")
+    return cliques.join(materialize(totals), "clique").select("node", links, "root")
+
+
+def in_tiles(members: DataFrame) -> DataFrame:
+    """A copy of each member, with its `block`, for every `TILE` that it takes part in.
+
+    A group is a struct with its number of `shares`, each of which is a block, and its `clique` if
+    it is one. A member has its own `group`, and an array of those that it has `met`.
+    """
+    own, other = F.col("group"), F.col("other")
+    unsettled = F.filter("met", lambda group: (group != own) | group["clique"].isNull())
+    blocks = F.xxhash64(own, _share(own["shares"])), F.xxhash64(other, "share")
+    return (
+        members.withColumn("other", F.explode(unsettled))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), other["shares"] - 1)))
+        .withColumns({"block": blocks[0], TILE[0]: F.least(*blocks), TILE[1]: F.greatest(*blocks)})
+    )
 
 
 def tile_pairs(tile: pa.Table) -> np.ndarray:

@@ -97,8 +97,9 @@ def _repeated_edges(texts: DataFrame, width: int, waves: int, slice_bytes: int)
 
 
 def _occurrences(batch: pa.RecordBatch, width: int, wave: int, waves: int) -> np.ndarray:
-    """The windows of some documents that belong to this wave, in the order of their coordinates."""
-    batch = batch.sort_by([("place", "ascending"), ("base", "ascending")])
+    """The windows of a slice's distinct rows that belong to this wave, ordered by coordinates."""
+    identities = np.column_stack([batch[name] for name in ("place", "base", "digest")])
+    batch = batch.take(np.unique(identities, axis=0, return_index=True)[1])
     walks = [window_hashes(word_hashes(text), width) for text in as_bytes(batch["text"])]
     lengths = np.array([len(walk) for walk in walks])
     edges = np.concatenate(walks)
