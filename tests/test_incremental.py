@@ -105,14 +105,15 @@ def test_the_index_holds_each_id_once_through_rewrites_and_a_stop(spark, tmp_pat
 def test_a_repeated_catalog_merge_keeps_its_report_and_a_product_can_return(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
 
-    def merge(*listings: dict) -> list:
-        merges.merge_catalog(table, frame(spark, PRODUCTS.schema, listings))
+    def merge(day: int, *listings: dict) -> list:
+        merges.merge_catalog(table, frame(spark, PRODUCTS.schema, listings), march(day))
         return values(table.read(), "product_id", "previous_price", "change")
 
-    dearer = product("P1", base_price=60.0)
-    merge(product("P1"), product("P2"))
-    assert merge(dearer) == merge(dearer) == [("P1", 50.0, "updated"), ("P2", 50.0, "retired")]
-    assert merge(dearer, product("P2")) == [("P1", 60.0, "unchanged"), ("P2", None, "inserted")]
+    dearer, retired = product("P1", base_price=60.0), ("P2", 50.0, "retired")
+    merge(1, product("P1"), product("P2"))
+    assert merge(2, dearer) == merge(2, dearer) == [("P1", 50.0, "updated"), retired]
+    assert merge(3, dearer) == [("P1", 60.0, "unchanged"), retired]
+    assert merge(4, dearer, product("P2")) == [("P1", 60.0, "unchanged"), ("P2", None, "inserted")]
 
 
 def test_a_very_old_snapshot_rewrites_only_the_dates_that_it_alters(spark, tmp_path):

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
-from tillhouse.dates import DateRange
+from tillhouse.dates import DateRange, latest_load
 from tillhouse.incremental import merges, refresh
 from tillhouse.jobs.load import find_deliveries
 from tillhouse.plans.shop import LakeShop
@@ -57,7 +57,7 @@ def merge_loads(lake: Lake, raw: Mapping[Dataset, DataFrame]) -> None:
         lambda: merges.merge_orders(tables["orders"], orders),
         lambda: merges.merge_page_views(tables["page_views"], raw[CLICKSTREAM]),
         lambda: merges.merge_customers(tables["customers"], customers),
-        lambda: merges.merge_catalog(tables["catalog"], catalog),
+        lambda: merges.merge_catalog(tables["catalog"], catalog, latest_load(orders)),
         lambda: refresh.refresh_facts(
             tables["order_facts"], tables["customer_versions"], orders, customers, catalog
         ),

@@ -109,19 +109,20 @@ def _filed_versions(snapshots: DataFrame) -> DataFrame:
     return star.dim_customers(snapshots).withColumn(CLOSED_ON, date_of("valid_to"))
 
 
-def merge_catalog(table: VersionedTable, delivered: DataFrame) -> None:
+def merge_catalog(table: VersionedTable, delivered: DataFrame, day: date | None = None) -> None:
     """Merge a delivered catalog into the stored one, recording each product's `change`.
 
     A product that is no longer delivered stays, marked retired, since old orders refer to it. If
-    it returns, it is inserted anew. A delivery that equals the last one merged changes nothing, so
-    a retry keeps that merge's report.
+    it returns, it is inserted anew. The table records the `day` of a delivery, so that merging the
+    same catalog for that day again keeps the report of the first time.
     """
     listed = current.unique_products(delivered)
     stored = on_sale = listed.limit(0)
     if table.exists:
         stored = table.read().select(listed.columns)
         on_sale = table.read().where(F.col("change") != RETIRED).select(listed.columns)
-        if listed.exceptAll(on_sale).union(on_sale.exceptAll(listed)).isEmpty():
+        differences = listed.exceptAll(on_sale).union(on_sale.exceptAll(listed))
+        if day in table.loads and differences.isEmpty():
             return
     present = with_change(listed, on_sale, "product_id").select(
         *listed.columns, F.col("before.base_price").alias("previous_price"), "change"
@@ -129,4 +130,4 @@ def merge_catalog(table: VersionedTable, delivered: DataFrame) -> None:
     retired = stored.join(delivered, "product_id", "left_anti").withColumns(
         {"previous_price": F.col("base_price"), "change": F.lit(RETIRED)}
     )
-    table.overwrite(present.unionByName(retired))
+    table.overwrite(present.unionByName(retired), loads=[day] if day else [])

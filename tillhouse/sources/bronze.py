@@ -43,6 +43,7 @@ _MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n", "pathGlobFilter": f"
 _TEXT_SCHEMA = "file string, block bigint, line string, load_date date"
 
 LINES_PER_PART = 100_000
+_BYTES_PER_PART = 128 * 1024 * 1024
 
 
 def folder_of(dataset: Dataset) -> Column:
@@ -171,9 +172,11 @@ class Bronze:
         """Write files that are held as a table of lines, replacing the days they belong to.
 
         A long file becomes several, so that no task has to hold or write more than
-        `lines_per_part` lines at a time. Each starts with the file's CSV header, or with the
-        declared one if that is missing: readers would otherwise skip a row in its place.
+        `lines_per_part` lines or 128 MB at a time. Each starts with the file's CSV header, or with
+        the declared one if that is missing: readers would otherwise skip a row in its place.
         """
+        longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 1
+        lines_per_part = max(min(lines_per_part, _BYTES_PER_PART // longest), 1)
         file_keys = ["load_date", "file_id"] if dataset.is_daily else ["file_id"]
         if not dataset.is_daily:
             # The catalog is one file. A literal id would make the join below a cross join.
