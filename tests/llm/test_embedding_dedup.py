@@ -48,6 +48,21 @@ def test_a_tight_clump_is_counted_as_a_clique_and_still_meets_its_fringe(spark,
     assert sum(tile_rows) < 12 * len(vectors)
 
 
+def test_waves_bound_what_is_shuffled_at_once_and_change_no_result(spark, tile_rows):
+    draw = np.random.default_rng(3)
+    vectors = [turned(np.eye(24)[0], 0.1, draw) for _ in range(900)]
+    vectors += [turned(vector, 0.985, draw) for vector in vectors[:300]]
+    rows = table(spark, [(own, vector.tolist(), 1) for own, vector in enumerate(vectors)], SCHEMA)
+
+    at_once = near_duplicate_vectors(rows, forest=Forest(trees=4, leaf_size=32, wave_copies=100))
+    in_waves = near_duplicate_vectors(rows, forest=Forest(trees=4, leaf_size=32))
+    whole, *waves = tile_rows
+    assert counted(in_waves) == counted(at_once)
+    assert in_waves.where("n_links = 1").count() == 600
+    assert sum(waves) == whole > 4 * len(vectors)
+    assert max(waves) < 2 * len(vectors)
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     loners = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -8,6 +8,7 @@ at the threshold 1.3% of the time, and a pair is missed only if every tree parts
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -22,9 +23,10 @@ from tillhouse.llm.corpus import findings, id_at, place_of
 from tillhouse.llm.sets import odd_numbers, overlaps
 from tillhouse.llm.tasks import Batches, map_batches, map_groups
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_outcome
 
 _DIRECTIONS = 2048
+_TILE_KEY = ["leaf", "space", *links.TILE]
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,9 @@ class Forest:
     `spill` is the margin on each side of a hyperplane, as a share of the distance between two
     vectors at the threshold. A leaf that is still large after `passes` passes over the data, or
     that is one dense clump, is handled exactly, in blocks of about `block_size` vectors.
+
+    Leaves are compared in waves, each of which shuffles about `wave_copies` copies of the vectors.
+    That bounds the disk however many and deep the trees are, and does not affect the result.
     """
 
     trees: int = 8
@@ -41,6 +46,7 @@ class Forest:
     spill: float = 0.5
     passes: int = 6
     block_size: int = 768
+    wave_copies: float = 1.5
 
 
 def near_duplicate_vectors(
@@ -72,21 +78,18 @@ def near_duplicate_vectors(
         F.struct("label", F.size(vector).alias("dimensions")).alias("space"),
         vector.alias("vector"),
     )
+    spark, verify = embeddings.sparkSession, partial(_verify, threshold=threshold)
 
     def search() -> DataFrame:
-        nodes = links.distinct_nodes(rows, "space", "vector")
-        leaves = _grow(nodes, forest, distance=math.sqrt(2 - 2 * threshold))
-        is_near = partial(_is_near, threshold=threshold)
-        cliques = links.find_cliques(_crowds(nodes, leaves, forest.block_size), _mean, is_near)
-        verified = map_groups(
-            _tiles(nodes, leaves, cliques.drop("copies"), forest.block_size),
-            ["leaf", "space", *links.TILE],
-            partial(_verify, threshold=threshold),
-            links.TILE_LINKS,
-        )
-        return links.with_classes(rows, nodes, verified.union(links.clique_links(cliques)))
-
-    return findings(embeddings.sparkSession, search).select(
+        nodes = materialize_outcome(spark, lambda: _placed_nodes(rows, forest, threshold))
+        verified = [
+            materialize(map_groups(tiles, _TILE_KEY, verify, links.TILE_LINKS))
+            for tiles in _waves_of_tiles(nodes, forest.wave_copies)
+        ]
+        counted = links.clique_links(nodes.where(F.col("clique").isNotNull()))
+        return links.with_classes(rows, nodes, union_all([*verified, counted]))
+
+    return findings(spark, search).select(
         id_at(F.col("place")).alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -94,6 +97,18 @@ def near_duplicate_vectors(
     )
 
 
+def _placed_nodes(rows: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The distinct vectors, each with its `homes` in the forest and its `clique`, if it has any."""
+    nodes = links.distinct_nodes(rows, "space", "vector")
+    distance = math.sqrt(2 - 2 * threshold)
+    leaves = materialize_outcome(rows.sparkSession, lambda: _grow(nodes, forest, distance))
+    crowds = _crowds(nodes, leaves, forest.block_size)
+    cliques = links.find_cliques(crowds, _mean, partial(_is_near, threshold=threshold))
+    cliques = cliques.drop("copies")
+    homes = _homes(leaves, cliques, forest.block_size)
+    return nodes.join(homes, "node", "left").join(cliques, "node", "left")
+
+
 def _grow(nodes: DataFrame, forest: Forest, distance: float) -> DataFrame:
     """Every `leaf` of every `node`, with the leaf's `size`.
 
@@ -125,7 +140,7 @@ def _grow(nodes: DataFrame, forest: Forest, distance: float) -> DataFrame:
         )
         descend = partial(_descend, margin=forest.spill * distance)
         members = materialize(map_batches(descending, descend, "node long, leaf long, probe float"))
-    return materialize(union_all(settled).select("node", "leaf", "size"))
+    return union_all(settled).select("node", "leaf", "size")
 
 
 def _descend(batches: Batches, margin: float) -> Batches:
@@ -193,8 +208,8 @@ def _is_near(share: pa.Table, mean: bytes, threshold: float) -> np.ndarray:
     return _unit_vectors(share["vector"]) @ centre > least_cosine * np.linalg.norm(centre)
 
 
-def _tiles(nodes: DataFrame, leaves: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
-    """Send each vector, with the ids of all its leaves, to its tiles in each of them.
+def _homes(leaves: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """Each `node`'s `homes`: every `leaf` that it lies in, with the groups `met` there.
 
     Within a leaf, the members of each clique are a group, and so are all the others.
     """
@@ -205,18 +220,25 @@ def _tiles(nodes: DataFrame, leaves: DataFrame, cliques: DataFrame, block_size:
         .groupBy("leaf")
         .agg(F.collect_list(F.struct("clique", "shares")).alias("met"))
     )
+    homes = F.collect_list(F.struct("leaf", "met")).alias("homes")
+    return materialize(leaves.join(materialize(groups), "leaf").groupBy("node").agg(homes))
+
+
+def _waves_of_tiles(nodes: DataFrame, wave_copies: float) -> Iterator[DataFrame]:
+    """The tiles of all leaves, in as many waves as the mean number of homes calls for."""
+    mean_homes = nodes.agg(F.avg(F.coalesce(F.array_size("homes"), F.lit(0)))).first()[0]
+    waves = math.ceil((mean_homes or 0) / wave_copies)
+    return (_tiles(nodes, wave, waves) for wave in range(waves))
+
+
+def _tiles(nodes: DataFrame, wave: int, waves: int) -> DataFrame:
+    """Send each vector to its tiles in one wave's leaves, with the ids of its `earlier` leaves."""
+    due = F.filter("homes", lambda home: F.pmod(home["leaf"], F.lit(waves)) == wave)
     own_group = F.filter("met", lambda group: group["clique"].eqNullSafe(F.col("clique")))[0]
-    members = (
-        leaves.join(materialize(groups), "leaf")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("leaf", "met")).alias("homes"))
-        .join(nodes, "node")
-        .join(cliques, "node", "left")
-        .select("*", F.col("homes.leaf").alias("leaves"), F.inline("homes"))
-        .withColumn("group", own_group)
-    )
+    earlier = F.filter("homes.leaf", lambda leaf: leaf < F.col("leaf"))
+    members = nodes.select("*", F.inline(due)).withColumns({"group": own_group, "earlier": earlier})
     return links.in_tiles(members).select(
-        "leaf", "space", *links.TILE, "block", "node", "copies", "vector", "leaves"
+        *_TILE_KEY, "block", "node", "copies", "vector", "earlier"
     )
 
 
@@ -227,7 +249,6 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     linked |= linked.T
     close = np.flatnonzero(linked.any(axis=1))
     if len(close):
-        leaf = tile["leaf"][0].as_py()
-        earlier = [leaves[leaves < leaf] for leaves in tile["leaves"].take(close).to_numpy()]
+        earlier = list(tile["earlier"].take(close).to_numpy())
         linked[np.ix_(close, close)] &= overlaps(earlier) == 0
     return links.tile_links(tile, linked)
