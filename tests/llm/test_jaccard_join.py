@@ -57,13 +57,17 @@ def test_links_and_classes_equal_brute_force_when_a_group_is_split_into_blocks(s
     texts += [prose(104, "a"), prose(104, "a")[:84], prose(104, "b"), prose(104, "b")[:83]]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
-    found = similar_documents(documents(spark, rows), Similarity(block_documents=12))
-    assert counted(found) == counted(expected_classes(rows))
+    docs, similarity = documents(spark, rows), Similarity(block_documents=12)
+    expected = expected_classes(rows)
+    assert counted(similar_documents(docs, similarity)) == counted(expected)
+    staying = without_near_duplicates(docs, similarity).select("doc_id")
+    assert counted(staying) == counted((own,) for own, _, _, kept in expected if kept)
 
 
-def test_slight_variants_are_counted_as_a_clique_and_still_meet_its_fringe(spark, tile_rows):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_slight_variants_are_counted_as_a_clique_and_still_meet_its_fringe(spark, tile_rows, edits):
     base = prose(200)
-    texts = [edited(base, 1, seed) for seed in range(300)] + [base] * 5
+    texts = [edited(base, edits, seed) for seed in range(300)] + [base] * 5
     texts += [edited(base, changes, 1000 + changes) for changes in (3, 4, 5)]
     rows = list(enumerate(map(" ".join, texts)))
 
@@ -72,6 +76,19 @@ def test_slight_variants_are_counted_as_a_clique_and_still_meet_its_fringe(spark
     assert sum(tile_rows) < 5 * len(rows)
 
 
+def test_loose_variants_are_dropped_without_meeting_each_other(spark, tile_rows):
+    """They link to their original alone. One has a variant of its own, and two lie out of reach."""
+    base = prose(200)
+    texts = [edited(base, 4, seed) for seed in range(300)] + [base]
+    texts += [edited(texts[7], 4, 1000), edited(base, 7, 1001), edited(base, 7, 1002)]
+    rows = list(enumerate(map(" ".join, texts)))
+
+    found = without_near_duplicates(documents(spark, rows), Similarity(block_documents=10))
+    expected = [own for own, _, _, kept in expected_classes(rows) if kept]
+    assert sorted(row.doc_id for row in found.collect()) == expected == [0, 302, 303]
+    assert sum(tile_rows) < 6 * len(rows)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(150_000, "long")
     rows = list(enumerate(ODD_TEXTS * 2))

@@ -103,8 +103,8 @@ def _placed_nodes(rows: DataFrame, forest: Forest, threshold: float) -> DataFram
     distance = math.sqrt(2 - 2 * threshold)
     leaves = materialize_outcome(rows.sparkSession, lambda: _grow(nodes, forest, distance))
     crowds = _crowds(nodes, leaves, forest.block_size)
-    cliques = links.find_cliques(crowds, _mean, partial(_is_near, threshold=threshold))
-    cliques = cliques.drop("copies")
+    half_way = math.cos(math.acos(threshold) / 2)
+    cliques = links.find_cliques(crowds, links.Geometry(_mean, _cosines), half_way).drop("copies")
     homes = _homes(leaves, cliques, forest.block_size)
     return nodes.join(homes, "node", "left").join(cliques, "node", "left")
 
@@ -202,10 +202,9 @@ def _mean(share: pa.Table) -> bytes:
     return _unit_vectors(share["vector"]).mean(axis=0).tobytes()
 
 
-def _is_near(share: pa.Table, mean: bytes, threshold: float) -> np.ndarray:
-    """Whether each vector lies within half the linking angle of the mean, rounding aside."""
-    centre, least_cosine = np.frombuffer(mean), math.cos(math.acos(threshold) / 2) + 1e-9
-    return _unit_vectors(share["vector"]) @ centre > least_cosine * np.linalg.norm(centre)
+def _cosines(share: pa.Table, mean: bytes) -> np.ndarray:
+    centre = np.frombuffer(mean)
+    return _unit_vectors(share["vector"]) @ centre / (np.linalg.norm(centre) or 1)
 
 
 def _homes(leaves: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:

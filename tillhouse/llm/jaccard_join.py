@@ -68,20 +68,24 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     a hash of the text decides between rows of equal id. Repeated rows link with each other and get
     the same result. Other columns are ignored, and an empty table gives an empty result.
     """
-    classes = _classes(wrapped(docs), similarity)
+    classes = _classes(wrapped(docs), similarity, count_links=True)
     return classes.select(id_at(F.col("place")).alias("doc_id"), "class_id", "n_links", "kept")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept row of each class of `similar_documents`, once and with all its columns."""
+    """The kept row of each class of `similar_documents`, once and with all its columns.
+
+    No links are counted here, so the variants of a much-copied text are compared with that text
+    rather than with each other.
+    """
     rows = wrapped(docs)
-    kept = _classes(rows, similarity).where("kept")
+    kept = _classes(rows, similarity, count_links=False).where("kept")
     repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.to_json("row")))
     once = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
     return unwrapped(once.join(kept, IDENTITY, "left_semi"), docs)
 
 
-def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     texts = rows.select(*IDENTITY, "text")
     sign = partial(_sign, width=similarity.ngram_words, banding=similarity.banding())
     schema = "place long, digest long, fingerprint binary, ngrams long, buckets array<long>"
@@ -95,11 +99,7 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
             .dropDuplicates(["node"])
             .drop(*IDENTITY)
         )
-        cliques = links.find_cliques(
-            candidates,
-            partial(_consensus, width=similarity.ngram_words),
-            partial(_is_near, similarity=similarity),
-        )
+        cliques = _settled(candidates, similarity, count_links)
         meetings = _meetings(colliding, candidates, cliques)
         tiles = links.in_tiles(candidates.join(hashed(meetings), "node"))
         verified = map_groups(
@@ -110,7 +110,8 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         )
         return links.with_classes(signed, nodes, verified.union(links.clique_links(cliques)))
 
-    return findings(rows.sparkSession, search)
+    classes = findings(rows.sparkSession, search)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _ngram_set(text: bytes, width: int) -> np.ndarray:
@@ -152,14 +153,36 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     return materialize(members.join(materialize(buckets.where(F.col("size") > 1)), "bucket"))
 
 
+def _crowds(colliding: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node`'s `crowd`, which is named after the leader of its largest bucket.
+
+    The variants of one text scatter over that text's buckets, each of which holds a part of every
+    other. So an oversized bucket follows the largest one that holds a fair part of it: half of
+    what variants at the threshold would give.
+    """
+    rank = F.max(F.struct("size", "leader", "bucket")).alias("largest")
+    largest = materialize(colliding.groupBy("node").agg(rank))
+    fair_part = similarity.threshold ** similarity.banding()[1] / 2
+    followed = materialize(
+        colliding.where(F.col("size") > similarity.block_documents)
+        .join(largest, "node")
+        .groupBy("bucket", "size", "largest")
+        .count()
+        .where(F.col("count") >= fair_part * F.col("size"))
+        .groupBy("bucket")
+        .agg(F.max("largest")["leader"].alias("followed"))
+    )
+    placed = largest.select("node", "largest.*").join(followed, "bucket", "left")
+    return placed.select("node", F.coalesce("followed", "leader").alias("crowd"))
+
+
 def _followers(nodes: DataFrame, colliding: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each colliding node in the `crowd` of its largest bucket's leader, with its `load`."""
+    """Each colliding node in its `crowd`, with its `load`: how much of a block it fills."""
     load = F.greatest(
         F.lit(1 / similarity.block_documents), F.col("ngrams") / similarity.block_ngrams
     )
     followers = (
-        colliding.groupBy("node")
-        .agg(F.max(F.struct("size", "leader"))["leader"].alias("crowd"))
+        _crowds(colliding, similarity)
         .join(nodes, "node")
         .select("node", "crowd", "copies", "first.*", load.alias("load"))
     )
@@ -172,6 +195,18 @@ def _with_shares(members: DataFrame, key: str) -> DataFrame:
     return members.join(materialize(shares), key)
 
 
+def _settled(candidates: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The groups whose members need not be compared with each other.
+
+    One minus the Jaccard similarity is a metric, so half way to 1 is half the linking distance.
+    """
+    width = similarity.ngram_words
+    geometry = links.Geometry(partial(_consensus, width=width), partial(_jaccard, width=width))
+    if count_links:
+        return links.find_cliques(candidates, geometry, (1 + similarity.threshold) / 2)
+    return links.find_stars(candidates, geometry, similarity.threshold)
+
+
 def _meetings(colliding: DataFrame, candidates: DataFrame, cliques: DataFrame) -> DataFrame:
     """Each `node`'s `group`, a crowd's clique or its rest, and the groups `met` in its buckets."""
     parted = candidates.join(cliques, "node", "left").select(
@@ -194,12 +229,11 @@ def _consensus(share: pa.Table, width: int) -> bytes:
     return ngrams[2 * holders > len(share)].tobytes()
 
 
-def _is_near(share: pa.Table, consensus: bytes, similarity: Similarity) -> np.ndarray:
-    """One minus the Jaccard similarity is a metric, so half way to 1 is half the distance."""
-    centre, sets = np.frombuffer(consensus, np.uint64), _ngram_sets(share, similarity.ngram_words)
+def _jaccard(share: pa.Table, consensus: bytes, width: int) -> np.ndarray:
+    centre, sets = np.frombuffer(consensus, np.uint64), _ngram_sets(share, width)
     shared = np.array([len(np.intersect1d(own, centre, assume_unique=True)) for own in sets])
     sizes = np.array([len(own) for own in sets])
-    return shared / (sizes + len(centre) - shared) > (1 + similarity.threshold) / 2
+    return shared / (sizes + len(centre) - shared)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -5,17 +5,21 @@ number of nodes with itself, or with one other block. A tile reports a single ro
 
 Nodes within half the linking distance of a common centre are a *clique*: by the triangle inequality
 all of them link, so they are counted instead of compared. Any number of slight variants of one
-original thus costs linear work.
+original thus costs linear work. Where only classes matter, a *star* serves in place of a clique and
+reaches twice as far: all nodes that link to one central node are of one class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import IDENTITY, id_at
 from tillhouse.llm.tasks import map_groups
@@ -26,6 +30,16 @@ from tillhouse.sources.scratch import materialize
 TILE = ["low_block", "high_block"]
 TILE_LINKS = "node long, links long, root long"
 
+_CENTRES = "crowd long, shares long, centre binary"
+_ROUNDING = 1e-9
+
+
+class Geometry(NamedTuple):
+    """How to find the centre of some nodes (of one: that node), and their similarities to it."""
+
+    centre_of: Callable[[pa.Table], bytes]
+    closeness: Callable[[pa.Table, bytes], np.ndarray]
+
 
 def distinct_nodes(rows: DataFrame, *content: str) -> DataFrame:
     """One stored `node` per non-null `fingerprint`, with its `copies` and its `first` row."""
@@ -46,34 +60,73 @@ def _share(shares: Column) -> Column:
     return F.pmod(F.xxhash64("node"), shares)
 
 
-def find_cliques(
-    members: DataFrame,
-    centre_of: Callable[[pa.Table], bytes],
-    is_near: Callable[[pa.Table, bytes], np.ndarray],
-) -> DataFrame:
+def find_cliques(members: DataFrame, geometry: Geometry, half_way: float) -> DataFrame:
     """The stored `node`, `copies` and `clique` of the members that are near their crowd's centre.
 
-    Each member names its `crowd`, and the number of bounded `shares` that this is dealt into. The
-    centre is taken from the first share, since any centre, or none, gives exact results.
+    `half_way` is the similarity at half the linking distance. Each member names its `crowd`, and
+    the number of bounded `shares` that this is dealt into. The centre is taken from the first
+    share, since any centre, or none, gives exact results.
     """
+    dealt = _dealt(members)
+    return _near(dealt, _first_centres(dealt, geometry), geometry, half_way + _ROUNDING)
+
+
+def find_stars(members: DataFrame, geometry: Geometry, threshold: float) -> DataFrame:
+    """Like `find_cliques`, but for the members that link to the one nearest the crowd's centre.
+
+    They need not link to each other, so classes stay exact and numbers of links do not.
+    """
+
+    def nearest(share: pa.Table, centre: bytes) -> pa.Table:
+        closeness = geometry.closeness(share, centre)
+        best = share.slice(closeness.argmax(), 1)
+        return _centre(best, geometry).append_column("closeness", [[closeness.max()]])
+
+    dealt = _dealt(members)
+    schema = f"{_CENTRES}, closeness double"
+    offers = _per_share(dealt, _first_centres(dealt, geometry), nearest, schema)
+    hub = F.max(F.struct("closeness", "centre"))["centre"].alias("centre")
+    hubs = materialize(offers.groupBy("crowd", "shares").agg(hub))
+    return _near(dealt, hubs, geometry, threshold)
 
-    def centre(share: pa.Table) -> pa.Table:
-        return share.select(["crowd", "shares"])[:1].append_column("centre", [[centre_of(share)]])
 
-    def near_centre(rows: pa.Table) -> pa.Table:
-        share, centres = rows.filter(rows["centre"].is_null()), rows["centre"].drop_null()
-        near = is_near(share, centres[0].as_py()) if len(share) and len(centres) else []
-        return share.select(["node", "copies", "crowd"]).take(np.flatnonzero(near))
+def _dealt(members: DataFrame) -> DataFrame:
+    return members.where(F.col("shares") > 1).withColumn("share", _share(F.col("shares")))
 
-    dealt = members.where(F.col("shares") > 1).withColumn("share", _share(F.col("shares")))
-    schema = "crowd long, shares long, centre binary"
-    centres = map_groups(dealt.where(F.col("share") == 0), ["crowd"], centre, schema)
-    centres = centres.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    schema = "node long, copies long, crowd long"
-    near = map_groups(union_all([dealt, centres]), ["crowd", "share"], near_centre, schema)
+
+def _centre(share: pa.Table, geometry: Geometry) -> pa.Table:
+    centre = geometry.centre_of(share)
+    return share.select(["crowd", "shares"])[:1].append_column("centre", [[centre]])
+
+
+def _first_centres(dealt: DataFrame, geometry: Geometry) -> DataFrame:
+    firsts = dealt.where(F.col("share") == 0)
+    return map_groups(firsts, ["crowd"], lambda share: _centre(share, geometry), _CENTRES)
+
+
+def _near(dealt: DataFrame, centres: DataFrame, geometry: Geometry, least: float) -> DataFrame:
+    def close_enough(share: pa.Table, centre: bytes) -> pa.Table:
+        is_near = geometry.closeness(share, centre) >= least
+        return share.select(["node", "copies", "crowd"]).filter(is_near)
+
+    near = _per_share(dealt, centres, close_enough, "node long, copies long, crowd long")
     return materialize(near.withColumnRenamed("crowd", "clique"))
 
 
+def _per_share(
+    dealt: DataFrame, centres: DataFrame, step: Callable[[pa.Table, bytes], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `step` to every share that has members, together with its crowd's centre."""
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def on_share(rows: pa.Table) -> pa.Table:
+        share, centre = rows.filter(rows["centre"].is_null()), rows["centre"].drop_null()
+        return step(share, centre[0].as_py()) if len(share) and len(centre) else nothing
+
+    copies = centres.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return map_groups(union_all([dealt, copies]), ["crowd", "share"], on_share, schema)
+
+
 def clique_links(cliques: DataFrame) -> DataFrame:
     """What tiles would have reported for the pairs within each clique."""
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
