@@ -47,6 +47,11 @@ LAYOUTS = {
     "site name on top": f"""<div><h1>Site</h1>{MENU}</div><div>We use cookies, sorry.</div>
         <div><div><h2>{LINES[0]}</h2>{BODY}</div></div><div>Imprint.</div>""",
     "page in a form": f"<form><div>{MENU}</div><main>{TITLE}{BODY}</main><div>{BLURB}</div></form>",
+    "linked heading": f"<div>{TITLE}{BODY.replace('A heading', '<a href=#a>A heading</a>')}</div>",
+    "announced comments": f"<div>{TITLE}{BODY}<div><h3>10 Comments</h3>{TALK}</div></div>",
+    "headed links": f"<article>{TITLE}{BODY}<div><h3>Read on</h3>{MENU}</div></article>",
+    "labelled advert": f"<article>{TITLE}<div>Advertisement<iframe></iframe></div>{BODY}</article>",
+    "unnamed notice": f"<body><div>{passage('notice')}</div><div>{MENU}</div>{TITLE}{BODY}</body>",
 }
 
 
@@ -65,6 +70,23 @@ def test_a_short_line_beside_the_headline_does_not_outweigh_a_distant_body():
     assert main_text(page + BLURB).split("\n") == [LINES[0], "In brief.", *LINES[1:]]
 
 
+def test_an_unnamed_thread_does_not_outweigh_a_short_article():
+    page = f"<div>{MENU}</div><div><div>{TITLE}<p>Just one line.</p></div><div>{TALK}</div></div>"
+    assert main_text(page).split("\n") == [LINES[0], "Just one line."]
+
+
+@pytest.mark.parametrize(
+    "markup, lines",
+    [
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", ["x = 1 # one"]),
+        ("<blockquote><p>Quoted.</p><footer>Someone</footer></blockquote>", ["Quoted.", "Someone"]),
+        ("<table><tr class=header><th>Name<tr><td>Ada</table>", ["Name", "Ada"]),
+    ],
+)
+def test_parts_of_an_article_that_sound_like_furniture_stay(markup, lines):
+    assert main_text(f"<article>{TITLE}{BODY}{markup}</article>").split("\n") == LINES + lines
+
+
 def test_references_are_decoded_and_inline_markup_does_not_break_a_block():
     page = "<article><p> Fish&nbsp;&amp;\n <i>chi</i>ps, <a href=x>&lt;b&gt;</a> &#233;&#x1F642;"
     assert main_text(f"{page}<b>!<br>Next<p>Last") == "Fish & chips, <b> é🙂!\nNext\nLast"

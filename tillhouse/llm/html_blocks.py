@@ -121,7 +121,9 @@ class _BlockReader(HTMLParser):
 
         _, element, is_unseen = self._open[-1]
         attributes = dict(attrs)
-        is_named = bool(attrs) and tag not in HEADINGS and _is_named_furniture(attributes)
+        # Within source code, a class such as "comment" names syntax.
+        may_be_named = tag not in HEADINGS and not (self._depths["pre"] or self._depths["code"])
+        is_named = bool(attrs) and may_be_named and _is_named_furniture(attributes)
         is_unseen |= tag in _UNSEEN or _is_hidden(attributes) or (is_inline and is_named)
         if not is_inline and not is_unseen:
             self.end_block()

@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import fmean
 
 import pyarrow as pa
@@ -23,7 +24,23 @@ from tillhouse.llm.tasks import Batches, as_bytes, map_batches, slices
 
 _SLICE_BYTES = 4 << 20
 _MENU_LINKS = 3
+_THREAD_ENTRIES = 3
+_BYLINE_CHARS = 60
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
+_SENTENCE_END = re.compile("[.!?…。！？؟।]\\W*$")
+
+_SUBHEADINGS = HEADINGS - {"h1"}
+_TABLE_HEADS = {"thead", "tr", "th"}
+_QUOTING = {"blockquote", "figure"}
+_ENTRY_TAGS = {"article", "div", "li"}
+
+# What English pages write above their comments and teasers, and beside an advert.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|you (may|might) also like",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored( content)?", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -63,14 +80,17 @@ def extract_pages(pages: DataFrame, selection: Selection = Selection()) -> DataF
 def main_text(html: str, selection: Selection = Selection()) -> str:
     """The article of a page, one line per block, with references decoded and single blanks.
 
-    Blocks on content paths are kept. Headings, lists and captions score little by themselves, and
-    are kept if they lie between those blocks or in the element that holds them all.
+    Blocks on content paths are kept. Lists and captions score little by themselves, and are kept
+    if they lie between those blocks or in the element that holds them all. A heading there shares
+    the fate of the block that it leads to.
     """
     elements, blocks = parse_page(html.removeprefix("\ufeff"))
     blocks = _outside_furniture(elements, blocks)
     if not blocks:
         return ""
     headline = _headline(blocks)
+    if headline:
+        blocks = _outside_threads(elements, blocks, headline)
     richest_path = max(_by_path(blocks).values(), key=_fused_ratios)
     distances = _distances(elements, (headline or max(richest_path, key=_plain_chars)).element)
     blocks = [block for block in blocks if block.element in distances]
@@ -78,19 +98,29 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     paths = _by_path(blocks, distances)
     scores = _path_scores(blocks, paths, selection)
     prose = [path for path in paths if _link_share(paths[path]) <= selection.max_link_share]
-    least = selection.threshold * max((scores[path] for path in prose), default=0)
-    content = {block for path in prose if scores[path] >= least for block in paths[path]}
+    places = {block: at for at, block in enumerate(blocks)}
+    # An article goes on below its headline, so a path that ends above it is a notice.
+    rivals = [path for path in prose if places[paths[path][-1]] > places.get(headline, -1)] or prose
+    least = selection.threshold * max((scores[path] for path in rivals), default=0)
+    content = {block for path in rivals if scores[path] >= least for block in paths[path]}
     if not content:
         return ""
 
     held = _inside_container(elements, content)
-    places = [at for at, block in enumerate(blocks) if block in content or block is headline]
-    readable = {headline, *(block for path in prose for block in paths[path])}
-    return "\n".join(
-        block.text
-        for at, block in enumerate(blocks)
-        if block in readable and (places[0] <= at <= places[-1] or block.element in held)
-    )
+    chosen = (content | {headline}) - {None}
+    first, last = min(map(places.get, chosen)), max(map(places.get, chosen))
+    chosen |= {
+        block
+        for path in prose
+        for block in paths[path]
+        if block.element.tag not in HEADINGS
+        and (first <= places[block] <= last or block.element in held)
+    }
+    for block, following in reversed(list(pairwise(blocks))):
+        is_near = places[block] >= first or block.element in held
+        if block.element.tag in HEADINGS and is_near and following in chosen:
+            chosen.add(block)
+    return "\n".join(block.text for block in blocks if block in chosen)
 
 
 def _within(elements: list[Element], tops: set[Element]) -> set[Element]:
@@ -131,7 +161,8 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     """Drop what the page itself declares to be a menu, advert, form, comment and the like.
 
     A wrapper around the main content, or around a headline and most of the text, is no furniture,
-    whatever its name. Nor is the header that holds an article's own heading.
+    whatever its name. Nor is the header that holds an article's own heading, the head of one of its
+    tables, or the footer of a quotation.
     """
     titled = _around(elements, {element for element in elements if element.tag == "h1"})
     headed = _around(elements, {element for element in elements if element.tag in HEADINGS})
@@ -142,8 +173,57 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     exempt |= _within(elements, mains | articles) & titled
     exempt |= {each for each in _within(elements, articles) & headed if each.tag == "header"}
     exempt |= {each for each in titled if 2 * chars[each] > chars[None] and each.tag != "header"}
-    furniture = _within(elements, {each for each in elements if each.is_furniture} - exempt)
-    return [block for block in blocks if block.element not in furniture]
+    exempt |= {each for each in _within(elements, mains | articles) if each.tag in _TABLE_HEADS}
+    exempt |= {each for each in elements if each.tag == "footer" and each.parent.tag in _QUOTING}
+
+    declared = {each for each in elements if each.is_furniture} | _announced(blocks)
+    furniture = _within(elements, declared - exempt)
+    return [
+        block
+        for block in blocks
+        if block.element not in furniture and not _ADVERT_LABEL.fullmatch(block.text)
+    ]
+
+
+def _openings(blocks: list[Block]) -> dict[Element, Block]:
+    """The first block within each element that has any."""
+    openings = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in openings:
+            openings[element], element = block, element.parent
+    return openings
+
+
+def _announced(blocks: list[Block]) -> set[Element]:
+    """The elements that open with a heading such as "12 comments", unless the page does."""
+    labels = {
+        block
+        for block in blocks[1:]
+        if block.element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
+    }
+    return {element for element, block in _openings(blocks).items() if block in labels}
+
+
+def _outside_threads(elements: list[Element], blocks: list[Block], headline: Block) -> list[Block]:
+    """Drop unnamed comments: siblings of one path, each with a byline and then some text.
+
+    They are sought only beyond the headline's parent, and only if that has sentences of its own.
+    """
+    own = _within(elements, {headline.element.parent})
+    beside = (block for block in blocks if block.element in own and block is not headline)
+    if not any(_SENTENCE_END.search(block.text[-_BYLINE_CHARS:]) for block in beside):
+        return blocks
+    own |= _within(elements, {each for each in headline.element.lineage() if each.tag == "article"})
+
+    chars, entries = _totals(elements, blocks, _plain_chars), defaultdict(set)
+    for element, opening in _openings(blocks).items():
+        is_byline = len(opening.text) <= _BYLINE_CHARS and opening.element.tag not in HEADINGS
+        if is_byline and chars[element] > 2 * len(opening.text) and element.tag in _ENTRY_TAGS:
+            entries[element.parent, element.path].add(element)
+    threads = {each for run in entries.values() if len(run) >= _THREAD_ENTRIES for each in run}
+    comments = _within(elements, threads - _around(elements, own))
+    return [block for block in blocks if block.element not in comments]
 
 
 def _headline(blocks: list[Block]) -> Block | None:
