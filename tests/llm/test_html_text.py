@@ -52,6 +52,17 @@ LAYOUTS = {
     "headed links": f"<article>{TITLE}{BODY}<div><h3>Read on</h3>{MENU}</div></article>",
     "labelled advert": f"<article>{TITLE}<div>Advertisement<iframe></iframe></div>{BODY}</article>",
     "unnamed notice": f"<body><div>{passage('notice')}</div><div>{MENU}</div>{TITLE}{BODY}</body>",
+    "german comments": f"<div>{TITLE}{BODY}<div><h3>10 Kommentare</h3>{TALK}</div></div>",
+    "unwrapped comments": f"<div>{TITLE}{BODY}<h3>Comments</h3>{TALK}</div>",
+    "nested articles": f"<article>{TITLE}{BODY}<div><article>{BLURB}</article></div></article>",
+    "microdata comment": f"<div>{TITLE}{BODY}<div itemprop=comment>{BLURB}</div></div>",
+    "spoken label": f"<article>{TITLE}<div aria-label=Advertisement>{BLURB}</div>{BODY}</article>",
+    "open anchor": f"<article>{TITLE}<a name=top>{BODY}</article>",
+    "state class": f"<div class='post comments-open'>{TITLE}{BODY}</div><div id=comments>{TALK}",
+    "header in a div": f"<div><header>{TITLE}</header>{BODY}</div><footer>{BLURB}</footer>",
+    "site name and motto": f"""<div><h1>Site</h1><p>Our motto.</p></div><div>{MENU}</div>
+        <main><h2>{LINES[0]}</h2>{BODY}</main><div>{BLURB}</div>""",
+    "weak column": f"<div>{TITLE}<div>{BODY}</div><div class=x><p>About us.</p></div></div>",
 }
 
 
@@ -75,12 +86,28 @@ def test_an_unnamed_thread_does_not_outweigh_a_short_article():
     assert main_text(page).split("\n") == [LINES[0], "Just one line."]
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<section><p>{}</p></section><section><h2>{}</h2><div><p>{}</p></div></section>",
+        "<div class=a><p>{}</p></div><div class=b><h2>{}</h2><p>{}</p></div>",
+        "<div class=a>{}</div><div class=b>{}</div><div class=c>{}</div>",
+    ],
+)
+def test_a_short_last_part_stays_although_its_path_is_weak(parts):
+    lines = [passage(1, 12), "A heading", passage(2, 1)]
+    page = f"<div>{MENU}</div><div>{TITLE}{parts.format(*lines)}</div><div>{BLURB}</div>"
+    assert main_text(page).split("\n") == [LINES[0], *lines]
+
+
 @pytest.mark.parametrize(
     "markup, lines",
     [
         ("<pre>x = 1 <span class='comment'># one</span></pre>", ["x = 1 # one"]),
         ("<blockquote><p>Quoted.</p><footer>Someone</footer></blockquote>", ["Quoted.", "Someone"]),
         ("<table><tr class=header><th>Name<tr><td>Ada</table>", ["Name", "Ada"]),
+        ("<p>See <a class=related href=x>this study</a>, too.", ["See this study, too."]),
+        (f"<h2>Related posts</h2>{BLURB}<h2>Last</h2><p>The end.", ["Last", "The end."]),
     ],
 )
 def test_parts_of_an_article_that_sound_like_furniture_stay(markup, lines):

@@ -22,16 +22,20 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 
-# Words in a class, id or role that name page furniture, an article, or only a layout.
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in an element's names that mark an advert, any page furniture, an article, or only a layout.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_ADVERT_WORDS = set(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts promo sponsor "
+    "sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup related replies reply search share sharing "
+    "sidebar social subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_LAYOUT_WORDS = {"category", "has", "no", "tag", "with", "without"}
+_LAYOUT_WORDS = {"category", "has", "no", "open", "tag", "with", "without"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,12 +86,15 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
-def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+def _is_named(attributes: dict[str, str | None], marks: set[str]) -> bool:
+    # A label is free text, so only one that says nothing else counts.
+    if (attributes.get("aria-label") or "").lower() in marks:
+        return True
+    for name in " ".join(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if words & _ARTICLE_WORDS:
             words.discard("header")
-        if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
+        if words & marks and not words & _LAYOUT_WORDS:
             return True
     return False
 
@@ -107,6 +114,7 @@ class _BlockReader(HTMLParser):
         self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_chars = 0
+        self._anchor_is_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -123,7 +131,9 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         # Within source code, a class such as "comment" names syntax.
         may_be_named = tag not in HEADINGS and not (self._depths["pre"] or self._depths["code"])
-        is_named = bool(attrs) and may_be_named and _is_named_furniture(attributes)
+        is_named = bool(attrs) and may_be_named and _is_named(attributes, self._marks_for(tag))
+        if tag == "a":
+            self._anchor_is_link = "href" in attributes or not attributes.keys() & {"name", "id"}
         is_unseen |= tag in _UNSEEN or _is_hidden(attributes) or (is_inline and is_named)
         if not is_inline and not is_unseen:
             self.end_block()
@@ -145,7 +155,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._parts.append(data)
-            if self._depths["a"]:
+            if self._depths["a"] and self._anchor_is_link:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -158,6 +168,11 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(Block(self._open[-1][1], text, self._link_chars))
             self._parts, self._link_chars = [], 0
 
+    def _marks_for(self, tag: str) -> set[str]:
+        """A link that goes on from a word is part of its sentence, unless it is an advert."""
+        is_in_sentence = tag == "a" and self._parts and self._parts[-1].rstrip()[-1:].isalpha()
+        return _ADVERT_WORDS if is_in_sentence else _FURNITURE_WORDS
+
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 

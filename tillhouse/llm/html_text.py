@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from statistics import fmean
@@ -33,14 +33,19 @@ _SUBHEADINGS = HEADINGS - {"h1"}
 _TABLE_HEADS = {"thead", "tr", "th"}
 _QUOTING = {"blockquote", "figure"}
 _ENTRY_TAGS = {"article", "div", "li"}
+_MAIN_TAGS = {"article", "main"}
+_PAGE_TAGS = {"", "html", "body"}
 
-# What English pages write above their comments and teasers, and beside an advert.
+# What English, French, German and Spanish pages write above comments and teasers, and by an advert.
 _FURNITURE_HEADING = re.compile(
-    r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|you (may|might) also like",
+    r"(\d+ |readers?'? )?(comments?|replies|commentaires?|kommentare|comentarios?)( \(\d+\))?:?"
+    r"|leave a (comment|reply)|related (articles|posts|stories)|you (may|might) also like"
+    r"|articles similaires|ähnliche (artikel|beiträge)|artículos relacionados",
     re.IGNORECASE,
 )
-_ADVERT_LABEL = re.compile("advertisement|sponsored( content)?", re.IGNORECASE)
+_ADVERT_LABEL = re.compile(
+    "advertisement|sponsored( content)?|publicité|anzeige|werbung|publicidad", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     blocks = _outside_furniture(elements, blocks)
     if not blocks:
         return ""
-    headline = _headline(blocks)
+    headline = _headline(_in_headed_main(elements, blocks) or blocks)
     if headline:
         blocks = _outside_threads(elements, blocks, headline)
     richest_path = max(_by_path(blocks).values(), key=_fused_ratios)
@@ -106,7 +111,7 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     if not content:
         return ""
 
-    held = _inside_container(elements, content)
+    held = _within(elements, _containers(elements, blocks, content, headline))
     chosen = (content | {headline}) - {None}
     first, last = min(map(places.get, chosen)), max(map(places.get, chosen))
     chosen |= {
@@ -175,14 +180,45 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     exempt |= {each for each in titled if 2 * chars[each] > chars[None] and each.tag != "header"}
     exempt |= {each for each in _within(elements, mains | articles) if each.tag in _TABLE_HEADS}
     exempt |= {each for each in elements if each.tag == "footer" and each.parent.tag in _QUOTING}
+    with_prose = {each.parent for each in elements if each.tag == "p" and chars[each]}
+    framing = {each for each in with_prose if each.tag not in _PAGE_TAGS}
+    exempt |= {each for each in titled if each.tag == "header" and each.parent in framing}
 
     declared = {each for each in elements if each.is_furniture} | _announced(blocks)
+    # By the HTML standard, an article within an article is a comment on it or a related piece.
+    written = _within(elements, articles & titled & with_prose)
+    declared |= {each for each in articles if each.parent in written}
     furniture = _within(elements, declared - exempt)
-    return [
+    shown = [
         block
         for block in blocks
         if block.element not in furniture and not _ADVERT_LABEL.fullmatch(block.text)
     ]
+    return list(_outside_labelled_runs(shown))
+
+
+def _is_furniture_label(block: Block) -> bool:
+    return block.element.tag in _SUBHEADINGS and bool(_FURNITURE_HEADING.fullmatch(block.text))
+
+
+def _outside_labelled_runs(blocks: list[Block]) -> Iterator[Block]:
+    """Drop a heading such as "12 comments" that opens no element, and the run of blocks after it.
+
+    That run needs a sentence of the article before it, and ends at a heading of its rank or above.
+    """
+    label, has_sentence = None, False
+    for block in blocks:
+        tag = block.element.tag
+        if tag in HEADINGS and (not label or tag <= label):
+            has_sentence = has_sentence and tag != "h1"
+            label = tag if has_sentence and _is_furniture_label(block) else None
+        if not label and (block is blocks[0] or not _is_furniture_label(block)):
+            has_sentence = has_sentence or (tag not in HEADINGS and _ends_sentence(block))
+            yield block
+
+
+def _ends_sentence(block: Block) -> bool:
+    return bool(_SENTENCE_END.search(block.text[-_BYLINE_CHARS:]))
 
 
 def _openings(blocks: list[Block]) -> dict[Element, Block]:
@@ -197,12 +233,9 @@ def _openings(blocks: list[Block]) -> dict[Element, Block]:
 
 def _announced(blocks: list[Block]) -> set[Element]:
     """The elements that open with a heading such as "12 comments", unless the page does."""
-    labels = {
-        block
-        for block in blocks[1:]
-        if block.element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
-    }
-    return {element for element, block in _openings(blocks).items() if block in labels}
+    labels = set(filter(_is_furniture_label, blocks[1:]))
+    opened = {element for element, block in _openings(blocks).items() if block in labels}
+    return opened - {block.element for block in labels}
 
 
 def _outside_threads(elements: list[Element], blocks: list[Block], headline: Block) -> list[Block]:
@@ -212,7 +245,7 @@ def _outside_threads(elements: list[Element], blocks: list[Block], headline: Blo
     """
     own = _within(elements, {headline.element.parent})
     beside = (block for block in blocks if block.element in own and block is not headline)
-    if not any(_SENTENCE_END.search(block.text[-_BYLINE_CHARS:]) for block in beside):
+    if not any(map(_ends_sentence, beside)):
         return blocks
     own |= _within(elements, {each for each in headline.element.lineage() if each.tag == "article"})
 
@@ -226,6 +259,23 @@ def _outside_threads(elements: list[Element], blocks: list[Block], headline: Blo
     return [block for block in blocks if block.element not in comments]
 
 
+def _in_headed_main(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks of a declared article that opens with a heading and has most of the text.
+
+    A top-level heading in another branch of the page is then the site's name.
+    """
+    chars = _totals(elements, blocks, _plain_chars)
+    below_title = _within(elements, {each.parent for each in elements if each.tag == "h1"})
+    mains = {
+        element
+        for element, opening in _openings(blocks).items()
+        if element.tag in _MAIN_TAGS and opening.element.tag in HEADINGS
+        if element not in below_title and 2 * chars[element] > chars[None]
+    }
+    inside = _within(elements, mains)
+    return [block for block in blocks if block.element in inside]
+
+
 def _headline(blocks: list[Block]) -> Block | None:
     """The top-level heading that leads to the most text. One above a menu is the site's name."""
     lengths, heading = defaultdict(int), None
@@ -244,7 +294,7 @@ def _distances(elements: list[Element], anchor: Element) -> dict[Element, int]:
     distances = {}
     for levels, ancestor in enumerate(anchor.lineage()):
         distances[ancestor] = max(levels - 1, 0)
-        if ancestor.tag in ("article", "main"):
+        if ancestor.tag in _MAIN_TAGS:
             break
     for element in elements:
         if element not in distances and element.parent in distances:
@@ -307,9 +357,22 @@ def _path_scores(blocks: list[Block], paths: Paths, selection: Selection) -> dic
     return {path: fmean(map(smoothed.get, own)) for path, own in paths.items()}
 
 
-def _inside_container(elements: list[Element], content: set[Block]) -> set[Element]:
-    """All in the article, or else the smallest element, that holds the content; never the page."""
+def _containers(
+    elements: list[Element], blocks: list[Block], content: set[Block], headline: Block | None
+) -> set[Element]:
+    """The article, or else the smallest element, that holds the content; never the page.
+
+    The headline's siblings join it if they are further sections, or if it is just one paragraph.
+    """
     counts = _totals(elements, content, lambda _: 1)
     holders = [each for each in elements if counts[each] == len(content) and each.tag != "p"]
     container = ([each for each in holders if each.tag == "article"] or holders)[-1]
-    return set() if container.tag in ("", "html", "body") else _within(elements, {container})
+    if container.tag in _PAGE_TAGS:
+        return set()
+    frame = headline and headline.element.parent
+    if container.tag == "article" or frame not in holders or frame.tag in _PAGE_TAGS:
+        return {container}
+    if container.parent is frame and all(each.parent is not container for each in elements):
+        return {frame}
+    sections = {each for each, opening in _openings(blocks).items() if opening.element.tag == "h2"}
+    return {container} | {each for each in sections if each.parent is frame}
