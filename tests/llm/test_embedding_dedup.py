@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 
 from tests.llm.texts import brute_force_classes, counted, table, with_clashing_columns
 from tillhouse.llm.embedding_dedup import Forest, near_duplicate_vectors
+from tillhouse.llm.vectors import differing_bits, sketches, tolerated_bits
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -48,14 +50,40 @@ def test_a_tight_clump_is_counted_as_a_clique_and_still_meets_its_fringe(spark,
     assert sum(tile_rows) < 12 * len(vectors)
 
 
-def test_waves_bound_what_is_shuffled_at_once_and_change_no_result(spark, tile_rows):
+def scattered_pairs(spark):
+    """Vectors that lie far apart, but for 300 pairs, and their table."""
     draw = np.random.default_rng(3)
     vectors = [turned(np.eye(24)[0], 0.1, draw) for _ in range(900)]
     vectors += [turned(vector, 0.985, draw) for vector in vectors[:300]]
     rows = table(spark, [(own, vector.tolist(), 1) for own, vector in enumerate(vectors)], SCHEMA)
+    return vectors, rows
+
+
+def test_only_vectors_with_a_likely_partner_travel_whole_and_about_once(spark, tile_rows):
+    _, rows = scattered_pairs(spark)
+    found = near_duplicate_vectors(rows, forest=Forest(leaf_size=32))
+    assert found.where("n_links = 1").count() == 600
+    assert 600 <= sum(tile_rows) < 700
+
+
+def test_sketches_dismiss_pairs_at_the_threshold_as_rarely_as_asked():
+    draw = np.random.default_rng(4)
+    firsts = np.array([turned(np.eye(64)[0], 0, draw) for _ in range(5000)])
+    seconds = np.array([turned(vector, 0.98, draw) for vector in firsts])
+    words = [sketches(side, 4).flatten().to_numpy().view(np.uint64) for side in (firsts, seconds)]
+    pairs = np.stack(words, axis=1).reshape(-1, 4, 2)
+    distances = np.array([differing_bits(pair)[0, 1] for pair in pairs])
+    assert 0.02 < np.mean(distances > tolerated_bits(4, 0.98, miss=0.1)) < 0.11
+    assert distances.max() <= tolerated_bits(4, 0.98, miss=1e-6) < 48
+
+
+def test_waves_bound_what_is_shuffled_at_once_and_change_no_result(spark, tile_rows):
+    """Empty sketches dismiss nothing, which is the worst case: every vector goes to every leaf."""
+    vectors, rows = scattered_pairs(spark)
+    forest = Forest(trees=4, leaf_size=32, sketch_words=0)
 
-    at_once = near_duplicate_vectors(rows, forest=Forest(trees=4, leaf_size=32, wave_copies=100))
-    in_waves = near_duplicate_vectors(rows, forest=Forest(trees=4, leaf_size=32))
+    at_once = near_duplicate_vectors(rows, forest=replace(forest, wave_copies=100))
+    in_waves = near_duplicate_vectors(rows, forest=forest)
     whole, *waves = tile_rows
     assert counted(in_waves) == counted(at_once)
     assert in_waves.where("n_links = 1").count() == 600

@@ -3,6 +3,9 @@
 Every tree splits the vectors of a label by random hyperplanes until its leaves are small. A vector
 close to a hyperplane goes to both sides (Liu, Moore, Gray and Yang, 2004), so a split parts a pair
 at the threshold 1.3% of the time, and a pair is missed only if every tree parts it.
+
+A vector thus lies in dozens of leaves, and travels there as a sketch of a few bytes. Only those
+whose sketch resembles another in a leaf are fetched whole, verified and united into components.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import links
+from tillhouse.llm import links, vectors
 from tillhouse.llm.corpus import findings, id_at, place_of
 from tillhouse.llm.sets import odd_numbers, overlaps
-from tillhouse.llm.tasks import Batches, map_batches, map_groups
+from tillhouse.llm.tasks import Batches, equal_runs, map_batches, map_groups
 from tillhouse.operators.frames import union_all
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, materialize_outcome
 
-_DIRECTIONS = 2048
+_BRANCHES_AT_ONCE = 2048
+_SKETCHES_AT_ONCE = 20_000
+_SKETCH_MISS = 1e-6
 _TILE_KEY = ["leaf", "space", *links.TILE]
 
 
@@ -37,7 +43,10 @@ class Forest:
     vectors at the threshold. A leaf that is still large after `passes` passes over the data, or
     that is one dense clump, is handled exactly, in blocks of about `block_size` vectors.
 
-    Leaves are compared in waves, each of which shuffles about `wave_copies` copies of the vectors.
+    A sketch has `sketch_words` times 64 bits. At any length it dismisses one in a million pairs at
+    the threshold; a longer one lets fewer distant pairs through.
+
+    Sketches and vectors are shuffled in waves, each about `wave_copies` times the vectors' size.
     That bounds the disk however many and deep the trees are, and does not affect the result.
     """
 
@@ -46,6 +55,7 @@ class Forest:
     spill: float = 0.5
     passes: int = 6
     block_size: int = 768
+    sketch_words: int = 4
     wave_copies: float = 1.5
 
 
@@ -100,9 +110,10 @@ def near_duplicate_vectors(
 def _placed_nodes(rows: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """The distinct vectors, each with its `homes` in the forest and its `clique`, if it has any."""
     nodes = links.distinct_nodes(rows, "space", "vector")
-    distance = math.sqrt(2 - 2 * threshold)
-    leaves = materialize_outcome(rows.sparkSession, lambda: _grow(nodes, forest, distance))
-    crowds = _crowds(nodes, leaves, forest.block_size)
+    spark, distance = rows.sparkSession, math.sqrt(2 - 2 * threshold)
+    grown = materialize_outcome(spark, lambda: _grow(nodes, forest, distance))
+    leaves = materialize_outcome(spark, lambda: _thinned(nodes, grown, forest, threshold))
+    crowds = _crowds(nodes, grown, forest.block_size)
     half_way = math.cos(math.acos(threshold) / 2)
     cliques = links.find_cliques(crowds, links.Geometry(_mean, _cosines), half_way).drop("copies")
     homes = _homes(leaves, cliques, forest.block_size)
@@ -136,7 +147,7 @@ def _grow(nodes: DataFrame, forest: Forest, distance: float) -> DataFrame:
             .groupBy("node")
             .agg(F.collect_list(F.struct("leaf", "levels")).alias("branches"))
             .join(nodes, "node")
-            .select("node", "vector", F.inline("branches"))
+            .select("node", "vector", "branches.leaf", "branches.levels")
         )
         descend = partial(_descend, margin=forest.spill * distance)
         members = materialize(map_batches(descending, descend, "node long, leaf long, probe float"))
@@ -149,40 +160,93 @@ def _descend(batches: Batches, margin: float) -> Batches:
     A branch's id picks its hyperplane, so the trees are never stored. `probe` is the projection
     on the final leaf's direction, from which its spread is measured.
     """
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"])
-        for dimensions in pc.unique(lengths).to_pylist():
-            alike = batch.filter(pc.equal(lengths, dimensions))
-            vectors = _unit_vectors(alike["vector"]).astype(np.float32)
-            nodes, levels = alike["node"].to_numpy(), alike["levels"].to_numpy() + 1
-            rows, branches = np.arange(len(alike)), alike["leaf"].to_numpy().view(np.uint64)
-            for level in range(levels.max() + 1):
-                normals = _directions(dimensions)[branches % _DIRECTIONS]
-                heights = np.einsum("ij,ij->i", vectors[rows], normals)
-                done = levels[rows] == level
-                arrivals = [nodes[rows[done]], branches[done].view(np.int64), heights[done]]
-                yield pa.record_batch(arrivals, ["node", "leaf", "probe"])
-
-                below, above = ~done & (heights <= margin), ~done & (heights >= -margin)
-                rows = np.concatenate([rows[below], rows[above]])
+    for batch, units in vectors.by_length(batches):
+        nodes, normals = batch["node"].to_numpy(), vectors.directions(units.shape[1])
+        for rows, branches, levels in _starting_points(batch):
+            while len(rows):
+                heights = np.einsum("ij,ij->i", units[rows], normals[branches % len(normals)])
+                done = levels < 0
+                if done.any():
+                    arrivals = [nodes[rows[done]], branches[done].view(np.int64), heights[done]]
+                    yield pa.record_batch(arrivals, ["node", "leaf", "probe"])
+
+                below = np.flatnonzero(~done & (heights <= margin))
+                above = np.flatnonzero(~done & (heights >= -margin))
+                onward = np.concatenate([below, above])
+                rows, levels = rows[onward], levels[onward] - 1
                 branches = np.concatenate([_child(branches[below], 0), _child(branches[above], 1)])
 
 
+def _starting_points(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The row, id and levels of each leaf that a batch's vectors leave, a few at a time."""
+    rows = pc.list_parent_indices(batch["leaf"]).to_numpy()
+    leaves, levels = (batch[name].flatten().to_numpy() for name in ("leaf", "levels"))
+    for start in range(0, len(rows), _BRANCHES_AT_ONCE):
+        part = slice(start, start + _BRANCHES_AT_ONCE)
+        yield rows[part], leaves[part].view(np.uint64), levels[part]
+
+
 def _child(branches: np.ndarray, side: int) -> np.ndarray:
     mixed = (branches + 1) * odd_numbers(2)[side]
     return mixed ^ (mixed >> 32)
 
 
-@lru_cache(maxsize=4)
-def _directions(dimensions: int) -> np.ndarray:
-    return np.random.RandomState(0).standard_normal((_DIRECTIONS, dimensions)).astype(np.float32)
+def _thinned(nodes: DataFrame, leaves: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Each `node` and `leaf` that is left to verify. Leaves that exceed a block stay whole.
 
-
-def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    The others shrink to their *circles*: the nodes that similar sketches connect there. A circle
+    that recurs in several leaves counts once, and circles are pooled into leaves of half a block.
+    """
+    fits = F.col("size") <= forest.block_size
+    compare = partial(
+        _circles, tolerance=vectors.tolerated_bits(forest.sketch_words, threshold, _SKETCH_MISS)
+    )
+    found = [
+        materialize(map_groups(wave, ["bundle"], compare, "node long, circle long"))
+        for wave in _waves_of_sketches(nodes, leaves.where(fits), forest)
+    ]
+    circles = materialize(union_all(found).distinct())
+    pools = 2 * circles.count() // forest.block_size + 1
+    pooled = circles.select("node", F.pmod("circle", F.lit(pools)).alias("leaf")).distinct()
+    return pooled.union(leaves.where(~fits).select("node", "leaf"))
+
+
+def _waves_of_sketches(nodes: DataFrame, leaves: DataFrame, forest: Forest) -> Iterator[DataFrame]:
+    """The `sketch` of each `node` in each `leaf`, with whole leaves dealt into a `bundle`."""
+
+    def sketch(batches: Batches) -> Batches:
+        for batch, units in vectors.by_length(batches):
+            words = vectors.sketches(units, forest.sketch_words)
+            yield batch.select(["node"]).append_column("sketch", words)
+
+    schema = "node long, sketch array<long>"
+    sketches = materialize(map_batches(nodes.select("node", "vector"), sketch, schema))
+    members = leaves.count()
+    sketch_bytes = 8 * (forest.sketch_words + 2) * members
+    vector_bytes = 4 * (nodes.agg(F.sum("space.dimensions")).first()[0] or 1)
+    waves = min(int(sketch_bytes / vector_bytes / forest.wave_copies) + 1, forest.trees)
+    bundles = max(members // _SKETCHES_AT_ONCE, waves * shuffle_partitions(nodes.sparkSession))
+    dealt = leaves.select("node", "leaf", F.pmod("leaf", F.lit(bundles)).alias("bundle"))
+    for wave in range(waves):
+        yield dealt.where(F.col("bundle") % waves == wave).join(sketches, "node")
+
+
+def _circles(bundle: pa.Table, tolerance: int) -> pa.Table:
+    """Each `node` that resembles another in a leaf, with its `circle`: a hash of all its nodes."""
+    bundle = bundle.sort_by("leaf")
+    words = pc.list_flatten(bundle["sketch"]).to_numpy().view(np.uint64)
+    words = words.reshape(len(bundle), -1).T.copy()
+    roots = np.full(len(bundle), -1)
+    for start, end in equal_runs(bundle["leaf"].to_numpy()):
+        is_close = vectors.differing_bits(words[:, start:end]) <= tolerance
+        np.fill_diagonal(is_close, False)
+        paired = np.flatnonzero(is_close.any(axis=1))
+        roots[start + paired] = links.roots_of(start + paired, is_close[paired][:, paired])
+
+    nodes, roots = bundle["node"].to_numpy()[roots >= 0], roots[roots >= 0]
+    circles = np.zeros(len(bundle), np.uint64)
+    np.add.at(circles, roots, _child(nodes.view(np.uint64), 0))
+    return pa.table({"node": nodes, "circle": _child(circles[roots], 1).view(np.int64)})
 
 
 def _crowds(nodes: DataFrame, leaves: DataFrame, block_size: int) -> DataFrame:
@@ -199,12 +263,12 @@ def _crowds(nodes: DataFrame, leaves: DataFrame, block_size: int) -> DataFrame:
 
 
 def _mean(share: pa.Table) -> bytes:
-    return _unit_vectors(share["vector"]).mean(axis=0).tobytes()
+    return vectors.unit_vectors(share["vector"]).mean(axis=0).tobytes()
 
 
 def _cosines(share: pa.Table, mean: bytes) -> np.ndarray:
     centre = np.frombuffer(mean)
-    return _unit_vectors(share["vector"]) @ centre / (np.linalg.norm(centre) or 1)
+    return vectors.unit_vectors(share["vector"]) @ centre / (np.linalg.norm(centre) or 1)
 
 
 def _homes(leaves: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
@@ -243,8 +307,8 @@ def _tiles(nodes: DataFrame, wave: int, waves: int) -> DataFrame:
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     """The links of a tile. A pair that shares several leaves counts in the one of smallest id."""
-    vectors = _unit_vectors(tile["vector"])
-    linked = np.triu(vectors @ vectors.T >= threshold) & links.tile_pairs(tile)
+    units = vectors.unit_vectors(tile["vector"])
+    linked = np.triu(units @ units.T >= threshold) & links.tile_pairs(tile)
     linked |= linked.T
     close = np.flatnonzero(linked.any(axis=1))
     if len(close):

@@ -162,14 +162,18 @@ def tile_links(tile: pa.Table, linked: np.ndarray) -> pa.Table:
     has_link = np.flatnonzero(linked.any(axis=1))
     linked = linked[np.ix_(has_link, has_link)]
     nodes, copies = (tile[name].to_numpy()[has_link] for name in ("node", "copies"))
+    return pa.table({"node": nodes, "links": linked @ copies, "root": roots_of(nodes, linked)})
 
+
+def roots_of(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest of the nodes that each reaches, by a symmetric matrix of their links."""
     roots, unseen = nodes.copy(), np.ones(len(nodes), bool)
     for smallest in np.argsort(nodes):
         frontier = [smallest] if unseen[smallest] else []
         while len(frontier):
             roots[frontier], unseen[frontier] = nodes[smallest], False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return pa.table({"node": nodes, "links": linked @ copies, "root": roots})
+    return roots
 
 
 def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
