@@ -102,6 +102,40 @@ def test_the_index_holds_each_id_once_through_rewrites_and_a_stop(spark, tmp_pat
     assert values(entries, "event_id") == ["E2", "E3", "E4", "undated"]
 
 
+def test_a_compacted_index_finds_the_same_ids_in_one_file_a_bucket(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "event_date")
+    index = merges.page_view_index(table)
+    loads = [[view(f"E{day}-{n}", day) for n in range(40)] for day in (1, 2, 3)]
+
+    def files() -> int:
+        with index.opened() as entries:
+            assert values(entries, "event_id") == values(table.read(), "event_id")
+            return len(entries.inputFiles())
+
+    def stopping(folder: Folder, name: str, text: str) -> None:
+        if name.startswith("in_force"):
+            raise InterruptedError
+        folder.create_file(name, text.encode())
+
+    index.compact()
+    for load in loads[:2]:
+        merges.merge_page_views(table, raw(spark, CLICKSTREAM, *load))
+    scattered = files()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", stopping)
+        index.compact()
+    assert files() == scattered > 8
+
+    for _ in range(2):
+        index.compact()
+    assert files() == 8 and len(index.superseded_folders()) == 2
+    index.compact(bucket_bytes=500)
+    assert files() > 8
+    resent = raw(spark, CLICKSTREAM, *loads[0], *loads[2])
+    assert merges.merge_page_views(table, resent) == {march(3)}
+    assert table.read().count() == 120
+
+
 def test_a_repeated_catalog_merge_keeps_its_report_and_a_product_can_return(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
 

@@ -15,7 +15,13 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.datasets import ORDERS
 from tillhouse.dates import DateRange, parse_day
 from tillhouse.incremental.audit import audit_merged
-from tillhouse.incremental.daily import MERGED_TABLES, MergedShop, merge_days, merged_table
+from tillhouse.incremental.daily import (
+    MERGED_TABLES,
+    MergedShop,
+    merge_days,
+    merged_indexes,
+    merged_table,
+)
 from tillhouse.jobs import compaction, daily, erasure, landing, load, marts, retention
 from tillhouse.ml import queries as predictions
 from tillhouse.plans import queries as models
@@ -149,17 +155,19 @@ def _audit(lake: Lake, options: Namespace) -> CheckReport:
 
 
 def _compact(lake: Lake, options: Namespace) -> None:
-    """Merge the small files of the incrementally maintained tables."""
+    """Merge the small files of the incrementally maintained tables and of their indexes."""
     for name, date_column in MERGED_TABLES.items():
         if date_column:
             compaction.compact(merged_table(lake, name))
+    for index in merged_indexes(lake):
+        index.compact()
 
 
 def _superseded(lake: Lake, options: Namespace) -> None:
     """List the folders that marts, merges and streams no longer use. Nothing is removed."""
     tables = [*map(lake.mart, marts.MARTS), *(merged_table(lake, name) for name in MERGED_TABLES)]
     streams = [open_stream(lake, name) for name in STREAMS]
-    for owner in (*tables, *streams):
+    for owner in (*tables, *merged_indexes(lake), *streams):
         for folder in owner.superseded_folders():
             print(folder)
 

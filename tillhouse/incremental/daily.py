@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from tillhouse.dates import DateRange, latest_load
 from tillhouse.incremental import merges, refresh
+from tillhouse.incremental.id_index import IdIndex
 from tillhouse.jobs.load import find_deliveries
 from tillhouse.plans.shop import LakeShop
 from tillhouse.session import concurrently
@@ -35,6 +36,12 @@ def merged_table(lake: Lake, name: str) -> VersionedTable:
     return lake.mart(f"merged/{name}", MERGED_TABLES[name])
 
 
+def merged_indexes(lake: Lake) -> list[IdIndex]:
+    """The indexes in which the run looks up the ids of a load."""
+    orders, page_views = merged_table(lake, "orders"), merged_table(lake, "page_views")
+    return [merges.order_index(orders), merges.page_view_index(page_views)]
+
+
 def merge_days(lake: Lake, first: date | str, last: date | str | None = None) -> None:
     """Apply the raw files of a day or range to all `MERGED_TABLES`, reading no older files.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,14 +14,16 @@ from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
+BUCKET_BYTES = 128 * 1024 * 1024
+
 
 class IdIndex:
     """A narrow Spark table, bucketed by id, of some `columns` of every row that a table has held.
 
     It lies in the table's folder and is derived from it: before a lookup it takes in what the
     table wrote since the last one. So it needs no part in the table's updates, and a stop at any
-    point leaves nothing to repair. It has as many buckets as there were shuffle partitions when it
-    was first used.
+    point leaves nothing to repair. It starts with as many buckets as there are shuffle partitions,
+    and each lookup adds a file to each of them until `compact` lays it out anew.
     """
 
     def __init__(self, table: VersionedTable, key: str, columns: Sequence[str]) -> None:
@@ -40,35 +43,85 @@ class IdIndex:
 
     @contextmanager
     def opened(self) -> Iterator[DataFrame]:
-        """All entries, up to date. Spark knows buckets only of a table that is in its catalog."""
+        """All entries, up to date."""
+        spark, layout = self.table.spark, self._layout()
+        if not layout.exists("buckets"):
+            layout.create_text("buckets", str(shuffle_partitions(spark)))
+        with self._registered(layout) as name:
+            self._catch_up(name, layout)
+            yield spark.table(name)
+
+    def compact(self, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Copy the entries into one file per bucket, with more buckets if they have outgrown them.
+
+        The copy takes effect only once it is whole. An index that is in shape, or has never been
+        used, stays as it is.
+        """
+        spark, old = self.table.spark, self._layout()
+        if not _indexed(old):
+            return
+        sizes = [entry.size for entry in old.files("entries")]
+        buckets = max(_buckets(old), math.ceil(sum(sizes) / bucket_bytes))
+        if len(sizes) <= buckets == _buckets(old):
+            return
+        place = f"layouts/{uuid.uuid4().hex}"
+        new = Folder(spark, f"{self._folder.path}/{place}")
+        new.create_text("buckets", str(buckets))
+        with self._registered(old) as source, self._registered(new) as target:
+            # Read as a bucketed table, the entries would skip the shuffle that joins their files.
+            entries = spark.read.schema(spark.table(source).schema).parquet(f"{old.path}/entries")
+            entries.repartition(buckets, self.key).write.insertInto(target)
+        new.create_text(f"indexed/{_indexed(old)}", "")
+        self._folder.create_text(f"in_force/{len(self._folder.names('in_force/*')):010d}", place)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of entries that `compact` has replaced or left unfinished."""
+        stored = self._folder.names("entries") + self._folder.names("layouts/*/entries")
+        paths = {f"{self._folder.path}/{name}" for name in stored}
+        return sorted(paths - {f"{self._layout().path}/entries"})
+
+    def _layout(self) -> Folder:
+        """The folder with the `entries` in force, their `buckets` and the versions `indexed`."""
+        pointers = self._folder.names("in_force/*")
+        place = self._folder.read_text(pointers[-1]) if pointers else ""
+        return Folder(self.table.spark, f"{self._folder.path}/{place}")
+
+    @contextmanager
+    def _registered(self, layout: Folder) -> Iterator[str]:
+        """A name for a layout, since Spark knows buckets only of a table that is in its catalog."""
         spark, name = self.table.spark, f"tillhouse_ids_{uuid.uuid4().hex}"
-        if not self._folder.exists("buckets"):
-            self._folder.create_text("buckets", str(shuffle_partitions(spark)))
-        buckets = int(self._folder.read_text("buckets"))
-        entries = Folder(spark, f"{self._folder.path}/entries")
+        entries = Folder(spark, f"{layout.path}/entries")
         entries.create()
         schema = self.table.read(()).select(self.columns).schema
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS LOCATION {{path}}",
+            f"CLUSTERED BY ({self.key}) INTO {_buckets(layout)} BUCKETS LOCATION {{path}}",
             path=entries.uri(),
         )
         try:
-            self._catch_up(name, buckets)
-            yield spark.table(name)
+            yield name
         finally:
             spark.sql(f"DROP TABLE {name}")
 
-    def _catch_up(self, name: str, buckets: int) -> None:
-        marks = self._folder.names("indexed/*")
-        indexed = max((int(mark.removeprefix("indexed/")) for mark in marks), default=0)
+    def _catch_up(self, name: str, layout: Folder) -> None:
+        indexed = _indexed(layout)
         if indexed >= self.table.version:
             return
         written = self.table.read_added(since=indexed).select(self.columns)
-        written = written.repartition(buckets, self.key)
+        written = written.repartition(_buckets(layout), self.key)
         if indexed:
             present = self.matching(self.table.spark.table(name), written)
             same = [written[column].eqNullSafe(present[column]) for column in self.columns[1:]]
             written = written.join(present, [written[self.key] == present[self.key], *same], "anti")
         written.write.insertInto(name)
-        self._folder.create_text(f"indexed/{self.table.version}", "")
+        layout.create_text(f"indexed/{self.table.version}", "")
+
+
+def _buckets(layout: Folder) -> int:
+    return int(layout.read_text("buckets"))
+
+
+def _indexed(layout: Folder) -> int:
+    """The newest version of the table that a layout has taken in; 0 if none."""
+    marks = layout.names("indexed/*")
+    return max((int(mark.removeprefix("indexed/")) for mark in marks), default=0)

@@ -21,6 +21,14 @@ from tillhouse.sources.versioned import VersionedTable
 CLOSED_ON = "closed_on"
 
 
+def order_index(table: VersionedTable) -> IdIndex:
+    return IdIndex(table, "order_id", ["order_date"])
+
+
+def page_view_index(table: VersionedTable) -> IdIndex:
+    return IdIndex(table, "event_id", ["load_date", "event_date"])
+
+
 def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     """Upsert loads into one row per order, partitioned by order_date; return the dates touched.
 
@@ -33,7 +41,7 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
         return table.append(offers)
     with scratch_scope(table.spark):
         offers = materialize(offers)
-        known = IdIndex(table, "order_id", ["order_date"]).find(offers)
+        known = order_index(table).find(offers)
         holding = distinct_dates(known, "order_date")
         stored = table.read(holding)
         contested = stored.join(known, "order_id", "left_semi")
@@ -54,7 +62,7 @@ def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
         return table.append(offers)
     with scratch_scope(table.spark):
         offers = materialize(offers)
-        entries = IdIndex(table, "event_id", ["load_date", "event_date"]).find(offers)
+        entries = page_view_index(table).find(offers)
         # Of the rows that an id has had, the stored one is that of the earliest load.
         stored = F.min(F.struct("load_date", "event_date")).alias("stored")
         compared = offers.join(entries.groupBy("event_id").agg(stored), "event_id", "left")
