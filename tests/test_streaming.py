@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_sql, open_tables
 from tests.extracts import LOADS
 from tests.rows import at, customer, land, march, order, product, raw, values, view
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.incremental.id_index import IdIndex
 from tillhouse.operators.frames import presented
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.inbox import Inbox
@@ -107,6 +108,20 @@ def test_each_page_view_comes_out_once_and_whole(spark, inbox, odd_extract, tmp_
     assert len(list(Path(tmp_path, "checkpoint/commits").glob("[0-9]"))) == 3
 
 
+def test_a_stream_compacts_its_index_and_still_knows_every_id(inbox, tmp_path, monkeypatch):
+    job = UniquePageViewsStream(inbox, str(tmp_path))
+    job.batches_per_compaction = 3
+    loads = [[view(f"E{day}-{n}", day) for n in range(30)] for day in (1, 2, 3)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="was lost"):
+        patch.setattr(IdIndex, "compact", crashing_after(IdIndex.compact))
+        for load in loads:
+            feed(job, CLICKSTREAM, *load)
+
+    feed(job, CLICKSTREAM, *(view(f"E{day}-0", 4) for day in (1, 2, 3, 4)))
+    assert job.read().count() == job.read().select("event_id").distinct().count() == 91
+    assert job.superseded_folders() == [f"{tmp_path}/page_views/ids/entries"]
+
+
 def test_a_late_view_bridges_two_visits_across_midnight(inbox, tmp_path):
     job = VisitsStream(inbox, str(tmp_path))
     feed(job, CLICKSTREAM, view("E1", 1, "23:40:00"), view("E3", 2, "00:40:00"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
+from tillhouse.incremental.id_index import IdIndex
 from tillhouse.session import default_settings, is_local
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.filesystem import Folder
@@ -25,6 +26,7 @@ class StreamingJob(ABC):
     """
 
     inputs: tuple[Dataset, ...]
+    batches_per_compaction = 32
 
     def __init__(self, source: Bronze | Inbox, root: str) -> None:
         self.spark = source.spark
@@ -49,13 +51,17 @@ class StreamingJob(ABC):
 
     def superseded_folders(self) -> list[str]:
         """Folders of the job's tables that are not even needed to repeat its last batch."""
-        folders = []
+        folders = [folder for index in self.indexes() for folder in index.superseded_folders()]
         for listings in Folder(self.spark, self.root).names("*/versions"):
             path = f"{self.root}/{listings.removesuffix('/versions')}"
             before_last = max(VersionedTable(self.spark, path).version - 1, 0)
             folders += VersionedTable(self.spark, path, version=before_last).superseded_folders()
         return folders
 
+    def indexes(self) -> list[IdIndex]:
+        """The job's indexes of ids. Each batch adds files to them, so the job compacts them."""
+        return []
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan over the inputs; by default the only input as it is."""
         return streams[0]
@@ -81,3 +87,6 @@ class StreamingJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.merge(batch, batch_id)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            for index in self.indexes():
+                index.compact()

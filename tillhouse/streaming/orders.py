@@ -12,7 +12,8 @@ from tillhouse.dates import distinct_dates
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.pages import CONVERSION, page_type
 from tillhouse.functions.times import date_of, is_among, parse_time
-from tillhouse.incremental.merges import merge_orders
+from tillhouse.incremental.id_index import IdIndex
+from tillhouse.incremental.merges import merge_orders, order_index
 from tillhouse.jobs.load import store_loads
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.frames import having, union_all
@@ -76,6 +77,9 @@ class DailyGmvStream(StreamingJob):
             totals = totals.unionByName(daily.read().where(~is_among("order_date", touched)))
         daily.overwrite(totals)
 
+    def indexes(self) -> list[IdIndex]:
+        return [order_index(self.table("orders", "order_date"))]
+
     def read(self) -> DataFrame:
         return self.table("daily_gmv").read()
 

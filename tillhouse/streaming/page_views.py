@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sessions import VISIT_GAP
 from tillhouse.datasets import CLICKSTREAM
 from tillhouse.functions.times import date_of, interval
-from tillhouse.incremental.merges import merge_page_views
+from tillhouse.incremental.id_index import IdIndex
+from tillhouse.incremental.merges import merge_page_views, page_view_index
 from tillhouse.incremental.revisions import revise
 from tillhouse.operators.frames import having
 from tillhouse.plans.silver import all_page_views
@@ -31,6 +32,9 @@ class UniquePageViewsStream(StreamingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         merge_page_views(self.table("page_views", "event_date", batch_id), batch)
 
+    def indexes(self) -> list[IdIndex]:
+        return [page_view_index(self.table("page_views", "event_date"))]
+
     def read(self) -> DataFrame:
         return self.table("page_views", "event_date").read().drop("load_date")
 
