@@ -41,7 +41,7 @@ ORDINARY_TOKENS = [
 
 def known_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -81,6 +81,13 @@ def test_known_shapes_equal_brute_force_on_random_odd_and_long_texts(spark, tmp_
     assert counted(found) == counted(expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(spark):
+    docs = documents(spark, [(1, "🙂 passwd = 'hunter22' token=short")])
+    [scanned] = scan_documents(docs).collect()
+    assert list(map(tuple, scanned.secrets)) == [(2, 20, "assign")]
+    assert redact_documents(docs).first().text == "🙂 passwd = '[SECRET]' token=short"
+
+
 def test_the_scores_of_random_keys_are_standard_normal(spark):
     keys = table(spark, random_keys(120, 250), "name string, key string")
     keys = keys.withColumn("encoding", randomness.encoding_of(F.col("key")))
