@@ -55,14 +55,17 @@ def merge_days(lake: Lake, first: date | str, last: date | str | None = None) ->
         merge_loads(lake, raw | dict(zip(reused, materialize_all(*map(raw.get, reused)))))
 
 
-def merge_loads(lake: Lake, raw: Mapping[Dataset, DataFrame]) -> None:
-    """Apply whole loads of all four datasets to the `MERGED_TABLES`, side by side."""
+def merge_loads(lake: Lake, raw: Mapping[Dataset, DataFrame], sift: bool = False) -> None:
+    """Apply whole loads of all four datasets to the `MERGED_TABLES`, side by side.
+
+    `sift` suits page views that are stored as a table; see `merges.merge_page_views`.
+    """
     tables = {name: merged_table(lake, name) for name in MERGED_TABLES}
     orders, customers, catalog = raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS]
     concurrently(
         lake.spark,
         lambda: merges.merge_orders(tables["orders"], orders),
-        lambda: merges.merge_page_views(tables["page_views"], raw[CLICKSTREAM]),
+        lambda: merges.merge_page_views(tables["page_views"], raw[CLICKSTREAM], sift),
         lambda: merges.merge_customers(tables["customers"], customers),
         lambda: merges.merge_catalog(tables["catalog"], catalog, latest_load(orders)),
         lambda: refresh.refresh_facts(

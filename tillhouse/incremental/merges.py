@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.incremental.id_index import IdIndex
 from tillhouse.incremental.revisions import SnapshotReach, revise
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import current, silver, staging, star
+from tillhouse.sources.parquet import append_partitioned, is_scattered
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.versioned import VersionedTable
 
@@ -51,15 +53,17 @@ def merge_orders(table: VersionedTable, raw: DataFrame) -> set[date | None]:
         return table.replace_dates(holding, merged.unionByName(untouched))
 
 
-def merge_page_views(table: VersionedTable, raw: DataFrame) -> set[date | None]:
+def merge_page_views(table: VersionedTable, raw: DataFrame, sift: bool = False) -> set[date | None]:
     """Add the unseen page views of loads to a table by event_date; return the dates touched.
 
     With loads in order this only appends. A stored row gives way only when a load that is older
-    than its own turns up afterwards.
+    than its own turns up afterwards. `sift` reads `raw` several times to shuffle less of it.
     """
-    offers = current.first_page_views(silver.all_page_views(raw))
+    views = silver.all_page_views(raw)
+    offers = current.first_page_views(views, sift)
     if not table.exists:
-        return table.append(offers)
+        gather = not sift or is_scattered(views, ["event_date"])
+        return table.append(offers, partial(append_partitioned, gather=gather))
     with scratch_scope(table.spark):
         offers = materialize(offers)
         entries = page_view_index(table).find(offers)
@@ -80,7 +84,7 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
 
     A snapshot lists nearly everyone, so the table is unpartitioned and rewritten as a whole.
     """
-    offers = current.customer_offers(silver.silver_customers(raw))
+    offers = current.customer_offers(silver.silver_customers(raw, sift=True))
     if table.exists:
         offers = offers.unionByName(table.read().drop("is_listed"))
     loads = table.loads | distinct_dates(raw)
@@ -96,7 +100,8 @@ def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> set[date |
 
 def staged_snapshots(raw: DataFrame) -> DataFrame:
     """The cleaned and staged rows of customer loads, stored, each with its `load_date`."""
-    return materialize(staging.stg_customers(silver.silver_customers(raw), keep=["load_date"]))
+    cleaned = silver.silver_customers(raw, sift=True)
+    return materialize(staging.stg_customers(cleaned, keep=["load_date"]))
 
 
 def apply_snapshots(table: VersionedTable, snapshots: DataFrame) -> set[date | None]:

@@ -97,11 +97,12 @@ def refresh_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_day_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest day into all maintained tables; compare each date with a rebuild."""
-    shop, lake = Shop(Extract(spark, folder)), Lake.temporary(spark)
+    shop, lake = Shop(Extract(spark, folder), sift=True), Lake.temporary(spark)
     raw = [shop.raw(dataset) for dataset in DAILY_DATASETS]
     day = latest_load(union_all(rows.select("load_date") for rows in raw))
     for delivery in zip(*(_past_and_newest(rows, day) for rows in raw)):
-        merge_loads(lake, dict(zip(DAILY_DATASETS, delivery)) | {PRODUCTS: shop.catalog()})
+        loads = dict(zip(DAILY_DATASETS, delivery)) | {PRODUCTS: shop.catalog()}
+        merge_loads(lake, loads, sift=True)
     comparisons = compare_merged(lake, shop)
     return union_all(labelled(dates, table_name=name) for name, dates in comparisons.items())
 

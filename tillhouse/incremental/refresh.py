@@ -130,7 +130,7 @@ def refresh_metrics(
 
 
 def _staged(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    staged = staging.stg_orders(silver.silver_orders(raw, catalog), keep=["load_date"])
+    staged = staging.stg_orders(silver.silver_orders(raw, catalog, sift=True), keep=["load_date"])
     return staged.drop("product_name", "product_category")
 
 

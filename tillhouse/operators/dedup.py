@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import sort_hash
 
+# Repeated keys are marked in this many words of 64 bits, whatever the table's size.
+_MARK_WORDS = 2**20
+_IS_SINGLE = "_is_single"
+
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """The tie rule used throughout: smallest first, nulls last."""
@@ -35,3 +39,35 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by `order`. Unlike `dropDuplicates`, every run picks the same."""
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+
+
+def mark_singles(rows: DataFrame, keys: Sequence[str], words: int = _MARK_WORDS) -> DataFrame:
+    """Mark the rows that are surely alone with their key, leaving each in the task that read it.
+
+    Only a hash of each key is shuffled. Each hash that occurs twice sets a bit in a table of at
+    most `words` rows. A single key that shares such a bit stays unmarked, which costs a shuffle
+    but changes no result. `rows` is read twice and should be a stored table.
+    """
+    key_hash = F.col("_key_hash")
+    word = F.shiftright(key_hash, 6).bitwiseAND(words - 1)
+    bit = F.expr("shiftleft(1L, int(_key_hash & 63))")
+    hashed = rows.withColumn("_key_hash", sort_hash(*keys))
+    repeated = hashed.groupBy(key_hash).count().where(F.col("count") > 1)
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_single = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.select(*rows.columns, is_single.alias(_IS_SINGLE))
+
+
+def split_off_repeats(
+    rows: DataFrame, keys: Sequence[str], words: int = _MARK_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `mark_singles` marks, and the rest, which hold every repeated key."""
+    marked, is_single = mark_singles(rows, keys, words), F.col(_IS_SINGLE)
+    return marked.where(is_single).drop(_IS_SINGLE), marked.where(~is_single).drop(_IS_SINGLE)
+
+
+def count_distinct_marked(key: str) -> Column:
+    """The exact `count_distinct` of a key after `mark_singles`; single keys are not shuffled."""
+    value, is_single = F.col(key), F.col(_IS_SINGLE)
+    return F.count(F.when(is_single, value)) + F.count_distinct(F.when(~is_single, value))

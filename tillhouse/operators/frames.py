@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tillhouse.functions.conditions import all_of
+from tillhouse.functions.keys import sort_hash
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,6 +24,11 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.col(column).isNotNull() for column in columns))
 
 
+def side_by_side(rows: DataFrame, key: str) -> DataFrame:
+    """Put each task's rows of one key together, so that a shuffle compresses what they share."""
+    return rows.sortWithinPartitions(sort_hash(key))
+
+
 def leading(rows: DataFrame, *columns: str) -> DataFrame:
     """Move `columns` to the front."""
     return rows.select(*columns, *(name for name in rows.columns if name not in columns))

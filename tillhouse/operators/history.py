@@ -16,7 +16,7 @@ from tillhouse.dates import DateRange
 from tillhouse.functions.keys import sort_hash
 from tillhouse.functions.times import date_of, end_of_time
 from tillhouse.operators.dedup import ascending
-from tillhouse.operators.frames import having, union_all
+from tillhouse.operators.frames import having, side_by_side, union_all
 
 _PERIOD_DAYS = 7
 _MAX_PERIODS = 520
@@ -39,7 +39,7 @@ def one_per_instant(snapshots: DataFrame, key: str, tie_breakers: Sequence[str])
     It partitions by the record alone, so `with_validity` can follow without another shuffle.
     """
     opens = _differs_from_previous(["valid_from"], timeline(key, tie_breakers))
-    return snapshots.withColumn("_opens", opens).where("_opens").drop("_opens")
+    return side_by_side(snapshots, key).withColumn("_opens", opens).where("_opens").drop("_opens")
 
 
 def next_start(key: str) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKSTREAM
 from tillhouse.functions.keys import sort_hash
-from tillhouse.operators.dedup import ascending, first_per_key
-from tillhouse.operators.frames import having
+from tillhouse.operators.dedup import ascending, first_per_key, split_off_repeats
+from tillhouse.operators.frames import having, side_by_side
 from tillhouse.plans import silver, staging
 
 PRODUCT_ATTRIBUTES = ("name", "category", "base_price")
@@ -61,13 +61,18 @@ def latest_orders(cleaned: DataFrame) -> DataFrame:
     return newest_offers(order_offers(cleaned))
 
 
-def first_page_views(views: DataFrame) -> DataFrame:
+def first_page_views(views: DataFrame, sift: bool = False) -> DataFrame:
     """Each page view once, as it was first delivered.
 
     Copies within a load are settled in the same shuffle, so `views` need not be deduplicated.
-    The derived columns are left behind for that shuffle and added again after it.
+    The derived columns are left behind for that shuffle and added again after it. With `sift`,
+    only views whose id may be repeated are shuffled; see `split_off_repeats`.
     """
     delivered = having(views, "event_id").select(*CLICKSTREAM.raw_schema.names)
+    if sift:
+        single, rivals = split_off_repeats(delivered, ["event_id"])
+        winners = first_page_views(rivals).hint("rebalance", "event_date")
+        return silver.with_page_attributes(single).unionByName(winners)
     order = [F.asc("load_date"), *silver.best_copy_first(CLICKSTREAM)]
     return silver.with_page_attributes(first_per_key(delivered, ["event_id"], order))
 
@@ -88,7 +93,7 @@ def newest_profiles(offers: DataFrame) -> DataFrame:
         F.desc("profile_load_date"),
         *ascending(staging.CUSTOMER_ATTRIBUTES),
     ]
-    return _winner_with_load_span(offers, "customer_id", order)
+    return _winner_with_load_span(side_by_side(offers, "customer_id"), "customer_id", order)
 
 
 def unique_products(catalog: DataFrame) -> DataFrame:

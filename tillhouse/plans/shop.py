@@ -22,11 +22,12 @@ class Shop:
     """The lazy plans that most queries start from, over uncleaned deliveries.
 
     `through` names the last delivered column that a caller needs. Later ones may come back null;
-    see `silver.needing_only`.
+    see `silver.needing_only`. With `sift`, cleaning shuffles only the rows that may have a copy.
     """
 
-    def __init__(self, deliveries: Extract | Bronze) -> None:
+    def __init__(self, deliveries: Extract | Bronze, sift: bool = False) -> None:
         self.deliveries = deliveries
+        self.sift = sift
 
     def raw(self, dataset: Dataset, through: str | None = None) -> DataFrame:
         rows = self.deliveries.read(dataset)
@@ -36,11 +37,11 @@ class Shop:
         return self.raw(PRODUCTS)
 
     def silver(self, dataset: Dataset, through: str | None = None) -> DataFrame:
-        return silver.clean(dataset, self.raw(dataset, through), self.catalog())
+        return silver.clean(dataset, self.raw(dataset, through), self.catalog(), self.sift)
 
     def order_offers(self, through: str | None = None) -> DataFrame:
         """Each valid order once per load that sent it."""
-        return current.order_offers(silver.valid_orders(self.raw(ORDERS, through)))
+        return current.order_offers(silver.valid_orders(self.raw(ORDERS, through), self.sift))
 
     def latest_orders(self, through: str | None = None) -> DataFrame:
         """Each valid order once, in its latest state."""
@@ -48,7 +49,8 @@ class Shop:
 
     def page_views(self, through: str | None = None) -> DataFrame:
         """Each page view once, as it was first delivered."""
-        return current.first_page_views(silver.all_page_views(self.raw(CLICKSTREAM, through)))
+        views = silver.all_page_views(self.raw(CLICKSTREAM, through))
+        return current.first_page_views(views, self.sift)
 
     def profiles(self) -> DataFrame:
         """Each customer once, as most recently updated."""
@@ -143,8 +145,8 @@ class LakeShop(Shop):
 Source = Shop | str
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
+def open_shop(spark: SparkSession, source: Source, sift: bool = False) -> Shop:
     if isinstance(source, Shop):
         return source
     lake = Lake.under(spark, source)
-    return LakeShop(lake) if lake.is_loaded() else Shop(Extract(spark, source))
+    return LakeShop(lake) if lake.is_loaded() else Shop(Extract(spark, source), sift)

@@ -2,6 +2,9 @@
 
 Loads are cleaned independently of each other, so many can be cleaned in one pass and a record
 that is delivered on two days appears twice. `tillhouse.plans.current` resolves those repeats.
+
+With `sift`, only rows that may have a copy are shuffled. The result is the same, but the raw rows
+are read three times, which suits Parquet better than text files.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, ORDERS, Dataset
 from tillhouse.functions.pages import page_type
 from tillhouse.functions.times import date_of, parse_time
-from tillhouse.operators.dedup import ascending, first_per_key
+from tillhouse.operators.dedup import ascending, first_per_key, split_off_repeats
 from tillhouse.operators.frames import leading
 
 HIGH_VALUE_FROM = 100.0
@@ -34,10 +37,15 @@ def best_copy_first(dataset: Dataset) -> list[Column]:
     return [*map(F.desc_nulls_last, greatest), *ascending(others)]
 
 
-def survivors(raw: DataFrame, dataset: Dataset) -> DataFrame:
+def survivors(raw: DataFrame, dataset: Dataset, sift: bool = False) -> DataFrame:
     """The best copy of each id within each load, with its time parsed. Null is one id."""
-    parsed = with_parsed_time(raw, dataset)
-    return first_per_key(parsed, [dataset.key, "load_date"], best_copy_first(dataset))
+    keys = [dataset.key, "load_date"]
+    if not sift:
+        return first_per_key(with_parsed_time(raw, dataset), keys, best_copy_first(dataset))
+    single, rivals = split_off_repeats(raw, keys)
+    # Left where their ids sent them, the few winners of a load would be written by every task.
+    winners = survivors(rivals, dataset).hint("rebalance", "load_date")
+    return with_parsed_time(single, dataset).unionByName(winners)
 
 
 def is_valid_order() -> Column:
@@ -45,13 +53,13 @@ def is_valid_order() -> Column:
     return F.col("order_id").isNotNull() & (F.col("total_amount") > 0).eqNullSafe(True)
 
 
-def valid_orders(raw: DataFrame) -> DataFrame:
+def valid_orders(raw: DataFrame, sift: bool = False) -> DataFrame:
     """The valid survivors, dated.
 
     Validation comes second on purpose: a newer, invalid copy such as a reversal withdraws the
     order instead of letting an outdated copy through.
     """
-    kept = survivors(raw, ORDERS).where(is_valid_order())
+    kept = survivors(raw, ORDERS, sift).where(is_valid_order())
     return kept.withColumn("order_date", date_of("order_timestamp"))
 
 
@@ -83,23 +91,23 @@ def all_page_views(raw: DataFrame) -> DataFrame:
     return with_page_attributes(with_parsed_time(raw, CLICKSTREAM))
 
 
-def silver_orders(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    return with_high_value_flag(with_product(valid_orders(raw), catalog))
+def silver_orders(raw: DataFrame, catalog: DataFrame, sift: bool = False) -> DataFrame:
+    return with_high_value_flag(with_product(valid_orders(raw, sift), catalog))
 
 
-def silver_clickstream(raw: DataFrame) -> DataFrame:
-    return with_page_attributes(survivors(raw, CLICKSTREAM))
+def silver_clickstream(raw: DataFrame, sift: bool = False) -> DataFrame:
+    return with_page_attributes(survivors(raw, CLICKSTREAM, sift))
 
 
-def silver_customers(raw: DataFrame) -> DataFrame:
-    return survivors(raw, CUSTOMERS)
+def silver_customers(raw: DataFrame, sift: bool = False) -> DataFrame:
+    return survivors(raw, CUSTOMERS, sift)
 
 
-def clean(dataset: Dataset, raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def clean(dataset: Dataset, raw: DataFrame, catalog: DataFrame, sift: bool = False) -> DataFrame:
     """The silver rows of any daily dataset."""
     if dataset is ORDERS:
-        return silver_orders(raw, catalog)
-    return silver_clickstream(raw) if dataset is CLICKSTREAM else silver_customers(raw)
+        return silver_orders(raw, catalog, sift)
+    return silver_clickstream(raw, sift) if dataset is CLICKSTREAM else silver_customers(raw, sift)
 
 
 def needing_only(raw: DataFrame, dataset: Dataset, through: str) -> DataFrame:

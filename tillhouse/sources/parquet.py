@@ -19,6 +19,16 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Without this setting one task would open them all, one after the other.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_COMPACT_WRITES = {
+    # Unlike the default codec, this one also shrinks ids and keys that are written in hex.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A writing task sorts what it has read, which in memory is over ten times the stored size.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
+# Files that average this many rows are not worth a shuffle to make them fewer.
+_ROWS_WORTH_A_FILE = 50_000
+
 
 def partition_date(folder: str) -> date | None:
     """The date in the last part of a path such as `orders/order_date=2026-03-01`."""
@@ -34,6 +44,18 @@ def partition_folders(rows: DataFrame, columns: Sequence[str]) -> set[str]:
     }
 
 
+def is_scattered(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether writing rows by `columns` from the tasks that read them would give many small files.
+
+    Rows in the order of `columns` need about one file per task and one more per partition.
+    """
+    files = rows.groupBy(F.spark_partition_id().alias("task"), F.struct(*columns).alias("place"))
+    with default_settings(rows.sparkSession, _COMPACT_WRITES):
+        needed = F.count_distinct("task") + F.count_distinct("place")
+        are_many, are_small = F.count("*") > 2 * needed, F.avg("count") < _ROWS_WORTH_A_FILE
+        return files.count().agg(are_many & are_small).first()[0]
+
+
 @contextmanager
 def partitioned_writer(
     rows: DataFrame, columns: Sequence[str], gather: bool = True
@@ -42,7 +64,7 @@ def partitioned_writer(
 
     That takes a shuffle. Turn `gather` off where it would not save any files.
     """
-    with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+    with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES | _COMPACT_WRITES):
         yield (rows.hint("rebalance", *columns) if gather else rows).write.partitionBy(*columns)
 
 
@@ -55,9 +77,11 @@ def folder_reader(spark: SparkSession, root: str) -> Iterator[DataFrameReader]:
         yield spark.read.option("basePath", root)
 
 
-def append_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+def append_partitioned(
+    rows: DataFrame, path: str, columns: Sequence[str], gather: bool = True
+) -> None:
     """Add rows to a table that is partitioned by `columns`, if any, keeping all that it holds."""
-    with partitioned_writer(rows, columns, gather=bool(columns)) as writer:
+    with partitioned_writer(rows, columns, gather=gather and bool(columns)) as writer:
         writer.mode("append").parquet(path)
 
 
