@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, plan
 from tests.extracts import write_extract
@@ -11,6 +12,7 @@ from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
 from tillhouse.incremental import merges
 from tillhouse.operators import dedup
 from tillhouse.plans.shop import Shop
+from tillhouse.sources import parquet
 from tillhouse.sources.extracts import Extract
 
 
@@ -66,3 +68,35 @@ def test_a_merge_of_page_views_ranks_only_the_copies(lake, extract, ranked_rows)
 def test_the_snapshots_of_a_customer_travel_side_by_side(extract):
     for model in (Shop(extract).dim_customers(), Shop(extract).profiles()):
         assert "Sort [xxhash64(customer_id" in plan(model).split("Exchange")[1]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written, in any format."""
+    plans = []
+
+    def recording(write):
+        def record(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+def test_partitions_that_lie_together_are_replaced_unshuffled(extract, tmp_path, written_plans):
+    parquet.replace_partitions(extract.read(CLICKSTREAM), str(tmp_path / "views"), ["load_date"])
+    assert "Exchange" not in written_plans[0]
+    assert len(list(tmp_path.glob("views/*/part-*.zstd.parquet"))) == 3
+
+
+def test_marked_keys_are_counted_exactly(spark):
+    pairs = [(1, "a"), (1, "a"), (1, "b"), (1, None), (2, "a"), (2, "c"), (2, "d")]
+    marked = dedup.mark_singles(frame(spark, "day int, key string", pairs), ["key"])
+    assert dict(marked.groupBy("day").agg(dedup.count_distinct_marked("key")).collect()) == {
+        1: 2,
+        2: 3,
+    }

@@ -15,6 +15,7 @@ from tillhouse.dates import distinct_dates, latest_load
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.times import date_of
 from tillhouse.jobs import erasure, load, marts, retention
+from tillhouse.operators.dedup import count_distinct_marked, mark_singles
 from tillhouse.operators.frames import labelled, presented, union_all
 from tillhouse.plans.shop import Shop
 from tillhouse.quality import quarantine
@@ -108,6 +109,8 @@ def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     def measure(name: str, rows: DataFrame) -> DataFrame:
         keys = F.count_distinct("customer_sk") if "customer_sk" in rows.columns else F.lit(None)
+        if name == "dim_customers":
+            rows, keys = mark_singles(rows, ["customer_sk"]), count_distinct_marked("customer_sk")
         amount = F.sum("total_amount") if "total_amount" in rows.columns else F.lit(None)
         totals = rows.groupBy("customer_id").agg(
             F.count("*").alias("row_count"),

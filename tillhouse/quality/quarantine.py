@@ -15,7 +15,7 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.lines import UNPARSED, typed_cell, with_csv_cells, with_json_cells
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import parse_time
-from tillhouse.operators.dedup import ascending, first_per_key
+from tillhouse.operators.dedup import ascending, first_per_key, split_off_repeats
 from tillhouse.operators.frames import having
 from tillhouse.plans import silver
 from tillhouse.session import concurrently
@@ -84,10 +84,12 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     """The raw orders that cleaning discards, unchanged, each with its `reason`.
 
     Numbering the copies of an order would put them all in one task. Instead every row gets an
-    identity, fixed by storing it, and is compared with the identities of the survivors.
+    identity, fixed by storing it, and is compared with the identities of the survivors. A row
+    without a copy survives where it lies.
     """
     identified = materialize(raw.withColumn("_row", F.monotonically_increasing_id()))
-    copies = having(identified, "order_id").withColumn("_time_text", F.col("order_timestamp"))
+    single, rivals = split_off_repeats(identified, ["order_id", "load_date"])
+    copies = having(rivals, "order_id").withColumn("_time_text", F.col("order_timestamp"))
     survivors = first_per_key(
         silver.with_parsed_time(copies, ORDERS),
         ["order_id", "load_date"],
@@ -99,7 +101,11 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
         .when(F.col("_survives").isNull(), "duplicate")
         .when(~silver.is_valid_order(), "bad_amount")
     )
-    judged = identified.join(survivors, "_row", "left").withColumn("reason", reason)
+    judged = (
+        rivals.join(survivors, "_row", "left")
+        .unionByName(single.withColumn("_survives", F.lit(True)))
+        .withColumn("reason", reason)
+    )
     return having(judged, "reason").select("load_date", *ORDERS.columns, "reason")
 
 

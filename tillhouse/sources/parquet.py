@@ -86,11 +86,20 @@ def append_partitioned(
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Make `rows` the content of the partitions that they belong to, and leave the others."""
-    with partitioned_writer(rows, columns) as writer:
+    """Make `rows` the content of the partitions that they belong to, and leave the others.
+
+    `rows` is read twice and should be a stored table.
+    """
+    with partitioned_writer(rows, columns, gather=is_scattered(rows, columns)) as writer:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Make `rows` the whole content of a table without partitions."""
+    with default_settings(rows.sparkSession, _COMPACT_WRITES):
+        rows.write.parquet(path, "overwrite")
+
+
 def empty_partitions(
     spark: SparkSession,
     path: str,

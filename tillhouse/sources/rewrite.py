@@ -15,6 +15,7 @@ from tillhouse.sources.parquet import (
     partition_folders,
     read_folders,
     replace_partitions,
+    replace_table,
 )
 
 Step = Callable[[DataFrame], DataFrame]
@@ -48,7 +49,7 @@ def rewrite_partitions(
     folders = sorted(partition_folders(affected(rows), partitions))
     if folders:
         replacement = revised(read_folders(spark, path, folders, rows.schema))
-        replacement.select(rows.columns).write.parquet(staging_path, "overwrite")
+        replace_table(replacement.select(rows.columns), staging_path)
         staging.create_text(_PLAN, json.dumps([rows.schema.jsonValue(), folders]))
         _finish(spark, staging, path, partitions)
     if staging.exists():
@@ -63,5 +64,5 @@ def _finish(spark: SparkSession, staging: Folder, path: str, partitions: Sequenc
         emptied = set(folders) - partition_folders(rows, partitions)
         empty_partitions(spark, path, emptied, rows.schema, partitions)
     else:
-        rows.write.parquet(path, "overwrite")
+        replace_table(rows, path)
     staging.rename(_PLAN, "_finished.json")
