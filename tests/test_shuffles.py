@@ -10,6 +10,7 @@ from tests.extracts import write_extract
 from tests.rows import customer, frame, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
 from tillhouse.incremental import merges
+from tillhouse.jobs import load
 from tillhouse.operators import dedup
 from tillhouse.plans.shop import Shop
 from tillhouse.sources import parquet
@@ -100,3 +101,9 @@ def test_marked_keys_are_counted_exactly(spark):
         1: 2,
         2: 3,
     }
+
+
+def test_loading_history_ranks_only_the_copies(lake, extract, ranked_rows):
+    load.load_extract(lake, extract)
+    assert ranked_rows == [6, 6, 6]
+    assert [lake.silver(dataset).read().count() for dataset in DAILY_DATASETS] == [60, 60, 60]
