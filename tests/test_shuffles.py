@@ -107,3 +107,8 @@ def test_loading_history_ranks_only_the_copies(lake, extract, ranked_rows):
     load.load_extract(lake, extract)
     assert ranked_rows == [6, 6, 6]
     assert [lake.silver(dataset).read().count() for dataset in DAILY_DATASETS] == [60, 60, 60]
+
+
+def test_loads_that_lie_together_are_written_where_they_are_read(lake, extract, written_plans):
+    load.load_extract(lake, extract, datasets=[CLICKSTREAM])
+    assert "Exchange" not in written_plans[0].split("Union")[0]
