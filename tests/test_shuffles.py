@@ -11,6 +11,7 @@ from tests.rows import customer, frame, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
 from tillhouse.incremental import merges
 from tillhouse.jobs import load
+from tillhouse.jobs import upkeep_queries as upkeep
 from tillhouse.operators import dedup
 from tillhouse.plans.shop import Shop
 from tillhouse.sources import parquet
@@ -112,3 +113,9 @@ def test_loading_history_ranks_only_the_copies(lake, extract, ranked_rows):
 def test_loads_that_lie_together_are_written_where_they_are_read(lake, extract, written_plans):
     load.load_extract(lake, extract, datasets=[CLICKSTREAM])
     assert "Exchange" not in written_plans[0].split("Union")[0]
+
+
+def test_swapping_marts_in_ranks_only_the_copies(spark, extract, ranked_rows):
+    stages = upkeep.swap_in_marts(spark, extract.folder)
+    assert max(ranked_rows) == 6
+    assert values(stages.where("model = 'dim_customers'"), "distinct_keys") == [20] * 5

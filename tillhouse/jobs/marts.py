@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMERS, DAILY_DATASETS, Dataset
 from tillhouse.dates import date_span
 from tillhouse.functions.money import MONEY
+from tillhouse.operators.dedup import count_distinct_marked, mark_singles
 from tillhouse.plans import metrics, star
 from tillhouse.plans.shop import Shop
 from tillhouse.plans.staging import STAGING_MODELS, staging_query
@@ -99,11 +100,15 @@ def register_models(lake: Lake) -> None:
         lake.register_mart(name)
 
 
-def model_measures(model: str) -> list[Column]:
-    """Aggregates that sum a model up: its rows, its distinct keys, and its money if it has any."""
+def measure_model(model: str, rows: DataFrame, *groups: Column) -> DataFrame:
+    """A model summed up by `groups`: its rows, its distinct keys, and its money if it has any."""
     key = "product_sk" if model == "dim_products" else MODEL_KEYS[model]
-    return [
+    distinct_keys = F.count_distinct(key)
+    if model == "dim_customers":
+        # These keys are long and hardly ever repeat, so their hashes are far cheaper to shuffle.
+        rows, distinct_keys = mark_singles(rows, [key]), count_distinct_marked(key)
+    return rows.groupBy(*groups).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
+        distinct_keys.alias("distinct_keys"),
         F.sum(_AMOUNTS.get(model, F.lit(None).cast(MONEY))).alias("amount"),
-    ]
+    )

@@ -55,7 +55,7 @@ def share_staging_views(spark: SparkSession, folder: str) -> DataFrame:
 def swap_in_marts(spark: SparkSession, folder: str) -> DataFrame:
     """A drill: each mart as other sessions read it after a failed rebuild, and after the retry."""
     extract, stages = Extract(spark, folder), []
-    cleaned = marts.cleaned_extract(Shop(extract), reused=[ORDERS, CUSTOMERS])
+    cleaned = marts.cleaned_extract(Shop(extract, sift=True), reused=[ORDERS, CUSTOMERS])
     is_past = F.col("load_date") < _newest_load(extract, ORDERS, CUSTOMERS)
 
     def write_then_fail(*arguments) -> None:
@@ -156,7 +156,7 @@ def _seen_by_others(lake: Lake, stage: str, *models: str) -> DataFrame:
 
     def measure(model: str) -> DataFrame:
         row_date = date_of(_MODEL_TIMES.get(model, F.lit(None))).alias("row_date")
-        by_date = reader.table(f"{lake.database}.{model}").groupBy(row_date)
-        return labelled(by_date.agg(*marts.model_measures(model)), stage=stage, model=model)
+        by_date = marts.measure_model(model, reader.table(f"{lake.database}.{model}"), row_date)
+        return labelled(by_date, stage=stage, model=model)
 
     return materialize(presented(union_all(map(measure, models))))
