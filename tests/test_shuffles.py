@@ -11,6 +11,7 @@ from tests.rows import customer, frame, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
 from tillhouse.incremental import merges
 from tillhouse.jobs import load
+from tillhouse.jobs import queries as jobs
 from tillhouse.jobs import upkeep_queries as upkeep
 from tillhouse.operators import dedup
 from tillhouse.plans.shop import Shop
@@ -119,3 +120,8 @@ def test_swapping_marts_in_ranks_only_the_copies(spark, extract, ranked_rows):
     stages = upkeep.swap_in_marts(spark, extract.folder)
     assert max(ranked_rows) == 6
     assert values(stages.where("model = 'dim_customers'"), "distinct_keys") == [20] * 5
+
+
+def test_a_backfill_ranks_only_the_copies(spark, extract, ranked_rows):
+    assert values(jobs.backfill_idempotent(spark, extract.folder), "row_count") == [20] * 9
+    assert ranked_rows == [6, 6, 6, 4, 4, 4]
