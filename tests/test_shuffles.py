@@ -10,6 +10,7 @@ from tests.extracts import write_extract
 from tests.rows import customer, frame, order, product, values, view
 from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
 from tillhouse.incremental import merges
+from tillhouse.incremental import queries as incremental
 from tillhouse.jobs import load
 from tillhouse.jobs import queries as jobs
 from tillhouse.jobs import upkeep_queries as upkeep
@@ -125,3 +126,8 @@ def test_swapping_marts_in_ranks_only_the_copies(spark, extract, ranked_rows):
 def test_a_backfill_ranks_only_the_copies(spark, extract, ranked_rows):
     assert values(jobs.backfill_idempotent(spark, extract.folder), "row_count") == [20] * 9
     assert ranked_rows == [6, 6, 6, 4, 4, 4]
+
+
+def test_refreshing_facts_ranks_only_the_copies(spark, extract, ranked_rows):
+    assert incremental.refresh_fact_orders(spark, extract.folder).count() == 60
+    assert ranked_rows == [4, 4, 2, 2]
