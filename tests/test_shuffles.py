@@ -131,3 +131,8 @@ def test_a_backfill_ranks_only_the_copies(spark, extract, ranked_rows):
 def test_refreshing_facts_ranks_only_the_copies(spark, extract, ranked_rows):
     assert incremental.refresh_fact_orders(spark, extract.folder).count() == 60
     assert ranked_rows == [4, 4, 2, 2]
+
+
+def test_loading_behind_shared_views_ranks_only_the_copies(spark, extract, ranked_rows):
+    assert values(upkeep.share_staging_views(spark, extract.folder), "row_count") == [20] * 15
+    assert ranked_rows == [4, 4, 4, 2, 2, 2]

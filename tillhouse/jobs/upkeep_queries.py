@@ -145,7 +145,8 @@ def _newest_load(extract: Extract, *datasets: Dataset) -> date:
 def _store(lake: Lake, extract: Extract, datasets: Sequence[Dataset], is_due: Column) -> None:
     def store(dataset: Dataset) -> None:
         raw, now = extract.read(dataset).where(is_due), datetime.now(timezone.utc)
-        load.store_loads(lake, dataset, raw, distinct_dates(raw), extract.read(PRODUCTS), now)
+        catalog = extract.read(PRODUCTS)
+        load.store_loads(lake, dataset, raw, distinct_dates(raw), catalog, now, sift=True)
 
     map_concurrently(lake.spark, store, datasets)
 
