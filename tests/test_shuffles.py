@@ -136,3 +136,8 @@ def test_refreshing_facts_ranks_only_the_copies(spark, extract, ranked_rows):
 def test_loading_behind_shared_views_ranks_only_the_copies(spark, extract, ranked_rows):
     assert values(upkeep.share_staging_views(spark, extract.folder), "row_count") == [20] * 15
     assert ranked_rows == [4, 4, 4, 2, 2, 2]
+
+
+def test_merging_customer_versions_ranks_only_the_copies(spark, extract, ranked_rows):
+    assert incremental.merge_dim_customers(spark, extract.folder).count() == 60
+    assert ranked_rows == [4, 2]
