@@ -141,3 +141,14 @@ def test_loading_behind_shared_views_ranks_only_the_copies(spark, extract, ranke
 def test_merging_customer_versions_ranks_only_the_copies(spark, extract, ranked_rows):
     assert incremental.merge_dim_customers(spark, extract.folder).count() == 60
     assert ranked_rows == [4, 2]
+
+
+def test_landing_shuffles_only_days_that_are_scattered(spark, lake, written_plans):
+    views = spark.range(160, numPartitions=8).selectExpr(
+        "id", *(f"string(id) AS {name}" for name in CLICKSTREAM.columns)
+    )
+    for day in ("id DIV 16", "id % 10"):
+        dated = views.selectExpr("*", f"date_add('2026-03-01', int({day})) AS load_date")
+        lake.bronze.land(CLICKSTREAM, dated)
+        assert lake.bronze.read(CLICKSTREAM).count() == 160
+    assert ["Exchange" in written for written in written_plans] == [False, True]

@@ -24,7 +24,7 @@ from tillhouse.functions.text import is_blank
 from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.ordered import row_position, scan_in_order
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.parquet import folder_reader, partitioned_writer
+from tillhouse.sources.parquet import folder_reader, is_scattered, partitioned_writer
 from tillhouse.sources.scratch import materialize
 
 # The levels of a day's folder, with their date patterns, and the same for Python's dates.
@@ -215,7 +215,8 @@ class Bronze:
             return
         dated = rows.withColumns(_day_levels()).drop("load_date")
         # A row of text is a whole file already.
-        with partitioned_writer(dated, list(_DAY_LEVELS), gather=file_format != "text") as writer:
+        gather = file_format != "text" and is_scattered(rows, ["load_date"])
+        with partitioned_writer(dated, list(_DAY_LEVELS), gather) as writer:
             writer.option("partitionOverwriteMode", "dynamic").save(
                 self._path(dataset), file_format, "overwrite", **options
             )
