@@ -15,6 +15,7 @@ from tillhouse.jobs import load
 from tillhouse.jobs import queries as jobs
 from tillhouse.jobs import upkeep_queries as upkeep
 from tillhouse.operators import dedup
+from tillhouse.operators.graph import pagerank
 from tillhouse.plans.shop import Shop
 from tillhouse.sources import parquet
 from tillhouse.sources.extracts import Extract
@@ -152,3 +153,10 @@ def test_landing_shuffles_only_days_that_are_scattered(spark, lake, written_plan
         lake.bronze.land(CLICKSTREAM, dated)
         assert lake.bronze.read(CLICKSTREAM).count() == 160
     assert ["Exchange" in written for written in written_plans] == [False, True]
+
+
+def test_no_pass_of_pagerank_broadcasts_the_graph(spark, written_plans):
+    ring = frame(spark, "source int, target int, share double", [(1, 2, 1.0), (2, 1, 1.0)])
+    assert dict(pagerank(ring).collect()) == pytest.approx({1: 0.5, 2: 0.5})
+    passes = [written for written in written_plans if "change#" in written]
+    assert passes and not any("Broadcast" in written for written in passes)

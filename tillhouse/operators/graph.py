@@ -103,6 +103,9 @@ def _walk(ranks: DataFrame, routes: DataFrame, damping: float, restart: float) -
     and dead ends. The fixed point is the constant 1 carried along all paths, and the remaining
     error is the last step's `change` carried along the same paths. So the greatest change bounds
     every node's relative error.
+
+    Both sides of a step's join grow with the graph, so neither is broadcast: that would collect
+    it anew for every pass, however small it looks as Parquet.
     """
     rank = F.col("rank")
     next_rank = 1 + damping * F.sum(rank * F.col("share"))
@@ -112,6 +115,7 @@ def _walk(ranks: DataFrame, routes: DataFrame, damping: float, restart: float) -
     for _ in range(_STEPS_PER_PASS):
         walked = (
             walked.select("node", "rank", every_lane.alias("lane"))
+            .hint("shuffle_hash")
             .join(routes, ["node", "lane"])
             .groupBy(F.col("target").alias("node"))
             .agg(
