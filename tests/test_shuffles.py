@@ -7,8 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, plan
 from tests.extracts import write_extract
-from tests.rows import customer, frame, order, product, values, view
-from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS
+from tests.rows import customer, frame, march, order, product, values, view
+from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
 from tillhouse.incremental import merges
 from tillhouse.incremental import queries as incremental
 from tillhouse.jobs import load
@@ -166,3 +166,25 @@ def test_building_marts_ranks_only_the_copies(spark, extract, ranked_rows):
     models = jobs.build_marts(spark, extract.folder)
     assert values(models, "distinct_keys") == [1, 3, 20, 60, 60, 60, 60]
     assert max(ranked_rows) == 6
+
+
+def test_few_single_keys_are_taken_for_repeats_when_the_marks_are_crowded(spark):
+    rows = spark.range(20_000).union(spark.range(192))
+    _, rest = dedup.split_off_repeats(rows, ["id"], words=64)
+    assert 2 * 192 <= rest.count() < 2 * 192 + 100
+
+
+def test_a_backfill_writes_orders_where_they_are_read(lake, extract, written_plans):
+    load.backfill(lake, extract, march(1), march(12))
+    [orders] = [written for written in written_plans if "order_id" in written]
+    assert "Exchange" not in orders.split("Union")[0]
+    assert lake.silver(ORDERS).read().count() == 60
+
+
+def test_orders_are_gathered_after_the_join_to_a_large_catalog(
+    lake, extract, written_plans, monkeypatch
+):
+    monkeypatch.setattr(load, "_SMALL_CATALOG_BYTES", 10)
+    load.load_extract(lake, extract, datasets=[ORDERS])
+    assert "REBALANCE" in written_plans[0].split("Union")[0]
+    assert lake.silver(ORDERS).read().count() == 60
