@@ -8,14 +8,15 @@ from pyspark.sql import DataFrameWriter
 from tests.comparison import assert_same_rows, plan
 from tests.extracts import write_extract
 from tests.rows import customer, frame, march, order, product, values, view
-from tillhouse.datasets import CLICKSTREAM, DAILY_DATASETS, ORDERS
-from tillhouse.incremental import merges
+from tillhouse.datasets import CLICKSTREAM, CUSTOMERS, DAILY_DATASETS, ORDERS, PRODUCTS
+from tillhouse.incremental import merges, refresh
 from tillhouse.incremental import queries as incremental
 from tillhouse.jobs import load
 from tillhouse.jobs import queries as jobs
 from tillhouse.jobs import upkeep_queries as upkeep
 from tillhouse.operators import dedup
 from tillhouse.operators.graph import pagerank
+from tillhouse.plans import star
 from tillhouse.plans.shop import Shop
 from tillhouse.sources import parquet
 from tillhouse.sources.extracts import Extract
@@ -188,3 +189,26 @@ def test_orders_are_gathered_after_the_join_to_a_large_catalog(
     load.load_extract(lake, extract, datasets=[ORDERS])
     assert "REBALANCE" in written_plans[0].split("Union")[0]
     assert lake.silver(ORDERS).read().count() == 60
+
+
+def test_versions_built_by_week_equal_those_built_by_customer(spark, odd_extract):
+    odd = Shop(Extract(spark, odd_extract)).stg_customers()
+    # Times around the turn of a week, after long gaps and at both ends of the calendar.
+    times = [None, "0001-01-01", "2026-03-01 23:59:59", "2026-03-02", "2026-06-01", "9999-12-31"]
+    rivals = [("gaps", tier, time) for time in times for tier in (None, "Select", "Elite")]
+    spread = frame(spark, "customer_id string, customer_tier string, updated_at string", rivals)
+    timed = spread.withColumn("updated_at", spread.updated_at.cast("timestamp_ntz"))
+    staged = odd.unionByName(timed, allowMissingColumns=True)
+    weekly, whole = star.dim_customers_by_week(staged), star.dim_customers(staged)
+    assert weekly.dtypes == whole.dtypes
+    assert sorted(weekly.toJSON().collect()) == sorted(whole.toJSON().collect())
+
+
+def test_a_first_refresh_shuffles_and_writes_the_customer_history_once(
+    lake, extract, written_plans
+):
+    facts, versions = lake.mart("facts", "order_date"), lake.mart("versions", merges.CLOSED_ON)
+    refresh.refresh_facts(facts, versions, *map(extract.read, (ORDERS, CUSTOMERS, PRODUCTS)))
+    [history] = [written for written in written_plans if "first_name" in written]
+    assert history.split("Union")[0].count("Exchange") == 1
+    assert versions.read().count() == facts.read().count() == 60

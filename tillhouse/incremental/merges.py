@@ -95,13 +95,17 @@ def merge_customers(table: VersionedTable, raw: DataFrame) -> None:
 def merge_customer_versions(table: VersionedTable, raw: DataFrame) -> set[date | None]:
     """Apply snapshots to the type-2 dimension, partitioned by `CLOSED_ON`; return dates touched."""
     with scratch_scope(table.spark):
-        return apply_snapshots(table, staged_snapshots(raw))
+        return apply_snapshots(table, staged_snapshots(raw, store=table.exists))
 
 
-def staged_snapshots(raw: DataFrame) -> DataFrame:
-    """The cleaned and staged rows of customer loads, stored, each with its `load_date`."""
-    cleaned = silver.silver_customers(raw, sift=True)
-    return materialize(staging.stg_customers(cleaned, keep=["load_date"]))
+def staged_snapshots(raw: DataFrame, store: bool = True) -> DataFrame:
+    """The cleaned and staged rows of customer loads, each with its `load_date`.
+
+    A merge reads them in several jobs, so they are stored. A first build, which is given the whole
+    history, does without that copy.
+    """
+    staged = staging.stg_customers(silver.silver_customers(raw, sift=True), keep=["load_date"])
+    return materialize(staged) if store else staged
 
 
 def apply_snapshots(table: VersionedTable, snapshots: DataFrame) -> set[date | None]:
@@ -112,14 +116,15 @@ def apply_snapshots(table: VersionedTable, snapshots: DataFrame) -> set[date | N
     """
     offered = snapshots.drop("load_date")
     if not table.exists:
-        return table.append(_filed_versions(offered))
+        versions = _filed(star.dim_customers_by_week(offered))
+        return table.append(versions, partial(append_partitioned, gather=False))
     reopened = SnapshotReach(snapshots).rows_of(table, "valid_to")
-    revised = _filed_versions(star.as_snapshots(reopened).unionByName(offered))
+    revised = _filed(star.dim_customers(star.as_snapshots(reopened).unionByName(offered)))
     return revise(table, reopened, revised, ["customer_sk"])
 
 
-def _filed_versions(snapshots: DataFrame) -> DataFrame:
-    return star.dim_customers(snapshots).withColumn(CLOSED_ON, date_of("valid_to"))
+def _filed(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(CLOSED_ON, date_of("valid_to"))
 
 
 def merge_catalog(table: VersionedTable, delivered: DataFrame, day: date | None = None) -> None:

@@ -39,7 +39,7 @@ def refresh_facts(
     """
 
     def update_dimension() -> DataFrame:
-        snapshots = staged_snapshots(raw_customers)
+        snapshots = staged_snapshots(raw_customers, store=dimension.exists)
         apply_snapshots(dimension, snapshots)
         return snapshots
 

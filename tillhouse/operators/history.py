@@ -22,9 +22,9 @@ _PERIOD_DAYS = 7
 _MAX_PERIODS = 520
 
 
-def timeline(key: str, tie_breakers: Sequence[str] = ()) -> WindowSpec:
-    """One record's rows in time order, an undated row last."""
-    return Window.partitionBy(key).orderBy(*ascending(["valid_from", *tie_breakers]))
+def timeline(key: str, tie_breakers: Sequence[str] = (), within: Sequence[str] = ()) -> WindowSpec:
+    """One record's rows in time order, an undated row last; apart for each value of `within`."""
+    return Window.partitionBy(*within, key).orderBy(*ascending(["valid_from", *tie_breakers]))
 
 
 def _differs_from_previous(columns: Sequence[str], window: WindowSpec) -> Column:
@@ -49,9 +49,13 @@ def next_start(key: str) -> Column:
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:
     """Close each version where the next one starts, and mark those left open as current."""
+    return _closed_at(versions, next_start(key))
+
+
+def _closed_at(versions: DataFrame, end: Column) -> DataFrame:
     successor = F.col("_successor")
     return (
-        versions.withColumn("_successor", next_start(key))
+        versions.withColumn("_successor", end)
         .withColumns(
             {"valid_to": F.coalesce(successor, end_of_time()), "is_current": successor.isNull()}
         )
@@ -59,6 +63,24 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
     )
 
 
+def versions_by_week(snapshots: DataFrame, key: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """The rows of `one_per_instant` and `with_validity`, with few dates in any one task.
+
+    They can thus be stored by date without a second shuffle. Snapshots are dealt out by ranges of
+    week and record. To close the last version of a week, the time of the record's next snapshot is
+    sent along as a row of its own. `snapshots` is read three times.
+    """
+    weekly = snapshots.withColumn("_week", F.trunc(date_of("valid_from"), "week"))
+    starts = weekly.groupBy(key, "_week").agg(F.min("valid_from").alias("valid_from"))
+    ends = starts.withColumns({"valid_from": next_start(key), "_is_end": F.lit(True)})
+    dealt = union_all([weekly, having(ends, "valid_from")]).repartitionByRange("_week", key)
+
+    in_week = timeline(key, tie_breakers, within=["_week"])
+    marked = dealt.withColumn("_opens", _differs_from_previous(["valid_from"], in_week))
+    versions = _closed_at(marked.where("_opens"), F.lead("valid_from").over(in_week))
+    return versions.where(F.col("_is_end").isNull()).drop("_week", "_is_end", "_opens")
+
+
 def collapse_unchanged(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Keep the dated versions at which a tracked column changes, stretched over those between.
 

@@ -30,7 +30,16 @@ def dim_customers(stg_customers: DataFrame) -> DataFrame:
     An undated snapshot cannot be placed in the history: it is a second current row that no fact
     ever matches.
     """
-    versions = history.with_validity(customer_snapshots(stg_customers), "customer_id")
+    return _keyed(history.with_validity(customer_snapshots(stg_customers), "customer_id"))
+
+
+def dim_customers_by_week(stg_customers: DataFrame) -> DataFrame:
+    """The rows of `dim_customers`, ready to be stored by date; see `history.versions_by_week`."""
+    timed = stg_customers.withColumnRenamed("updated_at", "valid_from")
+    return _keyed(history.versions_by_week(timed, "customer_id", CUSTOMER_ATTRIBUTES))
+
+
+def _keyed(versions: DataFrame) -> DataFrame:
     return versions.select(version_key("customer_id", "valid_from").alias("customer_sk"), "*")
 
 
