@@ -212,3 +212,22 @@ def test_a_first_refresh_shuffles_and_writes_the_customer_history_once(
     [history] = [written for written in written_plans if "first_name" in written]
     assert history.split("Union")[0].count("Exchange") == 1
     assert versions.read().count() == facts.read().count() == 60
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_every_matching_key_is_split_off_however_few_marks_there_are(spark, words):
+    apart, rest = dedup.split_off_matches(spark.range(300), spark.range(-5, 10), ["id"], words)
+    assert min(values(apart, "id")) >= 10
+    assert sorted(values(apart.union(rest), "id")) == list(range(300))
+
+
+def test_versions_that_a_merge_leaves_alone_are_not_shuffled(spark, lake, extract, written_plans):
+    table, past = lake.mart("versions", merges.CLOSED_ON), extract.read(CUSTOMERS)
+    late = frame(spark, CUSTOMERS.raw_schema, [customer("C1", 5, "Elite", load_date=march(13))])
+    merges.merge_customer_versions(table, past)
+    assert merges.merge_customer_versions(table, late) == {march(5), march(12)}
+    assert "Exchange" not in written_plans[-1].split("Union")[0]
+    assert merges.merge_customer_versions(table, late) == set()
+    staged = merges.staged_snapshots(past.unionByName(late)).drop("load_date")
+    merged, rebuilt = table.read().drop(merges.CLOSED_ON), star.dim_customers(staged)
+    assert sorted(merged.toJSON().collect()) == sorted(rebuilt.toJSON().collect())

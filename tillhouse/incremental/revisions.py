@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dates import distinct_dates
 from tillhouse.functions.times import date_of
+from tillhouse.operators.dedup import split_off_matches
 from tillhouse.operators.frames import union_all
+from tillhouse.sources.parquet import append_partitioned, is_scattered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
@@ -46,8 +49,9 @@ def revise(
 ) -> set[date | None]:
     """Put `after` in place of the stored rows `before`, and return the dates touched.
 
-    A row that is in both stays where it is, so a date is rewritten only if it loses a row. `key`
-    must be unique and not null.
+    A row that is in both stays where it is, so a date is rewritten only if it loses a row. Its
+    other rows go straight from the task that reads them to their new file, unless they have come
+    to lie in many small files. `key` must be unique and not null.
     """
     columns, sign = before.columns, F.col("_sign")
     signed = [before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))]
@@ -56,5 +60,10 @@ def revise(
     )
     outdated = changes.where(sign < 0)
     dates = distinct_dates(outdated, table.date_column)
-    staying = table.read(dates).join(outdated, list(key), "left_anti")
-    return table.replace_dates(dates, staying.unionByName(changes.where(sign > 0).select(columns)))
+    stored, added = table.read(dates), changes.where(sign > 0).select(columns)
+    gone = outdated.select(*key).to(stored.select(*key).schema)
+    staying, doubtful = split_off_matches(stored, gone, key)
+    moved = doubtful.join(gone, list(key), "left_anti").unionByName(added)
+    rows = staying.unionByName(moved.hint("rebalance", table.date_column))
+    gather = is_scattered(stored, [table.date_column])
+    return table.replace_dates(dates, rows, partial(append_partitioned, gather=gather))

@@ -69,7 +69,21 @@ def split_off_repeats(
     rows: DataFrame, keys: Sequence[str], words: int = _MARK_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that `mark_singles` marks, and the rest, which hold every repeated key."""
-    marked, is_single = mark_singles(rows, keys, words), F.col(_IS_SINGLE)
+    return _split(mark_singles(rows, keys, words))
+
+
+def split_off_matches(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = _MARK_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in `others`, and the rest; neither part is shuffled.
+
+    The keys must have the same types on both sides. See `mark_singles` for the method.
+    """
+    return _split(_marked(rows, keys, others.select(sort_hash(*keys).alias("_key_hash")), words))
+
+
+def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_single = F.col(_IS_SINGLE)
     return marked.where(is_single).drop(_IS_SINGLE), marked.where(~is_single).drop(_IS_SINGLE)
 
 
